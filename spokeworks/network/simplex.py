@@ -1,0 +1,89 @@
+"""The cheapest flow inside one small block of links, by the network simplex method."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def cheapest_block_flow(a: np.ndarray, b: np.ndarray, cost: np.ndarray, supply: np.ndarray) -> np.ndarray:
+    """The flow from ``a`` to ``b`` (negative for the other way) by which each node sends out its ``supply``.
+
+    Nodes are numbered from 0, links have no capacity limit, and costs are positive whole numbers.
+    """
+    tree = _FlowTree(supply.tolist(), detour=int(cost.max(initial=0)) * len(supply) + 1)
+    links = list(zip(a.tolist(), b.tolist(), cost.tolist()))
+    while True:
+        prices = np.array(tree.price)
+        saving = np.abs(prices[a] - prices[b]) - cost
+        promising = np.flatnonzero(saving > 0)
+        if not len(promising):
+            break
+        for link in promising[np.argsort(-saving[promising], kind="stable")][: len(supply)].tolist():
+            tree.offer(link, *links[link])
+    flow = np.zeros(len(links), np.int64)
+    for node, (link, sent) in enumerate(zip(tree.link, tree.sent)):
+        if link is not None:
+            flow[link] = sent if links[link][0] == node else -sent
+        elif sent:
+            raise ValueError("supplies don't balance within a connected part of the block")
+    return flow
+
+
+class _FlowTree:
+    """A spanning tree that carries all flow. At first every node hangs off an extra root, at a ruinous cost.
+
+    Each node has its ``parent``, the ``link`` to it and what it has ``sent`` there. Along the direction of
+    flow, ``price`` rises by exactly the cost of the link.
+    """
+
+    def __init__(self, supply: list[int], detour: int):
+        self.root = len(supply)
+        self.parent = [self.root] * len(supply)
+        self.link: list[int | None] = [None] * len(supply)
+        self.sent = supply
+        self.price = [-detour if amount >= 0 else detour for amount in supply] + [0]
+        self.children = [set() for _ in supply] + [set(range(len(supply)))]
+
+    def offer(self, link: int, one: int, other: int, cost: int) -> None:
+        """If a link is cheaper than the tree's way between its ends, shift flow onto it and swap it in."""
+        price, parent, sent = self.price, self.parent, self.sent
+        tail, head = (one, other) if price[one] < price[other] else (other, one)
+        saving = price[head] - price[tail] - cost
+        if saving <= 0:
+            return
+        before, after = self._ancestry(tail), self._ancestry(head)
+        while before and after and before[-1] == after[-1]:
+            del before[-1], after[-1]
+        # Dropping the last of the emptied links along the cycle keeps the method from going in circles.
+        shrinking = [node for node in reversed(after) if price[node] > price[parent[node]]]
+        shrinking += [node for node in before if price[node] < price[parent[node]]]
+        emptied = min(shrinking, key=lambda node: abs(sent[node]))
+        amount = abs(sent[emptied])
+        for node in before:
+            sent[node] -= amount
+        for node in after:
+            sent[node] += amount
+        if emptied in before:
+            self._rehang(before[: before.index(emptied) + 1], head, link, amount, saving)
+        else:
+            self._rehang(after[: after.index(emptied) + 1], tail, link, -amount, -saving)
+
+    def _ancestry(self, node: int) -> list[int]:
+        path = []
+        while node != self.root:
+            path.append(node)
+            node = self.parent[node]
+        return path
+
+    def _rehang(self, path: list[int], parent: int, link: int, sent: int, price_change: int) -> None:
+        """Turn a path upside down to hang it under a new parent, and reprice everything below."""
+        for node in path:
+            self.children[self.parent[node]].remove(node)
+            self.children[parent].add(node)
+            onward = node, self.link[node], -self.sent[node]
+            self.parent[node], self.link[node], self.sent[node] = parent, link, sent
+            parent, link, sent = onward
+        below = path[:1]
+        for node in below:
+            self.price[node] += price_change
+            below += self.children[node]
