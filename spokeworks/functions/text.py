@@ -9,10 +9,14 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LOOSE_COLLATION = "UNICODE_CI_AI_RTRIM"
-
-# No character from here on decomposes into a letter and a combining mark.
-_END_OF_ACCENTED_LETTERS = 0x20000
+# No character from here on has a canonical decomposition.
+_END_OF_DECOMPOSABLE = 0x30000
+# Hangul syllables are numbered by their 19 initial consonants, 21 vowels and 27 optional final consonants.
+_HANGUL_SYLLABLE = "[\uac00-\ud7a3]"
+_FIRST_SYLLABLE = 0xAC00
+_INITIALS = [chr(0x1100 + index) for index in range(19)]
+_VOWELS = [chr(0x1161 + index) for index in range(21)]
+_FINALS = ["", *(chr(0x11A8 + index) for index in range(27))]
 
 
 def without_final_cr(line: Column) -> Column:
@@ -50,20 +54,34 @@ def ascii_folded(text: Column) -> Column:
 def collated(text: Column) -> Column:
     """A key under which text groups and joins regardless of case, accents and trailing spaces.
 
-    The collation alone keeps some marked letters apart from their base letter, such as the Cyrillic
-    short i, so marks are taken off first. ASCII text has none and skips that step.
+    It is the canonical decomposition without combining marks and trailing spaces, in lower case. Spark's
+    ``UNICODE_CI_AI_RTRIM`` collation is close, but keeps letters such as the Cyrillic short i apart from their
+    base, and does its work at every comparison of a sort. This key is plain text, made once per row.
     """
-    accented, plain = _accented_letters()
-    unmarked = F.regexp_replace(F.translate(text, accented, plain), r"\p{M}+", "")
-    return F.collate(F.when(F.octet_length(text) == F.length(text), text).otherwise(unmarked), LOOSE_COLLATION)
+    composed, bases = _base_characters()
+    unmarked = F.regexp_replace(F.translate(_spell_out_hangul(text), composed, bases), r"\p{M}+", "")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.lower(F.rtrim(F.when(is_ascii, text).otherwise(unmarked)))
+
+
+def _spell_out_hangul(text: Column) -> Column:
+    def letters(char: Column) -> Column:
+        number, parts = F.ascii(char) - _FIRST_SYLLABLE, []
+        for choices in (_FINALS, _VOWELS, _INITIALS):
+            parts.insert(0, F.split_part(F.lit(",".join(choices)), F.lit(","), number % len(choices) + 1))
+            number = (number / len(choices)).cast("int")
+        return F.when(char.rlike(_HANGUL_SYLLABLE), F.concat(*parts)).otherwise(char)
+
+    spelled_out = F.array_join(F.transform(F.split(text, ""), letters), "")
+    return F.when(text.rlike(_HANGUL_SYLLABLE), spelled_out).otherwise(text)
 
 
 @cache
-def _accented_letters() -> tuple[str, str]:
-    """All characters that decompose into one base character plus marks, and those base characters."""
+def _base_characters() -> tuple[str, str]:
+    """All characters that decompose into one other character plus any marks, and those other characters."""
     bases = {}
-    for char in map(chr, range(_END_OF_ACCENTED_LETTERS)):
+    for char in map(chr, range(_END_OF_DECOMPOSABLE)):
         base, *marks = unicodedata.normalize("NFD", char)
-        if marks and all(unicodedata.category(mark).startswith("M") for mark in marks):
+        if base != char and all(unicodedata.category(mark).startswith("M") for mark in marks):
             bases[char] = base
     return "".join(bases), "".join(bases.values())

@@ -38,7 +38,7 @@ def admit(
         stored = log.read(periods={d.replace(day=1).isoformat() for d in days}).where(filed_on.isin(days))
     month = F.trunc(filed_on, "month")
     fresh = first_per_key(rows, key, order, unless_in=stored).sortWithinPartitions(month, filed_on)
-    return log.append(fresh, delivery, period=month)
+    return log.append(fresh.select(*log.schema.names) if log.exists else fresh, delivery, period=month)
 
 
 def unapplied(log: Table, target: Table) -> Iterator[tuple[str, DataFrame]]:

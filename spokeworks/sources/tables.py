@@ -121,10 +121,10 @@ class Table:
             return self.spark.read.schema(self.schema).parquet(*paths)
         return self._conform(self.spark.range(0).select()).limit(0)
 
-    def define(self, spec: TableSpec) -> Table:
-        """Create an empty all-text table, unless there is a table already."""
+    def define(self, spec: TableSpec, extra: Mapping[str, str] | None = None) -> Table:
+        """Create an empty table of text columns and ``extra`` typed ones, unless there is a table already."""
         if not self.exists:
-            self._publish(schema=spec.schema.jsonValue(), spec=asdict(spec))
+            self._publish(schema=_widened(spec.schema, extra or {}).jsonValue(), spec=asdict(spec))
         return self
 
     def create(self, rows: DataFrame, spec: TableSpec | None = None) -> Table:
@@ -154,12 +154,7 @@ class Table:
 
     def add_columns(self, types: Mapping[str, str]) -> Table:
         """Add nullable columns, given as names and SQL types. No data is rewritten: old rows read as null."""
-        schema = self.schema
-        for name, sql_type in types.items():
-            if name.lower() in {taken.lower() for taken in schema.names}:
-                raise ValueError(f"{self.path} already has a column named {name}")
-            schema.add(name, DataType.fromDDL(sql_type))
-        self._publish(schema=schema.jsonValue())
+        self._publish(schema=_widened(self.schema, types).jsonValue())
         return self
 
     def _version_file(self, version: int) -> Location:
@@ -200,6 +195,14 @@ class Table:
         self._state = state
 
 
+def _widened(schema: StructType, types: Mapping[str, str]) -> StructType:
+    for name, sql_type in types.items():
+        if name.lower() in {taken.lower() for taken in schema.names}:
+            raise ValueError(f"there is already a column named {name}")
+        schema = StructType([*schema, StructField(name, DataType.fromDDL(sql_type))])
+    return schema
+
+
 def output_table(spark: SparkSession, output_dir: str | None, name: str) -> Table:
     """The table of that name in a job's output folder, or in a new folder if the caller gave none."""
     return Table(spark, f"{output_folder(spark, output_dir)}/{name}")

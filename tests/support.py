@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeworks.definitions import definition, with_terms
+from spokeworks.session import build_session
 from spokeworks.sources.datasets import SCHEMAS
 
 _ARROW_TYPES = {
@@ -28,6 +29,22 @@ _ARROW_TYPES = {
 }
 
 
+def start_session(folder: Path) -> SparkSession:
+    """A small session. Its time zone has daylight saving, which no result may depend on."""
+    small = {
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.ui.retainedExecutions": "1",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "OFF",
+    }
+    spark = build_session("spokeworks-tests", "local[4]", small)
+    spark._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
+    return spark
+
+
 def sample_data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
