@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeworks.operators.joins import hot_keys
+from spokeworks.operators.joins import hot_keys, lookup
 from spokeworks.scratch import cached
 from spokeworks.session import shuffle_partitions
 
@@ -38,7 +38,7 @@ def follow(steps: list[DataFrame]) -> DataFrame:
     """Chain tables of (node, group), each regrouping the groups of the one before, into one such table."""
     final = steps[-1].toDF("node", "group")
     for step in reversed(steps[:-1]):
-        onward = step.toDF("node", "via").join(final.toDF("via", "group"), "via", "left")
+        onward = lookup(step.toDF("node", "via"), final.toDF("via", "group"), ["via"], ["node"], "left")
         final = onward.select("node", F.coalesce("group", "via").alias("group"))
     return final
 

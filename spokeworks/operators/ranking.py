@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeworks.operators.joins import lookup
+from spokeworks.scratch import checkpoint
 
 
 def top_value(value: str, weight: Column) -> Column:
@@ -25,7 +26,7 @@ def mode(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
 
 def modes(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """All of each key's most frequent non-null values, with their ``frequency`` and how many are ``tied``."""
-    counts = value_counts(rows, key, value)
+    counts = checkpoint(value_counts(rows, key, value))
     best = (
         counts.groupBy(*key, "frequency")
         .agg(F.count("*").alias("tied"))

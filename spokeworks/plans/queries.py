@@ -33,7 +33,7 @@ from spokeworks.operators.inserts import insert_all_or_nothing, insert_new_keys
 from spokeworks.operators.keys import first_per_key
 from spokeworks.plans import enrichment, refresh, rider_updates, settlement
 from spokeworks.plans.statements import run_statement
-from spokeworks.scratch import cached, materialize, output_folder
+from spokeworks.scratch import materialize, output_folder
 from spokeworks.session import is_single_process, local_rows
 from spokeworks.sources.datasets import SCHEMAS, dataset_stamp, read_dataset
 from spokeworks.sources.filesystem import Location
@@ -81,10 +81,10 @@ def run_enrichment(
     policy: Policy = STANDARD_POLICY,
     until: str = enrichment.STAGES[-1],
 ) -> dict[str, Table]:
-    """Start or resume the main batch. Its stages share one pass of de-duplication and parsing."""
+    """Start or resume the main batch."""
     inputs = dataset_stamp(spark, data_dir, "user_info", "trip_records")
-    with cached(read_trips(spark, data_dir).drop("seq", "delivered_on")) as trips:
-        return enrichment.enrich(read_riders(spark, data_dir), trips, output_dir, inputs, policy, until=until)
+    riders, trips = read_riders(spark, data_dir), read_trips(spark, data_dir)
+    return enrichment.enrich(riders, trips, output_dir, inputs, policy, until=until)
 
 
 def enrich_bike_share(

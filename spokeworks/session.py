@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -26,13 +27,26 @@ SETTINGS = {
 
 
 def build_session(
-    name: str = "spokeworks", master: str | None = None, settings: Mapping[str, str] | None = None
+    name: str = "spokeworks", master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out to take it from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

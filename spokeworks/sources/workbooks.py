@@ -1,4 +1,4 @@
-"""Many workbooks as one table of cells. Each file is decoded by the task that reads it."""
+"""Many workbooks as one table of cells. The files are decoded on the executors, each by one task."""
 
 from __future__ import annotations
 
@@ -63,7 +63,11 @@ def decode_workbooks(workbooks: DataFrame, decoder: Decoder = xls.decode_xls) ->
         if rows:
             yield pd.DataFrame(rows)
 
-    decoded = materialize(workbooks.select("file_name", "content").mapInPandas(decode, _DECODED))
+    files, cores = workbooks.select("file_name", "content"), workbooks.sparkSession.sparkContext.defaultParallelism
+    if len(workbooks.inputFiles()) < cores:
+        # A few compressed archive files can hold far more decoding work than their size suggests.
+        files = files.repartition(cores, "file_name")
+    decoded = materialize(files.mapInPandas(decode, _DECODED))
     return WorkbookScan(
         cells=decoded.where(F.col("reason").isNull()).drop("reason"),
         unreadable=decoded.where(F.col("reason").isNotNull()).select("file_name", "reason"),

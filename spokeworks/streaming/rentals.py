@@ -14,9 +14,11 @@ from spokeworks.functions.tariffs import STANDARD_TARIFF, Tariff
 from spokeworks.functions.times import epoch_seconds, hour_start, month_of
 from spokeworks.operators.keys import first_per_key
 from spokeworks.plans.settlement import running_balances
+from spokeworks.session import settings
 from spokeworks.sources.tables import Table
 from spokeworks.streaming.runner import start
 
+REVENUE_STATE_PARTITIONS = 4
 SESSION_GAP = timedelta(minutes=30)
 
 
@@ -39,7 +41,9 @@ def track_hourly_revenue(
         rows = batch.unionByName(table.read()) if table.exists else batch
         table.replace(first_per_key(rows, ["hour_ts", "charge"], [F.desc("rental_count")]))
 
-    return start(totals, folder, apply, every)
+    # A query keeps the partition count it starts with, and writes a state file per partition and batch.
+    with settings(rentals.sparkSession, {"spark.sql.shuffle.partitions": REVENUE_STATE_PARTITIONS}):
+        return start(totals, folder, apply, every)
 
 
 def debit(accounts: DataFrame, rentals: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:

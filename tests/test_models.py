@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 
 from spokeworks.models import queries
+from spokeworks.session import settings
 from spokeworks.sources.tables import Table
-from tests.support import assert_rows, reported, ride, sample_data, select, settings, write_data
+from tests.support import assert_rows, reported, ride, sample_data, select, write_data
 
 APRIL = datetime(2024, 4, 1)
 ROUTED, PAST = "origin <> '' AND dest <> ''", "start_ts < TIMESTAMP '2024-04-01'"

@@ -15,9 +15,9 @@ from spokeworks.network.components import connected_components, name_groups
 from spokeworks.network.simplex import cheapest_block_flow
 from spokeworks.network.zones import modular_zones
 from spokeworks.operators import joins
-from spokeworks.session import local_rows
+from spokeworks.session import local_rows, settings
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, reported, ride, select, settings, write_data
+from tests.support import assert_rows, reported, ride, select, write_data
 
 MOVING = "origin <> '' AND dest <> '' AND origin <> dest"
 

@@ -1,9 +1,10 @@
 import pytest
 
 from spokeworks.plans.loading import read_delimited
+from spokeworks.session import settings
 from spokeworks.sources.tables import TableSpec
 from spokeworks.sources.text_files import read_lines, read_numbered_lines
-from tests.support import assert_rows, settings, write_files
+from tests.support import assert_rows, write_files
 
 
 @pytest.mark.parametrize("keep_empty", [False, True])
