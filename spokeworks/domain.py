@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokeworks.functions.amounts import amount, amount_sql
 from spokeworks.functions.tariffs import STANDARD_TARIFF, Tariff
 from spokeworks.functions.text import non_empty, without_final_cr
-from spokeworks.functions.times import Hours, elapsed_minutes, elapsed_seconds, in_hours, parse_timestamp
+from spokeworks.functions.times import Hours, elapsed_minutes, elapsed_seconds, epoch_seconds, in_hours, parse_timestamp
 from spokeworks.operators.keys import first_per_key
 from spokeworks.sources.datasets import read_dataset
 from spokeworks.sources.tables import TableSpec
@@ -34,6 +34,10 @@ RIDERS = TableSpec(("uid", "uname", "phone", "balance"), on_update=fee_rule(UPDA
 TRIPS = TableSpec(("bid", "uid", "origin", "start_t", "dest", "end_t"), key=("bid", "uid", "start_t"))
 BIKES = TableSpec(("bid",))
 
+# The trip key behind a number that follows from it and rises with the start. Reports arrive roughly in that
+# order, so they sort faster and compress better by it than by the key alone.
+TIMED_KEY = ("start_key", *TRIPS.key)
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -70,13 +74,22 @@ def with_fares(
     return timed.withColumn("charge", tariff.charge(F.col("minutes")))
 
 
-def trips_of(records: DataFrame) -> DataFrame:
-    """The trips among reported rows: the first report of every complete key, with typed times.
+def with_start_key(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("start_key", F.coalesce(epoch_seconds(F.col("start_ts")), F.xxhash64(*TRIPS.key)))
+
+
+def keyed_reports(records: DataFrame) -> DataFrame:
+    """The reported rows that have a complete key, with typed times and the columns of ``TIMED_KEY``.
 
-    Times are parsed ahead of the shuffle. It then moves numbers instead of text, and later filters on the
+    Times are parsed ahead of any shuffle. It then moves numbers instead of text, and later filters on the
     times can't be pushed into the scan, where each would parse them again.
     """
-    return first_per_key(with_times(records.dropna(subset=list(TRIPS.key))), TRIPS.key, ["seq"])
+    return with_start_key(with_times(records.dropna(subset=list(TRIPS.key))))
+
+
+def trips_of(records: DataFrame) -> DataFrame:
+    """The trips among reported rows: the first report of every complete key, with typed times."""
+    return first_per_key(keyed_reports(records), TIMED_KEY, ["seq"]).drop("start_key")
 
 
 def registrations_of(user_info: DataFrame) -> DataFrame:

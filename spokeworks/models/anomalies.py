@@ -23,7 +23,7 @@ PERIOD_HOURS = 3
 # Everyone's habits weigh as much as this many of a rider's own trips.
 PRIOR_TRIPS = 5
 # However regular the rides are, a deviation of this many log units (5%) counts as typical.
-MIN_TYPICAL_DEVIATION = 50
+MIN_TYPICAL_DEVIATION = 5
 
 _PERIODS = range(24 // PERIOD_HOURS)
 
@@ -43,7 +43,7 @@ def score(model: DataFrame, rides: DataFrame, threshold: float) -> DataFrame:
     overall = [(everyone[f"period_{i}"] + 1) / (sum(everyone.values()) + len(_PERIODS)) for i in _PERIODS]
 
     habits = timed.groupBy("uid").agg(F.count("*").alias("rider_trips"), F.array(*per_period).alias("by_period"))
-    compared = lookup(_with_visits(timed), habits, ["uid"], spread_by=["seq"], keys_from=timed)
+    compared = _with_habits(timed, habits)
     others = F.col("rider_trips") - 1 + PRIOR_TRIPS
     in_period = F.get("by_period", period) - 1 + PRIOR_TRIPS * F.get(F.lit(overall), period)
     at_places = F.greatest("origin_visits", "dest_visits") - 1 + PRIOR_TRIPS / 2
@@ -79,12 +79,12 @@ def _duration_surprise(timed: DataFrame) -> Column:
     return 2.5 * F.log1p((F.col("deviation") * 0.74 / typical) ** 2 / 4)
 
 
-def _with_visits(rides: DataFrame) -> DataFrame:
-    """Add how many of the rider's trips touch this one's origin, its destination, and their favourite place."""
+def _with_habits(rides: DataFrame, habits: DataFrame) -> DataFrame:
+    """Add the rider's habits, and how many of their trips touch this one's places and their favourite place."""
     places = F.explode(F.array_distinct(F.array("origin", "dest")))
     visits = materialize(rides.select("uid", places.alias("place")).groupBy("uid", "place").count())
     favourites = visits.groupBy("uid").agg(F.max("count").alias("most_visits"))
     joined = rides
     for end in ("origin", "dest"):
         joined = lookup(joined, visits.toDF("uid", end, f"{end}_visits"), ["uid", end], ["seq"], keys_from=rides)
-    return lookup(joined, favourites, ["uid"], ["seq"], keys_from=rides)
+    return lookup(joined, habits.join(favourites, "uid"), ["uid"], ["seq"], keys_from=rides)

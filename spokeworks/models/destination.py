@@ -1,7 +1,8 @@
 """Where a bike will be left: a vote among what happened before in similar situations.
 
-A trip falls into several contexts, from narrow (this rider, at this place, at this time of day) to wide
-(anyone, anywhere). Each context backs its commonest destinations in proportion to their share of it.
+A trip falls into three contexts: this rider at this place, this rider at this time of day, and anyone at this
+place. Each backs its commonest destinations in proportion to their share of it. If none of them has been
+seen, the prediction is the place with the most votes overall.
 """
 
 from __future__ import annotations
@@ -13,64 +14,57 @@ from spokeworks.operators.joins import lookup
 from spokeworks.operators.ranking import top_value
 from spokeworks.scratch import checkpoint
 
-# The features that define each context, and the most votes it can give.
-CONTEXTS = {
-    "rider_place_time": (("uid", "origin", "day_part"), 1_000_000),
-    "rider_place": (("uid", "origin"), 1_000_000),
-    "rider_time": (("uid", "day_part"), 500_000),
-    "rider": (("uid",), 500_000),
-    "place": (("origin",), 500_000),
-    "anyone": ((), 1_000),
-}
+# The features that define each context.
+CONTEXTS = {"rider_place": ("uid", "origin"), "rider_time": ("uid", "day_part"), "place": ("origin",)}
 BACKED_PER_CONTEXT = 3
+VOTES_PER_CONTEXT = 1_000_000
 # Shares are taken as if each context had this many more trips to other places, so rare ones count for less.
 PRIOR_TRIPS = 2
 # The hours at which the morning, the middle of the day and the evening begin.
 DAY_PARTS = (4, 11, 16)
 
-_CONTEXT = ["context", "uid", "origin", "day_part"]
-
 
 def fit(trips: DataFrame) -> DataFrame:
-    """The model: per context its commonest destinations, with their ``choice`` (1 is the first) and ``votes``."""
-    counts = checkpoint(trips.select(F.inline(_contexts()), "dest").groupBy(*_CONTEXT, "dest").count())
-    totals = counts.groupBy(*_CONTEXT).agg(F.sum("count").alias("total"))
-    choice = F.row_number().over(Window.partitionBy(*_CONTEXT).orderBy(F.desc("count"), "dest"))
-    most_votes = F.create_map(*[F.lit(item) for name, (_, votes) in CONTEXTS.items() for item in (name, votes)])
-    votes = F.ceil(F.col("count") / (F.col("total") + PRIOR_TRIPS) * most_votes[F.col("context")])
+    """The model: per ``context`` its commonest destinations, with their ``choice`` (from 1) and ``votes``."""
+    counts = checkpoint(trips.select(F.inline(_contexts()), "dest").groupBy("context", "dest").count())
+    totals = counts.groupBy("context").agg(F.sum("count").alias("total"))
+    choice = F.row_number().over(Window.partitionBy("context").orderBy(F.desc("count"), "dest"))
+    votes = F.ceil(F.col("count") / (F.col("total") + PRIOR_TRIPS) * VOTES_PER_CONTEXT)
     backed = counts.withColumn("choice", choice).where(F.col("choice") <= BACKED_PER_CONTEXT)
-    return backed.join(totals, _CONTEXT).select(*_CONTEXT, "dest", "choice", votes.alias("votes"))
+    return backed.join(totals, "context").select("context", "dest", "choice", votes.alias("votes"))
 
 
 def predict(model: DataFrame, trips: DataFrame) -> DataFrame:
     """``seq`` and ``predicted_dest`` for stored trips, and ``commonest_dest`` from their origin as a baseline."""
-    asked = trips.select("seq", F.col("origin").alias("start_place"), F.inline(_contexts()))
-    # A context that ignores the origin backs a rider's home even when they are just leaving it.
-    knows_origin = F.col("context").isin([name for name, (features, _) in CONTEXTS.items() if "origin" in features])
-    votes = F.when(knows_origin | (F.col("dest") != F.col("start_place")), F.col("votes")).otherwise(F.sign("votes"))
-    is_baseline = (F.col("context") == "place") & (F.col("choice") == 1)
+    overall = model.groupBy("dest").agg(F.sum("votes").alias("votes")).agg(top_value("dest", F.col("votes")))
+    fallback = F.lit(overall.first()[0])
+    asked = trips.select("seq", "origin", F.inline(_contexts()))
+    # The context that ignores the origin would back a rider's home even when they are just leaving it.
+    misleading = (F.col("kind") == "rider_time") & (F.col("dest") == F.col("origin"))
+    is_baseline = (F.col("kind") == "place") & (F.col("choice") == 1)
     return (
-        lookup(asked, model, _CONTEXT, spread_by=["seq"], how="left")
+        lookup(asked, model, ["context"], spread_by=["seq"], how="left")
+        .select("seq", "dest", F.when(~misleading, F.col("votes")).alias("votes"), is_baseline.alias("is_baseline"))
         .repartition("seq")
         .groupBy("seq", "dest")
-        .agg(F.sum(votes.cast("long")).alias("votes"), F.bool_or(is_baseline).alias("is_baseline"))
+        .agg(F.sum("votes").alias("votes"), F.bool_or("is_baseline").alias("is_baseline"))
         .groupBy("seq")
         .agg(
-            top_value("dest", F.col("votes")).alias("predicted_dest"),
+            F.coalesce(top_value("dest", F.col("votes")), fallback).alias("predicted_dest"),
             F.max(F.when(F.col("is_baseline"), F.col("dest"))).alias("commonest_dest"),
         )
     )
 
 
 def _contexts() -> Column:
-    """A trip's contexts as an array of keys, in which the features that a context ignores are blank."""
+    """A trip's contexts, each as its ``kind`` and a hash of its features. A collision only blurs one vote."""
     hour = F.hour("start_ts")
     morning, midday, evening = DAY_PARTS
     day_part = F.when(hour.between(morning, midday - 1), 1).when(hour.between(midday, evening - 1), 2).otherwise(3)
-    features = {"uid": (F.col("uid"), ""), "origin": (F.col("origin"), ""), "day_part": (day_part, 0)}
+    features = {"uid": F.col("uid"), "origin": F.col("origin"), "day_part": day_part}
 
-    def key(name: str, used: tuple[str, ...]) -> Column:
-        values = [(value if f in used else F.lit(blank)).alias(f) for f, (value, blank) in features.items()]
-        return F.struct(F.lit(name).alias("context"), *values)
+    def context(kind: str) -> Column:
+        hashed = F.xxhash64(F.lit(kind), *[features[name] for name in CONTEXTS[kind]])
+        return F.struct(F.lit(kind).alias("kind"), hashed.alias("context"))
 
-    return F.array(*[key(name, used) for name, (used, _) in CONTEXTS.items()])
+    return F.array(*map(context, CONTEXTS))

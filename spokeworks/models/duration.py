@@ -1,6 +1,6 @@
 """How long a ride takes: the usual time between its two places, times the pace of its rider.
 
-Everything is on a logarithmic scale, in thousandths. A route's usual time is its median, drawn towards a
+Everything is on a logarithmic scale, in hundredths. A route's usual time is its median, drawn towards a
 prior when it has few trips. The prior, which also serves for new routes, is the mean of the two places'
 medians, or the median of all trips where a place is new too.
 """
@@ -14,12 +14,12 @@ from spokeworks.operators.joins import lookup
 from spokeworks.operators.quantiles import exact_percentiles
 from spokeworks.scratch import materialize
 
-LOG_UNITS = 1_000
+LOG_UNITS = 100
 # A prior weighs as much as this many trips.
 ROUTE_PRIOR_TRIPS = 0.25
 RIDER_PRIOR_TRIPS = 4
 # A trip says no more about its rider's pace than if it had taken about 1.5 times, or 2/3 of, the usual time.
-PACE_LIMIT = 400
+PACE_LIMIT = 40
 
 
 def log_time() -> Column:

@@ -12,6 +12,8 @@ from spokeworks.operators.constraints import is_sound
 from spokeworks.operators.keys import first_per_key
 from spokeworks.sources.tables import Table
 
+SMALL_BATCH_ROWS = 2_000_000
+
 
 class InsertOutcome(NamedTuple):
     batch_rows: int
@@ -30,7 +32,7 @@ def insert_all_or_nothing(table: Table, batch: DataFrame) -> InsertOutcome:
     spec, key = table.spec, list(table.spec.key)
     batch = batch.withColumns({c: F.lit(None).cast("string") for c in spec.columns if c not in batch.columns})
     per_key = batch.groupBy(*key).agg(F.count("*").alias("_rows"), F.count_if(~is_sound(spec)).alias("_unsound"))
-    stored = table.read().select(*key, F.lit(True).alias("_stored"))
+    stored = _stored_keys(table, batch).withColumn("_stored", F.lit(True))
     bad = F.when(F.col("_stored") | (F.col("_rows") > 1), F.col("_rows")).otherwise(F.col("_unsound"))
     counts = per_key.join(stored, key, "left").agg(F.zeroifnull(F.sum("_rows")), F.zeroifnull(F.sum(bad)))
     outcome = InsertOutcome(*counts.first())
@@ -44,5 +46,18 @@ def insert_new_keys(table: Table, rows: DataFrame, order: Sequence[str]) -> Tabl
 
     Columns that the table doesn't have, such as those that only give the order, are left out.
     """
-    fresh = first_per_key(rows, table.spec.key, order, unless_in=table.read())
+    stored = None if table.is_blank else _stored_keys(table, rows)
+    fresh = first_per_key(rows, table.spec.key, order, unless_in=stored)
     return table.append(fresh.select(*[name for name in table.schema.names if name in rows.columns]))
+
+
+def _stored_keys(table: Table, batch: DataFrame) -> DataFrame:
+    """At least those keys of the table that the batch has too.
+
+    The key hashes of a small batch are broadcast to sift the table as it is scanned, so that adding a few
+    rows doesn't shuffle all the stored ones. A large batch meets all stored keys in a shuffle.
+    """
+    keys, hashed = table.read().select(*table.spec.key), F.xxhash64(*table.spec.key)
+    if batch.count() > SMALL_BATCH_ROWS:
+        return keys
+    return keys.join(F.broadcast(batch.select(hashed.alias("_hash"))), hashed == F.col("_hash"), "left_semi")

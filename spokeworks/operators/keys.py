@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def first_per_key(
@@ -17,8 +18,8 @@ def first_per_key(
     one row per key, and a key with countless copies weighs no more than any other.
     """
     columns, key = rows.columns, list(key)
-    if len(key) > 1:
-        # Sorting looks at the first eight bytes first. A leading hash settles most comparisons there.
+    if len(key) > 1 and isinstance(rows.schema[key[0]].dataType, StringType):
+        # A sort is fast while its first eight bytes tell rows apart, which those of an id rarely do.
         rows = rows.withColumn("_key_hash", F.xxhash64(*key))
         if unless_in is not None:
             unless_in = unless_in.withColumn("_key_hash", F.xxhash64(*key))

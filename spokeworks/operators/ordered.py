@@ -98,7 +98,7 @@ class Histories:
     key: tuple[str, ...]
     order: tuple[str, ...]
     slices: int
-    gathered: bool = False
+    unscanned: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Histories:
@@ -113,7 +113,7 @@ class Histories:
 
     def by_slice(self) -> DataFrame:
         """The rows with one slice per task, in a way that the planner knows about."""
-        return self.sliced if self.gathered else self.sliced.repartitionById(self.slices, SLICE)
+        return self.sliced.repartitionById(self.slices, SLICE) if self.unscanned is None else self.sliced
 
     def scan(self, **scans: Scan) -> Histories:
         """Add one column per scan. A further call may build on the columns of this one."""
@@ -125,14 +125,22 @@ class Histories:
             {name: s.merge(F.col(f"_local_{name}"), F.col(f"_carried_{name}")) for name, s in scans.items()}
         )
         helpers = [f"{prefix}_{name}" for name in scans for prefix in ("_local", "_carried")]
-        return replace(self, sliced=merged.drop(*helpers), gathered=True)
+        unscanned = self.sliced if self.unscanned is None else self.unscanned
+        return replace(self, sliced=merged.drop(*helpers), unscanned=unscanned)
+
+    def _keys_at_cuts(self) -> DataFrame:
+        """The first and the last key of every slice."""
+        key = F.struct(*self.key)
+        return self.unscanned.groupBy(SLICE).agg(F.array(F.min(key), F.max(key)).alias("ends")).select(F.inline("ends"))
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a key that spans several gets from the others."""
         order = F.struct(*self.order)
-        summaries = self.sliced.groupBy(SLICE, *self.key).agg(
-            *[s.summary(order).alias(name) for name, s in scans.items()]
-        )
+        rows = self.sliced
+        if self.unscanned is not None:
+            # Spark moves this join below the earlier scans, which are thus repeated for long histories only.
+            rows = rows.join(F.broadcast(self._keys_at_cuts()), list(self.key), "left_semi")
+        summaries = rows.groupBy(SLICE, *self.key).agg(*[s.summary(order).alias(name) for name, s in scans.items()])
         of_key = Window.partitionBy(*self.key)
         in_order = of_key.orderBy(SLICE)
         return (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeworks.domain import EVENING, TRIPS, arrivals_during, with_fares, with_times
+from spokeworks.domain import EVENING, TIMED_KEY, TRIPS, arrivals_during, keyed_reports, with_fares, with_start_key
 from spokeworks.functions.tariffs import STANDARD_TARIFF, Tariff
 from spokeworks.functions.times import Hours, day_of
 from spokeworks.operators.intake import admit, distinct_days, unapplied
@@ -28,9 +28,9 @@ DAILY_TRIPS = (
 
 def log_trips(folder: str, records: DataFrame, delivery: str) -> Table:
     """Add the new trips among reported rows to the trip log in ``folder``."""
-    reports = with_times(records.dropna(subset=list(TRIPS.key))).select(*TRIPS.key, "seq", "dest", "start_ts", "end_ts")
+    reports = keyed_reports(records).select(*TIMED_KEY, "seq", "dest", "start_ts", "end_ts")
     log = Table(records.sparkSession, f"{folder}/trip_log")
-    return admit(log, reports, TRIPS.key, ["seq"], day_of(F.col("start_ts")), delivery)
+    return admit(log, reports, TIMED_KEY, ["seq"], day_of(F.col("start_ts")), delivery)
 
 
 def refresh_repair_report(folder: str, records: DataFrame, delivery: str) -> Table:
@@ -97,14 +97,13 @@ def publish_by_day(path: str, records: DataFrame, delivery: str, tariff: Tariff
     only days with new trips get a file. After a failure, a second run adds exactly what is missing.
     """
     spark, day = records.sparkSession, F.col("start_day")
-    reports = with_times(records.dropna(subset=list(TRIPS.key)).select("seq", *TRIPS.columns))
-    reports = reports.withColumn("start_day", day_of(F.col("start_ts")))
+    reports = keyed_reports(records.select("seq", *TRIPS.columns)).withColumn("start_day", day_of(F.col("start_ts")))
     stored = None
     if Location(spark, path).exists():
         days = distinct_days(reports, day)
         concerned = day.isin([d for d in days if d]) | (day.isNull() & F.lit(None in days))
-        stored = read_by_day(spark, path).where(concerned)
-    fresh = with_fares(first_per_key(reports, TRIPS.key, ["seq"], unless_in=stored), tariff)
+        stored = with_start_key(read_by_day(spark, path).where(concerned))
+    fresh = with_fares(first_per_key(reports, TIMED_KEY, ["seq"], unless_in=stored).drop("start_key"), tariff)
     # Rebalancing gathers a small day into one file and splits a large one over several tasks.
     by_day = fresh.withColumn("delivery", F.lit(delivery)).hint("rebalance", day)
     by_day.write.mode("append").partitionBy("start_day").parquet(path)

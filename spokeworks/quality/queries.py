@@ -7,11 +7,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeworks.domain import BIKES, RIDERS, TRIPS, read_archived_lines, read_trips, registrations_of
+from spokeworks.domain import (
+    BIKES,
+    RIDERS,
+    STANDARD_POLICY,
+    TRIPS,
+    Policy,
+    read_archived_lines,
+    read_riders,
+    read_trips,
+    registrations_of,
+)
 from spokeworks.operators.constraints import column_violations, key_violations
 from spokeworks.plans.loading import FEEDS, table_specs
 from spokeworks.plans.rider_updates import delivered_riders
-from spokeworks.quality import deliveries, trips
+from spokeworks.quality import billing, deliveries, trips
 from spokeworks.scratch import output_folder
 from spokeworks.sources.datasets import read_dataset
 from spokeworks.sources.tables import output_table
@@ -80,3 +90,23 @@ def overlapping_bike_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each day's trips arrive, to tell when a day can be settled."""
     return deliveries.lateness_by_day(read_trips(spark, data_dir))
+
+
+def double_billed_trips(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """Find rides that are priced twice because they were reported under two spellings of their key."""
+    return billing.double_billed(read_trips(spark, data_dir), policy.tariff)
+
+
+def recoverable_fares(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """Price the trips that go unbilled only because their lock writes times in another layout."""
+    return billing.recoverable(read_trips(spark, data_dir), policy.tariff)
+
+
+def charge_collection(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """Reconcile each day's delivered trips with what settlement can collect, giving the cause of every gap."""
+    return billing.collection_by_day(read_riders(spark, data_dir), read_trips(spark, data_dir), policy.tariff)
+
+
+def inferred_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a destination for trips that lack one: the place where the bike's next trip began."""
+    return trips.missing_destinations(read_trips(spark, data_dir))

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeworks.domain import TRIPS, completed, with_times
+from spokeworks.domain import TIMED_KEY, TRIPS, completed, keyed_reports, with_times
 from spokeworks.functions.text import ascii_folded, non_empty
 from spokeworks.functions.times import seconds_between
 from spokeworks.operators.constraints import all_of, any_of
 from spokeworks.operators.keys import first_per_key
-from spokeworks.operators.ordered import Histories, earlier_max
+from spokeworks.operators.ordered import Histories, earlier_max, next_row
 from spokeworks.operators.ranking import top_value
 from spokeworks.session import local_rows
 from spokeworks.sources.tables import Table
@@ -36,9 +36,10 @@ def quarantine_trips(records: DataFrame, clean: Table, quarantine: Table) -> Non
     Of the faultless rows of a key the first is clean and the others are ``repeated``. They are found by
     what the clean table lacks, a join on the unique ``seq`` that no heavily repeated key can skew.
     """
-    judged = with_times(records).withColumn("reason", first_fault())
-    faultless = judged.where(F.col("reason").isNull()).drop("reason")
-    clean.replace(first_per_key(faultless, TRIPS.key, ["seq"]), spec=TRIPS)
+    # Ranking the faultless rows first and filtering afterwards parses each time once instead of per condition.
+    judged = keyed_reports(records).withColumn("faulty", first_fault().isNotNull())
+    best = first_per_key(judged, TIMED_KEY, ["faulty", "seq"])
+    clean.replace(best.where(~F.col("faulty")).drop("faulty", "start_key"), spec=TRIPS)
     rejected = with_times(records.join(clean.read().select("seq"), "seq", "left_anti"))
     quarantine.replace(rejected.select(*records.columns, F.coalesce(first_fault(), F.lit("repeated")).alias("reason")))
 
@@ -92,3 +93,13 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
     return scanned.rows.where(F.col("start_ts") < F.col("busy_until")).select(
         "seq", "bid", "uid", "start_ts", "busy_until", overlap.alias("overlap_seconds")
     )
+
+
+def missing_destinations(trips: DataFrame) -> DataFrame:
+    """Trips without a destination whose bike was next taken from a known place, and how long it stood."""
+    rides = completed(trips).select("seq", "bid", "origin", "start_ts", "end_ts", non_empty(F.col("dest")).alias("known"))
+    scanned = Histories.of(rides, ["bid"], ["start_ts", "seq"]).scan(following=next_row("origin", "start_ts"))
+    place, idle = F.col("following.origin"), seconds_between(F.col("end_ts"), F.col("following.start_ts"))
+    return scanned.rows.where(~F.col("known") & non_empty(place) & (idle >= 0)).select(
+        "seq", "bid", place.alias("inferred_dest"), idle.alias("idle_seconds")
+    )

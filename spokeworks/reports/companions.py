@@ -19,8 +19,8 @@ from spokeworks.scratch import checkpoint, materialize_counted
 
 CROWD = 100
 
-_SLOT = ["origin", "dest", "slot"]
-_DEPARTURE = ["origin", "dest", "uid", "second"]
+_SLOT = ["slot", "origin", "dest"]
+_DEPARTURE = ["second", "origin", "dest", "uid"]
 _DAY_SECONDS = 86_400
 
 
@@ -42,10 +42,13 @@ def companions(trips: DataFrame, within_seconds: int = 120, min_matches: int = 3
     if crowd_count:
         held = checkpoint(_held_back(departures, crowds, within_seconds, min_matches - 1))
         flagged = departures.join(held.select(*_DEPARTURE, F.lit(True).alias("held")), _DEPARTURE, "left")
-        pairs = checkpoint(_open_matches(checkpoint(flagged.fillna({"held": False})), within_seconds, width))
-        pairs = _add_held_matches(pairs, held, within_seconds)
+        flagged = checkpoint(flagged.fillna({"held": False}))
+        probes = _probes(flagged.where(~F.col("held")), within_seconds, width)
+        nearby = lookup(flagged, probes, _SLOT, spread_by=["uid", "second"])
+        pairs = _add_held_matches(checkpoint(_count_matches(nearby, within_seconds)), held, within_seconds)
     else:
-        pairs = _open_matches(departures.withColumn("held", F.lit(False)), within_seconds, width)
+        nearby = departures.withColumn("held", F.lit(False)).join(_probes(departures, within_seconds, width), _SLOT)
+        pairs = _count_matches(nearby, within_seconds)
     return pairs.where(F.col("matches") >= min_matches)
 
 
@@ -75,20 +78,20 @@ def _held_back(departures: DataFrame, crowds: DataFrame, within_seconds: int, pe
     )
 
 
-def _open_matches(departures: DataFrame, within_seconds: int, width: int) -> DataFrame:
-    """Per rider pair, the matches in which at least one departure is not held back."""
-    second, other = F.col("second"), F.col("other")
+def _probes(departures: DataFrame, within_seconds: int, width: int) -> DataFrame:
+    """Each departure, packed as ``other``, in the two slots where it may find a match."""
+    second = F.col("second")
     in_reach = F.sequence(F.floor((second - within_seconds) / width), F.floor((second + within_seconds) / width))
-    probes = departures.where(~F.col("held")).select(
-        "origin",
-        "dest",
-        F.explode(in_reach).alias("slot"),
-        F.struct("uid", "second", "start_ts", "trips").alias("other"),
-    )
+    other = F.struct("uid", "second", "start_ts", "trips").alias("other")
+    return departures.select(F.explode(in_reach).alias("slot"), "origin", "dest", other)
+
+
+def _count_matches(nearby: DataFrame, within_seconds: int) -> DataFrame:
+    """Total the matches per rider pair. Two probing departures meet twice, and count at one of the meetings."""
+    other = F.col("other")
     counted_here = F.when(F.col("held"), F.col("uid") != other["uid"]).otherwise(F.col("uid") < other["uid"])
     return (
-        lookup(departures, probes, _SLOT, spread_by=["uid", "second"])
-        .where(counted_here & (F.abs(second - other["second"]) <= within_seconds))
+        nearby.where(counted_here & (F.abs(F.col("second") - other["second"]) <= within_seconds))
         .groupBy(F.least("uid", "other.uid").alias("uid_a"), F.greatest("uid", "other.uid").alias("uid_b"))
         .agg(
             F.sum(F.col("trips") * other["trips"]).alias("matches"),

@@ -9,7 +9,9 @@ from spokeworks.domain import SEPARATOR
 from spokeworks.functions.amounts import amount, total
 from spokeworks.operators.joins import lookup
 from spokeworks.operators.lines import FILE_ORDER, drop_empty, drop_headers, with_fields
+from spokeworks.operators.ranking import mode
 from spokeworks.operators.sheets import SHEET_ROW
+from spokeworks.scratch import checkpoint
 
 ROSTER_COLUMNS = ("department", "sid", "sname", "ssex", "campus", "dormitory", "price_standard")
 PHONE_COLUMNS = ("doname", "phone")
@@ -52,3 +54,13 @@ def occupancy(roster: DataFrame) -> DataFrame:
         total(F.col("price")).alias("fees"),
         F.count_if(F.isnull("price")).alias("unpriced"),
     )
+
+
+def fee_mismatches(roster: DataFrame) -> DataFrame:
+    """Roster rows whose fee differs from the commonest one of their dormitory, the lowest on a tie."""
+    address = ["campus", "dormitory"]
+    housed = roster.where(F.col("dormitory") != "").withColumn("fee", amount("price_standard"))
+    priced = checkpoint(housed.select(*SHEET_ROW, "sid", *address, "fee").dropna(subset=["fee"]))
+    usual = mode(priced, address, "fee").select(*address, F.col("fee").alias("usual_fee"))
+    compared = lookup(priced, usual, address, spread_by=SHEET_ROW)
+    return compared.where(F.col("fee") != F.col("usual_fee")).select(*priced.columns, "usual_fee")

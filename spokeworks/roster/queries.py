@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeworks.domain import read_archived_lines
 from spokeworks.operators.sheets import SHEET_ROW, sheet_lines, sheet_rows
-from spokeworks.roster.dormitories import ROSTER_COLUMNS, occupancy, phone_directory, phone_entries
+from spokeworks.roster.dormitories import ROSTER_COLUMNS, fee_mismatches, occupancy, phone_directory, phone_entries
 from spokeworks.scratch import checkpoint
 from spokeworks.sources.datasets import read_dataset
 from spokeworks.sources.tables import publish
@@ -39,3 +39,8 @@ def roster_phone_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def dormitory_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count residents, conflicting assignments and fees per dormitory."""
     return occupancy(ingest_sheet_rows(spark, data_dir))
+
+
+def dormitory_fee_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find roster entries that are charged another fee than is usual in their dormitory."""
+    return fee_mismatches(ingest_sheet_rows(spark, data_dir))

@@ -86,6 +86,11 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether nothing has been written to the table yet."""
+        return not self._state["folders"]
+
     @property
     def schema(self) -> StructType:
         if not self.exists:

@@ -44,7 +44,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
 
     def written(t: datetime) -> str | None:
         unpadded = f"{t.year}/{t.month}/{t.day}-{t.hour}:{t.minute}:{t.second}"
-        return draw.choices([f"{t:%Y/%m/%d-%H:%M:%S}", unpadded, pick(BAD_TIMES)], [16, 3, 1])[0]
+        dotted = f"{t:%Y.%m.%d-%H:%M:%S}"
+        return draw.choices([f"{t:%Y/%m/%d-%H:%M:%S}", unpadded, pick(BAD_TIMES), dotted], [32, 6, 2, 1])[0]
 
     def trip() -> tuple:
         start, end = times()
