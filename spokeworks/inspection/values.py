@@ -47,8 +47,8 @@ def parse_trip_times(spark: SparkSession, data_dir: str, policy: Policy = STANDA
 
 def time_formats_by_bike(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each bike's reported times by how they parse, to find locks that write another format."""
-    text = F.col("text")
-    times = read_dataset(spark, data_dir, "trip_records").select("bid", F.explode(F.array("start_t", "end_t")).alias("text"))
+    records, text = read_dataset(spark, data_dir, "trip_records"), F.col("text")
+    times = records.select("bid", F.explode(F.array("start_t", "end_t")).alias("text"))
     judged = times.withColumns({"laid_out": text.rlike(TIME_PATTERN), "time": parse_timestamp(text)})
     return judged.groupBy("bid").agg(
         F.count("time").alias("valid"),

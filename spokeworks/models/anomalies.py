@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeworks.domain import has_route
 from spokeworks.models import duration
 from spokeworks.operators.joins import lookup
 from spokeworks.operators.quantiles import exact_percentiles
@@ -48,7 +49,7 @@ def score(model: DataFrame, rides: DataFrame, threshold: float) -> DataFrame:
     in_period = F.get("by_period", period) - 1 + PRIOR_TRIPS * F.get(F.lit(overall), period)
     at_places = F.greatest("origin_visits", "dest_visits") - 1 + PRIOR_TRIPS / 2
     surprises = {
-        "duration_surprise": _duration_surprise(timed),
+        "duration_surprise": _duration_surprise(timed, period),
         "hour_surprise": -F.log(in_period / others),
         # An account that is used all over the network has no usual places, so none of them surprises.
         "place_surprise": F.greatest(F.lit(0.0), F.log(F.col("most_visits") / at_places)),
@@ -70,11 +71,17 @@ def score(model: DataFrame, rides: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _duration_surprise(timed: DataFrame) -> Column:
-    """Deviations are measured in typical ones, under a Student t law, since honest detours are common too."""
-    sizes = timed.select(F.lit("all").alias("rides"), F.abs("deviation").alias("size"))
-    median = exact_percentiles(sizes, ["rides"], "size", {"typical": 50}).first()
-    typical = max(MIN_TYPICAL_DEVIATION, median["typical"] if median else 0)
+def _duration_surprise(timed: DataFrame, period: Column) -> Column:
+    """Deviations are measured in typical ones, under a Student t law, since honest detours are common too.
+
+    An afternoon outing varies far more than a commute, and a round trip more than any. What is typical is
+    therefore learned per period of the day, apart for round trips and for trips that lack a place.
+    """
+    shape = F.when(~has_route(), 2).when(F.col("origin") == F.col("dest"), 1).otherwise(0)
+    kind = shape * len(_PERIODS) + period
+    sizes = timed.select(kind.alias("kind"), F.abs("deviation").alias("size"))
+    medians = dict(exact_percentiles(sizes, ["kind"], "size", {"median": 50}).drop("n").collect())
+    typical = F.get(F.lit([max(MIN_TYPICAL_DEVIATION, medians.get(k, 0)) for k in range(3 * len(_PERIODS))]), kind)
     # Four degrees of freedom, at which the median absolute value is 0.74.
     return 2.5 * F.log1p((F.col("deviation") * 0.74 / typical) ** 2 / 4)
 

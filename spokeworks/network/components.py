@@ -2,7 +2,7 @@
 
 Each task joins up the edges it holds and names every piece after the member with the least hash. Nodes that
 got different names in different tasks tie those names together, and these ties are the next, much smaller,
-graph. The number of levels grows at most with the logarithm of the graph's size, whatever its diameter.
+graph. The expected number of levels grows with the logarithm of the graph's size, whatever its diameter.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spokeworks.network.edges import both_ways, follow
 from spokeworks.operators.joins import lookup
 from spokeworks.scratch import materialize, materialize_counted
+from spokeworks.session import rebalance
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -62,6 +63,6 @@ def _local_pieces(edges: DataFrame, seed: int) -> DataFrame:
         yield pd.DataFrame({"node": nodes[by_hash], "piece": nodes[by_hash[root]]})
 
     # Rebalancing brings each node's edges together, except that it splits those of a hub.
-    by_node = both_ways(edges.select("a", "b").distinct()).hint("rebalance", "a")
+    by_node = rebalance(both_ways(edges.select("a", "b").distinct()), "a")
     hashed = by_node.withColumns({f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")})
     return hashed.mapInPandas(join_up, "node string, piece string")

@@ -16,6 +16,7 @@ from spokeworks.operators.quantiles import exact_percentiles
 from spokeworks.scratch import materialize
 from spokeworks.sources.datasets import read_dataset
 
+# Prefixes that keep a rider's id apart from an equal phone number.
 _RIDER, _NUMBER = "r", "n"
 
 
@@ -38,10 +39,11 @@ def linked_riders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Numbers are nodes of their own, so one that many riders share makes an edge each, not an edge per pair.
     """
-    registered, updated = (read_dataset(spark, data_dir, n).select("uid", "phone") for n in ("user_info", "user_updates"))
+    registered = read_dataset(spark, data_dir, "user_info").select("uid", "phone")
+    updated = read_dataset(spark, data_dir, "user_updates").select("uid", "phone")
     rider, phone = F.concat(F.lit(_RIDER), "uid"), F.col("phone")
     number = F.when(phone.rlike("[1-9]"), F.concat(F.lit(_NUMBER), digits_of(phone)))
-    edges = registered.union(updated).dropna(subset=["uid"]).select(rider.alias("a"), F.coalesce(number, rider).alias("b"))
+    edges = registered.union(updated).dropna(subset=["uid"]).select(rider, F.coalesce(number, rider)).toDF("a", "b")
     riders = connected_components(edges).where(F.col("node").startswith(_RIDER))
     return name_groups(riders.select(F.substr("node", F.lit(2)), "group")).toDF("uid", "group_uid", "group_size")
 
@@ -63,7 +65,8 @@ def shortest_ride_times(spark: SparkSession, data_dir: str, min_trips: int = 3)
 
 def rebalancing_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the places into connected crew zones, such that most trips stay inside one zone."""
-    links = materialize(_between_places(read_trips(spark, data_dir)).groupBy("a", "b").agg(F.count("*").alias("weight")))
+    trips = _between_places(read_trips(spark, data_dir))
+    links = materialize(trips.groupBy("a", "b").agg(F.count("*").alias("weight")))
     touching = both_ways(links).groupBy(F.col("a").alias("node")).agg(F.sum("weight"))
     return touching.join(name_groups(modular_zones(links)).drop("size"), "node").toDF("place", "links", "zone")
 
@@ -74,7 +77,8 @@ def rebalancing_plan(spark: SparkSession, data_dir: str, block_links: int = BLOC
     Undoing every trip is already such a plan, only a costly one. It is the starting point.
     """
     rides = _between_places(completed(read_trips(spark, data_dir)))
-    rides = materialize(rides.select("a", "b", "seconds", F.when(F.col("dest") == F.col("a"), 1).otherwise(-1).alias("flow")))
+    way_back = F.when(F.col("dest") == F.col("a"), 1).otherwise(-1)
+    rides = materialize(rides.select("a", "b", "seconds", way_back.alias("flow")))
     links = (
         exact_percentiles(rides, ["a", "b"], "seconds", {"median": 50})
         .join(rides.groupBy("a", "b").agg(F.sum("flow").alias("flow")), ["a", "b"])

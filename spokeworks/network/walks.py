@@ -26,7 +26,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         for _ in range(iterations if n else 0):
             senders = state.where(F.col("exits") > 0).select("a", (score / F.col("exits")).alias("per_trip"))
             sent = along_edges(senders).select("b", F.lit(0), F.col("per_trip") * F.col("weight"))
-            summed = nodes.union(sent).groupBy("a").agg(F.sum("exits").alias("exits"), F.sum("received").alias("received"))
+            summed = nodes.union(sent).groupBy("a").sum("exits", "received").toDF(*nodes.columns)
             state, measured = materialize_measured(summed, travelled=F.sum("received"))
             score = damping * F.col("received") + (1 - damping * measured["travelled"]) / n
     return state.select(F.col("a").alias("node"), score.alias("score"))

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeworks.network.edges import both_ways, with_groups
+from spokeworks.operators.joins import lookup
 from spokeworks.scratch import materialize, materialize_counted, materialize_measured
 
-# Merging ends with the level that brings less than this share of all weight inside zones.
-MIN_PROGRESS = 0.002
+# Merging ends with the level that adds less than this share to the weight inside zones.
+MIN_PROGRESS = 0.02
 
 
 def modular_zones(links: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -34,7 +35,7 @@ def modular_zones(links: DataFrame, resolution: float = 1.0) -> DataFrame:
         zones = zones.select("node", F.coalesce("into", "group").alias("group"))
         merged = with_groups(edges, moves).groupBy("group_a", "group_b").agg(F.sum("weight"))
         edges, measured = materialize_measured(merged.toDF("a", "b", "weight"), inside=inside)
-        if measured["inside"] - enclosed < MIN_PROGRESS * total:
+        if measured["inside"] - enclosed < MIN_PROGRESS * enclosed:
             return zones
         enclosed = measured["inside"]
 
@@ -62,4 +63,5 @@ def _moves(edges: DataFrame, scale: float) -> DataFrame:
     verdicts = possible.groupBy("b").agg(
         (joint_gain > 0).alias("all_join"), F.max(F.struct("gain", "a"))["a"].alias("keenest")
     )
-    return possible.join(verdicts, "b").where(F.col("all_join") | (F.col("a") == F.col("keenest"))).select("a", "b")
+    judged = lookup(possible, verdicts, ["b"], spread_by=["a"], keys_from=wishes)
+    return judged.where(F.col("all_join") | (F.col("a") == F.col("keenest"))).select("a", "b")

@@ -92,13 +92,17 @@ def next_row(*columns: str) -> Scan:
 
 @dataclass(frozen=True)
 class Histories:
-    """Rows cut into slices along ``key`` and ``order``."""
+    """Rows cut into slices along ``key`` and ``order``.
+
+    After a scan, ``spanning`` holds the same columns for only the keys that span several slices. A further
+    scan takes its summaries from there, and so doesn't repeat the earlier windows for all the short histories.
+    """
 
     sliced: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
     slices: int
-    unscanned: DataFrame | None = None
+    spanning: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Histories:
@@ -113,43 +117,35 @@ class Histories:
 
     def by_slice(self) -> DataFrame:
         """The rows with one slice per task, in a way that the planner knows about."""
-        return self.sliced.repartitionById(self.slices, SLICE) if self.unscanned is None else self.sliced
+        return self.sliced.repartitionById(self.slices, SLICE) if self.spanning is None else self.sliced
 
     def scan(self, **scans: Scan) -> Histories:
         """Add one column per scan. A further call may build on the columns of this one."""
-        inside = Window.partitionBy(SLICE, *self.key).orderBy(*self.order)
-        local = self.by_slice().withColumns({f"_local_{name}": s.within(inside) for name, s in scans.items()})
+        piece = [SLICE, *self.key]
+        inside = Window.partitionBy(*piece).orderBy(*self.order)
         # A slice shares only its first and its last key with others: at most two rows per shuffle partition.
-        joined = local.join(F.broadcast(self._carried(scans)), [SLICE, *self.key], "left")
-        merged = joined.withColumns(
-            {name: s.merge(F.col(f"_local_{name}"), F.col(f"_carried_{name}")) for name, s in scans.items()}
-        )
-        helpers = [f"{prefix}_{name}" for name in scans for prefix in ("_local", "_carried")]
-        unscanned = self.sliced if self.unscanned is None else self.unscanned
-        return replace(self, sliced=merged.drop(*helpers), unscanned=unscanned)
+        carried = F.broadcast(self._carried(scans))
+
+        def scanned(rows: DataFrame) -> DataFrame:
+            local = rows.withColumns({name: scan.within(inside) for name, scan in scans.items()})
+            merged = [scan.merge(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()]
+            return local.join(carried, piece, "left").select(*self.sliced.columns, *merged)
 
-    def _keys_at_cuts(self) -> DataFrame:
-        """The first and the last key of every slice."""
-        key = F.struct(*self.key)
-        return self.unscanned.groupBy(SLICE).agg(F.array(F.min(key), F.max(key)).alias("ends")).select(F.inline("ends"))
+        spanning = self.spanning
+        if spanning is None:
+            spanning = self.sliced.join(carried, piece, "left_semi").repartitionById(self.slices, SLICE)
+        return replace(self, sliced=scanned(self.by_slice()), spanning=scanned(spanning))
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a key that spans several gets from the others."""
-        order = F.struct(*self.order)
-        rows = self.sliced
-        if self.unscanned is not None:
-            # Spark moves this join below the earlier scans, which are thus repeated for long histories only.
-            rows = rows.join(F.broadcast(self._keys_at_cuts()), list(self.key), "left_semi")
-        summaries = rows.groupBy(SLICE, *self.key).agg(*[s.summary(order).alias(name) for name, s in scans.items()])
+        rows, order = self.sliced if self.spanning is None else self.spanning, F.struct(*self.order)
         of_key = Window.partitionBy(*self.key)
         in_order = of_key.orderBy(SLICE)
+        across = [scan.across(F.col(name), in_order).alias(f"_carried_{name}") for name, scan in scans.items()]
         return (
-            summaries.select(
-                SLICE,
-                *self.key,
-                F.count("*").over(of_key).alias("_spans"),
-                *[s.across(F.col(name), in_order).alias(f"_carried_{name}") for name, s in scans.items()],
-            )
+            rows.groupBy(SLICE, *self.key)
+            .agg(*[scan.summary(order).alias(name) for name, scan in scans.items()])
+            .select(SLICE, *self.key, F.count("*").over(of_key).alias("_spans"), *across)
             .where(F.col("_spans") > 1)
             .drop("_spans")
         )

@@ -6,8 +6,8 @@ and returns rows read back from what it wrote.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +34,10 @@ from spokeworks.operators.keys import first_per_key
 from spokeworks.plans import enrichment, refresh, rider_updates, settlement
 from spokeworks.plans.statements import run_statement
 from spokeworks.scratch import materialize, output_folder
-from spokeworks.session import is_single_process, local_rows
+from spokeworks.session import local_rows
 from spokeworks.sources.datasets import SCHEMAS, dataset_stamp, read_dataset
 from spokeworks.sources.filesystem import Location
-from spokeworks.sources.jdbc import Database, export_table
+from spokeworks.sources.jdbc import Database, export_table, rehearsal_database
 from spokeworks.sources.tables import Table, output_table, publish
 
 RIDER_SEARCH = """
@@ -286,13 +286,10 @@ def jdbc_sink(
     Without ``database`` the export is rehearsed on an in-memory Derby database. Only the application's own
     process sees that, so a rehearsal needs a single-machine session.
     """
-    if database is None:
-        if not is_single_process(spark):
-            raise ValueError("name a database that the executors can reach")
-        database = Database(f"jdbc:derby:memory:rehearsal_{uuid.uuid4().hex};create=true")
     riders = registrations_of(read_dataset(spark, data_dir, "user_info"))
-    publish(riders.where(~is_sound(RIDERS)), output_dir, "held_back")
-    return export_table(riders.where(is_sound(RIDERS)), RIDERS, database, table_name)
+    with nullcontext(database) if database else rehearsal_database(spark) as target:
+        publish(riders.where(~is_sound(RIDERS)), output_dir, "held_back")
+        return export_table(riders.where(is_sound(RIDERS)), RIDERS, target, table_name)
 
 
 def run_sql(
@@ -316,6 +313,8 @@ def run_sql(
     return outcome.rows
 
 
-def search_riders(spark: SparkSession, data_dir: str, output_dir: str | None = None, name_part: str = "O'") -> DataFrame:
+def search_riders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, name_part: str = "O'"
+) -> DataFrame:
     """Find riders by part of their name, with their reported trips and bikes, by a parameterised statement."""
     return run_sql(spark, data_dir, RIDER_SEARCH, {"name_part": name_part}, output_dir)

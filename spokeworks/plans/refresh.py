@@ -17,6 +17,7 @@ from spokeworks.operators.keys import first_per_key
 from spokeworks.operators.ranking import latest_values, top_value
 from spokeworks.operators.updates import update
 from spokeworks.plans.enrichment import bike_sightings
+from spokeworks.session import rebalance
 from spokeworks.sources.filesystem import Location
 from spokeworks.sources.tables import Table
 
@@ -105,5 +106,5 @@ def publish_by_day(path: str, records: DataFrame, delivery: str, tariff: Tariff
         stored = with_start_key(read_by_day(spark, path).where(concerned))
     fresh = with_fares(first_per_key(reports, TIMED_KEY, ["seq"], unless_in=stored).drop("start_key"), tariff)
     # Rebalancing gathers a small day into one file and splits a large one over several tasks.
-    by_day = fresh.withColumn("delivery", F.lit(delivery)).hint("rebalance", day)
+    by_day = rebalance(fresh.withColumn("delivery", F.lit(delivery)), "start_day")
     by_day.write.mode("append").partitionBy("start_day").parquet(path)

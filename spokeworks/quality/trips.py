@@ -58,9 +58,8 @@ def unregistered(records: DataFrame, register: DataFrame, column: str) -> DataFr
     known = register.select(F.col(column).alias("ref_id")).dropna().distinct()
     folded = ascii_folded(F.col("ref_id"))
     suggestions = known.groupBy(folded.alias("folded")).agg(F.min("ref_id").alias("suggestion"))
-    # Spark would move an anti join below the count, where a placeholder id still has all its rows.
-    unknown = named.join(known.withColumn("known", F.lit(True)), "ref_id", "left").where(F.isnull("known"))
-    return unknown.withColumn("folded", folded).join(suggestions, "folded", "left").drop("folded", "known")
+    unknown = named.join(known, "ref_id", "left_anti")
+    return unknown.withColumn("folded", folded).join(suggestions, "folded", "left").drop("folded")
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -97,7 +96,8 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
 
 def missing_destinations(trips: DataFrame) -> DataFrame:
     """Trips without a destination whose bike was next taken from a known place, and how long it stood."""
-    rides = completed(trips).select("seq", "bid", "origin", "start_ts", "end_ts", non_empty(F.col("dest")).alias("known"))
+    known = non_empty(F.col("dest")).alias("known")
+    rides = completed(trips).select("seq", "bid", "origin", "start_ts", "end_ts", known)
     scanned = Histories.of(rides, ["bid"], ["start_ts", "seq"]).scan(following=next_row("origin", "start_ts"))
     place, idle = F.col("following.origin"), seconds_between(F.col("end_ts"), F.col("following.start_ts"))
     return scanned.rows.where(~F.col("known") & non_empty(place) & (idle >= 0)).select(

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterations and micro-batches repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -64,6 +66,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rebalance(rows: DataFrame, column: str) -> DataFrame:
+    """Bring equal values together, but split an oversized group if adaptive execution is there to do it."""
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", column) if adaptive else rows.repartition(column)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[T], R], items: Collection[T]) -> list[R]:
     """Run a few independent jobs at once, so that a small one doesn't leave the cluster idle.
 

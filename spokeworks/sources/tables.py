@@ -106,6 +106,11 @@ class Table:
         """The labels of the changes made so far, oldest first."""
         return [label for label, _ in self._state["changes"]]
 
+    @property
+    def current_change(self) -> str | None:
+        """The label of the change that made this very version, if it had one."""
+        return {version: label for label, version in self._state["changes"]}.get(self.version)
+
     @property
     def periods(self) -> set[str]:
         """The periods that hold rows, as ISO dates."""
@@ -117,14 +122,8 @@ class Table:
 
     def read(self, periods: Collection[str] | None = None, change: str | None = None) -> DataFrame:
         """All rows, or only those of some periods, or only those that one change wrote."""
-        paths = [
-            f"{self.path}/{folder['path']}"
-            for folder in self._state["folders"]
-            if (periods is None or folder["period"] in periods) and change in (None, folder["change"])
-        ]
-        if paths:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        return self._conform(self.spark.range(0).select()).limit(0)
+        folders = [folder for folder in self._state["folders"] if change in (None, folder["change"])]
+        return self._read([folder for folder in folders if periods is None or folder["period"] in periods])
 
     def define(self, spec: TableSpec, extra: Mapping[str, str] | None = None) -> Table:
         """Create an empty table of text columns and ``extra`` typed ones, unless there is a table already."""
@@ -139,7 +138,10 @@ class Table:
         return self.replace(rows, spec=spec)
 
     def append(self, rows: DataFrame, change: str | None = None, period: Column | None = None) -> Table:
-        """Add rows by column name, creating the table if need be. Columns that they lack are null."""
+        """Add rows by column name, creating the table if need be. Columns that they lack are null.
+
+        Adding no rows under no label is no change, and makes no new version.
+        """
         return self.replace_periods(rows, period, outdated=(), change=change)
 
     def replace(self, rows: DataFrame, change: str | None = None, spec: TableSpec | None = None) -> Table:
@@ -154,7 +156,9 @@ class Table:
         """Swap the rows of the ``outdated`` periods for ``rows``, and leave the other periods' files alone."""
         rows = self._conform(rows) if self.exists else rows
         kept = [folder for folder in self._state["folders"] if folder["period"] not in outdated]
-        self._publish(change, schema=rows.schema.jsonValue(), folders=kept + self._write(rows, change, period))
+        added = self._write(rows, change, period)
+        if change or outdated or self.is_blank or not self._read(added).isEmpty():
+            self._publish(change, schema=rows.schema.jsonValue(), folders=kept + added)
         return self
 
     def add_columns(self, types: Mapping[str, str]) -> Table:
@@ -180,6 +184,11 @@ class Table:
             *[(rows[c.name] if c.name in given else F.lit(None)).cast(c.dataType).alias(c.name) for c in self.schema]
         )
 
+    def _read(self, folders: list[dict]) -> DataFrame:
+        if not folders:
+            return self._conform(self.spark.range(0).select()).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder['path']}" for folder in folders])
+
     def _write(self, rows: DataFrame, change: str | None, period: Column | None = None) -> list[dict]:
         folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         if period is None:

@@ -14,6 +14,7 @@ RIDERS = ["u0"] * 8 + ["u1", "u2", "u3", "u4", "u5", "u6", "U1", "ú1 ", "strang
 PLACES = ["Gate"] * 8 + ["Mill"] * 3 + ["gate ", "GÁTE", "Gáte", " Gate", "站", "😀", "ﬁ", "", " ", None, "p" * 256]
 NAMES = ["Ann", " O'Neil ", "o'neil", 'say "hi"', "a\\b", "😀" * 255, "n" * 256, "\tTab ", "", None]
 PHONES = ["555-0101", "(555) 0101", "555-0102", "0555-0102", "555-0103", "000", "none", "５５５", "", None]
+DORMITORIES = ["D1", "d1", "D3", ""]
 AMOUNTS = ["100", "2", "3", "0", "40", "-0.004", " +7.005 ", "-1.995", "999999999999999.99", "12,50", "1e3", "", None]
 BAD_TIMES = [None, "", "no signal", "2024/02/30-10:00:00", "2024/01/01-24:00:00", "2024/01/01-10:00:00\n"]
 BAD_TIMES += ["2024-01-01 10:00:00", "0999/01/01-10:00:00", "2024/01/01-10:00:60", "２０２４/01/01-10:00:00"]
@@ -78,12 +79,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         + [(-2, "u0", "O'Hot", "555-0100", "400"), (-1, "u2", "Bo", "555-0109", "6")],
         "bikes": [(bid,) for bid in ["b0", "b1", "b1", "b2", "B3", "b3  ", "b4", "unused", "", None, None]],
         "user_updates": updates + draw.sample(updates, 30),
-        "accounts": [(1, Decimal(150)), (2, Decimal(0)), (3, None), (4, Decimal(-1)), (5, Decimal("7.5")), (6, Decimal(9))],
+        "accounts": list(enumerate([Decimal(150), Decimal(0), None, Decimal(-1), Decimal("7.5"), Decimal(9)], start=1)),
         "rentals": [rental(rent_id) for rent_id in draw.sample(range(5000), 400)],
         "file_lines": feed("user", ["b.txt", "B.txt", "a b+c%41.txt"], 8, lambda: (pick(RIDERS), *rider()[1:]))
         + feed("record", ["10.txt", "9.txt", "_late.txt", "站.gz"], 90, trip)
         + feed("bike", ["bikes.txt"], 25, lambda: (pick(BIKES),))
-        + feed("phone", [f"list{n}.txt" for n in range(12)], 4, lambda: (pick(["D1", "d1", "D3", ""]), pick(PHONES[:6])))
+        + feed("phone", [f"list{n}.txt" for n in range(12)], 4, lambda: (pick(DORMITORIES), pick(PHONES[:6])))
         + [("phone", "header.txt", 1, "doname;phone"), ("bike", "blank.txt", 1, "")],
         "roster_cells": [
             (file, sheet, row, column, pick([*values, *values, "", None]))

@@ -59,7 +59,8 @@ def test_frequent_keys(spark, data):
 def test_frequent_values_stand_out_among_more_than_the_sketch_tracks(spark):
     per_mille = F.col("id") % 1000
     value = F.when(per_mille < 5, "often").when(per_mille < 9, "too rare").otherwise(F.col("id").cast("string"))
-    ((_, found, estimate),) = sketches.frequent_values(spark.range(500_000).select(value.alias("v")), ["v"], 0.0045).collect()
+    rows = spark.range(500_000).select(value.alias("v"))
+    ((_, found, estimate),) = sketches.frequent_values(rows, ["v"], 0.0045).collect()
     assert found == "often" and abs(estimate - 2_500) <= 500
 
 

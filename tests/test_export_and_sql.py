@@ -1,7 +1,5 @@
 """The database export, against in-process Derby, and callers' own SQL. The rows are made up."""
 
-import uuid
-
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -10,7 +8,7 @@ from spokeworks.plans.statements import run_statement
 from spokeworks.session import local_rows
 from spokeworks.sources import jdbc
 from spokeworks.sources.datasets import read_dataset
-from spokeworks.sources.jdbc import Database, ExportError, export_table
+from spokeworks.sources.jdbc import Database, ExportError, export_table, rehearsal_database
 from spokeworks.sources.tables import Table, TableSpec
 from tests.support import assert_rows
 
@@ -19,8 +17,9 @@ ROWS = [("a", "O'Neil"), ("A", '"\\ '), ("a ", "😀" * 255), ("", "")]
 
 
 @pytest.fixture
-def database():
-    return Database(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=3)
+def database(spark):
+    with rehearsal_database(spark) as database:
+        yield database
 
 
 @pytest.fixture
@@ -67,7 +66,8 @@ def test_parameters_are_data_and_stored_tables_have_names(spark, awkward, tmp_pa
 
 
 @pytest.mark.parametrize(
-    "statement", ["SELEC 1", "SELECT int(bid) AS n FROM bikes", "SELECT :unbound", "INSERT OVERWRITE bikes VALUES ('x')"]
+    "statement",
+    ["SELEC 1", "SELECT int(bid) AS n FROM bikes", "SELECT :unbound", "INSERT OVERWRITE bikes VALUES ('x')"],
 )
 def test_a_failing_statement_changes_nothing(spark, tmp_path, statement):
     local_rows(spark, [("b1",)], "bid string").write.parquet(f"{tmp_path}/bikes.parquet")

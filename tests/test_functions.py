@@ -43,7 +43,8 @@ def test_minutes_are_true_elapsed_time_across_a_clock_change(spark):
         None: None,
     }
     assert_maps(spark, elapsed_minutes(start, F.col("x")), cases, "timestamp_ntz")
-    assert_maps(spark, hour_start(F.col("x")), {datetime(2024, 3, 10, 2, 59): datetime(2024, 3, 10, 2)}, "timestamp_ntz")
+    skipped_hour = {datetime(2024, 3, 10, 2, 59): datetime(2024, 3, 10, 2)}
+    assert_maps(spark, hour_start(F.col("x")), skipped_hour, "timestamp_ntz")
 
 
 def test_amounts_are_exact_cents(spark):
@@ -58,7 +59,8 @@ def test_a_typed_amount_is_not_held_to_the_rules_for_text(spark):
 
 
 def test_tier_bounds_are_inclusive(spark):
-    assert_maps(spark, Tariff().charge(F.col("x")), {0: 1, 30: 1, 31: 2, 60: 2, 61: 3, 90: 3, 91: 4, None: None}, "long")
+    fares = {0: 1, 30: 1, 31: 2, 60: 2, 61: 3, 90: 3, 91: 4, None: None}
+    assert_maps(spark, Tariff().charge(F.col("x")), fares, "long")
     assert_maps(spark, Tariff((), (5,)).charge(F.col("x")), {1000: 5, None: None}, "long")
 
 

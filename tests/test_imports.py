@@ -8,7 +8,7 @@ from tests.xls_writer import workbook
 
 
 def test_a_bad_line_rejects_its_file_until_it_is_mended(spark, tmp_path):
-    files = {"a.txt": "\r\nname;phone\r\nO'Neil ;1;;\r\n\r\n;2", "b.txt": "header\nD1;3\nD2;\n", "c.txt": "only;a;header"}
+    files = {"a.txt": "\r\nname;phone\r\nO'Neil ;1;;\r\n\r\n;2", "b.txt": "title\nD1;3\nD2;\n", "c.txt": "a;bare;title"}
     arguments = (spark, "text", write_files(tmp_path / "in", files), f"{tmp_path}/phones", ["doname", "phone"])
     accepted = [("a.txt", 3, "O'Neil ", "1"), ("a.txt", 5, "", "2")]
     first = import_files(*arguments)

@@ -63,11 +63,14 @@ def versions(tables):
 
 
 def test_from_files_to_reports_twice_and_then_with_a_further_file(spark, feeds, output, tmp_path):
-    for _ in range(2):
-        assert_as_worked_out(enrichment.files_to_reports(spark, feeds, output))
+    enrichment.files_to_reports(spark, feeds, output)
+    tables = enrichment.files_to_reports(spark, feeds, output)
+    assert versions(tables) == [1, 1, 1]
+    assert_as_worked_out(tables)
     write_files(tmp_path / "feeds", {"record/more.txt": "b5;u4;A;2017/09/09-18:00:00;D;2017/09/09-18:05:00"})
     tables = enrichment.files_to_reports(spark, feeds, output)
-    assert_rows(enrichment.rider_overview(tables).where("uid IN ('u1', 'u4')"), [("u1", "C", 97, 5), ("u4", "D", 17, 1)])
+    riders = enrichment.rider_overview(tables).where("uid IN ('u1', 'u4')")
+    assert_rows(riders, [("u1", "C", 97, 5), ("u4", "D", 17, 1)])
 
 
 def test_loading_attaches_the_update_rule_without_firing_it(spark, tmp_path, output):
@@ -81,9 +84,9 @@ def test_loading_attaches_the_update_rule_without_firing_it(spark, tmp_path, out
 
 @pytest.mark.parametrize("step, finished", [("price_trips", [1, 0, 0]), ("repair_report", [1, 1, 0])])
 def test_a_run_that_dies_while_writing_is_resumed(spark, data, output, monkeypatch, step, finished):
-    sound = getattr(enrichment, step)
+    sound, failure = getattr(enrichment, step), F.raise_error("made-up failure").cast("string")
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        patch.setattr(enrichment, step, lambda *args: sound(*args).withColumn("bid", F.raise_error("lost").cast("string")))
+        patch.setattr(enrichment, step, lambda *args: sound(*args).withColumn("bid", failure))
         queries.run_enrichment(spark, data, output)
     assert [Table(spark, f"{output}/{name}").version for name in enrichment.STAGES] == finished
     queries.run_enrichment(spark, data, output)
@@ -100,6 +103,12 @@ def test_another_policy_starts_again_from_the_input(spark, data, output):
     assert_as_worked_out(queries.run_enrichment(spark, data, output))
 
 
+def test_a_table_that_another_job_replaced_is_rebuilt(spark, data, empty, output):
+    queries.run_enrichment(spark, data, output)
+    queries.trip_fare(spark, empty, output)
+    assert_as_worked_out(queries.run_enrichment(spark, data, output))
+
+
 def test_an_existing_repair_table_is_left_alone(spark, data, empty, output):
     queries.bike_repair_report(spark, data, output)
     with pytest.raises(TableExistsError):

@@ -24,7 +24,8 @@ FACTS = {
     queries.destination_model: f"SELECT seq, dest FROM trips WHERE {ROUTED} AND NOT {PAST}",
     queries.place_demand_forecast: f"""
         SELECT p.origin, block, count(seq)
-        FROM (SELECT DISTINCT origin, unnest(range(TIMESTAMP '2024-04-01', TIMESTAMP '2024-04-15', INTERVAL 6 HOUR)) block
+        FROM (SELECT DISTINCT origin,
+                unnest(range(TIMESTAMP '2024-04-01', TIMESTAMP '2024-04-15', INTERVAL 6 HOUR)) block
               FROM trips WHERE origin <> '' AND year(start_ts) = 2024 AND {PAST}) p
         LEFT JOIN trips t ON t.origin = p.origin AND time_bucket(INTERVAL 6 HOUR, start_ts) = block GROUP BY ALL""",
     queries.rider_segments: "SELECT uid, count(start_ts) AS n FROM trips GROUP BY uid HAVING n >= 10",
@@ -72,7 +73,7 @@ def test_durations_beat_the_overall_median(spark, sample, tmp_path):
 
 def test_destinations_beat_the_commonest_from_each_origin(spark, sample, tmp_path):
     rows = checked(spark, queries.destination_model, sample, tmp_path)
-    counts = select(sample, f"SELECT -count(*), dest, origin FROM trips WHERE {ROUTED} AND {PAST} GROUP BY dest, origin")
+    counts = select(sample, f"SELECT -count(*), dest, origin FROM trips WHERE {ROUTED} AND {PAST} GROUP BY ALL")
     commonest = {origin: dest for _, dest, origin in sorted(counts, reverse=True)}
     later = select(sample, f"SELECT origin, dest FROM trips WHERE {ROUTED} AND NOT {PAST}")
     accuracy = np.mean([row.dest == row.predicted_dest for row in rows])
@@ -85,7 +86,8 @@ def test_destinations_beat_the_commonest_from_each_origin(spark, sample, tmp_pat
 
 def test_demand_beats_a_flat_rate(spark, sample, tmp_path):
     rows = checked(spark, queries.place_demand_forecast, sample, tmp_path)
-    trips = dict(select(sample, f"SELECT origin, count(*) FROM trips WHERE year(start_ts) = 2024 AND {PAST} GROUP BY 1"))
+    training = f"SELECT origin, count(*) FROM trips WHERE year(start_ts) = 2024 AND {PAST} GROUP BY origin"
+    trips = dict(select(sample, training))
     error = sum((row.forecast - row.actual) ** 2 for row in rows)
     baseline = sum((trips[row.origin] / 364 - row.actual) ** 2 for row in rows)
     assert error <= 0.9 * baseline

@@ -100,7 +100,8 @@ def test_shortest_ride_times(spark, sample):
 
 
 def test_equally_quick_rides_take_the_fewest_legs(spark, tmp_path):
-    routes = [("A", "B", 0), ("B", "A", 0), ("B", "C", 60), ("A", "C", 60), ("A", "D", 99), ("C", "D", 9), ("E", "A", 1)]
+    routes = [("A", "B", 0), ("B", "A", 0), ("B", "C", 60), ("A", "C", 60)]
+    routes += [("A", "D", 99), ("C", "D", 9), ("E", "A", 1)]
     trips = [ride(a, b, a, b, datetime(2024, 1, 1) + timedelta(day), cost) for a, b, cost in routes for day in range(3)]
     data = write_data(tmp_path, trip_records=reported([*trips, ride("b", "u", "A", "F", datetime(2024, 1, 1), 5)]))
     assert_rows(queries.shortest_ride_times(spark, data), [("A", 0, 0), ("B", 0, 1), ("C", 60, 1), ("D", 69, 2)])
@@ -168,7 +169,8 @@ def test_the_plan_for_awkward_trips_is_optimal(spark, awkward):
 
 def test_an_area_too_large_for_a_block_is_planned_near_the_optimum(spark, sample):
     least = checked_cost(sample, queries.rebalancing_plan(spark, sample), optimal=True)
-    assert checked_cost(sample, queries.rebalancing_plan(spark, sample, block_links=1000), optimal=False) <= 1.25 * least
+    by_zone = queries.rebalancing_plan(spark, sample, block_links=1000)
+    assert checked_cost(sample, by_zone, optimal=False) <= 1.25 * least
 
 
 @pytest.mark.parametrize(

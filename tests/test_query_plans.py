@@ -36,6 +36,8 @@ def test_the_delivery_date_is_filtered_in_the_scan(spark, sample):
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(delivered_on", physical_plan(trips_of(later)))
 
 
-@pytest.mark.parametrize("name", ["peak_concurrent_rides", "riding_companions", "place_midnight_stock", "commute_flows"])
+@pytest.mark.parametrize(
+    "name", ["peak_concurrent_rides", "riding_companions", "place_midnight_stock", "commute_flows"]
+)
 def test_time_sweeps_and_pairings_use_neither_one_task_nor_all_pairs(spark, awkward, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", physical_plan(QUERIES[name](spark, awkward)))

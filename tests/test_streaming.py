@@ -86,8 +86,8 @@ def test_home_locations(awkward, land, run_with_crash):
 def test_hourly_revenue(awkward, land, run_with_crash):
     stream = land("rentals", *thirds("rentals", in_order=False))
     stored = run_with_crash(rentals.track_hourly_revenue, stream, "hourly_revenue", "hourly_revenue@2")
-    hours = "SELECT date_trunc('hour', end_time), charge, count(*), sum(minutes), sum(charge) FROM billable GROUP BY 1, 2"
-    assert_rows(stored, select(awkward, hours))
+    hours = "SELECT date_trunc('hour', end_time), charge, count(*), sum(minutes), sum(charge) FROM billable"
+    assert_rows(stored, select(awkward, f"{hours} GROUP BY 1, 2"))
 
 
 def test_accounts_are_debited_once(spark, awkward, land, run_with_crash):

@@ -105,7 +105,9 @@ def test_a_sound_batch_is_appended_by_name(spark, path, named):
     assert_rows(table.read(), [("", "O'Neil"), ("2", "😀" * 6)])
 
 
-def test_stored_rows_win_over_new_ones(spark, path, named):
+@pytest.mark.parametrize("small_batch", [0, 10])
+def test_stored_rows_win_over_new_ones(spark, path, named, monkeypatch, small_batch):
+    monkeypatch.setattr("spokeworks.operators.inserts.SMALL_BATCH_ROWS", small_batch)
     table = Table(spark, path).create(named(("1", "old")), SPEC)
     insert_new_keys(table, named(("1", "new"), ("2", "z"), ("2", "y")), order=["name"])
     assert_rows(table.read(), [("1", "old"), ("2", "y")])

@@ -9,7 +9,8 @@ from tests.support import assert_rows, write_files
 
 @pytest.mark.parametrize("keep_empty", [False, True])
 def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, keep_empty):
-    files = {name: ["" if n % 7 == 0 else f"{name} 站 {n}" for n in range(size)] for name, size in (("a", 900), ("b", 90))}
+    sizes = {"a": 900, "b": 90}
+    files = {name: ["" if n % 7 == 0 else f"{name} 站 {n}" for n in range(size)] for name, size in sizes.items()}
     folder = write_files(tmp_path / "in", {name: "\r\n".join(lines) for name, lines in files.items()})
     expected = [
         ("in", name, number, line)
@@ -22,7 +23,8 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, keep_empty):
 
 
 def test_volumes_and_encoded_names(spark, tmp_path):
-    files = {"t.txt": "a\n", "t.txt.volume-10": "d", "t.txt.volume-2": "b\nc\n", "%5Fa b+é": "x\ry\n", "50%.volume-x": " "}
+    files = {"t.txt": "a\n", "t.txt.volume-10": "d", "t.txt.volume-2": "b\nc\n"}
+    files |= {"%5Fa b+é": "x\ry\n", "50%.volume-x": " "}
     expected = [("t.txt", n, line) for n, line in enumerate("abcd", start=1)]
     expected += [("_a b+é", 1, "x\ry"), ("50%.volume-x", 1, " ")]
     assert_rows(read_numbered_lines(spark, write_files(tmp_path, files)).drop("folder"), expected)

@@ -19,7 +19,7 @@ SHEETS = st.lists(st.lists(st.lists(st.none() | st.text(max_size=90), max_size=5
 @settings(deadline=None, database=None, derandomize=True)
 @given(SHEETS, st.integers(16, 200))
 def test_text_survives_however_records_are_split(sheets, record_size):
-    cells = [(s, r, c, text) for s, rows in enumerate(sheets) for r, row in enumerate(rows) for c, text in enumerate(row)]
+    cells = [(s, r, c, v) for s, rows in enumerate(sheets) for r, row in enumerate(rows) for c, v in enumerate(row)]
     assert decode_xls(workbook(*sheets, record_size=record_size)) == [cell for cell in cells if cell[3]]
 
 
@@ -29,7 +29,8 @@ def test_there_is_no_row_limit():
 
 
 def test_numbers_take_their_shortest_plain_form():
-    cases = {980.0: "980", 850.5: "850.5", 7100000012: "7100000012", 1e21: "1" + "0" * 21, -1e-7: "-0.0000001", -0.0: "0"}
+    cases = {980.0: "980", 850.5: "850.5", 7100000012: "7100000012"}
+    cases |= {1e21: "1" + "0" * 21, -1e-7: "-0.0000001", -0.0: "0"}
     assert [text for *_, text in decode_xls(workbook([list(cases)]))] == list(cases.values())
 
 
