@@ -14,6 +14,8 @@ THETA_LG_ENTRIES = 14
 QUANTILE_ACCURACY = 2_000
 # With this many counters, a frequency is off by less than 0.03% of the rows.
 FREQUENT_ITEMS_TRACKED = 10_000
+# The sketches of the input splits are merged in two steps, so that the last task gets no more than this many.
+MERGE_FAN_IN = 500
 
 
 def daily_sketches(rows: DataFrame, day: str, member: str) -> DataFrame:
@@ -53,9 +55,18 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     # No more values than this can reach the share, null being one of them.
     most = math.ceil(1 / min_share) + 1
     tracked = max(FREQUENT_ITEMS_TRACKED, 40 * most)
-    tops = [F.call_function("approx_top_k", F.col(c), F.lit(most), F.lit(tracked)).alias(c) for c in columns]
+    sketched = [F.call_function("approx_top_k_accumulate", F.col(c), F.lit(tracked)).alias(c) for c in columns]
+
+    def most_frequent(column: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(column), F.lit(tracked))
+        return F.call_function("approx_top_k_estimate", merged, F.lit(most)).alias(column)
+
     return (
-        rows.agg(F.count("*").alias("_rows"), *tops)
+        rows.withColumn("_share", F.spark_partition_id() % MERGE_FAN_IN)
+        .groupBy("_share")
+        .agg(F.count("*").alias("_rows"), *sketched)
+        .groupBy(F.lit("all"))
+        .agg(F.sum("_rows").alias("_rows"), *map(most_frequent, columns))
         .unpivot("_rows", list(columns), "column_name", "top")
         .select("_rows", "column_name", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("_rows") * min_share))

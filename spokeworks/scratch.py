@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokeworks.session import is_single_process
-from spokeworks.sources.filesystem import Location
+from spokeworks.sources.filesystem import UNMARKED, Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -53,9 +53,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a plan that reads them several times."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    spark, context = rows.sparkSession, rows.sparkSession.sparkContext
+    folder, in_use = shared_folder(spark), context.getCheckpointDir()
+    # Spark itself reads the setting only when the application starts.
+    if in_use is None or not Location(spark, folder).holds(in_use):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
@@ -67,7 +69,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "interim")
-    rows.write.parquet(folder)
+    rows.write.options(**UNMARKED).parquet(folder)
     Location(spark, folder).discard_on_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 

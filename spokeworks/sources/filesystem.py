@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Writer options for folders that are used only once their write has returned, and so need no marker file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -18,6 +21,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def holds(self, path: str) -> bool:
+        """Whether a fully qualified path is this folder or lies inside it."""
+        return f"{path}/".startswith(f"{self._fs.makeQualified(self._path).toString()}/")
+
     def children(self) -> list[str]:
         """The sorted names in a folder; none if there is no such folder."""
         if not self.exists():

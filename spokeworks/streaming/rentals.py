@@ -48,8 +48,9 @@ def track_hourly_revenue(
 
 def debit(accounts: DataFrame, rentals: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Carry the account table forward over further rentals, taken in the order of their ids."""
-    openings = accounts.select("uid", F.col("money").alias("opening"))
     charges = billable(rentals, tariff).dropna(subset=["uid"]).select("uid", "rent_id", "charge")
+    active = accounts.join(charges.select("uid").distinct(), "uid")
+    openings = active.select("uid", F.col("money").alias("opening"))
     activity = (
         running_balances(openings, charges, ["rent_id"])
         .groupBy("uid")

@@ -3,8 +3,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
+from spokeworks.session import settings
 from tests.awkward import awkward_tables
-from tests.support import sample_data, settings, start_session, write_data
+from tests.support import sample_data, start_session, write_data
 
 
 @pytest.fixture(scope="session")
