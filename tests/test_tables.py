@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from spokeworks import scratch
 from spokeworks.operators.inserts import insert_all_or_nothing, insert_new_keys
 from spokeworks.operators.intake import admit, unapplied
-from spokeworks.session import local_rows, settings
+from spokeworks.session import build_session, local_rows
 from spokeworks.sources.tables import Table, TableExistsError, TableMissingError, TableSpec
 from tests.support import assert_rows
 
@@ -130,8 +130,12 @@ def test_a_delivery_is_checked_against_its_own_months_only(spark, tmp_path):
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {scratch.SHARED_FOLDER_SETTING: str(tmp_path)}):
+    original = scratch.shared_folder(spark)
+    try:
+        build_session(overrides={scratch.SHARED_FOLDER_SETTING: str(tmp_path)})
         assert_rows(scratch.checkpoint(scratch.checkpoint(scratch.materialize(spark.range(2)))), [(0,), (1,)])
+    finally:
+        build_session(overrides={scratch.SHARED_FOLDER_SETTING: original})
     assert list(tmp_path.glob("spokeworks/interim-*/*.parquet"))
     first, second = tmp_path.glob("*/rdd-*")
     assert first.parent == second.parent
