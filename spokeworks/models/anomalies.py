@@ -26,7 +26,8 @@ PRIOR_TRIPS = 5
 # However regular the rides are, a deviation of this many log units (5%) counts as typical.
 MIN_TYPICAL_DEVIATION = 5
 
-_PERIODS = range(24 // PERIOD_HOURS)
+_PERIODS = [f"period_{index}" for index in range(24 // PERIOD_HOURS)]
+_ROUTINE = ["uid", "origin", "dest"]
 
 
 def score(model: DataFrame, rides: DataFrame, threshold: float) -> DataFrame:
@@ -35,21 +36,22 @@ def score(model: DataFrame, rides: DataFrame, threshold: float) -> DataFrame:
     ``model`` is a duration model. ``reason`` is null for a ride whose score is below ``threshold``.
     """
     period = F.floor(F.hour("start_ts") / PERIOD_HOURS).cast("int")
-    per_period = [F.count_if(period == index) for index in _PERIODS]
-    deviation = duration.log_time() - F.round(F.log1p("predicted_seconds") * duration.LOG_UNITS).cast("long")
-    timed, everyone = materialize_measured(
-        duration.predict(model, rides).withColumn("deviation", deviation),
-        **{f"period_{index}": count for index, count in zip(_PERIODS, per_period)},
+    # Riders repeat their routes, so what is usual is looked up once per rider and route, not once per ride.
+    per_period = [F.count_if(period == index).alias(name) for index, name in enumerate(_PERIODS)]
+    routines, everyone = materialize_measured(
+        rides.groupBy(*_ROUTINE).agg(F.min("seq").alias("seq"), F.count("*").alias("trips"), *per_period),
+        **{name: F.zeroifnull(F.sum(name)) for name in _PERIODS},
     )
-    overall = [(everyone[f"period_{i}"] + 1) / (sum(everyone.values()) + len(_PERIODS)) for i in _PERIODS]
+    overall = [(everyone[name] + 1) / (sum(everyone.values()) + len(_PERIODS)) for name in _PERIODS]
+    deviation = duration.log_time() - F.round(F.log1p("predicted_seconds") * duration.LOG_UNITS).cast("long")
+    expected = lookup(rides, _expectations(model, routines), _ROUTINE, spread_by=["seq"])
+    compared = materialize(expected.withColumn("deviation", deviation))
 
-    habits = timed.groupBy("uid").agg(F.count("*").alias("rider_trips"), F.array(*per_period).alias("by_period"))
-    compared = _with_habits(timed, habits)
     others = F.col("rider_trips") - 1 + PRIOR_TRIPS
     in_period = F.get("by_period", period) - 1 + PRIOR_TRIPS * F.get(F.lit(overall), period)
     at_places = F.greatest("origin_visits", "dest_visits") - 1 + PRIOR_TRIPS / 2
     surprises = {
-        "duration_surprise": _duration_surprise(timed, period),
+        "duration_surprise": _duration_surprise(compared, period),
         "hour_surprise": -F.log(in_period / others),
         # An account that is used all over the network has no usual places, so none of them surprises.
         "place_surprise": F.greatest(F.lit(0.0), F.log(F.col("most_visits") / at_places)),
@@ -86,12 +88,17 @@ def _duration_surprise(timed: DataFrame, period: Column) -> Column:
     return 2.5 * F.log1p((F.col("deviation") * 0.74 / typical) ** 2 / 4)
 
 
-def _with_habits(rides: DataFrame, habits: DataFrame) -> DataFrame:
-    """Add the rider's habits, and how many of their trips touch this one's places and their favourite place."""
-    places = F.explode(F.array_distinct(F.array("origin", "dest")))
-    visits = materialize(rides.select("uid", places.alias("place")).groupBy("uid", "place").count())
-    favourites = visits.groupBy("uid").agg(F.max("count").alias("most_visits"))
-    joined = rides
+def _expectations(model: DataFrame, routines: DataFrame) -> DataFrame:
+    """Per rider and route: the usual time, the rider's habits, and their visits to either place."""
+    places = F.explode(F.array_distinct(F.array("origin", "dest"))).alias("place")
+    touches = routines.select("uid", places, "trips")
+    visits = materialize(touches.groupBy("uid", "place").agg(F.sum("trips").alias("visits")))
+    habits = (
+        routines.groupBy("uid")
+        .agg(F.sum("trips").alias("rider_trips"), F.array(*map(F.sum, _PERIODS)).alias("by_period"))
+        .join(visits.groupBy("uid").agg(F.max("visits").alias("most_visits")), "uid")
+    )
+    known = duration.predict(model, routines.select("seq", *_ROUTINE))
     for end in ("origin", "dest"):
-        joined = lookup(joined, visits.toDF("uid", end, f"{end}_visits"), ["uid", end], ["seq"], keys_from=rides)
-    return lookup(joined, habits.join(favourites, "uid"), ["uid"], ["seq"], keys_from=rides)
+        known = lookup(known, visits.toDF("uid", end, f"{end}_visits"), ["uid", end], ["seq"], keys_from=routines)
+    return lookup(known, habits, ["uid"], ["seq"], keys_from=routines).drop("seq")

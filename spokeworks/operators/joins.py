@@ -34,11 +34,13 @@ def lookup(
     rows; any key outside it holds less than that fraction of the facts and joins as usual.
 
     Finding those keys takes a pass over the key columns. If ``facts`` is costly to compute, give stored rows
-    with the same keys as ``keys_from``.
+    with the same keys as ``keys_from``. A dimension small enough for Spark to broadcast needs none of this.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
     key = list(key)
+    if _is_broadcast_anyway(dimension):
+        return facts.join(dimension, key, how)
     shards = F.least(F.ceil(F.col("_rows") / ROWS_PER_SHARD), F.lit(8 * shuffle_partitions(facts.sparkSession)))
     hot = F.broadcast(hot_keys(facts if keys_from is None else keys_from, key).select(*key, shards.alias("_shards")))
     shard_count = F.coalesce("_shards", F.lit(1))
@@ -50,3 +52,9 @@ def lookup(
         "_shard", F.explode(F.sequence(F.lit(0), shard_count - 1))
     )
     return dealt.drop("_shards").join(repeated.drop("_shards"), [*key, "_shard"], how).drop("_shard")
+
+
+def _is_broadcast_anyway(rows: DataFrame) -> bool:
+    """The planner's own check of the estimated size against ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

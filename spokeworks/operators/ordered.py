@@ -92,17 +92,13 @@ def next_row(*columns: str) -> Scan:
 
 @dataclass(frozen=True)
 class Histories:
-    """Rows cut into slices along ``key`` and ``order``.
-
-    After a scan, ``spanning`` holds the same columns for only the keys that span several slices. A further
-    scan takes its summaries from there, and so doesn't repeat the earlier windows for all the short histories.
-    """
+    """Rows cut into slices along ``key`` and ``order``."""
 
     sliced: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
     slices: int
-    spanning: DataFrame | None = None
+    gathered: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Histories:
@@ -117,33 +113,52 @@ class Histories:
 
     def by_slice(self) -> DataFrame:
         """The rows with one slice per task, in a way that the planner knows about."""
-        return self.sliced.repartitionById(self.slices, SLICE) if self.spanning is None else self.sliced
+        return self.sliced if self.gathered else self.sliced.repartitionById(self.slices, SLICE)
 
     def scan(self, **scans: Scan) -> Histories:
         """Add one column per scan. A further call may build on the columns of this one."""
-        piece = [SLICE, *self.key]
-        inside = Window.partitionBy(*piece).orderBy(*self.order)
+        local = self.by_slice().withColumns({name: scan.within(self._inside) for name, scan in scans.items()})
         # A slice shares only its first and its last key with others: at most two rows per shuffle partition.
-        carried = F.broadcast(self._carried(scans))
-
-        def scanned(rows: DataFrame) -> DataFrame:
-            local = rows.withColumns({name: scan.within(inside) for name, scan in scans.items()})
-            merged = [scan.merge(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()]
-            return local.join(carried, piece, "left").select(*self.sliced.columns, *merged)
+        joined = local.join(F.broadcast(self._carried(scans)), [SLICE, *self.key], "left")
+        merged = [scan.merge(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()]
+        return replace(self, sliced=joined.select(*self.sliced.columns, *merged), gathered=True)
+
+    def runs(self, continues: Column, **measures: tuple[Callable[[Column], Column], Column]) -> DataFrame:
+        """One row per run of successive rows, each of which ``continues`` the one before it.
+
+        A measure is an aggregate that can be applied in stages, such as ``F.sum``, and its argument. Runs are
+        reduced inside each slice, and only those that touch a slice's ends are shuffled to be joined up.
+        """
+        run, opens = F.col("_run"), F.when(continues, 0).otherwise(1)
+        is_last = F.lead(F.lit(False), 1, True).over(self._inside)
+        reduced = [agg(value).alias(name) for name, (agg, value) in measures.items()]
+        pieces = checkpoint(
+            self.by_slice()
+            .withColumns({"_run": F.sum(opens).over(_so_far(self._inside)), "_last": is_last})
+            .groupBy(SLICE, *self.key, "_run")
+            .agg(F.bool_or("_last").alias("_last"), *reduced)
+        )
+        # A slice's run number 0 is the rest of a run that began in an earlier slice.
+        at_an_end, in_order = F.col("_last") | (run == 0), Window.partitionBy(*self.key).orderBy(SLICE, run)
+        joined_up = (
+            pieces.where(at_an_end)
+            .withColumn("_whole", F.count_if(run > 0).over(in_order))
+            .groupBy(*self.key, "_whole")
+            .agg(*[agg(F.col(name)).alias(name) for name, (agg, _) in measures.items()])
+        )
+        return pieces.where(~at_an_end).select(*self.key, *measures).union(joined_up.drop("_whole"))
 
-        spanning = self.spanning
-        if spanning is None:
-            spanning = self.sliced.join(carried, piece, "left_semi").repartitionById(self.slices, SLICE)
-        return replace(self, sliced=scanned(self.by_slice()), spanning=scanned(spanning))
+    @property
+    def _inside(self) -> WindowSpec:
+        return Window.partitionBy(SLICE, *self.key).orderBy(*self.order)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a key that spans several gets from the others."""
-        rows, order = self.sliced if self.spanning is None else self.spanning, F.struct(*self.order)
-        of_key = Window.partitionBy(*self.key)
+        order, of_key = F.struct(*self.order), Window.partitionBy(*self.key)
         in_order = of_key.orderBy(SLICE)
         across = [scan.across(F.col(name), in_order).alias(f"_carried_{name}") for name, scan in scans.items()]
         return (
-            rows.groupBy(SLICE, *self.key)
+            self.sliced.groupBy(SLICE, *self.key)
             .agg(*[scan.summary(order).alias(name) for name, scan in scans.items()])
             .select(SLICE, *self.key, F.count("*").over(of_key).alias("_spans"), *across)
             .where(F.col("_spans") > 1)

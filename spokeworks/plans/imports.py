@@ -12,7 +12,7 @@ from spokeworks.domain import SEPARATOR
 from spokeworks.operators.joins import lookup
 from spokeworks.operators.lines import drop_empty, drop_headers, with_fields
 from spokeworks.operators.sheets import SHEET_ROW, sheet_rows
-from spokeworks.scratch import materialize
+from spokeworks.scratch import checkpoint
 from spokeworks.sources.tables import Table
 from spokeworks.sources.text_files import read_numbered_lines
 from spokeworks.sources.workbooks import decode_workbooks, read_workbooks
@@ -34,7 +34,7 @@ class ImportResult(NamedTuple):
 
 def ingest_text(lines: DataFrame, columns: Sequence[str], separator: str = SEPARATOR) -> Ingested:
     """Name the fields of numbered lines. ``separator`` is a regular expression; a wrong count is a fault."""
-    split = with_fields(drop_headers(drop_empty(lines)), separator).withColumnRenamed("position", "line_no")
+    split = with_fields(checkpoint(drop_headers(drop_empty(lines))), separator).withColumnRenamed("position", "line_no")
     count = F.size("fields")
     reason = F.format_string(f"%d fields instead of {len(columns)}", count)
     named = [F.get("fields", index).alias(name) for index, name in enumerate(columns)]
@@ -47,7 +47,7 @@ def ingest_text(lines: DataFrame, columns: Sequence[str], separator: str = SEPAR
 def ingest_workbooks(workbooks: DataFrame, columns: Sequence[str]) -> Ingested:
     """Name the cells of all sheets. An unreadable file and a value beyond the last column are faults."""
     scan = decode_workbooks(workbooks)
-    rows = materialize(sheet_rows(scan.cells, columns))
+    rows = checkpoint(sheet_rows(scan.cells, columns))
     too_wide = rows.where("rejected").select(*SHEET_ROW, F.lit(f"more than {len(columns)} columns").alias("reason"))
     return Ingested(rows.drop("rejected"), too_wide.unionByName(scan.unreadable, allowMissingColumns=True))
 

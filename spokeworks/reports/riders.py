@@ -16,7 +16,7 @@ from spokeworks.functions.times import (
     seconds_between,
     week_of,
 )
-from spokeworks.operators.ordered import Histories, previous_row, running_sum
+from spokeworks.operators.ordered import Histories, previous_row
 from spokeworks.operators.ranking import mode, top_value
 from spokeworks.plans.settlement import running_balances
 from spokeworks.scratch import checkpoint
@@ -38,16 +38,13 @@ def journeys(trips: DataFrame, tariff: Tariff = STANDARD_TARIFF, max_pause_secon
     rides = completed(trips, tariff).select("seq", "uid", "start_ts", "end_ts", "origin", "dest", "charge")
     pause = seconds_between(F.col("before.end_ts"), F.col("start_ts"))
     continues = (F.col("origin") == F.col("before.dest")) & pause.between(0, max_pause_seconds)
-    numbered = (
-        Histories.of(rides, ["uid"], ["start_ts", "seq"])
-        .scan(before=previous_row("dest", "end_ts"))
-        .scan(journey_no=running_sum(F.when(continues, 0).otherwise(1)))
-    )
-    joined = numbered.rows.groupBy("uid", "journey_no").agg(
-        F.min(F.struct("start_ts", "seq", "origin")).alias("first"),
-        F.max(F.struct("start_ts", "seq", "end_ts", "dest")).alias("last"),
-        F.count("*").alias("trips"),
-        F.sum("charge").alias("charges"),
+    histories = Histories.of(rides, ["uid"], ["start_ts", "seq"]).scan(before=previous_row("dest", "end_ts"))
+    joined = histories.runs(
+        continues,
+        first=(F.min, F.struct("start_ts", "seq", "origin")),
+        last=(F.max, F.struct("start_ts", "seq", "end_ts", "dest")),
+        trips=(F.sum, F.lit(1)),
+        charges=(F.sum, F.col("charge")),
     )
     return joined.select(
         F.col("first.seq").alias("first_seq"),

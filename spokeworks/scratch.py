@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokeworks.session import is_single_process
-from spokeworks.sources.filesystem import UNMARKED, Location
+from spokeworks.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -68,9 +68,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     is under the broadcast threshold, and size estimates don't compound from one iteration to the next.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "interim")
-    rows.write.options(**UNMARKED).parquet(folder)
-    Location(spark, folder).discard_on_exit()
+    folder = Location(spark, f"{shared_folder(spark)}/spokeworks").temporary_folder()
+    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

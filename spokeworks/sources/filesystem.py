@@ -6,9 +6,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Writer options for folders that are used only once their write has returned, and so need no marker file.
-UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -55,6 +52,9 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
-    def discard_on_exit(self) -> None:
-        """Remove a folder when the application ends. Only for folders that the application itself made."""
-        self._fs.deleteOnExit(self._path)
+    def temporary_folder(self) -> str:
+        """Make a new folder inside this one. That new folder is removed again when the application ends."""
+        made = self._hadoop_path(self._path, f"interim-{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+        self._fs.deleteOnExit(made)
+        return made.toString()

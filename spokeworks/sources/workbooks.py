@@ -39,7 +39,9 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     listed = local_rows(spark, [(path,) for path in files.inputFiles()], "path string")
     names = listed.select(delivered_name(F.substring_index("path", "/", -1)).alias("file_name"))
     empty = names.join(contents.select("file_name"), "file_name", "left_anti")
-    return contents.unionByName(empty.withColumn("content", F.lit(b"")))
+    # Spark gives a task only some thirty small files, too few to pay for handing them to Python.
+    tasks = max(spark.sparkContext.defaultParallelism, contents.rdd.getNumPartitions() // 8)
+    return contents.coalesce(tasks).unionByName(empty.withColumn("content", F.lit(b"")))
 
 
 def decode_workbooks(workbooks: DataFrame, decoder: Decoder = xls.decode_xls) -> WorkbookScan:

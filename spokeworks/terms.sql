@@ -1,4 +1,6 @@
+-- Terms that the statements in the sql folders share.
 WITH
+-- Every text that is a valid time or amount, with its value.
 valid_times AS (
     SELECT text, try_strptime(text, '%Y/%m/%d-%H:%M:%S') AS ts
     FROM (SELECT start_t AS text FROM trip_records UNION SELECT end_t FROM trip_records
@@ -12,6 +14,7 @@ valid_amounts AS (
           UNION SELECT split_part(regexp_replace(line, '\r$', ''), ';', 4)[:255] FROM file_lines WHERE feed = 'user')
     WHERE regexp_full_match(text, ' *[+-]?\d{1,15}(\.\d+)? *')
 ),
+-- All reported rows, typed and priced; then the first per key, and those with a known length.
 reports AS (
     SELECT r.*, s.ts AS start_ts, e.ts AS end_ts,
         CASE WHEN e.ts >= s.ts THEN date_diff('second', s.ts, e.ts) END AS seconds,
@@ -35,6 +38,7 @@ repair AS (
     SELECT DISTINCT bid, dest AS last_location, end_ts AS last_end, (sum(minutes) OVER (PARTITION BY bid))::BIGINT AS used_time
     FROM trips QUALIFY end_ts = max(end_ts) OVER (PARTITION BY bid)
 ),
+-- The first registration of each rider, as text and with a typed balance.
 registrations AS (
     SELECT uid, uname, phone, balance FROM user_info WHERE uid IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY uid ORDER BY seq) = 1
@@ -47,6 +51,7 @@ priced_rentals AS (
     FROM rentals
 ),
 billable AS (SELECT * FROM priced_rentals WHERE minutes IS NOT NULL),
+-- Delivered lines; f holds the fields as a load or an import reads them.
 all_lines AS (SELECT feed, file_name, line_no, regexp_replace(line, '\r$', '') AS line FROM file_lines),
 filled_lines AS (SELECT * FROM all_lines WHERE line <> ''),
 bound_lines AS (
@@ -70,6 +75,7 @@ phone_lines AS (
     SELECT *, CASE WHEN rtrim(line, ';') = '' THEN [] ELSE string_split(rtrim(line, ';'), ';') END AS f
     FROM filled_lines WHERE feed = 'phone' QUALIFY line_no > min(line_no) OVER (PARTITION BY file_name)
 ),
+-- The data rows of all roster sheets.
 roster AS (
     SELECT file_name, sheet_no, row_no,
         coalesce(max(cell) FILTER (col_no = 0), '') AS department,

@@ -31,7 +31,6 @@ _ARROW_TYPES = {
 def start_session(folder: Path) -> SparkSession:
     """A small session. Its time zone has daylight saving, which no result may depend on."""
     small = {
-        "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "2",

@@ -1,11 +1,12 @@
 """The command line, on made-up files."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 
 from spokeworks.catalog import QUERIES
-from spokeworks.cli import main
+from spokeworks.cli import STREAMS, main
 from spokeworks.sources.tables import Table
 from tests.awkward import awkward_tables
 from tests.support import assert_rows, select, write_files, write_parquet
@@ -27,6 +28,11 @@ def test_help_lists_every_query(capsys):
     assert set(QUERIES) <= set(capsys.readouterr().out.split())
 
 
+def test_every_job_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in [*QUERIES, *STREAMS] if f"| `{name}` |" not in listed] == []
+
+
 def test_load_and_enrich_with_other_rules(tmp_path, out, stored):
     feeds = write_files(tmp_path / "in", {"user/a": "u,Ann,1,10", "record/a": "b,u,A,2024/1/1-7:0:0,B,2024/1/1-7:20:0"})
     rules = ["--separator", ",", "--evening", "6", "9", "--bounds", "10", "--prices", "1", "7", "--fee", "2"]

@@ -62,6 +62,16 @@ def test_scans_equal_plain_windows(events):
     assert largest_share(histories.by_slice()) < 0.2
 
 
+def test_runs_are_joined_up_across_any_number_of_slices(events):
+    expected = []
+    for (key, _), run in groupby(sorted(events.collect()), key=lambda row: (row.k, row.v)):
+        times = [row.t for row in run]
+        expected.append((key, times[0], len(times)))
+    scanned = Histories.of(events, ["k"], ["t"]).scan(before=ordered.previous_row("v"))
+    unchanged = F.col("before").isNotNull() & F.col("v").eqNullSafe(F.col("before.v"))
+    assert_rows(scanned.runs(unchanged, first=(F.min, F.col("t")), length=(F.sum, F.lit(1))), expected)
+
+
 @pytest.mark.parametrize("limit", [1, 7, 60, 1500])
 def test_restarting_counters_equal_a_loop(spark, limit):
     draw = random.Random(limit)
