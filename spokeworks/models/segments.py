@@ -28,7 +28,8 @@ def fit(profiles: DataFrame, count: int, segments: int) -> list[list[float]]:
     if count == 0:
         return [[0.0] * PERIODS]
     with cached(training_rows(profiles, count, "uid", "profile").select("features")) as rows:
-        fits = [KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3).fit(rows) for seed in SEEDS]
+        # The default solver fails when there are fewer distinct profiles than segments.
+        fits = [KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, solver="row").fit(rows) for seed in SEEDS]
     best = min(fits, key=lambda model: settled([model.summary.trainingCost / count]))
     centres = [settled(centre) for centre in best.clusterCenters()]
     return sorted(centres, key=lambda centre: sum(index * share for index, share in enumerate(centre)))

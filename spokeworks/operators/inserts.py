@@ -8,12 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeworks.operators import keys
 from spokeworks.operators.constraints import is_sound
-from spokeworks.operators.keys import first_per_key
 from spokeworks.sources.tables import Table
 
-SMALL_BATCH_ROWS = 2_000_000
-
 
 class InsertOutcome(NamedTuple):
     batch_rows: int
@@ -47,17 +45,11 @@ def insert_new_keys(table: Table, rows: DataFrame, order: Sequence[str]) -> Tabl
     Columns that the table doesn't have, such as those that only give the order, are left out.
     """
     stored = None if table.is_blank else _stored_keys(table, rows)
-    fresh = first_per_key(rows, table.spec.key, order, unless_in=stored)
+    fresh = keys.first_per_key(rows, table.spec.key, order, unless_in=stored)
     return table.append(fresh.select(*[name for name in table.schema.names if name in rows.columns]))
 
 
 def _stored_keys(table: Table, batch: DataFrame) -> DataFrame:
-    """At least those keys of the table that the batch has too.
-
-    The key hashes of a small batch are broadcast to sift the table as it is scanned, so that adding a few
-    rows doesn't shuffle all the stored ones. A large batch meets all stored keys in a shuffle.
-    """
-    keys, hashed = table.read().select(*table.spec.key), F.xxhash64(*table.spec.key)
-    if batch.count() > SMALL_BATCH_ROWS:
-        return keys
-    return keys.join(F.broadcast(batch.select(hashed.alias("_hash"))), hashed == F.col("_hash"), "left_semi")
+    """At least those keys of the table that the batch has too. Adding a few rows needn't shuffle them all."""
+    stored = table.read().select(*table.spec.key)
+    return keys.sift(stored, batch, table.spec.key) if batch.count() <= keys.MAX_SIEVE_ROWS else stored

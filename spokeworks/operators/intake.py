@@ -1,43 +1,64 @@
-"""Telling new rows from repeats across deliveries, however late a repeat comes."""
+"""Telling new rows from repeats across deliveries, however late a repeat comes.
+
+Days are handled as numbers, counted from 1970. Date literals pass through a calendar that lacks ten days of
+1582, and a wrong clock can report any date.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import date
+from bisect import bisect_right
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeworks.operators.keys import first_per_key
+from spokeworks.operators import keys
 from spokeworks.sources.tables import Table
 
-FILED_ON = "filed_on"
-UNDATED = date(1970, 1, 1)
+DAY_NO = "day_no"
+
+
+def rows_per_day(rows: DataFrame, day_no: Column) -> dict[int | None, int]:
+    """The calendar bounds the size of this, whatever the number of rows."""
+    return dict(rows.groupBy(day_no).count().collect())
 
 
-def distinct_days(rows: DataFrame, day: Column) -> list[date | None]:
-    """The dates that occur. The calendar bounds their number, whatever the number of rows."""
-    return [row[0] for row in rows.select(day).distinct().collect()]
+def possible_repeats(
+    stored: DataFrame, rows: DataFrame, key: Sequence[str], day_no: Column, counts: Mapping[int | None, int]
+) -> DataFrame:
+    """At least those stored keys that ``rows`` have too, given how many rows there are per day.
+
+    Only the days of ``rows`` are read. A few late rows touch many old days, and shouldn't make all keys of
+    those days be shuffled, so the days with the fewest rows are sifted as they are scanned.
+    """
+
+    def on(days: Collection[int | None]) -> Column:
+        return day_no.isin([day for day in days if day is not None]) | (day_no.isNull() & F.lit(None in days))
 
+    # Sifting pays for all of a small delivery, but only for the thin tail of a large one.
+    budget = min(keys.MAX_SIEVE_ROWS, max(keys.MAX_SIEVE_ROWS, sum(counts.values())) // 10)
+    by_size = sorted(counts, key=counts.get)
+    cut = bisect_right(list(accumulate(counts[day] for day in by_size)), budget)
+    sparse, dense = on(by_size[:cut]), on(by_size[cut:])
+    return keys.sift(stored.where(sparse), rows.where(sparse), key).union(stored.where(dense)).select(*key)
 
-def admit(
-    log: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str], day: Column, delivery: str
-) -> Table:
+
+def admit(log: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str], day: Column, delivery: str) -> Table:
     """Append to ``log`` the first row of every key that it lacks, unless it has seen this ``delivery``.
 
-    ``day`` is a date that all rows of a key share. The log is filed by it, in monthly folders of sorted
-    files, so a delivery is checked against the stored keys of its own days only.
+    ``day`` is a date, or null, that all rows of a key share. The log is filed by it, in monthly folders of
+    sorted files, so a delivery is checked against the stored keys of its own days only.
     """
     if delivery in log.changes:
         return log
-    filed_on = F.col(FILED_ON)
-    rows = rows.withColumn(FILED_ON, F.coalesce(day, F.lit(UNDATED)))
-    stored = None
-    if log.exists:
-        days = distinct_days(rows, filed_on)
-        stored = log.read(periods={d.replace(day=1).isoformat() for d in days}).where(filed_on.isin(days))
-    month = F.trunc(filed_on, "month")
-    fresh = first_per_key(rows, key, order, unless_in=stored).sortWithinPartitions(month, filed_on)
+    rows, day_no, stored = rows.withColumn(DAY_NO, F.zeroifnull(F.unix_date(day))), F.col(DAY_NO), None
+    if not log.is_blank:
+        counts = rows_per_day(rows, day_no)
+        stored = possible_repeats(log.read(periods=set(map(_month_of, counts))), rows, key, day_no, counts)
+    month = F.trunc(F.date_from_unix_date(day_no), "month")
+    fresh = keys.first_per_key(rows, key, order, unless_in=stored).sortWithinPartitions(month, day_no)
     return log.append(fresh.select(*log.schema.names) if log.exists else fresh, delivery, period=month)
 
 
@@ -49,4 +70,16 @@ def unapplied(log: Table, target: Table) -> Iterator[tuple[str, DataFrame]]:
     applied = set(target.changes)
     for delivery in log.changes:
         if delivery not in applied:
-            yield delivery, log.read(change=delivery).drop(FILED_ON)
+            yield delivery, log.read(change=delivery).drop(DAY_NO)
+
+
+def since_first_day_of(log: Table, delivery: str) -> DataFrame:
+    """The logged rows, of any delivery, from the earliest day to which ``delivery`` added rows."""
+    first = log.read(change=delivery).agg(F.min(DAY_NO)).first()[0]
+    if first is None:
+        return log.read(periods=())
+    return log.read(periods={month for month in log.periods if month >= _month_of(first)}).where(F.col(DAY_NO) >= first)
+
+
+def _month_of(day_no: int) -> str:
+    return (date(1970, 1, 1) + timedelta(day_no)).replace(day=1).isoformat()

@@ -1,4 +1,4 @@
-"""One row per key."""
+"""One row per key, among new rows and against stored ones."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+MAX_SIEVE_ROWS = 2_000_000
+
 
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], unless_in: DataFrame | None = None
@@ -29,3 +31,12 @@ def first_per_key(
     if unless_in is not None:
         first = first.join(unless_in.select(*key), key, "left_anti")
     return first.select(*columns)
+
+
+def sift(stored: DataFrame, sieve: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop, as they are scanned, the stored rows whose key ``sieve`` certainly lacks.
+
+    The key hashes of ``sieve`` are broadcast, so it must have been counted at ``MAX_SIEVE_ROWS`` or fewer.
+    """
+    hashed = F.xxhash64(*key)
+    return stored.join(F.broadcast(sieve.select(hashed.alias("_hash"))), hashed == F.col("_hash"), "left_semi")

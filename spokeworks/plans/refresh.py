@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokeworks.domain import EVENING, TIMED_KEY, TRIPS, arrivals_during, keyed_reports, with_fares, with_start_key
 from spokeworks.functions.tariffs import STANDARD_TARIFF, Tariff
 from spokeworks.functions.times import Hours, day_of
-from spokeworks.operators.intake import admit, distinct_days, unapplied
+from spokeworks.operators.intake import admit, possible_repeats, rows_per_day, unapplied
 from spokeworks.operators.keys import first_per_key
 from spokeworks.operators.ranking import latest_values, top_value
 from spokeworks.operators.updates import update
@@ -97,13 +97,12 @@ def publish_by_day(path: str, records: DataFrame, delivery: str, tariff: Tariff
     A repeat has the start of its original, so only the delivery's own days are searched for stored keys, and
     only days with new trips get a file. After a failure, a second run adds exactly what is missing.
     """
-    spark, day = records.sparkSession, F.col("start_day")
+    spark = records.sparkSession
     reports = keyed_reports(records.select("seq", *TRIPS.columns)).withColumn("start_day", day_of(F.col("start_ts")))
     stored = None
     if Location(spark, path).exists():
-        days = distinct_days(reports, day)
-        concerned = day.isin([d for d in days if d]) | (day.isNull() & F.lit(None in days))
-        stored = with_start_key(read_by_day(spark, path).where(concerned))
+        published, day_no = with_start_key(read_by_day(spark, path)), F.unix_date("start_day")
+        stored = possible_repeats(published, reports, TIMED_KEY, day_no, rows_per_day(reports, day_no))
     fresh = with_fares(first_per_key(reports, TIMED_KEY, ["seq"], unless_in=stored).drop("start_key"), tariff)
     # Rebalancing gathers a small day into one file and splits a large one over several tasks.
     by_day = rebalance(fresh.withColumn("delivery", F.lit(delivery)), "start_day")

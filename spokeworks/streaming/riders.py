@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokeworks.domain import UPDATE_FEE
 from spokeworks.functions.amounts import amount, deduct
 from spokeworks.functions.times import day_of
-from spokeworks.operators.intake import FILED_ON, admit, unapplied
+from spokeworks.operators.intake import admit, since_first_day_of, unapplied
 from spokeworks.operators.joins import lookup
 from spokeworks.plans.rider_updates import UPDATE_ORDER
 from spokeworks.scratch import checkpoint
@@ -46,7 +46,7 @@ def track_riders(
         admit(log, rows, ["update_id"], ["issued_at"], day_of(F.col("issued_at")), label)
         for delivery, fresh in unapplied(log, table):
             assigned = checkpoint(_take_newer_values(table.read(), fresh))
-            table.replace(_take_fees(assigned, _log_since(log, fresh), delivery, fee), delivery)
+            table.replace(_take_fees(assigned, since_first_day_of(log, delivery), delivery, fee), delivery)
 
     return start(updates, folder, apply, every)
 
@@ -72,15 +72,6 @@ def _take_newer_values(riders: DataFrame, fresh: DataFrame) -> DataFrame:
     return riders.join(changes, "uid", "left").withColumns(assignments).select(*riders.columns, "reset")
 
 
-def _log_since(log: Table, fresh: DataFrame) -> DataFrame:
-    """The logged updates from the day of the earliest fresh one on. Older ones can't be affected."""
-    first_day = fresh.agg(day_of(F.min("issued_at"))).first()[0]
-    if first_day is None:
-        return log.read(periods=())
-    months = {month for month in log.periods if month >= first_day.replace(day=1).isoformat()}
-    return log.read(periods=months).where(F.col(FILED_ON) >= first_day)
-
-
 def _take_fees(riders: DataFrame, logged: DataFrame, delivery: str, fee: Decimal | int) -> DataFrame:
     """Charge the updates since each balance was set: the fresh ones, or all if it has just been set anew."""
     unpaid = F.col("reset") | (F.col("delivery") == delivery)

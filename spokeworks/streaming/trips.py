@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeworks.domain import EVENING, SEPARATOR, TRIPS
 from spokeworks.functions.times import Hours, day_of, parse_timestamp
-from spokeworks.operators.intake import FILED_ON, admit
+from spokeworks.operators.intake import DAY_NO, admit
 from spokeworks.operators.lines import FILE_ORDER, bind_fields
 from spokeworks.plans.refresh import refresh_evening_counts, refresh_repair_report, usual_destinations
 from spokeworks.sources.tables import Table
@@ -21,7 +21,7 @@ def load_trip_files(
 ) -> StreamingQuery:
     """Add the new trips in a stream of delimited text files to the table ``record``."""
     path = f"{folder}/record"
-    Table(lines.sparkSession, path).define(TRIPS, {"file_name": "string", FILED_ON: "date"})
+    Table(lines.sparkSession, path).define(TRIPS, {"file_name": "string", DAY_NO: "int"})
 
     def apply(batch: DataFrame, label: str) -> None:
         rows = bind_fields(locate_lines(batch), TRIPS, separator).select(*TRIPS.columns, *FILE_ORDER)

@@ -15,7 +15,7 @@ from spokeworks.plans.loading import load_feeds
 from spokeworks.plans.settlement import MonthlyBooks, monthly_charges
 from spokeworks.sources.datasets import read_dataset
 from spokeworks.sources.tables import Table, TableExistsError
-from tests.support import assert_rows, reported, ride, write_data, write_files
+from tests.support import assert_meets_definition, assert_rows, reported, ride, write_data, write_files
 
 USERS = ["u1;Ann;555-0101;100", "u2;Bo;555-0102;50.5", "u3;小陈;555-0103;2", "u4;Dee;555-0104;20", "u1;Dup;555-0199;999"]
 TRIPS = [
@@ -137,6 +137,14 @@ def test_running_a_job_again_changes_nothing(spark, awkward, output, job):
     assert_rows(job(spark, awkward, output), first)
 
 
+@pytest.mark.parametrize("job", [queries.repair_report_refresh, queries.publish_trips_by_day])
+def test_late_repeats_are_found_on_any_date(spark, tmp_path, job):
+    days = [datetime(1000, 1, 1), datetime(1582, 10, 10), datetime(1970, 1, 1), datetime(9999, 12, 30)]
+    trips = [ride("b", "u", "A", "B", day, 600) for day in days]
+    data = write_data(tmp_path, trip_records=reported(trips) + reported(trips, 10, date(2024, 5, 1)))
+    assert_meets_definition(spark, job, data)
+
+
 def test_days_without_new_trips_keep_their_files(spark, tmp_path, output):
     def deliver(name, *days):
         trips = reported(ride(bid, "u", "A", "B", datetime(2024, 1, day), 60) for bid, day in days)

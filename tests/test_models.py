@@ -111,6 +111,13 @@ def test_segments_are_tight_and_repeatable(spark, sample, tmp_path):
         assert_rows(queries.rider_segments(spark, sample), rows)
 
 
+def test_fewer_distinct_profiles_than_segments(spark, tmp_path):
+    hours = {"early": 8, "also early": 9, "late": 21}
+    trips = [ride("b", uid, "A", "B", datetime(2024, 1, day, hours[uid]), 60) for uid in hours for day in range(1, 11)]
+    segmented = queries.rider_segments(spark, write_data(tmp_path, trip_records=reported(trips)))
+    assert_rows(segmented, [("early", 10, 0), ("also early", 10, 0), ("late", 10, 1)])
+
+
 def test_lapsed_riders_had_the_higher_risk(spark, sample, tmp_path):
     rows = checked(spark, queries.rider_lapse_model, sample, tmp_path)
     lapsed, stayed = (np.array([row.risk for row in rows if row.lapsed == outcome]) for outcome in (True, False))

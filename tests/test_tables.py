@@ -107,13 +107,16 @@ def test_a_sound_batch_is_appended_by_name(spark, path, named):
 
 @pytest.mark.parametrize("small_batch", [0, 10])
 def test_stored_rows_win_over_new_ones(spark, path, named, monkeypatch, small_batch):
-    monkeypatch.setattr("spokeworks.operators.inserts.SMALL_BATCH_ROWS", small_batch)
+    monkeypatch.setattr("spokeworks.operators.keys.MAX_SIEVE_ROWS", small_batch)
     table = Table(spark, path).create(named(("1", "old")), SPEC)
     insert_new_keys(table, named(("1", "new"), ("2", "z"), ("2", "y")), order=["name"])
     assert_rows(table.read(), [("1", "old"), ("2", "y")])
 
 
-def test_a_delivery_is_checked_against_its_own_months_only(spark, tmp_path):
+@pytest.mark.parametrize("sieve_rows", [0, 1, 10, 100])
+def test_a_delivery_is_checked_against_its_own_months_only(spark, tmp_path, monkeypatch, sieve_rows):
+    monkeypatch.setattr("spokeworks.operators.keys.MAX_SIEVE_ROWS", sieve_rows)
+
     def deliver(name, *rows):
         admit(log, local_rows(spark, rows, "id int, day date"), ["id"], ["id"], F.col("day"), name)
 
