@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spokeworks.models.training import settled, training_rows
 from spokeworks.scratch import cached
+from spokeworks.session import side_by_side
 
 PERIOD_HOURS = 4
 PERIODS = 24 // PERIOD_HOURS
@@ -27,9 +28,10 @@ def fit(profiles: DataFrame, count: int, segments: int) -> list[list[float]]:
     """The centres for ``count`` stored profiles, from the earliest riders to the latest."""
     if count == 0:
         return [[0.0] * PERIODS]
+    # The default solver fails when there are fewer distinct profiles than segments.
+    attempts = [KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, solver="row") for seed in SEEDS]
     with cached(training_rows(profiles, count, "uid", "profile").select("features")) as rows:
-        # The default solver fails when there are fewer distinct profiles than segments.
-        fits = [KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, solver="row").fit(rows) for seed in SEEDS]
+        fits = side_by_side(rows.sparkSession, lambda attempt: attempt.fit(rows), attempts)
     best = min(fits, key=lambda model: settled([model.summary.trainingCost / count]))
     centres = [settled(centre) for centre in best.clusterCenters()]
     return sorted(centres, key=lambda centre: sum(index * share for index, share in enumerate(centre)))
