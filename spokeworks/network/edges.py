@@ -22,16 +22,18 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("a", "b"), turned)), *others)
 
 
-def with_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add ``group_a`` and ``group_b`` from a table of (node, group). A node it lacks is a group of its own.
+def at_both_ends(edges: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Add ``<name>_a`` and ``<name>_b`` to stored edges from a table of (node, value), salting the hubs."""
+    joined = edges
+    for end, other in (("a", "b"), ("b", "a")):
+        joined = lookup(joined, values.toDF(end, f"{name}_{end}"), [end], [other], "left", keys_from=edges)
+    return joined
 
-    Pass stored tables. Both sides of each join are then plain shuffles, the shape in which adaptive
-    execution splits a hub's edges over several tasks.
-    """
-    for end in ("a", "b"):
-        named = edges.join(groups.toDF(end, f"group_{end}"), end, "left")
-        edges = named.withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
-    return edges
+
+def with_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``group_a`` and ``group_b`` from a table of (node, group). A node it lacks is a group of its own."""
+    own_by_default = {f"group_{end}": F.coalesce(f"group_{end}", end) for end in ("a", "b")}
+    return at_both_ends(edges, groups, "group").withColumns(own_by_default)
 
 
 def follow(steps: list[DataFrame]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokeworks.network import simplex
 from spokeworks.network.components import connected_components
-from spokeworks.network.edges import both_ways, with_groups
+from spokeworks.network.edges import at_both_ends, both_ways, with_groups
 from spokeworks.network.zones import modular_zones
 from spokeworks.operators.joins import lookup
 from spokeworks.scratch import materialize, materialize_counted
@@ -40,7 +40,8 @@ def cheapest_flow(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame
     links = materialize(links.select(*LINK))
     areas = materialize(connected_components(links)).toDF("a", "block")
     fits = F.col("block_size") <= block_links
-    sized, oversized = materialize_counted(_with_block_size(links.join(areas, "a")), where=~fits)
+    by_area = lookup(links, areas, ["a"], spread_by=["b"])
+    sized, oversized = materialize_counted(_with_block_size(by_area), where=~fits)
     solved = _solve(sized.where(fits))
     if not oversized:
         return solved
@@ -89,9 +90,7 @@ def _gateways(zoned: DataFrame) -> DataFrame:
     direction = F.when(F.col("group_a") < F.col("group_b"), 1).otherwise(-1)
     full_cost = F.col("cost") + F.zeroifnull("approach_a") + F.zeroifnull("approach_b")
     return (
-        zoned.where(~is_inner)
-        .join(approaches.toDF("a", "approach_a"), "a", "left")
-        .join(approaches.toDF("b", "approach_b"), "b", "left")
+        at_both_ends(zoned.where(~is_inner), approaches, "approach")
         .groupBy(F.least("group_a", "group_b"), F.greatest("group_a", "group_b"))
         .agg(
             F.min(full_cost),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeworks.network.edges import both_ways, with_groups
+from spokeworks.network.edges import at_both_ends, both_ways, with_groups
 from spokeworks.operators.joins import lookup
 from spokeworks.scratch import materialize, materialize_counted, materialize_measured
 
@@ -46,9 +46,8 @@ def _moves(edges: DataFrame, scale: float) -> DataFrame:
     own, other = F.col("own"), F.col("other")
     gain = F.col("weight") - own.cast("double") * other / scale
     wishes = materialize(
-        edges.where(F.col("a") != F.col("b"))
-        .join(volumes.toDF("a", "own"), "a")
-        .join(volumes.toDF("b", "other"), "b")
+        at_both_ends(edges.where(F.col("a") != F.col("b")), volumes, "volume")
+        .withColumnsRenamed({"volume_a": "own", "volume_b": "other"})
         .where(gain > 0)
         .groupBy("a", "own")
         .agg(F.max(F.struct(gain.alias("gain"), F.xxhash64("b"), "b", "other", "weight")).alias("best"))

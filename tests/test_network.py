@@ -121,7 +121,9 @@ def test_zones_are_connected_modular_and_repeatable(spark, sample):
         assert_rows(queries.rebalancing_zones(spark, sample), rows)
 
 
-def test_cliques_on_a_ring_become_zones(spark):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_cliques_on_a_ring_become_zones(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 2)
     cliques = [[f"{name}{n}" for n in range(4)] for name in "abcd"]
     links = [(a, b, 5) for clique in cliques for a, b in combinations(clique, 2)]
     links += [(one[0], other[1], 1) for one, other in pairwise(cliques + cliques[:1])]
