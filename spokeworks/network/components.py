@@ -65,4 +65,5 @@ def _local_pieces(edges: DataFrame, seed: int) -> DataFrame:
     # Rebalancing brings each node's edges together, except that it splits those of a hub.
     by_node = rebalance(both_ways(edges.select("a", "b").distinct()), "a")
     hashed = by_node.withColumns({f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")})
-    return hashed.mapInPandas(join_up, "node string, piece string")
+    kind = edges.schema["a"].dataType.simpleString()
+    return hashed.mapInPandas(join_up, f"node {kind}, piece {kind}")
