@@ -7,10 +7,12 @@ graph. The expected number of levels grows with the logarithm of the graph's siz
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from spokeworks.operators.joins import lookup
 from spokeworks.scratch import materialize, materialize_counted
 from spokeworks.session import rebalance
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``group``, some member of its component. A self-loop stands for a node without links."""
@@ -43,6 +47,16 @@ def name_groups(groups: DataFrame) -> DataFrame:
     return lookup(members, names, ["label"], spread_by=["node"]).select("node", "group", "size")
 
 
+def least_members(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` numbered nodes that one task holds, the least number that the edges connect it to."""
+    root = np.arange(count)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _local_pieces(edges: DataFrame, seed: int) -> DataFrame:
     """``node`` and ``piece``: the components of each partition on its own."""
 
@@ -54,12 +68,7 @@ def _local_pieces(edges: DataFrame, seed: int) -> DataFrame:
         hashes = np.empty(len(nodes), np.int64)
         hashes[codes] = np.concatenate([part["hash_a"], part["hash_b"]])
         by_hash = np.argsort(hashes)
-        a, b = np.argsort(by_hash)[codes].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = least_members(*np.argsort(by_hash)[codes].reshape(2, -1), len(nodes))
         yield pd.DataFrame({"node": nodes[by_hash], "piece": nodes[by_hash[root]]})
 
     # Rebalancing brings each node's edges together, except that it splits those of a hub.
