@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterable
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,3 +49,16 @@ def corpus_database(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in ("documents", "labels", "embeddings"):
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
+
+
+def least_reachable(ids: list, linked: np.ndarray) -> list:
+    """For each row, the least id that a symmetric matrix of links leads to, or None if there are only nulls."""
+    found = {}
+    for first in range(len(ids)):
+        if first not in found:
+            reached = np.arange(len(ids)) == first
+            while (wider := reached | linked[reached].any(0)).sum() > reached.sum():
+                reached = wider
+            rows = np.flatnonzero(reached)
+            found |= dict.fromkeys(rows, min((ids[row] for row in rows if ids[row] is not None), default=None))
+    return [found[row] for row in range(len(ids))]
