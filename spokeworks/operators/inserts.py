@@ -30,7 +30,7 @@ def insert_all_or_nothing(table: Table, batch: DataFrame) -> InsertOutcome:
     spec, key = table.spec, list(table.spec.key)
     batch = batch.withColumns({c: F.lit(None).cast("string") for c in spec.columns if c not in batch.columns})
     per_key = batch.groupBy(*key).agg(F.count("*").alias("_rows"), F.count_if(~is_sound(spec)).alias("_unsound"))
-    stored = _stored_keys(table, batch).withColumn("_stored", F.lit(True))
+    stored = stored_keys(table, batch).withColumn("_stored", F.lit(True))
     bad = F.when(F.col("_stored") | (F.col("_rows") > 1), F.col("_rows")).otherwise(F.col("_unsound"))
     counts = per_key.join(stored, key, "left").agg(F.zeroifnull(F.sum("_rows")), F.zeroifnull(F.sum(bad)))
     outcome = InsertOutcome(*counts.first())
@@ -44,12 +44,11 @@ def insert_new_keys(table: Table, rows: DataFrame, order: Sequence[str]) -> Tabl
 
     Columns that the table doesn't have, such as those that only give the order, are left out.
     """
-    stored = None if table.is_blank else _stored_keys(table, rows)
+    stored = None if table.is_blank else stored_keys(table, rows)
     fresh = keys.first_per_key(rows, table.spec.key, order, unless_in=stored)
     return table.append(fresh.select(*[name for name in table.schema.names if name in rows.columns]))
 
 
-def _stored_keys(table: Table, batch: DataFrame) -> DataFrame:
+def stored_keys(table: Table, batch: DataFrame) -> DataFrame:
     """At least those keys of the table that the batch has too. Adding a few rows needn't shuffle them all."""
-    stored = table.read().select(*table.spec.key)
-    return keys.sift(stored, batch, table.spec.key) if batch.count() <= keys.MAX_SIEVE_ROWS else stored
+    return table.read_narrowed(keys.sieve_for(batch, table.spec.key)).select(*table.spec.key)

@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeworks.operators import keys
-from spokeworks.sources.tables import Table
+from spokeworks.scratch import materialize
+from spokeworks.sources.tables import REMEMBERED_CHANGES, Table
 
 DAY_NO = "day_no"
+LOGGED_IN = "log_version"
 
 
 def rows_per_day(rows: DataFrame, day_no: Column) -> dict[int | None, int]:
@@ -59,7 +61,8 @@ def admit(log: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str],
         stored = possible_repeats(log.read(periods=set(map(_month_of, counts))), rows, key, day_no, counts)
     month = F.trunc(F.date_from_unix_date(day_no), "month")
     fresh = keys.first_per_key(rows, key, order, unless_in=stored).sortWithinPartitions(month, day_no)
-    return log.append(fresh.select(*log.schema.names) if log.exists else fresh, delivery, period=month)
+    fresh = fresh.withColumn(LOGGED_IN, F.lit(log.version + 1))
+    return log.append(fresh.select(*log.schema.names) if log.exists else fresh, delivery, period=month).compact()
 
 
 def unapplied(log: Table, target: Table) -> Iterator[tuple[str, DataFrame]]:
@@ -67,18 +70,27 @@ def unapplied(log: Table, target: Table) -> Iterator[tuple[str, DataFrame]]:
 
     A job that stopped between admitting a delivery and applying it thus catches up on its next run.
     """
-    applied = set(target.changes)
-    for delivery in log.changes:
-        if delivery not in applied:
-            yield delivery, log.read(change=delivery).drop(DAY_NO)
-
-
-def since_first_day_of(log: Table, delivery: str) -> DataFrame:
-    """The logged rows, of any delivery, from the earliest day to which ``delivery`` added rows."""
-    first = log.read(change=delivery).agg(F.min(DAY_NO)).first()[0]
-    if first is None:
-        return log.read(periods=())
-    return log.read(periods={month for month in log.periods if month >= _month_of(first)}).where(F.col(DAY_NO) >= first)
+    applied = max(map(log.versions.get, log.versions.keys() & target.changes), default=0)
+    if target.changes and not applied and len(log.changes) == REMEMBERED_CHANGES:
+        raise RuntimeError(f"{target.path} is too far behind {log.path} to catch up")
+    for delivery, version in log.versions.items():
+        if version > applied:
+            rows = log.read(since=applied + 1).where(F.col(LOGGED_IN).between(applied + 1, version))
+            yield delivery, rows.drop(DAY_NO, LOGGED_IN)
+            applied = version
+
+
+def logged_before(log: Table, delivery: str, first_day_no: int | None) -> DataFrame:
+    """The rows of earlier deliveries from some day on, or none without a day."""
+    months = [] if first_day_no is None else [month for month in log.periods if month >= _month_of(first_day_no)]
+    earlier = (F.col(DAY_NO) >= first_day_no) & (F.col(LOGGED_IN) < log.versions[delivery])
+    return log.read(periods=months).where(earlier).drop(DAY_NO, LOGGED_IN)
+
+
+def touched_by(table: Table, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A stored copy of the table's rows that have a key of ``batch``. A small batch shuffles none of the others."""
+    wanted = batch.select(*key).distinct()
+    return materialize(table.read_narrowed(keys.sieve_for(batch, key)).join(wanted, list(key), "left_semi"))
 
 
 def _month_of(day_no: int) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,3 +40,9 @@ def sift(stored: DataFrame, sieve: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     hashed = F.xxhash64(*key)
     return stored.join(F.broadcast(sieve.select(hashed.alias("_hash"))), hashed == F.col("_hash"), "left_semi")
+
+
+def sieve_for(batch: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that sifts stored rows by the keys of ``batch``, or lets all pass if those are too many."""
+    is_small = batch.count() <= MAX_SIEVE_ROWS
+    return lambda stored: sift(stored, batch, key) if is_small else stored

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,7 +10,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
@@ -67,16 +69,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def rebalance(rows: DataFrame, column: str) -> DataFrame:
-    """Bring equal values together, but split an oversized group if adaptive execution is there to do it."""
-    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
-    return rows.hint("rebalance", column) if adaptive else rows.repartition(column)
+    """Bring equal values together, but split an oversized group. Without adaptive execution, split them all."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", column)
+    ways = math.isqrt(shuffle_partitions(rows.sparkSession)) + 1
+    return rows.repartition(column, F.pmod(F.hash(*rows.columns), F.lit(ways)))
 
 
-def side_by_side(spark: SparkSession, job: Callable[[T], R], items: Collection[T]) -> list[R]:
+def side_by_side(spark: SparkSession, job: Callable[[T], R], items: Collection[T], at_once: int = 8) -> list[R]:
     """Run a few independent jobs at once, so that a small one doesn't leave the cluster idle.
 
     If one fails, its error is raised after the others have ended.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in started]

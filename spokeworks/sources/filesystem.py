@@ -1,10 +1,13 @@
-"""Small metadata files on any file system that Spark can read."""
+"""Listings and small metadata files on any file system that Spark can read."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spokeworks.session import local_rows
 
 
 class Location:
@@ -18,9 +21,15 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
+    def size(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def holds(self, path: str) -> bool:
         """Whether a fully qualified path is this folder or lies inside it."""
-        return f"{path}/".startswith(f"{self._fs.makeQualified(self._path).toString()}/")
+        return f"{path}/".startswith(f"{self.uri()}/")
 
     def children(self) -> list[str]:
         """The sorted names in a folder; none if there is no such folder."""
@@ -28,6 +37,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def hidden_files(self) -> list[str]:
+        """The names in a folder that Spark's readers pass over."""
+        entries = self._fs.globStatus(self._hadoop_path(self._path, "[._]*")) or []
+        return [entry.getPath().getName() for entry in entries if entry.isFile()]
+
     def stamp(self) -> str:
         """Size, file count and modification time: enough to notice that an input has been replaced."""
         summary = self._fs.getContentSummary(self._path)
@@ -58,3 +72,21 @@ class Location:
         self._fs.mkdirs(made)
         self._fs.deleteOnExit(made)
         return made.toString()
+
+
+def decoded_name(name: Column) -> Column:
+    """A file's name, from the URI-encoded form in Spark's file metadata."""
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+
+
+def listed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file in a folder, and a ``reason`` for those that Spark won't read.
+
+    A scan gives no row for an empty or hidden file, so this takes Spark's own listing, without leaving the JVM.
+    """
+    jvm, listing = spark._jvm, spark.read.format("binaryFile").load(path)._jdf.inputFiles()
+    listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing)
+    paths = spark._jsparkSession.createDataset(listed, jvm.org.apache.spark.sql.Encoders.STRING())
+    names = DataFrame(paths.toDF(), spark).select(decoded_name(F.substring_index("value", "/", -1)), F.lit(None))
+    hidden = [(name, "a name that starts with . or _ hides the file") for name in Location(spark, path).hidden_files()]
+    return local_rows(spark, hidden, "file_name string, reason string").union(names)

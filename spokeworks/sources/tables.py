@@ -11,17 +11,21 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from spokeworks.scratch import output_folder
 from spokeworks.sources.filesystem import Location
+from spokeworks.sources.views import REMOVED, view_statement
 
 MAX_TEXT_LENGTH = 255
+REMEMBERED_CHANGES = 1_000
+FOLDERS_PER_MERGE = 8
 
 _PERIOD = "_period"
 
@@ -40,13 +44,15 @@ class TableSpec:
 
     ``columns`` are its text columns in file order: never null, and at most ``max_length`` characters.
     ``key`` is unique, and is the first column unless given. ``on_update`` maps columns to SQL expressions
-    that are applied to every updated row after the update's own assignments.
+    that are applied to every updated row after the update's own assignments. Unless ``checked``, the columns
+    may hold anything, except that the key has no nulls.
     """
 
     columns: tuple[str, ...]
     key: tuple[str, ...] = ()
     on_update: Mapping[str, str] = field(default_factory=dict)
     max_length: int = MAX_TEXT_LENGTH
+    checked: bool = True
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "columns", tuple(self.columns))
@@ -60,23 +66,30 @@ class TableSpec:
     def schema(self) -> StructType:
         return StructType([StructField(name, StringType()) for name in self.columns])
 
+    @property
+    def unchecked(self) -> TableSpec:
+        """The key and the update rule alone, for rows that were stored without the column checks."""
+        return replace(self, checked=False)
+
 
 class Table:
     """A table as it stood when it was opened, plus the changes made through this object.
 
     A write may carry a ``change`` label, such as the name of a delivery. The label is published together
-    with the rows, so a restarted job can tell from ``changes`` exactly what it has already done.
+    with the rows, so a restarted job can tell from ``changes`` exactly what it has already done. Only the
+    latest ``REMEMBERED_CHANGES`` labels are kept.
 
     A write may also give a ``period``, a date expression. Its rows are then kept in one folder per value,
-    so that later jobs can read or rewrite only the periods they concern.
+    so that later jobs need read only the periods they concern.
     """
 
     def __init__(self, spark: SparkSession, path: str, version: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self._state = {"version": 0, "schema": None, "spec": None, "changes": [], "folders": []}
+        self._state |= {"name": None, "revised_by": []}
         if version := version or self._newest_version():
-            self._state = json.loads(self._version_file(version).read_text())
+            self._state |= json.loads(self._version_file(version).read_text())
 
     @property
     def version(self) -> int:
@@ -106,6 +119,11 @@ class Table:
         """The labels of the changes made so far, oldest first."""
         return [label for label, _ in self._state["changes"]]
 
+    @property
+    def versions(self) -> dict[str, int]:
+        """The version that each of the changes made."""
+        return dict(self._state["changes"])
+
     @property
     def current_change(self) -> str | None:
         """The label of the change that made this very version, if it had one."""
@@ -118,12 +136,24 @@ class Table:
 
     def as_of(self, change: str) -> Table:
         """The table as a labelled change left it."""
-        return Table(self.spark, self.path, dict(self._state["changes"])[change])
-
-    def read(self, periods: Collection[str] | None = None, change: str | None = None) -> DataFrame:
-        """All rows, or only those of some periods, or only those that one change wrote."""
-        folders = [folder for folder in self._state["folders"] if change in (None, folder["change"])]
-        return self._read([folder for folder in folders if periods is None or folder["period"] in periods])
+        return Table(self.spark, self.path, self.versions[change])
+
+    def read(self, periods: Collection[str] | None = None, change: str | None = None, since: int = 0) -> DataFrame:
+        """All rows, or only those of some periods, of one change, or of the folders written since a version."""
+        folders = [f for f in self._state["folders"] if change in (None, f["change"]) and f["version"] >= since]
+        return self._current([folder for folder in folders if periods is None or folder["period"] in periods])
+
+    def read_narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that pass ``narrow``, a filter on the key of revisions that is applied as the files are scanned."""
+        return self._current(self._state["folders"], narrow)
+
+    def register(self, name: str) -> Table:
+        """Let any Spark job read the table by this name. The view in Spark's catalog follows every later change."""
+        is_new, self._state = name != self._state["name"], self._state | {"name": name}
+        self._refresh_view()
+        if is_new:
+            self._publish(self.current_change)
+        return self
 
     def define(self, spec: TableSpec, extra: Mapping[str, str] | None = None) -> Table:
         """Create an empty table of text columns and ``extra`` typed ones, unless there is a table already."""
@@ -142,23 +172,46 @@ class Table:
 
         Adding no rows under no label is no change, and makes no new version.
         """
-        return self.replace_periods(rows, period, outdated=(), change=change)
+        rows = self._conform(rows) if self.exists else rows
+        added = self._write(rows, change, period)
+        if change or self.is_blank or not self._read(added).isEmpty():
+            self._publish(change, schema=rows.schema.jsonValue(), folders=self._state["folders"] + added)
+        return self
 
-    def replace(self, rows: DataFrame, change: str | None = None, spec: TableSpec | None = None) -> Table:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        rules = asdict(spec) if spec else self._state["spec"]
-        self._publish(change, schema=rows.schema.jsonValue(), spec=rules, folders=self._write(rows, change))
+    def replace(
+        self,
+        rows: DataFrame,
+        change: str | None = None,
+        spec: TableSpec | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> Table:
+        """Make ``rows`` the whole table, unless ``check`` raises for them as written. They may come from the table."""
+        rules, folders = asdict(spec) if spec else self._state["spec"], self._write(rows, change)
+        if check:
+            check(self._read(folders, rows.schema))
+        self._publish(change, schema=rows.schema.jsonValue(), spec=rules, folders=folders, revised_by=[])
         return self
 
-    def replace_periods(
-        self, rows: DataFrame, period: Column | None, outdated: Collection[str], change: str | None = None
+    def revise(
+        self, rows: DataFrame, key: Sequence[str], change: str | None = None, removed: DataFrame | None = None
     ) -> Table:
-        """Swap the rows of the ``outdated`` periods for ``rows``, and leave the other periods' files alone."""
-        rows = self._conform(rows) if self.exists else rows
-        kept = [folder for folder in self._state["folders"] if folder["period"] not in outdated]
-        added = self._write(rows, change, period)
-        if change or outdated or self.is_blank or not self._read(added).isEmpty():
-            self._publish(change, schema=rows.schema.jsonValue(), folders=kept + added)
+        """Make ``rows`` all the rows of their keys, and drop the other keys in ``removed``. Only those are written."""
+        if not self.exists:
+            return self.replace(rows, change)
+        if self._state["revised_by"] not in ([], list(key)):
+            raise ValueError(f"{self.path} is revised by {self._state['revised_by']}")
+        self._state, rows = self._state | {"revised_by": list(key)}, self._conform(rows)
+        if removed is not None:
+            rows = rows.unionByName(removed.select(*key, F.lit(True).alias(REMOVED)), allowMissingColumns=True)
+        self._publish(change, folders=self._merged(self._state["folders"] + self._write(rows, change)))
+        return self
+
+    def compact(self) -> Table:
+        """Merge the small folders that many appends have left in a period."""
+        folders = self._state["folders"]
+        by_period = [[f for f in folders if f["period"] == period] for period in (None, *sorted(self.periods))]
+        if len(merged := [folder for alike in by_period for folder in self._merged(alike)]) < len(folders):
+            self._publish(folders=merged)
         return self
 
     def add_columns(self, types: Mapping[str, str]) -> Table:
@@ -184,29 +237,59 @@ class Table:
             *[(rows[c.name] if c.name in given else F.lit(None)).cast(c.dataType).alias(c.name) for c in self.schema]
         )
 
-    def _read(self, folders: list[dict]) -> DataFrame:
+    def _read(self, folders: list[dict], schema: StructType | None = None) -> DataFrame:
         if not folders:
             return self._conform(self.spark.range(0).select()).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder['path']}" for folder in folders])
+        return self.spark.read.schema(schema or self.schema).parquet(*[f"{self.path}/{f['path']}" for f in folders])
+
+    def _current(self, folders: list[dict], narrow: Callable = lambda rows: rows, marks: bool = False) -> DataFrame:
+        """The rows of some folders that no later one revises. ``marks`` keeps the rows that stand for removals."""
+        if not (key := self._state["revised_by"]) or not folders:
+            return narrow(self._read(folders))
+        schema = _widened(self.schema, {REMOVED: "boolean"})
+        aged = [self._read([folder], schema).withColumn("_age", F.lit(age)) for age, folder in enumerate(folders)]
+        rank = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_age")))
+        rows = narrow(reduce(DataFrame.union, aged)).withColumn("_rank", rank).where("_rank = 1").select(schema.names)
+        return rows if marks else rows.where(F.isnull(REMOVED)).drop(REMOVED)
+
+    def _merged(self, folders: list[dict]) -> list[dict]:
+        """Merge the latest folders once enough have a similar size, so that a row is rewritten only a few times."""
+        kept, size = len(folders), 0
+        while len(folders) >= FOLDERS_PER_MERGE and kept:
+            earlier = Location(self.spark, f"{self.path}/{folders[kept - 1]['path']}").size()
+            if earlier > 2 * size > 0:
+                break
+            kept, size = kept - 1, size + earlier
+        if len(folders) - kept < FOLDERS_PER_MERGE:
+            return folders
+        (merged,) = self._write(self._current(folders[kept:], marks=kept > 0), None)
+        return [*folders[:kept], merged | {"period": folders[-1]["period"]}]
 
     def _write(self, rows: DataFrame, change: str | None, period: Column | None = None) -> list[dict]:
         folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        entry = {"path": folder, "version": self.version + 1, "change": change, "period": None, "columns": rows.columns}
         if period is None:
             rows.write.parquet(f"{self.path}/{folder}")
-            return [{"path": folder, "change": change, "period": None}]
+            return [entry]
         rows.withColumn(_PERIOD, period).write.partitionBy(_PERIOD).parquet(f"{self.path}/{folder}")
         return [
-            {"path": f"{folder}/{name}", "change": change, "period": name.removeprefix(f"{_PERIOD}=")}
+            entry | {"path": f"{folder}/{name}", "period": name.removeprefix(f"{_PERIOD}=")}
             for name in Location(self.spark, f"{self.path}/{folder}").children()
             if name.startswith(f"{_PERIOD}=")
         ]
 
     def _publish(self, change: str | None = None, **entries: object) -> None:
         version = self.version + 1
-        changes = self._state["changes"] + ([] if change is None else [[change, version]])
-        state = {**self._state, **entries, "version": version, "changes": changes}
+        changes = list((self.versions | ({} if change is None else {change: version})).items())
+        state = {**self._state, **entries, "version": version, "changes": changes[-REMEMBERED_CHANGES:]}
         self._version_file(version).publish_text(json.dumps(state))
         self._state = state
+        self._refresh_view()
+
+    def _refresh_view(self) -> None:
+        if name := self._state["name"]:
+            path, folders, key = Location(self.spark, self.path).uri(), self._state["folders"], self._state["revised_by"]
+            self.spark.sql(view_statement(name, path, self.schema, folders, key))
 
 
 def _widened(schema: StructType, types: Mapping[str, str]) -> StructType:

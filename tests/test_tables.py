@@ -150,3 +150,19 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="executors share"):
         scratch.shared_folder(spark)
+
+
+def test_folders_and_labels_stay_few_however_many_batches_come(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spokeworks.sources.tables.FOLDERS_PER_MERGE", 3)
+    monkeypatch.setattr("spokeworks.sources.tables.REMEMBERED_CHANGES", 4)
+    log, table = Table(spark, f"{tmp_path}/log"), Table(spark, f"{tmp_path}/table").create(spark.range(10, 20_000))
+    base = set(table.read().inputFiles())
+    for batch in range(7):
+        admit(log, spark.range(batch + 1), ["id"], ["id"], F.lit(date(2024, 1, 1)), f"batch {batch}")
+        for name, rows in unapplied(log, table):
+            table.revise(rows, ["id"], name, removed=rows.selectExpr("id + 10 AS id"))
+    assert_rows(table.read(), zip([*range(7), *range(17, 20_000)]))
+    assert base < set(table.read().inputFiles())
+    assert all(len(each.changes) == 4 and len(each._state["folders"]) <= 3 for each in (log, table))
+    newcomer = [row for _, rows in unapplied(log, Table(spark, f"{tmp_path}/new")) for row in rows.collect()]
+    assert_rows(newcomer, zip(range(7)))
