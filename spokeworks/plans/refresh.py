@@ -1,7 +1,8 @@
 """Keeping stored results current as further trips are delivered.
 
 Each job keeps a log of the trips it has accepted, which tells it the new ones in a delivery, and folds only
-those into its result. Deliveries have names, and running one again changes nothing.
+those into its result, rewriting just the bikes or riders that they concern. Deliveries have names, and running
+one again changes nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from spokeworks.domain import EVENING, TIMED_KEY, TRIPS, arrivals_during, keyed_reports, with_fares, with_start_key
 from spokeworks.functions.tariffs import STANDARD_TARIFF, Tariff
 from spokeworks.functions.times import Hours, day_of
-from spokeworks.operators.intake import admit, possible_repeats, rows_per_day, unapplied
+from spokeworks.operators.intake import admit, possible_repeats, rows_per_day, touched_by, unapplied
 from spokeworks.operators.keys import first_per_key
 from spokeworks.operators.ranking import latest_values, top_value
 from spokeworks.operators.updates import update
@@ -35,20 +36,22 @@ def log_trips(folder: str, records: DataFrame, delivery: str) -> Table:
 
 
 def refresh_repair_report(folder: str, records: DataFrame, delivery: str) -> Table:
-    """Merge a delivery into the table ``repair``. ``added_time`` is the minutes that the delivery brought.
+    """Merge a delivery into the table ``repair``.
 
-    A late trip adds its minutes, but moves a bike only if no stored trip ended later.
+    A late trip adds its minutes, but moves a bike only if no stored trip ended later. ``added_time`` maps the last
+    delivery that had trips of a bike to the minutes that it brought.
     """
     report = Table(records.sparkSession, f"{folder}/repair")
     for name, trips in unapplied(log_trips(folder, records, delivery), report):
         evidence = bike_sightings(trips).withColumn("added_time", F.col("used_time"))
         if report.exists:
             # Tied locations repeat a bike's minutes, which have to enter the new sum only once.
-            minutes = report.read().select("bid", "used_time").distinct()
-            locations = report.read().select("bid", "last_location", "last_end")
+            stored = touched_by(report, trips, ["bid"])
+            minutes, locations = stored.select("bid", "used_time").distinct(), stored.drop("used_time", "added_time")
             evidence = evidence.unionByName(minutes, True).unionByName(locations, True)
         merged = latest_values(evidence, "bid", "last_location", "last_end", ["used_time", "added_time"])
-        report.replace(merged.fillna({"added_time": 0}), name)
+        added = F.create_map(F.lit(name), F.zeroifnull("added_time"))
+        report.revise(merged.withColumn("added_time", added), ["bid"], name)
     return report
 
 
@@ -57,8 +60,8 @@ def refresh_evening_counts(folder: str, records: DataFrame, delivery: str, eveni
     counts = Table(records.sparkSession, f"{folder}/evening_counts")
     for name, trips in unapplied(log_trips(folder, records, delivery), counts):
         rows = arrivals_during(trips, evening).select("uid", "dest", F.lit(1).alias("trips"))
-        rows = rows.unionByName(counts.read()) if counts.exists else rows
-        counts.replace(rows.groupBy("uid", "dest").agg(F.sum("trips").alias("trips")), name)
+        rows = rows.unionByName(touched_by(counts, rows, ["uid", "dest"])) if counts.exists else rows
+        counts.revise(rows.groupBy("uid", "dest").agg(F.sum("trips").alias("trips")), ["uid", "dest"], name)
     return counts
 
 
@@ -80,11 +83,12 @@ def refresh_rider_locations(
     if "location" not in riders.schema.names:
         riders.add_columns({"location": "string"})
     counts = refresh_evening_counts(folder, records, delivery, evening)
-    usual = usual_destinations(counts.read()).select("uid", F.col("location").alias("usual"))
-    moved = F.col("usual").isNotNull() & ~F.col("usual").eqNullSafe(F.col("location"))
-    joined = riders.read().join(usual, "uid", "left")
-    updated = update(joined, {"location": F.col("usual")}, riders.spec.on_update, where=moved)
-    return riders.replace(updated.drop("usual"), delivery)
+    for name, trips in unapplied(log_trips(folder, records, delivery), riders):
+        arrivals = arrivals_during(trips, evening)
+        usual = usual_destinations(touched_by(counts, arrivals, ["uid"])).selectExpr("uid", "location AS usual")
+        moved = touched_by(riders, arrivals, ["uid"]).join(usual, "uid").where("usual IS DISTINCT FROM location")
+        riders.revise(update(moved, {"location": F.col("usual")}, riders.spec.on_update).drop("usual"), ["uid"], name)
+    return riders
 
 
 def read_by_day(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files land in a folder.
 
 None of them drops late rows, so none has a watermark. State that grows with the data lives in Parquet tables
-instead of the state store, and each micro-batch is applied exactly once.
+instead of the state store, and each micro-batch is applied exactly once. A batch shuffles and writes only the
+stored rows of the bikes, riders or accounts that it names.
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from spokeworks.domain import billable
 from spokeworks.functions.amounts import deduct
 from spokeworks.functions.tariffs import STANDARD_TARIFF, Tariff
-from spokeworks.functions.times import epoch_seconds, hour_start, month_of
+from spokeworks.functions.times import epoch_seconds, hour_start
+from spokeworks.operators.intake import touched_by
+from spokeworks.operators.joins import lookup
 from spokeworks.operators.keys import first_per_key
 from spokeworks.plans.settlement import running_balances
+from spokeworks.scratch import materialize
 from spokeworks.session import settings
 from spokeworks.sources.tables import Table
 from spokeworks.streaming.runner import start
@@ -86,7 +89,7 @@ def track_accounts(
     def apply(batch: DataFrame, label: str) -> None:
         table = Table(batch.sparkSession, path)
         if label not in table.changes:
-            table.replace(debit(table.read(), batch, tariff), label)
+            table.revise(debit(touched_by(table, batch, ["uid"]), batch, tariff), ["uid"], label)
 
     return start(rentals, folder, apply, every)
 
@@ -126,7 +129,7 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep each account's sessions current in the table ``sessions``, merging those a late rental bridges.
 
-    Sessions are filed by the month of their last start. Months out of a batch's reach are not rewritten.
+    Only the sessions that a batch begins, extends or merges are written.
     """
 
     def apply(batch: DataFrame, label: str) -> None:
@@ -140,11 +143,14 @@ def track_sessions(
             F.lit(1).alias("rental_count"),
             F.col("charge").alias("charges"),
         )
-        in_reach = set()
-        if table.exists:
-            earliest = spans.agg(month_of(F.min("first_start") - F.lit(gap))).first()[0] or date.max
-            in_reach = {month for month in table.periods if month >= earliest.isoformat()}
-            spans = spans.unionByName(table.read(periods=in_reach))
-        table.replace_periods(merge_sessions(spans, gap), month_of(F.col("last_start")), in_reach, label)
+        if not table.exists:
+            table.replace(merge_sessions(spans, gap), label)
+            return
+        reach = spans.groupBy("uid").agg(F.min("first_start").alias("earliest"), F.max("last_start").alias("latest"))
+        near = (F.col("last_start") + F.lit(gap) >= F.col("earliest")) & (F.col("first_start") - F.lit(gap) <= F.col("latest"))
+        stored = lookup(touched_by(table, spans, ["uid"]), reach, ["uid"], spread_by=["first_start"])
+        before = materialize(stored.where(near).select(*spans.columns))
+        after, key = materialize(merge_sessions(spans.union(before), gap)), ["uid", "first_start"]
+        table.revise(after.subtract(before), key, label, removed=before.join(after, key, "left_anti"))
 
     return start(rentals, folder, apply, every)

@@ -16,10 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from spokeworks.domain import UPDATE_FEE
 from spokeworks.functions.amounts import amount, deduct
 from spokeworks.functions.times import day_of
-from spokeworks.operators.intake import admit, since_first_day_of, unapplied
+from spokeworks.operators.intake import admit, logged_before, touched_by, unapplied
 from spokeworks.operators.joins import lookup
+from spokeworks.operators.keys import sieve_for
 from spokeworks.plans.rider_updates import UPDATE_ORDER
-from spokeworks.scratch import checkpoint
+from spokeworks.scratch import materialize
 from spokeworks.sources.tables import Table
 from spokeworks.streaming.runner import start
 
@@ -45,8 +46,12 @@ def track_riders(
         rows = batch.dropna(subset=["uid"]).withColumn("delivery", F.lit(label))
         admit(log, rows, ["update_id"], ["issued_at"], day_of(F.col("issued_at")), label)
         for delivery, fresh in unapplied(log, table):
-            assigned = checkpoint(_take_newer_values(table.read(), fresh))
-            table.replace(_take_fees(assigned, since_first_day_of(log, delivery), delivery, fee), delivery)
+            assigned = materialize(_take_newer_values(touched_by(table, fresh, ["uid"]), fresh))
+            # Only a balance that is set anew has to pay again for the logged updates that follow it.
+            reset = assigned.where("reset")
+            first_day = reset.agg(F.min(F.unix_date(day_of(F.col("balance_stamp.issued_at"))))).first()[0]
+            following = sieve_for(reset, ["uid"])(logged_before(log, delivery, first_day))
+            table.revise(_take_fees(assigned, fresh.union(following), delivery, fee), ["uid"], delivery)
 
     return start(updates, folder, apply, every)
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokeworks.domain import EVENING, SEPARATOR, TRIPS
+from spokeworks.domain import EVENING, SEPARATOR, TRIPS, arrivals_during
 from spokeworks.functions.times import Hours, day_of, parse_timestamp
-from spokeworks.operators.intake import DAY_NO, admit
+from spokeworks.operators.intake import DAY_NO, admit, touched_by, unapplied
 from spokeworks.operators.lines import FILE_ORDER, bind_fields
-from spokeworks.plans.refresh import refresh_evening_counts, refresh_repair_report, usual_destinations
+from spokeworks.plans.refresh import log_trips, refresh_evening_counts, refresh_repair_report, usual_destinations
 from spokeworks.sources.tables import Table
 from spokeworks.sources.text_files import locate_lines
 from spokeworks.streaming.runner import start
@@ -43,6 +43,9 @@ def track_home_locations(
 
     def apply(batch: DataFrame, label: str) -> None:
         counts = refresh_evening_counts(folder, batch, label, evening)
-        Table(batch.sparkSession, f"{folder}/locations").replace(usual_destinations(counts.read()))
+        locations = Table(batch.sparkSession, f"{folder}/locations")
+        for delivery, trips in unapplied(log_trips(folder, batch, label), locations):
+            concerned = touched_by(counts, arrivals_during(trips, evening), ["uid"])
+            locations.revise(usual_destinations(concerned), ["uid"], delivery)
 
     return start(records, folder, apply, every)

@@ -7,6 +7,7 @@ from functools import partial
 from itertools import groupby
 from os import utime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,7 +17,7 @@ from spokeworks.sources.tables import Table
 from spokeworks.streaming import rentals, riders, trips
 from spokeworks.streaming.runner import table_stream, text_stream
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, select, write_files, write_parquet
+from tests.support import assert_rows, reported, ride, select, write_files, write_parquet
 
 
 @pytest.fixture
@@ -142,3 +143,40 @@ def test_rider_updates_in_any_order(spark, awkward, land, run_with_crash, crash_
     job = partial(riders.track_riders, riders=read_riders(spark, awkward))
     stored = run_with_crash(job, land("user_updates", first, second, third, first), "user_info", crash_at)
     assert_rows(stored.select("uid", "uname", "phone", "balance", "updates"), [(u, *s) for u, s in expected.items()])
+
+
+def trip(n, key):
+    return reported([ride(str(key), str(key), "A", "B", datetime(2024, 1, 1, 20) + timedelta(n % 90), 60)], n)[0]
+
+
+def rental(n, key):
+    return n, key, datetime(2024, 1, 1) + timedelta(n % 90), datetime(2024, 4, 1)
+
+
+def rider_update(n, key):
+    return n, datetime(2024, 1, 1) + timedelta(n % 90), str(key), None, None, "9"
+
+
+@pytest.mark.parametrize(
+    "job, source, row",
+    [
+        (trips.track_repairs, "trip_records", trip),
+        (trips.track_home_locations, "trip_records", trip),
+        (rentals.track_accounts, "rentals", rental),
+        (rentals.track_sessions, "rentals", rental),
+        (riders.track_riders, "user_updates", rider_update),
+    ],
+)
+def test_one_late_row_writes_little_of_a_large_state(spark, tmp_path, land, job, source, row):
+    def rows_written_after(*batches):
+        job(land(source, *batches), str(tmp_path / "output"), *starting).awaitTermination()
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("output/**/*.parquet"))
+
+    columns = {
+        rentals.track_accounts: ["id AS uid", "9::decimal(18,2) AS money"],
+        riders.track_riders: ["string(id) AS uid", "'' AS uname", "'' AS phone", "9::decimal(18,2) AS balance"],
+    }
+    starting = [spark.range(9_000).selectExpr(*columns[job])] if job in columns else []
+    history = [row(n, n) for n in range(9_000)]
+    before = rows_written_after(history)
+    assert 0 < rows_written_after(history, [row(9_000, 7)]) - before <= 3
