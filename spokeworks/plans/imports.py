@@ -5,62 +5,64 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeworks.domain import SEPARATOR
+from spokeworks.operators.constraints import is_sound
+from spokeworks.operators.inserts import stored_keys
 from spokeworks.operators.joins import lookup
 from spokeworks.operators.lines import drop_empty, drop_headers, with_fields
-from spokeworks.operators.sheets import SHEET_ROW, sheet_rows
-from spokeworks.scratch import checkpoint
+from spokeworks.scratch import materialize, materialize_counted
+from spokeworks.session import side_by_side
+from spokeworks.sources.filesystem import listed_files
 from spokeworks.sources.tables import Table
 from spokeworks.sources.text_files import read_numbered_lines
-from spokeworks.sources.workbooks import decode_workbooks, read_workbooks
+from spokeworks.sources.workbooks import decode_rows, read_workbooks
 
 FILE_TYPES = ("workbook", "text")
+DIGEST = "file_digest"
+ACCEPTED = "accepted"
 
 
 class Ingested(NamedTuple):
-    """The data ``rows`` of all files with their places, and the ``faults`` for which files are rejected."""
+    """``rows``: every data row with its place, ``field_count`` and whether that makes it ``rejected``.
+
+    ``files``: every ``file_name``, with a ``reason`` if it couldn't be read.
+    """
 
     rows: DataFrame
-    faults: DataFrame
+    files: DataFrame
 
 
 class ImportResult(NamedTuple):
     table: Table
     rejected: Table
-
-
-def ingest_text(lines: DataFrame, columns: Sequence[str], separator: str = SEPARATOR) -> Ingested:
-    """Name the fields of numbered lines. ``separator`` is a regular expression; a wrong count is a fault."""
-    split = with_fields(checkpoint(drop_headers(drop_empty(lines))), separator).withColumnRenamed("position", "line_no")
-    count = F.size("fields")
-    reason = F.format_string(f"%d fields instead of {len(columns)}", count)
-    named = [F.get("fields", index).alias(name) for index, name in enumerate(columns)]
-    return Ingested(
-        rows=split.select("file_name", "line_no", *named),
-        faults=split.where(count != len(columns)).select("file_name", "line_no", "line", reason.alias("reason")),
-    )
-
-
-def ingest_workbooks(workbooks: DataFrame, columns: Sequence[str]) -> Ingested:
-    """Name the cells of all sheets. An unreadable file and a value beyond the last column are faults."""
-    scan = decode_workbooks(workbooks)
-    rows = checkpoint(sheet_rows(scan.cells, columns))
-    too_wide = rows.where("rejected").select(*SHEET_ROW, F.lit(f"more than {len(columns)} columns").alias("reason"))
-    return Ingested(rows.drop("rejected"), too_wide.unionByName(scan.unreadable, allowMissingColumns=True))
+    files: Table
 
 
 def ingest_files(
     spark: SparkSession, file_type: str, path: str, columns: Sequence[str], separator: str = SEPARATOR
 ) -> Ingested:
-    """Read a file or folder of either type, dropping blank rows and headers."""
+    """Name the fields of a file or folder of either type, dropping blank rows and headers.
+
+    A line is split at ``separator``, a regular expression, and needs exactly one field per column; it is kept as
+    ``line``. A sheet's row may leave columns empty, but has no value beyond the last.
+    """
+    if file_type not in FILE_TYPES:
+        raise ValueError(f"the file type is {file_type!r}, not one of {FILE_TYPES}")
+    count, files = F.size("fields"), listed_files(spark, path)
+    named = {name: F.get("fields", index) for index, name in enumerate(columns)}
     if file_type == "workbook":
-        return ingest_workbooks(read_workbooks(spark, path), columns)
-    if file_type == "text":
-        return ingest_text(read_numbered_lines(spark, path, keep_empty=True), columns, separator)
-    raise ValueError(f"the file type is {file_type!r}, not one of {FILE_TYPES}")
+        rows, decoded = decode_rows(read_workbooks(spark, path))
+        named, rejected = {name: F.coalesce(value, F.lit("")) for name, value in named.items()}, count > len(columns)
+        files = files.join(decoded, "file_name", "left_anti").fillna({"reason": "empty file"}).union(decoded)
+    else:
+        lines = drop_headers(drop_empty(read_numbered_lines(spark, path, keep_empty=True)))
+        rows = materialize(with_fields(lines.selectExpr("file_name", "position AS line_no", "line"), separator))
+        rejected = count != len(columns)
+    rows = rows.withColumns(named | {"field_count": count, "rejected": rejected}).drop("fields")
+    return Ingested(rows, files)
 
 
 def import_files(
@@ -71,17 +73,101 @@ def import_files(
     columns: Sequence[str],
     separator: str = SEPARATOR,
 ) -> ImportResult:
-    """Append the rows of all faultless files to a table, and list the faults in ``<table>_rejected``.
+    """Append the rows of all faultless files to a table, with their places and their file's digest.
 
-    Files whose names the table already holds are passed over. The same folder can thus be imported again
-    once its rejected files have been mended.
+    ``<table>_files`` then gives every file's ``data_rows`` and its ``outcome``, the first of these that applies:
+    ``unreadable``, ``field_count``, ``too_long``, ``already_imported``, ``repeated_key``, ``key_exists`` and
+    ``accepted``. ``<table>_rejected`` lists the offending rows and the unreadable files with the ``reason``.
+
+    Lengths and keys are checked if the table is defined with them. Files count in the order of their names, so a
+    key belongs to the first accepted file that has it. A file is known by its name and rows together: the same
+    folder can be imported again once its rejected files are mended, and a new file may reuse an old name.
     """
-    rows, faults = ingest_files(spark, file_type, path, columns, separator)
-    table = Table(spark, table_path)
-    rejected = Table(spark, f"{table.path}_rejected").replace(faults)
-    passed_over = rejected.read().select("file_name")
+    rows, files = ingest_files(spark, file_type, path, columns, separator)
+    table, place = Table(spark, table_path), ["sheet_no", "row_no"] if file_type == "workbook" else ["line_no"]
+    if table.spec and (missing := [name for name in table.spec.columns if name not in columns]):
+        raise ValueError(f"{table.path} needs the columns {missing}")
+    fault = F.when(F.col("rejected"), "field_count")
+    rows = rows.withColumn("fault", fault.when(~is_sound(table.spec), "too_long") if table.spec else fault)
+    kept = ["file_name", *place, *columns]
     if table.exists:
-        passed_over = passed_over.union(table.read().select("file_name"))
-    place = [column for column in rows.columns if column not in columns]
-    accepted = lookup(rows, passed_over.distinct(), ["file_name"], spread_by=place, how="left_anti")
-    return ImportResult(table.append(accepted), rejected)
+        needed = dict(rows.select(*kept).dtypes) | {DIGEST: "string"}
+        if absent := {name: needed[name] for name in needed if name not in (*table.schema.names, *columns)}:
+            table.add_columns(absent)
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        return lookup(rows, chosen.select("file_name", DIGEST), ["file_name"], spread_by=place)
+
+    files = materialize(_checked_files(rows, files, table, F.xxhash64(*place, *columns)))
+    wrong_count = F.format_string(f"%d fields instead of {len(columns)}", "field_count")
+    if file_type == "workbook":
+        wrong_count = F.lit(f"more than {len(columns)} columns")
+    reason = F.when(F.col("rejected"), wrong_count).otherwise("a value is too long")
+    shown = ["file_name", *place, *(["line"] if file_type == "text" else [])]
+    faults = rows.where(F.col("fault").isNotNull()).select(*shown, reason.alias("reason"))
+    if table.spec:
+        clashes = _key_clashes(rows_of(files.where(F.isnull("outcome"))), table, place).select(*shown, "clash")
+        faults = faults.union(clashes := materialize(clashes))
+        files = files.join(clashes.groupBy("file_name").agg(F.max("clash").alias("clash")), "file_name", "left")
+        files = files.withColumn("outcome", F.coalesce("outcome", "clash"))
+    files = files.fillna({"outcome": ACCEPTED})
+    writes = [
+        lambda: table.append(rows_of(files.where(F.col("outcome") == ACCEPTED)).select(*kept, DIGEST)),
+        lambda: Table(spark, f"{table.path}_rejected").replace(
+            faults.unionByName(files.select("file_name", "reason").dropna(), allowMissingColumns=True)
+        ),
+        lambda: Table(spark, f"{table.path}_files").replace(files.select("file_name", DIGEST, "data_rows", "outcome")),
+    ]
+    return ImportResult(*side_by_side(spark, lambda write: write(), writes))
+
+
+def import_report(result: ImportResult) -> DataFrame:
+    """Each file of an import with its ``data_rows``, its ``outcome`` and the ``stored_rows`` that the table has."""
+    stored = result.table.read().groupBy("file_name", DIGEST).agg(F.count("*").alias("stored_rows"))
+    return result.files.read().join(stored, ["file_name", DIGEST], "left").fillna({"stored_rows": 0}).drop(DIGEST)
+
+
+def _checked_files(rows: DataFrame, files: DataFrame, table: Table, row_hash: Column) -> DataFrame:
+    """The files with their digest, their ``data_rows`` and the ``outcome`` of all checks but those of keys."""
+    digest = F.sum(row_hash.cast("decimal(38,0)")).cast("string").alias(DIGEST)
+    contents = rows.groupBy("file_name").agg(digest, F.count("*").alias("data_rows"), F.min("fault").alias("fault"))
+    files, readable = files.join(contents, "file_name", "left"), F.isnull("reason")
+    outcomes = [F.when(~readable, "unreadable"), F.col("fault")]
+    if table.exists:
+        imported = table.read().select("file_name", DIGEST, F.lit("already_imported").alias("known")).distinct()
+        files, outcomes = files.join(imported, ["file_name", DIGEST], "left"), [*outcomes, F.col("known")]
+    return files.withColumns({"data_rows": F.when(readable, F.zeroifnull("data_rows")), "outcome": F.coalesce(*outcomes)})
+
+
+def _key_clashes(rows: DataFrame, table: Table, place: Sequence[str]) -> DataFrame:
+    """The rows whose key costs their file its acceptance, with the kind of ``clash``."""
+    key = list(table.spec.key)
+    stored = stored_keys(table, rows).withColumn("_stored", F.lit(True))
+    clash = F.when(F.col("_rows") > 1, "repeated_key").when(F.col("_stored"), "key_exists").alias("clash")
+    claims = materialize(rows.groupBy("file_name", *key).agg(F.count("*").alias("_rows")))
+    claims = materialize(lookup(claims, stored, key, ["file_name"], "left").select("file_name", *key, clash))
+    lost = claims.dropna(subset=["clash"])
+    lost = lost.union(_taken_by_earlier_files(_of_other_files(claims, lost, key), key).fillna({"clash": "key_exists"}))
+    return lookup(rows, lost, ["file_name", *key], spread_by=place)
+
+
+def _taken_by_earlier_files(claims: DataFrame, key: list[str]) -> DataFrame:
+    """The claims of files to keys that an earlier accepted file has.
+
+    A file that is the earliest undecided one for all of its keys is accepted, and its rivals are out, which may
+    free other keys. So a round decides many files at once, and only contested keys go on to the next.
+    """
+    taken = claims.limit(0)
+    while True:
+        earliest = claims.groupBy(*key).agg(F.min("file_name").alias("_first"), F.count("*").alias("_files"))
+        contested, count = materialize_counted(lookup(claims, earliest.where("_files > 1"), key, ["file_name"]))
+        if not count:
+            return taken
+        behind = contested.where(F.col("file_name") != F.col("_first"))
+        waiting = behind.select(F.col("file_name").alias("_first")).distinct()
+        beaten = materialize(lookup(behind, waiting, ["_first"], ["file_name", *key], "left_anti").select(*taken.columns))
+        taken, claims = taken.union(beaten), _of_other_files(contested, beaten, key).select(*taken.columns)
+
+
+def _of_other_files(claims: DataFrame, excluded: DataFrame, key: list[str]) -> DataFrame:
+    return lookup(claims, excluded.select("file_name").distinct(), ["file_name"], spread_by=key, how="left_anti")

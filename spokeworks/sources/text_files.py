@@ -1,9 +1,4 @@
-"""UTF-8 text files as lines that remember their order, however Spark splits the files.
-
-Two naming conventions let senders deliver any file. A name may be percent-encoded where the file system
-could not hold it or Spark would hide it (``%5Fnotes.txt`` for ``_notes.txt``). And a long file may come in
-volumes: ``trips.txt``, ``trips.txt.volume-1``, ``trips.txt.volume-2`` read as the one file ``trips.txt``.
-"""
+"""UTF-8 text files as lines that remember their order, however Spark splits the files."""
 
 from __future__ import annotations
 
@@ -12,19 +7,7 @@ from pyspark.sql import functions as F
 
 from spokeworks.functions.text import without_final_cr
 from spokeworks.scratch import checkpoint, materialize
-
-VOLUME_MARK = ".volume-"
-
-_VOLUME_SUFFIX = r"\.volume-([0-9]{1,18})\z"
-
-
-def delivered_name(stored_name: Column) -> Column:
-    """A file's name as the sender meant it, from the URI-encoded name in Spark's file metadata."""
-
-    def decoded(name: Column) -> Column:
-        return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-
-    return F.when(stored_name.contains("%"), decoded(decoded(stored_name))).otherwise(stored_name)
+from spokeworks.sources.filesystem import decoded_name
 
 
 def read_lines(spark: SparkSession, path: str | list[str], keep_empty: bool = False) -> DataFrame:
@@ -38,18 +21,13 @@ def read_lines(spark: SparkSession, path: str | list[str], keep_empty: bool = Fa
 
 def locate_lines(scan: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Turn a text scan with its ``_metadata`` column, not yet shuffled, into the lines of :func:`read_lines`."""
-    name = F.col("_metadata.file_name")
-    in_volumes = name.contains(VOLUME_MARK)
-    whole_name = F.when(in_volumes, F.regexp_replace(name, _VOLUME_SUFFIX, "")).otherwise(name)
-    volume = F.when(in_volumes, F.regexp_extract(name, _VOLUME_SUFFIX, 1).try_cast("long"))
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     if not keep_empty:
         scan = scan.where(~F.col("value").isin("", "\r"))
     return scan.select(
-        delivered_name(folder).alias("folder"),
-        delivered_name(whole_name).alias("file_name"),
+        decoded_name(folder).alias("folder"),
+        decoded_name(F.col("_metadata.file_name")).alias("file_name"),
         F.struct(
-            F.coalesce(volume, F.lit(-1)).alias("volume"),
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("row"),
         ).alias("position"),
@@ -63,9 +41,9 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str], keep_empty:
     A line's number is its place in its split plus the sizes of the file's earlier splits, so no file has
     to pass through a single task. The scan is checkpointed because a second one could split differently.
     """
-    split = ["folder", "file_name", "volume", "offset"]
+    split = ["folder", "file_name", "offset"]
     lines = checkpoint(read_lines(spark, path, keep_empty).select("folder", "file_name", "position.*", "line"))
-    in_file = Window.partitionBy("folder", "file_name").orderBy("volume", "offset")
+    in_file = Window.partitionBy("folder", "file_name").orderBy("offset")
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("size"), F.max("row").alias("last_row"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import pandas as pd
@@ -11,17 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeworks.scratch import materialize
-from spokeworks.session import local_rows
 from spokeworks.sources import xls
-from spokeworks.sources.text_files import delivered_name
+from spokeworks.sources.filesystem import decoded_name
 
 # Ship the decoder with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xls)
 
 Decoder = Callable[[bytes], Iterable[xls.Cell]]
 
-_DECODED = "file_name string, sheet_no int, row_no int, col_no int, cell string, reason string"
-_CELLS_PER_BATCH = 50_000
+_ROWS_PER_BATCH = 50_000
 
 
 class WorkbookScan(NamedTuple):
@@ -32,16 +31,11 @@ class WorkbookScan(NamedTuple):
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder as ``file_name`` and ``content``, empty files included."""
+    """The files of a folder as ``file_name`` and ``content``. Spark gives no row for an empty file."""
     files = spark.read.format("binaryFile").load(path)
-    contents = files.select(delivered_name(F.col("_metadata.file_name")).alias("file_name"), "content")
-    # Spark lists empty files but gives them no row. They have to be reported as unreadable, not lost.
-    listed = local_rows(spark, [(path,) for path in files.inputFiles()], "path string")
-    names = listed.select(delivered_name(F.substring_index("path", "/", -1)).alias("file_name"))
-    empty = names.join(contents.select("file_name"), "file_name", "left_anti")
+    contents = files.select(decoded_name(F.col("_metadata.file_name")).alias("file_name"), "content")
     # Spark gives a task only some thirty small files, too few to pay for handing them to Python.
-    tasks = max(spark.sparkContext.defaultParallelism, contents.rdd.getNumPartitions() // 8)
-    return contents.coalesce(tasks).unionByName(empty.withColumn("content", F.lit(b"")))
+    return contents.coalesce(max(spark.sparkContext.defaultParallelism, contents.rdd.getNumPartitions() // 8))
 
 
 def decode_workbooks(workbooks: DataFrame, decoder: Decoder = xls.decode_xls) -> WorkbookScan:
@@ -50,27 +44,46 @@ def decode_workbooks(workbooks: DataFrame, decoder: Decoder = xls.decode_xls) ->
     ``decoder`` turns a file's bytes into (sheet, row, column, text) and raises ``ValueError`` if it can't.
     Such a file gives no cells, is listed with the reason, and doesn't stop the others.
     """
+    if workbooks.rdd.getNumPartitions() < (cores := workbooks.sparkSession.sparkContext.defaultParallelism):
+        # A few compressed archive files can hold far more decoding work than their size suggests.
+        workbooks = workbooks.repartition(cores, "file_name")
+    cells, files = _decoded(workbooks, decoder, "col_no int", "cell string")
+    return WorkbookScan(cells, files.dropna())
+
+
+def decode_rows(workbooks: DataFrame, decoder: Decoder = xls.decode_xls) -> tuple[DataFrame, DataFrame]:
+    """Each sheet's rows after its header, as ``fields`` up to the last value; and the files, with any ``reason``."""
+
+    def data_rows(content: bytes) -> Iterator[tuple]:
+        current_sheet = None
+        for (sheet, row), cells in groupby(sorted(decoder(content)), lambda cell: cell[:2]):
+            values = {column: text for _, _, column, text in cells}
+            if sheet == current_sheet:
+                yield sheet, row, [values.get(column, "") for column in range(max(values) + 1)]
+            current_sheet = sheet
+
+    return _decoded(workbooks, data_rows, "fields array<string>")
+
+
+def _decoded(workbooks: DataFrame, extract: Callable[[bytes], Iterable], *columns: str) -> tuple[DataFrame, DataFrame]:
+    """What ``extract`` finds at each sheet and row, and one row per file with the ``reason`` if it is unreadable."""
+    blanks = [-1 if column.endswith(" int") else None for column in columns]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
                 try:
-                    rows += [(name, *cell, None) for cell in decoder(bytes(content))]
+                    found, reason = [(name, *values, None) for values in extract(bytes(content))], None
                 except ValueError as error:
-                    rows.append((name, -1, -1, -1, None, str(error)))
-                if len(rows) >= _CELLS_PER_BATCH:
+                    found, reason = [], str(error)
+                rows += [*found, (name, -1, -1, *blanks, reason)]
+                if len(rows) >= _ROWS_PER_BATCH:
                     yield pd.DataFrame(rows)
                     rows = []
         if rows:
             yield pd.DataFrame(rows)
 
-    files, cores = workbooks.select("file_name", "content"), workbooks.sparkSession.sparkContext.defaultParallelism
-    if len(workbooks.inputFiles()) < cores:
-        # A few compressed archive files can hold far more decoding work than their size suggests.
-        files = files.repartition(cores, "file_name")
-    decoded = materialize(files.mapInPandas(decode, _DECODED))
-    return WorkbookScan(
-        cells=decoded.where(F.col("reason").isNull()).drop("reason"),
-        unreadable=decoded.where(F.col("reason").isNotNull()).select("file_name", "reason"),
-    )
+    schema = ", ".join(["file_name string, sheet_no int, row_no int", *columns, "reason string"])
+    decoded, is_file = materialize(workbooks.select("file_name", "content").mapInPandas(decode, schema)), F.col("row_no") < 0
+    return decoded.where(~is_file).drop("reason"), decoded.where(is_file).select("file_name", "reason")

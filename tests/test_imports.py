@@ -2,7 +2,8 @@
 
 import pytest
 
-from spokeworks.plans.imports import import_files
+from spokeworks.plans.imports import DIGEST, import_files, import_report, ingest_files
+from spokeworks.sources.tables import Table, TableSpec
 from tests.support import assert_rows, write_files
 from tests.xls_writer import workbook
 
@@ -12,12 +13,12 @@ def test_a_bad_line_rejects_its_file_until_it_is_mended(spark, tmp_path):
     arguments = (spark, "text", write_files(tmp_path / "in", files), f"{tmp_path}/phones", ["doname", "phone"])
     accepted = [("a.txt", 3, "O'Neil ", "1"), ("a.txt", 5, "", "2")]
     first = import_files(*arguments)
-    assert_rows(first.table.read(), accepted)
+    assert_rows(first.table.read().drop(DIGEST), accepted)
     assert_rows(first.rejected.read(), [("b.txt", 3, "D2;", "1 fields instead of 2")])
 
     write_files(tmp_path / "in", {"b.txt": "header\nD1;3\nD1;3\n"})
     second = import_files(*arguments)
-    assert_rows(second.table.read(), [*accepted, ("b.txt", 2, "D1", "3"), ("b.txt", 3, "D1", "3")])
+    assert_rows(second.table.read().drop(DIGEST), [*accepted, ("b.txt", 2, "D1", "3"), ("b.txt", 3, "D1", "3")])
     assert second.rejected.read().isEmpty()
 
 
@@ -32,7 +33,7 @@ def test_all_sheets_are_kept_and_faulty_workbooks_are_listed(spark, tmp_path):
     }
     result = import_files(spark, "workbook", write_files(tmp_path / "in", files), f"{tmp_path}/roster", header)
     assert_rows(
-        result.table.read(),
+        result.table.read().drop(DIGEST),
         [
             ("good one.xls", 0, 3, "x y", "", "850.5"),
             ("good one.xls", 3, 1, "", "980", ""),
@@ -52,3 +53,44 @@ def test_all_sheets_are_kept_and_faulty_workbooks_are_listed(spark, tmp_path):
 def test_an_unknown_file_type_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="file type"):
         import_files(spark, "pdf", str(tmp_path), f"{tmp_path}/table", ["a"])
+
+
+def test_a_file_is_known_by_its_name_and_rows(spark, tmp_path):
+    def deliver(day, files):
+        return import_files(spark, "text", write_files(tmp_path / day, files), f"{tmp_path}/phones", ["a", "b"])
+
+    deliver("mon", {"phones.txt": "h\nD1;1", "same.txt": "h\nD2;2"})
+    odd_names = {"a%41.txt": "h\nD4;4", "aA.txt": "h\nD5", "_x.txt": "h\nD6;6", "none.txt": ""}
+    result = deliver("tue", {"phones.txt": "h\nD3;3", "same.txt": "h\nD2;2", **odd_names})
+    assert_rows(result.table.read().select("b"), zip("1234"))
+    expected = [("phones.txt", 1, "accepted", 1), ("same.txt", 1, "already_imported", 1), ("a%41.txt", 1, "accepted", 1)]
+    expected += [("aA.txt", 1, "field_count", 0), ("_x.txt", None, "unreadable", 0), ("none.txt", 0, "accepted", 0)]
+    assert_rows(import_report(result), expected)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_key_goes_to_the_first_accepted_file(spark, tmp_path):
+    deliveries = {
+        "a": ("1;x\n1;x\n2", "field_count"),
+        "b": (f"1;{'x' * 256}\n1;x", "too_long"),
+        "c": ("1;x\n1;y\nold;x", "repeated_key"),
+        "d": ("1;x\nold;x", "key_exists"),
+        "e": ("1;x\n;x", "accepted"),
+        "f": (";x\n2;x", "key_exists"),
+        "g": ("2;x\n3;x", "accepted"),
+        "h": ("3;x\n4;x", "key_exists"),
+        "i": ("4;x", "accepted"),
+    }
+    table = Table(spark, f"{tmp_path}/keyed").define(TableSpec(("id", "value")))
+    table.append(spark.sql("SELECT 'old' AS id, '' AS value"))
+    folder = write_files(tmp_path / "in", {name: f"header\n{text}" for name, (text, _) in deliveries.items()})
+    result = import_files(spark, "text", folder, table.path, ["id", "value"])
+    assert_rows(result.files.read().select("file_name", "outcome"), [(n, outcome) for n, (_, outcome) in deliveries.items()])
+    assert_rows(result.rejected.read().where("file_name = 'h'"), [("h", 2, "3;x", "key_exists")])
+    again = import_files(spark, "text", folder, table.path, ["id", "value"])
+    assert_rows(again.table.read().select("id"), zip(["old", "", *"1234"]))
+
+
+def test_ingested_rows_show_their_field_count(spark, tmp_path):
+    rows = ingest_files(spark, "text", write_files(tmp_path, {"a": "h\n1\n1;2\n1;2;3"}), ["a", "b"]).rows
+    assert_rows(rows.select("b", "field_count", "rejected"), [(None, 1, True), ("2", 2, False), ("2", 3, True)])

@@ -22,11 +22,9 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, keep_empty):
         assert_rows(read_numbered_lines(spark, folder, keep_empty), expected)
 
 
-def test_volumes_and_encoded_names(spark, tmp_path):
-    files = {"t.txt": "a\n", "t.txt.volume-10": "d", "t.txt.volume-2": "b\nc\n"}
-    files |= {"%5Fa b+é": "x\ry\n", "50%.volume-x": " "}
-    expected = [("t.txt", n, line) for n, line in enumerate("abcd", start=1)]
-    expected += [("_a b+é", 1, "x\ry"), ("50%.volume-x", 1, " ")]
+def test_file_names_are_taken_as_they_are(spark, tmp_path):
+    files = {"t.txt": "a", "t.txt.volume-2": "b", "%5Fa b+é": "x\ry", "50%": " "}
+    expected = [(name, 1, line) for name, line in files.items()]
     assert_rows(read_numbered_lines(spark, write_files(tmp_path, files)).drop("folder"), expected)
 
 
