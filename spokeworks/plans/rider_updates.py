@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from spokeworks.domain import RIDERS, SEPARATOR, UPDATE_FEE, with_typed_balance
 from spokeworks.functions.amounts import amount, deduct
 from spokeworks.functions.text import digits_of
+from spokeworks.operators.joins import lookup
 from spokeworks.operators.keys import first_per_key
 from spokeworks.operators.lines import FILE_ORDER, bind_fields, drop_empty
 from spokeworks.operators.ordered import Histories, last_known, next_row, running_sum
 from spokeworks.operators.updates import OUTCOME, UPDATED, merge, update
+from spokeworks.scratch import materialize_counted
 from spokeworks.sources.tables import Table, TableSpec
 
 UPDATE_ORDER = ("issued_at", "update_id")
@@ -40,17 +42,31 @@ def delivered_riders(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
 def merge_delivery(riders: Table, lines: DataFrame, separator: str = SEPARATOR) -> Table:
     """Update known riders under the table's rule and insert new ones; ``outcome`` says which happened.
 
-    A delivery is known by its file names and content, so sending it again doesn't take the fee again.
+    A file is known by its name and its lines in their order, and ``<table>_merged_files`` lists those merged so
+    far. Only the other files count, so sending a file again, alone or among new ones, takes no second fee.
     """
-    digest = F.sum(F.xxhash64("file_name", "line").cast("decimal(38,0)"))
-    delivery = "delivery {}/{}".format(*lines.agg(F.count("*"), digest).first())
-    if delivery in riders.changes:
+    log = Table(riders.spark, f"{riders.path}_merged_files")
+    # Files are listed before they are merged. If a job stopped in between, the list's last entries are void.
+    if log.current_change and not _was_applied(riders, log.current_change):
+        log.replace(log.read().where(F.col("delivery") != log.current_change))
+    digest = F.sum(F.xxhash64("position", "line").cast("decimal(38,0)")).alias("digest")
+    files = lines.groupBy("file_name").agg(digest)
+    fresh, count = materialize_counted(files.join(log.read(), files.columns, "left_anti") if log.exists else files)
+    if not count:
         return riders
-    source = with_typed_balance(delivered_riders(lines, separator))
+    delivery = f"files merged into version {riders.version + 1}"
+    log.append(fresh.withColumn("delivery", F.lit(delivery)), delivery)
+    new_lines = lookup(lines, fresh, ["file_name"], spread_by=["position"], how="left_semi")
+    source = with_typed_balance(delivered_riders(new_lines, separator))
     merged = merge(riders.read().drop(OUTCOME), source, riders.spec.key, riders.spec.on_update, insert=True)
     return riders.replace(merged, delivery)
 
 
+def _was_applied(riders: Table, delivery: str) -> bool:
+    version = int(delivery.rpartition(" ")[2])
+    return version <= riders.version and Table(riders.spark, riders.path, version).current_change == delivery
+
+
 def rider_versions(riders: DataFrame, updates: DataFrame, fee: Decimal | int = UPDATE_FEE) -> DataFrame:
     """Replay the update log, and return the rider as each update left them, with the time of the next.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,14 +71,15 @@ class MonthlyBooks:
 
     Settling a month stores one statement per account, in a single change labelled with that month. The
     ledger is the statements that have rentals, and the account table is the latest month's statements.
-    They are the same stored rows, so no stop can leave the two in disagreement.
+    They are the same stored rows, so no stop can leave the two in disagreement. ``<table>_rentals`` lists the
+    rentals that each month was settled with.
     """
 
     OPENING = "opening"
 
     def __init__(self, table: Table, accounts: DataFrame):
         """Open the books in ``table``. ``accounts`` gives the starting money, and is read only the first time."""
-        self.table = table
+        self.table, self._rentals = table, Table(table.spark, f"{table.path}_rentals")
         if not table.exists:
             statements = accounts.select(
                 "uid",
@@ -105,24 +107,40 @@ class MonthlyBooks:
             return False
         if settled and month < settled[-1]:
             raise ValueError(f"{month:%Y-%m} can't be settled after {settled[-1]:%Y-%m}")
+        due = charges.where(F.col("month_start") == month)
+        # Rentals are listed ahead of the statements, and a month's last list is the one that they were made from.
+        self._rentals.append(due.select("rent_id"), f"{month} list {self._rentals.version}")
+        totals = due.groupBy("uid").agg(F.count("*").alias("rental_count"), F.sum("charge").alias("charged"))
         statements = (
             self.accounts()
-            .join(charges.where(F.col("month_start") == month), "uid", "left")
+            .join(totals, "uid", "left")
             .fillna({"rental_count": 0, "charged": 0})
             .withColumns({"month_start": F.lit(month), "money_after": deduct(F.col("money"), F.col("charged"))})
         )
         self.table.append(statements.drop("money"), month.isoformat())
         return True
 
+    def settle_open_months(self, charges: DataFrame, months: Sequence[date]) -> None:
+        """Settle, in order, those of ``months`` that come after all settled ones."""
+        closed = max(self.settled_months, default=date.min)
+        for month in sorted(months):
+            if month >= closed:
+                self.settle(charges, month)
+
+    def late_rentals(self, charges: DataFrame) -> DataFrame:
+        """The rentals of :func:`monthly_charges` that came after their month had been closed, and so are unpaid."""
+        if not (settled := self.settled_months):
+            return charges.limit(0)
+        last_lists = {label.partition(" ")[0]: label for label in self._rentals.changes}
+        paid = reduce(DataFrame.union, [self._rentals.read(change=last_lists[str(month)]) for month in settled])
+        return charges.where(F.col("month_start") <= settled[-1]).join(paid, "rent_id", "left_anti")
+
 
 def monthly_charges(rentals: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> tuple[DataFrame, list[date]]:
-    """Rentals and charges per account and month of their end, from one scan, and those months in order."""
-    totals = (
-        billable(rentals, tariff)
-        .groupBy("uid", month_of(F.col("end_time")).alias("month_start"))
-        .agg(F.count("*").alias("rental_count"), F.sum("charge").alias("charged"))
-    )
+    """Each rental's charge with the month of its end, from one scan, and those months in order."""
+    month = month_of(F.col("end_time")).alias("month_start")
+    charges = billable(rentals, tariff).select("rent_id", "uid", month, "charge")
     stored, found = materialize_measured(
-        totals.sortWithinPartitions("month_start"), months=F.collect_set(F.col("month_start").cast("string"))
+        charges.sortWithinPartitions("month_start"), months=F.collect_set(F.col("month_start").cast("string"))
     )
     return stored, sorted(map(date.fromisoformat, found["months"]))

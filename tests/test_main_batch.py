@@ -173,3 +173,29 @@ def test_ledger_and_accounts_agree_after_every_month(spark, tmp_path, output):
     assert_rows(books.ledger(), [(1, january, 1, 1, 1), (1, march, 1, 4, -3)])
     with pytest.raises(ValueError):
         books.settle(charges, february)
+
+
+def test_late_rentals_are_listed_and_newer_months_still_settled(spark, tmp_path, output):
+    def settle(name, *rentals):
+        rows = [(rent_id, 1, datetime(2024, month, 1), datetime(2024, month, 1)) for rent_id, month in rentals]
+        return queries.settle_by_month(spark, write_data(tmp_path / name, accounts=[(1, Decimal(9))], rentals=rows), output)
+
+    settle("first", (1, 1), (2, 3))
+    ledger = settle("second", (2, 3), (3, 1), (4, 2), (5, 4))
+    assert_rows(ledger, [(1, date(2024, month, 1), 1, 1, left) for month, left in [(1, 8), (3, 7), (4, 6)]])
+    assert_rows(Table(spark, f"{output}/late_rentals").read().select("rent_id"), [(3,), (4,)])
+
+
+def test_each_rider_file_is_merged_once(spark, tmp_path, output, monkeypatch):
+    def merge(name, **files):
+        lines = [("user", file, n, line) for file, held in files.items() for n, line in enumerate(held, 1)]
+        merged = queries.upsert_riders(spark, write_data(tmp_path / name, file_lines=lines), output)
+        return dict(merged.select("uid", "balance").collect())
+
+    assert merge("first", a=["u;;;50"]) == {"u": 50}
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        # A made-up crash between listing the new file and merging it.
+        patch.setattr("spokeworks.plans.rider_updates.merge", lambda *_, **__: 1 / 0)
+        merge("stopped", a=["u;;;50"], b=["v;;;10", "v;;;70"])
+    assert merge("grown", a=["u;;;50"], b=["v;;;10", "v;;;70"], c=["w;;;1"]) == {"u": 50, "v": 10, "w": 1}
+    assert merge("reordered", a=["u;;;50"], b=["v;;;70", "v;;;10"]) == {"u": 50, "v": 67, "w": 1}
