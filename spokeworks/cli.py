@@ -16,14 +16,16 @@ from spokeworks.catalog import QUERIES, stores_its_result, summary
 from spokeworks.domain import SEPARATOR, STANDARD_POLICY, Policy, read_riders
 from spokeworks.functions.tariffs import Tariff
 from spokeworks.plans import refresh
+from spokeworks.plans.editing import update_table
 from spokeworks.plans.enrichment import control_totals, files_to_reports
 from spokeworks.plans.imports import FILE_TYPES, import_files
-from spokeworks.plans.loading import load_feeds
+from spokeworks.plans.loading import load_feeds, load_table
 from spokeworks.plans.queries import jdbc_sink, run_sql, stored_riders
 from spokeworks.session import build_session
 from spokeworks.sources.datasets import read_dataset
 from spokeworks.sources.jdbc import Database
-from spokeworks.sources.tables import Table, publish
+from spokeworks.sources.tables import Table, TableSpec, publish
+from spokeworks.sources.transfers import copy_tables, insert_rows
 from spokeworks.streaming import rentals, riders, trips
 from spokeworks.streaming.runner import table_stream, text_stream
 
@@ -52,10 +54,39 @@ def load_and_enrich(spark: SparkSession, args: Namespace) -> None:
     control_totals(files_to_reports(spark, args.input_dir, args.output_dir, args.separator, _policy(args))).show()
 
 
+def load_any(spark: SparkSession, args: Namespace) -> None:
+    """Bulk-load headerless text files into a table with any columns and key, creating it unless it exists."""
+    table = load_table(spark, args.path, args.output_dir, args.name, args.columns, args.key, args.separator)
+    print(f"{args.name}: {table.read().count()} rows")
+
+
+def define(spark: SparkSession, args: Namespace) -> None:
+    """Create an empty table of checked text columns, with a key and an update rule, unless it exists."""
+    Table(spark, args.table).define(TableSpec(args.columns, args.key, _pairs(args.on_update)))
+
+
+def widen(spark: SparkSession, args: Namespace) -> None:
+    """Add nullable columns to a stored table."""
+    Table(spark, args.table).add_columns(_pairs(args.columns))
+
+
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Update a stored table from Spark SQL expressions, under its key, checks and update rule."""
+    source = Table(spark, args.source).read() if args.source else None
+    update_table(Table(spark, args.table), _pairs(args.assignments), args.where, source, args.on)
+
+
+def register(spark: SparkSession, args: Namespace) -> None:
+    """Make a stored table readable by name through Spark's catalog, and keep it so."""
+    Table(spark, args.table).register(args.name)
+
+
 def import_with_headers(spark: SparkSession, args: Namespace) -> None:
     """Import workbooks or text files with headers, taking or rejecting each file whole."""
     result = import_files(spark, args.file_type, args.path, args.table, args.columns, args.separator)
     print(f"{result.table.path}: {result.table.read().count()} rows")
+    for outcome, count in sorted(result.files.read().groupBy("outcome").count().collect()):
+        print(f"{result.files.path}: {count} {outcome}")
     print(f"{result.rejected.path}: {result.rejected.read().count()} faults")
 
 
@@ -73,11 +104,23 @@ def merge_trips(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export the riders to a relational database and check that they arrived unchanged."""
-    login = _pairs(Path(args.properties).read_text().splitlines()) if args.properties else {}
-    stored = jdbc_sink(spark, args.data_dir, args.output_dir, Database(args.url, login, args.connections), args.table)
+    stored = jdbc_sink(spark, args.data_dir, args.output_dir, _database(args), args.table)
     print(f"{args.table}: {stored.count()} rows")
 
 
+def export_any(spark: SparkSession, args: Namespace) -> None:
+    """Add the rows of a stored table, given by path or by name, to a new or existing database table."""
+    stored = Table(spark, args.table)
+    count = insert_rows(stored.read() if stored.exists else spark.table(args.table), _database(args), args.target)
+    print(f"{args.target}: {count} rows added")
+
+
+def copy(spark: SparkSession, args: Namespace) -> None:
+    """Copy tables of a relational database into stored tables of the same names."""
+    for name, table in copy_tables(spark, _database(args), args.tables, args.output_dir).items():
+        print(f"{name}: {table.read().count()} rows")
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement over the input tables, and store what it returns as the table 'result'."""
     run_sql(spark, args.data_dir, args.statement, _pairs(args.param), args.output_dir, _pairs(args.table)).show()
@@ -134,6 +177,21 @@ def build_parser() -> ArgumentParser:
         sub = _with_policy(command(name, action, "input_dir", "output_dir"))
         sub.add_argument("--separator", default=SEPARATOR, help="literal text between fields")
 
+    sub = _with_layout(command("load-table", load_any, "path", "output_dir", "name"))
+    sub.add_argument("--separator", default=SEPARATOR, help="literal text between fields")
+
+    sub = _with_layout(command("create-table", define, "table"))
+    sub.add_argument("--on-update", action="append", default=[], metavar="COLUMN=EXPRESSION")
+
+    command("add-columns", widen, "table").add_argument("columns", nargs="+", metavar="NAME=TYPE")
+    command("register", register, "table", "name")
+
+    sub = command("update", update, "table")
+    sub.add_argument("assignments", nargs="+", metavar="COLUMN=EXPRESSION")
+    sub.add_argument("--where", default="true")
+    sub.add_argument("--source", help="a stored table whose columns the expressions can use as matched.<column>")
+    sub.add_argument("--on", nargs="+", default=(), help="the columns to match the source on; by default the key")
+
     sub = command("import", import_with_headers, "path", "table")
     sub.add_argument("--file-type", choices=FILE_TYPES, required=True)
     sub.add_argument("--columns", nargs="+", required=True)
@@ -143,11 +201,9 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--result", choices=("repair", "locations", "trips-by-day"), required=True)
     sub.add_argument("--delivery", required=True, help="a name that has been merged before is skipped")
 
-    sub = command("export", export, "data_dir", "output_dir")
-    sub.add_argument("--url", required=True, help="the JDBC address")
-    sub.add_argument("--table", default="user_info")
-    sub.add_argument("--properties", help="a file of name=value lines, such as user and password")
-    sub.add_argument("--connections", type=int, default=Database.connections)
+    _with_database(command("export", export, "data_dir", "output_dir")).add_argument("--table", default="user_info")
+    _with_database(command("export-table", export_any, "table", "target"))
+    _with_database(command("copy-tables", copy, "output_dir")).add_argument("tables", nargs="+")
 
     sub = command("sql", sql, "data_dir", "output_dir", "statement")
     sub.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
@@ -196,6 +252,24 @@ def _with_policy(parser: ArgumentParser) -> ArgumentParser:
     return parser
 
 
+def _with_layout(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("--columns", nargs="+", required=True)
+    parser.add_argument("--key", nargs="+", default=(), help="by default the first column")
+    return parser
+
+
+def _with_database(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("--url", required=True, help="the JDBC address")
+    parser.add_argument("--properties", help="a file of name=value lines, such as user and password")
+    parser.add_argument("--connections", type=int, default=Database.connections, help="per table")
+    return parser
+
+
+def _database(args: Namespace) -> Database:
+    login = _pairs(Path(args.properties).read_text().splitlines()) if args.properties else {}
+    return Database(args.url, login, args.connections)
+
+
 def _policy(args: Namespace) -> Policy:
     return Policy(tuple(args.evening), Tariff(tuple(args.bounds), tuple(args.prices)), args.fee)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeworks.domain import BIKES, SEPARATOR, STANDARD_POLICY, TRIPS, Policy
@@ -35,6 +37,23 @@ def load_files(table: Table, path: str, separator: str = SEPARATOR) -> Table:
     return insert_new_keys(table, rows.withColumn("loaded_from", rows["file_name"]), FILE_ORDER)
 
 
+def load_table(
+    spark: SparkSession,
+    path: str,
+    output_dir: str,
+    name: str,
+    columns: Sequence[str],
+    key: Sequence[str] = (),
+    separator: str = SEPARATOR,
+) -> Table:
+    """Create a table of text columns unless it exists, register it in Spark's catalog, and load files into it.
+
+    The key is the first column unless given. An existing table keeps its own columns, key and rows.
+    """
+    table = Table(spark, f"{output_dir}/{name}").define(TableSpec(columns, key))
+    return load_files(table.register(name), path, separator)
+
+
 def load_feeds(
     spark: SparkSession,
     input_dir: str,

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from contextlib import nullcontext
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,11 @@ from spokeworks.domain import (
     with_fares,
     with_times,
 )
-from spokeworks.operators.constraints import is_sound
+from spokeworks.operators.constraints import ConstraintError, is_sound
 from spokeworks.operators.inserts import insert_all_or_nothing, insert_new_keys
 from spokeworks.operators.keys import first_per_key
 from spokeworks.plans import enrichment, refresh, rider_updates, settlement
+from spokeworks.plans.editing import update_table
 from spokeworks.plans.statements import run_statement
 from spokeworks.scratch import materialize, output_folder
 from spokeworks.session import local_rows
@@ -56,7 +58,7 @@ def infer_home_location(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Set each rider's location to their usual evening destination, for the update fee."""
-    riders, trips, spec = read_riders(spark, data_dir), read_trips(spark, data_dir), policy.rider_spec
+    riders, trips, spec = read_riders(spark, data_dir), read_trips(spark, data_dir), policy.rider_spec.unchecked
     located = enrichment.locate_riders(riders, trips, policy.evening, spec.on_update)
     return publish(located, output_dir, "user_info", spec)
 
@@ -65,7 +67,8 @@ def trip_fare(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Price every trip by its duration, from times held as text."""
-    return publish(enrichment.price_trips(read_trips(spark, data_dir), policy.tariff), output_dir, "record", TRIPS)
+    priced = enrichment.price_trips(read_trips(spark, data_dir), policy.tariff)
+    return publish(priced, output_dir, "record", TRIPS.unchecked)
 
 
 def bike_repair_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -131,13 +134,16 @@ def settle_trip_charges(
 def settle_by_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
-    """Settle the accounts into a monthly ledger, stopping after the first month and then resuming."""
+    """Settle the accounts into a monthly ledger, stopping after the first month and then resuming.
+
+    Rentals that come after their month has been closed are listed in ``late_rentals``.
+    """
     folder, accounts = output_folder(spark, output_dir), read_dataset(spark, data_dir, "accounts")
     charges, months = settlement.monthly_charges(read_dataset(spark, data_dir, "rentals"), policy.tariff)
     for requested in (months[:1], months):
         books = settlement.MonthlyBooks(output_table(spark, folder, "books"), accounts)
-        for month in requested:
-            books.settle(charges, month)
+        books.settle_open_months(charges, requested)
+    publish(books.late_rentals(charges), folder, "late_rentals")
     return books.ledger()
 
 
@@ -148,7 +154,8 @@ def repair_report_refresh(
     folder = output_folder(spark, output_dir)
     earlier, later = split_by_delivery(read_dataset(spark, data_dir, "trip_records"), cutoff)
     refresh.refresh_repair_report(folder, earlier, f"before {cutoff}")
-    return refresh.refresh_repair_report(folder, later, f"from {cutoff}").read().drop("last_end")
+    report = refresh.refresh_repair_report(folder, later, f"from {cutoff}").read().drop("last_end")
+    return report.withColumn("added_time", F.zeroifnull(F.col("added_time")[f"from {cutoff}"]))
 
 
 def home_location_refresh(
@@ -192,7 +199,7 @@ def publish_trips_by_day(
 def stored_riders(spark: SparkSession, data_dir: str, output_dir: str | None, policy: Policy) -> Table:
     """The rider table in the output folder, first filled from the registrations if it isn't there."""
     table = output_table(spark, output_dir, "user_info")
-    return table if table.exists else table.create(read_riders(spark, data_dir), policy.rider_spec)
+    return table if table.exists else table.create(read_riders(spark, data_dir), policy.rider_spec.unchecked)
 
 
 def upsert_riders(
@@ -207,7 +214,7 @@ def update_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Tidy all riders' names and phone numbers in one update, which costs each of them the fee once."""
-    spec = policy.rider_spec
+    spec = policy.rider_spec.unchecked
     return publish(rider_updates.tidy_contacts(read_riders(spark, data_dir), spec), output_dir, "user_info", spec)
 
 
@@ -216,7 +223,7 @@ def update_from(
 ) -> DataFrame:
     """Set riders' balances from the update log in one joined update that changes each rider once."""
     riders, updates = read_riders(spark, data_dir), read_dataset(spark, data_dir, "user_updates")
-    spec = policy.rider_spec
+    spec = policy.rider_spec.unchecked
     return publish(rider_updates.apply_latest_balances(riders, updates, spec), output_dir, "user_info", spec)
 
 
@@ -263,6 +270,37 @@ def add_columns(
     return table.read().select("seq", "uid", "end_t", "end_ts", "minutes", "charge")
 
 
+def edit_named_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = STANDARD_POLICY,
+    table_name: str = "edited_riders",
+) -> DataFrame:
+    """Store the sound riders under a name, add two columns and try four updates, of which the last two break rules.
+
+    ``refused_updates`` says why an update was refused.
+    """
+    spec, folder = replace(policy.rider_spec, columns=("uid", "uname", "phone")), output_folder(spark, output_dir)
+    table = output_table(spark, folder, table_name).create(read_riders(spark, data_dir).where(is_sound(spec)), spec)
+    table.register(table_name).add_columns({"trip_rows": "bigint", "standing": "string"})
+    activity = read_dataset(spark, data_dir, "trip_records").groupBy("uid").count()
+    updates = {
+        "count trips": ({"trip_rows": "matched.count"}, "true", activity),
+        "mark overdrafts": ({"standing": "'overdrawn'"}, "balance < 0"),
+        "close overdrawn accounts": ({"uid": "'closed'"}, "standing = 'overdrawn'"),
+        "forget idle riders' phones": ({"phone": "NULL"}, "trip_rows IS NULL"),
+    }
+    refused = []
+    for purpose, arguments in updates.items():
+        try:
+            update_table(Table(spark, table.path), *arguments)
+        except ConstraintError as error:
+            refused.append((purpose, str(error)))
+    publish(local_rows(spark, refused, "purpose string, reason string"), folder, "refused_updates")
+    return spark.table(table_name)
+
+
 def create_fleet_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create the keyed bike table unless it exists, and add the registered bikes that it lacks."""
     table = output_table(spark, output_dir, "bike").define(BIKES)
@@ -271,7 +309,7 @@ def create_fleet_table(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def create_rider_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the first registration of every rider as a new table; fail if there is one."""
-    return output_table(spark, output_dir, "user_info").create(read_riders(spark, data_dir), RIDERS).read()
+    return output_table(spark, output_dir, "user_info").create(read_riders(spark, data_dir), RIDERS.unchecked).read()
 
 
 def jdbc_sink(

@@ -73,3 +73,16 @@ def test_stream(awkward, tmp_path, out, stored):
     main([*command, "--data-dir", awkward])
     charges = "SELECT uid, 5 * count(rent_id) FROM accounts LEFT JOIN billable USING (uid) GROUP BY uid"
     assert_rows(stored("accounts").select("uid", "charged"), select(awkward, charges))
+
+
+def test_work_on_any_table(spark, tmp_path, out):
+    files, table = write_files(tmp_path / "in", {"a": "1,x\n2,y\n1,z"}), f"{out}/stock"
+    database = ["--url", f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"]
+    main(["create-table", table, "--columns", "id", "name", "--on-update", "name=upper(name)"])
+    main(["load-table", files, out, "stock", "--separator", ",", "--columns", "id", "name"])
+    main(["add-columns", table, "n=int"])
+    main(["update", table, "n=int(id) * 10", "--where", "name = 'y'"])
+    main(["register", table, "inventory"])
+    main(["export-table", "inventory", "exported", *database])
+    main(["copy-tables", out, "exported", *database])
+    assert_rows(spark.table("exported"), [("1", "x", None), ("2", "Y", 20)])
