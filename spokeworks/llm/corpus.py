@@ -60,6 +60,19 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
 
 
+def uniform(*columns: str | Column) -> Column:
+    """A number from 0 to below 1 that looks random, but depends on the columns alone."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
+
+
+def lowest_draws(rows: DataFrame, draw: Column, size: int, count: int) -> DataFrame:
+    """The ``size`` of about ``count`` rows with the lowest uniform ``draw``.
+
+    They are thinned out first. Otherwise every task would send ``size`` rows to the one that ranks them.
+    """
+    return rows.where(draw * count < 2 * size + 50).orderBy(draw).limit(size)
+
+
 def known_labels(labels: DataFrame) -> DataFrame:
     """One ``label`` from 0 to 1 per ``doc_id``. Nulls are left out and differing labels are averaged."""
     known = labels.select("doc_id", F.col("label").cast("double").alias("label")).dropna()
@@ -71,7 +84,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_ids: int, *columns:
 
     Only the chosen labels are broadcast, so no text is shuffled. The choice depends on the ids alone.
     """
-    chosen = known_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ids)
+    count = labels.dropna(subset=["label"]).agg(F.approx_count_distinct("doc_id")).first()[0]
+    chosen = lowest_draws(known_labels(labels), uniform("doc_id"), max_ids, count)
     sample = docs.select("doc_id", "text", *columns).join(F.broadcast(chosen), "doc_id")
     return sample.withColumn("draw", F.xxhash64("text", "doc_id"))
 

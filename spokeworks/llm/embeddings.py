@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeworks.llm import proximity, spherical
-from spokeworks.llm.corpus import releasing_shuffles, smallest_reachable
+from spokeworks.llm.corpus import lowest_draws, releasing_shuffles, smallest_reachable, uniform
 from spokeworks.llm.texts import lists_to_matrix, offsets_of
 from spokeworks.network.components import least_members
 from spokeworks.operators.joins import lookup
@@ -117,10 +117,8 @@ class _Space:
         return described.select("digest", n_links.alias("n_links"), "component_id", F.lit(recall).alias("recall"))
 
     def _sample(self, size: int, seed: int) -> pa.Table:
-        """At most ``size`` nodes, thinned before they are ranked so that tasks don't each send that many."""
-        draw = F.shiftrightunsigned(F.xxhash64("digest", F.lit(seed)), 11) / float(2**53)
-        thinned = self.nodes.where(draw < (2 * size + 50) / self.count)
-        return thinned.orderBy(draw).limit(size).select("node", "vector").toArrow()
+        drawn = lowest_draws(self.nodes, uniform("digest", F.lit(seed)), size, self.count)
+        return drawn.select("node", "vector").toArrow()
 
     def _brute_force(self, size: int) -> DataFrame:
         """``node`` and ``true_links`` for the vectors of a sample that have any, from one pass over all vectors."""

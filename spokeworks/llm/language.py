@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeworks.llm import spherical
-from spokeworks.llm.corpus import per_text
+from spokeworks.llm.corpus import per_text, uniform
 from spokeworks.llm.texts import Texts, owners_of
-from spokeworks.scratch import materialize
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -126,9 +125,8 @@ def _has_letter() -> Column:
 
 
 def _known(docs: DataFrame) -> DataFrame:
-    draw = F.shiftrightunsigned(F.xxhash64("text", "doc_id"), 11) / float(2**53)
     known = docs.where(F.col("lang").isNotNull() & _has_letter())
-    return known.select(F.col("lang").cast("string").alias("lang"), "text", draw.alias("draw"))
+    return known.select(F.col("lang").cast("string").alias("lang"), "text", uniform("text", "doc_id").alias("draw"))
 
 
 def _matches(model: LanguageModel) -> dict[str, Column]:

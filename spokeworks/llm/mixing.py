@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeworks.llm.corpus import boxed, unboxed
+from spokeworks.llm.corpus import boxed, unboxed, uniform
 from spokeworks.operators.joins import lookup
 from spokeworks.operators.ordered import Histories, running_sum
 from spokeworks.scratch import materialize, materialize_measured
@@ -78,12 +78,11 @@ def mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def _drawn(docs: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    uniform = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / float(2**53)
-    rows = boxed(docs, key=_key(), size=_size(), uniform=uniform)
+    rows = boxed(docs, key=_key(), size=_size(), draw=uniform("doc_id", "text", F.lit(seed)))
     rates = targets.select(_key().alias("key"), "source_size", "target")
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
-    copies = F.floor(rate) + (F.col("uniform") < rate - F.floor(rate)).cast("int")
-    return lookup(rows, rates, ["key"], spread_by=["uniform"], how="left").withColumn("copies", copies.cast("int"))
+    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("int")
+    return lookup(rows, rates, ["key"], spread_by=["draw"], how="left").withColumn("copies", copies.cast("int"))
 
 
 def _size() -> Column:
