@@ -22,11 +22,14 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("a", "b"), turned)), *others)
 
 
-def at_both_ends(edges: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """Add ``<name>_a`` and ``<name>_b`` to stored edges from a table of (node, value), salting the hubs."""
-    joined = edges
+def at_both_ends(edges: DataFrame, values: DataFrame, name: str, keys_from: DataFrame | None = None) -> DataFrame:
+    """Add ``<name>_a`` and ``<name>_b`` to edges from a table of (node, value), salting the hubs.
+
+    Unless the edges are stored, give stored rows with the same ends as ``keys_from``.
+    """
+    joined, stored = edges, edges if keys_from is None else keys_from
     for end, other in (("a", "b"), ("b", "a")):
-        joined = lookup(joined, values.toDF(end, f"{name}_{end}"), [end], [other], "left", keys_from=edges)
+        joined = lookup(joined, values.toDF(end, f"{name}_{end}"), [end], [other], "left", keys_from=stored)
     return joined
 
 

@@ -9,7 +9,7 @@ from spokeworks.domain import completed, has_route, read_trips
 from spokeworks.functions.text import digits_of
 from spokeworks.network.components import connected_components, name_groups
 from spokeworks.network.edges import both_ways
-from spokeworks.network.transport import BLOCK_LINKS, cheapest_flow
+from spokeworks.network.transport import TOLERANCE, cheapest_flow
 from spokeworks.network.walks import page_rank, shortest_paths
 from spokeworks.network.zones import modular_zones
 from spokeworks.operators.quantiles import exact_percentiles
@@ -71,10 +71,11 @@ def rebalancing_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return touching.join(name_groups(modular_zones(links)).drop("size"), "node").toDF("place", "links", "zone")
 
 
-def rebalancing_plan(spark: SparkSession, data_dir: str, block_links: int = BLOCK_LINKS) -> DataFrame:
+def rebalancing_plan(spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE) -> DataFrame:
     """Plan cheap van moves that take bikes from the places that gained them to those that lost them.
 
-    Undoing every trip is already such a plan, only a costly one. It is the starting point.
+    The plan is proven to cost at most ``tolerance`` more than the cheapest. Undoing every trip is a plan too, if a
+    costly one, and tells what each place has to send.
     """
     rides = _between_places(completed(read_trips(spark, data_dir)))
     way_back = F.when(F.col("dest") == F.col("a"), 1).otherwise(-1)
@@ -82,11 +83,11 @@ def rebalancing_plan(spark: SparkSession, data_dir: str, block_links: int = BLOC
     links = (
         exact_percentiles(rides, ["a", "b"], "seconds", {"median": 50})
         .join(rides.groupBy("a", "b").agg(F.sum("flow").alias("flow")), ["a", "b"])
-        .withColumns({"cost": F.col("median") + 1, "weight": F.col("n")})
+        .withColumn("cost", F.col("median") + 1)
     )
     forward = F.col("flow") > 0
     return (
-        cheapest_flow(links, block_links)
+        cheapest_flow(links, tolerance)
         .where(F.col("flow") != 0)
         .select(
             F.when(forward, F.col("a")).otherwise(F.col("b")).alias("from_place"),

@@ -1,146 +1,224 @@
-"""Making a flow over an undirected graph cheap without changing what any node sends out on balance.
+"""A cheap flow over an undirected graph, with a proof of how cheap, by passing messages along the links.
 
-A set of links can be re-planned on its own as long as every node's balance over those links stays the same,
-so blocks of bounded size are solved exactly and in parallel. A connected area that fits into one block gets
-the cheapest flow there is. A larger one is planned from the top down: first between its zones, then inside
-each zone, then across the borders of neighbouring zones. That is always feasible, but only near the optimum.
+Every link is a pair of *arcs*, rows that swap ends in each round and so carry a node's numbers to its neighbour.
+A node keeps its own numbers on an arc to itself. A round is one shuffle of the arcs, and there are two kinds:
+
+- *Pricing* is the primal-dual iteration of Pock and Chambolle ("Diagonal preconditioning for first order
+  primal-dual algorithms", 2011). A node's price rises while it has something left to send, and a link's flow grows
+  while the prices at its ends differ by more than its cost.
+- *Settling* takes the flows rounded to whole units, and moves what is left over to the nearest node that lacks
+  some. Meanwhile it lowers the prices until none differs from a neighbour's by more than the link's cost.
+
+Such prices bound the cost of any flow from below. Pricing goes on until a settled flow is close enough to that.
 """
 
 from __future__ import annotations
 
+import logging
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import count
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeworks.network import simplex
-from spokeworks.network.components import connected_components
-from spokeworks.network.edges import at_both_ends, both_ways, with_groups
-from spokeworks.network.zones import modular_zones
-from spokeworks.operators.joins import lookup
-from spokeworks.scratch import materialize, materialize_counted
-from spokeworks.session import shuffle_partitions
+from spokeworks.network.edges import at_both_ends, both_ways
+from spokeworks.scratch import materialize, materialize_measured
 
-# Ship the solver with the tasks, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(simplex)
+# Ship the rounds with the tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_LINKS = 20_000
-BORDER_PASSES = 3
+TOLERANCE = 0.25
+ARCS_PER_TASK = 500_000
+ARCS_PER_NODE = 50_000
+ROUNDS_PER_JOB = 16
+ROUNDS_PER_LOOK = 4
+# Pricing restarts from its running means after so many rounds, with steps that suit the flows found so far.
+FIRST_STRETCHES = (8, 8, 16, 16)
+ATTEMPTS = 30
 
-LINK = ["a", "b", "cost", "weight", "flow"]
+_NUMBERS = ("price", "mean_flow", "mean_price", "step", "level", "distance", "load", "lowered")
 
+Arcs = dict[str, np.ndarray]
 
-def cheapest_flow(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
-    """Return the links with a cheaper ``flow`` from ``a`` to ``b``, negative for the other way.
 
-    Each pair of nodes has one link, with a positive whole ``cost`` per unit and a ``weight`` that says how
-    closely the two belong together. No task gets much more than ``block_links`` links to solve at once.
-    """
-    links = materialize(links.select(*LINK))
-    areas = materialize(connected_components(links)).toDF("a", "block")
-    fits = F.col("block_size") <= block_links
-    by_area = lookup(links, areas, ["a"], spread_by=["b"])
-    sized, oversized = materialize_counted(_with_block_size(by_area), where=~fits)
-    solved = _solve(sized.where(fits))
-    if not oversized:
-        return solved
-    return solved.unionByName(_plan_by_zone(sized.where(~fits).select(*LINK), oversized, block_links))
-
-
-def _plan_by_zone(links: DataFrame, count: int, block_links: int) -> DataFrame:
-    is_inner = F.col("group_a") == F.col("group_b")
-    zoned = materialize(with_groups(links, _small_zones(links, count, block_links)))
-    gateways, gateway_count = materialize_counted(_gateways(zoned))
-    if gateway_count <= 0.9 * count:
-        between = cheapest_flow(gateways, block_links).join(gateways.select("a", "b", "via"), ["a", "b"])
-        chosen = between.select("via.a", "via.b", (F.col("flow") * F.col("via.direction")).alias("planned"))
-        crossing = materialize(zoned.where(~is_inner).join(chosen, ["a", "b"], "left").fillna({"planned": 0}))
-        # What a node no longer sends across the border, it has to send inside its zone.
-        unsent = F.col("flow") - F.col("planned")
-        extra = [
-            F.struct(F.col(end).alias("a"), F.col(f"group_{end}").alias("block"), amount.alias("flow"))
-            for end, amount in (("a", unsent), ("b", -unsent))
-        ]
-        inner = zoned.where(is_inner).withColumnRenamed("group_a", "block")
-        inside = _solve(inner.unionByName(crossing.select(F.inline(F.array(*extra))), allowMissingColumns=True))
-        links = materialize(inside.unionByName(crossing.withColumn("flow", F.col("planned")).select(*LINK)))
-    for seed in range(BORDER_PASSES):
-        current = materialize(links.join(zoned.select("a", "b", "group_a", "group_b"), ["a", "b"]))
-        links = _solve(_border_blocks(current, block_links, seed))
-    return links
-
-
-def _small_zones(links: DataFrame, count: int, block_links: int) -> DataFrame:
-    """Connected zones that each fit into a block. The nodes of a zone that outgrew it stay on their own."""
-    zones = materialize(modular_zones(links, resolution=count / block_links))
-    inner = with_groups(links, zones).where(F.col("group_a") == F.col("group_b"))
-    too_large = inner.groupBy(F.col("group_a").alias("group")).count().where(F.col("count") > block_links)
-    return materialize(lookup(zones, too_large, ["group"], ["node"], "left_anti").select("node", "group"))
-
-
-def _gateways(zoned: DataFrame) -> DataFrame:
-    """The graph of zones. Each of its links stands for, and runs ``via``, the best link across that border.
-
-    Reaching the border isn't free, so each end adds half the mean cost of its links inside its own zone.
+def cheapest_flow(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """``a``, ``b`` and a whole ``flow``, negative for the other way, at most ``tolerance`` above the least cost.
+
+    Each pair of nodes has one link, with a positive ``cost`` per unit and some ``flow``. Every node sends out on
+    balance what it does under that flow. No flow is returned without its proof: that would be an error.
     """
-    is_inner = F.col("group_a") == F.col("group_b")
-    approach = F.floor(F.sum(F.col("cost") * F.col("weight")) / F.sum("weight") / 2)
-    approaches = materialize(both_ways(zoned.where(is_inner)).groupBy("a").agg(approach))
-    direction = F.when(F.col("group_a") < F.col("group_b"), 1).otherwise(-1)
-    full_cost = F.col("cost") + F.zeroifnull("approach_a") + F.zeroifnull("approach_b")
-    return (
-        at_both_ends(zoned.where(~is_inner), approaches, "approach")
-        .groupBy(F.least("group_a", "group_b"), F.greatest("group_a", "group_b"))
-        .agg(
-            F.min(full_cost),
-            F.sum("weight"),
-            F.sum(F.col("flow") * direction),
-            F.min(F.struct(full_cost.alias("cost"), "a", "b", direction.alias("direction"))),
-        )
-        .toDF(*LINK, "via")
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
+    numbered, measured = materialize_measured(
+        _numbered(materialize(links.select("a", "b", "cost", "flow"))),
+        links=F.count("*"),
+        short=F.percentile_approx(F.nullif("cost", F.lit(0)), 0.1),
     )
+    graph = _Graph(tasks=3 * measured["links"] // ARCS_PER_TASK + 2)
+    priced, bound = _arcs(numbered), 0.0
+    pricing = partial(_price, measured["short"], min(tolerance, 1) / 10)
+    for attempt in range(ATTEMPTS):
+        stretches = [16 + 8 * attempt] * (attempt + 1) if attempt else FIRST_STRETCHES
+        rounds = [partial(pricing, done, stretch) for stretch in stretches for done in range(stretch)]
+        priced, _ = graph.run(priced, rounds)
+        settled, totals = graph.settle(priced)
+        bound = max(bound, totals["bound"])
+        logging.getLogger(__name__).info("a flow costs %.0f, and none costs less than %.0f", totals["cost"], bound)
+        if totals["cost"] <= (1 + tolerance) * bound:
+            flows = _link_flows(settled).toDF("low", "high", "planned", "cost")
+            joined = numbered.where(F.col("a").isNotNull()).join(flows, ["low", "high"])
+            return joined.select("a", "b", (F.col("planned") * F.col("direction")).cast("long").alias("flow"))
+    raise RuntimeError(f"no flow could be proven to be within {tolerance} of the cheapest")
+
+
+@dataclass(frozen=True)
+class _Graph:
+    tasks: int
+
+    def run(self, arcs: DataFrame, rounds: Sequence[Callable]) -> tuple[DataFrame, dict]:
+        """Play some rounds, and count the nodes in the states that settling waits for."""
+        own, load = F.col("node") == F.col("peer"), F.col("load")
+        for first in range(0, len(rounds), ROUNDS_PER_JOB):
+            schema = arcs.schema.toNullable()
+            for play in rounds[first : first + ROUNDS_PER_JOB]:
+                arcs = arcs.repartition(self.tasks, "node").mapInArrow(partial(_round, play), schema)
+            arcs, measured = materialize_measured(
+                arcs,
+                over=F.count_if(load > 0),
+                under=F.count_if(load < 0),
+                astray=F.count_if((load != 0) & (F.col("distance") > 0)),
+                lowered=F.count_if(F.col("lowered") > 0),
+                bound=F.zeroifnull(F.sum(F.when(own, -F.col("flow") * F.col("price")))),
+            )
+        return arcs, measured
+
+    def settle(self, priced: DataFrame) -> tuple[DataFrame, dict]:
+        """Balance every node. The side with fewer nodes stays put, so each pass halves the unbalanced ones."""
+        arcs, state = self.run(priced, [_make_whole])
+        while state["over"] or state["lowered"]:
+            staying = partial(_stay, 1 if state["over"] < state["under"] else -1)
+            arcs, state = self.run(arcs, [staying, *[_advance] * ROUNDS_PER_LOOK])
+            for look in count(1):
+                if not state["astray"]:
+                    break
+                arcs, state = self.run(arcs, [_advance] * min(look * ROUNDS_PER_LOOK, ROUNDS_PER_JOB))
+        cost = _link_flows(arcs).agg(F.zeroifnull(F.sum(F.abs("flow") * F.col("cost")))).first()[0]
+        return arcs, state | {"cost": cost}
+
+
+def _numbered(links: DataFrame) -> DataFrame:
+    """The links between numbered nodes, from ``low`` to ``high``. A hub becomes several, linked at no cost."""
+    parts = both_ways(links).groupBy("a").agg(F.ceil(F.count("*") / ARCS_PER_NODE).alias("parts"))
+    parts = parts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    nodes = materialize(parts.withColumn("id", F.monotonically_increasing_id()))
+    ends = at_both_ends(links, nodes.where(F.col("part") == 0).select("a", F.struct("id", "parts")), "node")
+
+    def number(end: str, other: str) -> Column:
+        return F.col(f"node_{end}.id") + F.pmod(F.xxhash64(other), F.col(f"node_{end}.parts"))
+
+    a, b = number("a", "b"), number("b", "a")
+    direction = F.when(a < b, 1).otherwise(-1)
+    outer = ends.select("a", "b", F.least(a, b), F.greatest(a, b), "cost", direction * F.col("flow"), direction)
+    inner = nodes.where(F.col("part") > 0).selectExpr("NULL", "NULL", "id - part", "id", "0", "0", "1")
+    return outer.union(inner).toDF("a", "b", "low", "high", "cost", "flow", "direction")
+
+
+def _arcs(links: DataFrame) -> DataFrame:
+    """Empty arcs. On a node's own arc, the flow is the negative of what the node has to send."""
+    ends = links.selectExpr("low AS node", "high AS peer", "cost", "flow").union(
+        links.selectExpr("high", "low", "cost", "-flow")
+    )
+    own = ends.groupBy("node").agg(F.sum("flow").alias("flow")).selectExpr("node", "node", "0", "-flow")
+    arcs = ends.selectExpr("node", "peer", "double(cost) AS cost", "0D AS flow").union(own)
+    return arcs.withColumns(dict.fromkeys(_NUMBERS, F.lit(0.0)))
 
 
-def _border_blocks(zoned: DataFrame, block_links: int, seed: int) -> DataFrame:
-    """Blocks that straddle borders: half the zones are hosts, and the others join their costliest host."""
+def _link_flows(arcs: DataFrame) -> DataFrame:
+    """``low``, ``high``, ``flow`` and ``cost`` of settled arcs, each of which holds a part of its link's flow."""
+    upwards = F.signum(F.col("peer") - F.col("node")) * F.col("flow")
+    by_link = arcs.groupBy(F.least("node", "peer"), F.greatest("node", "peer"))
+    return by_link.agg(F.sum(upwards).alias("flow"), F.max("cost").alias("cost"))
 
-    def lot(zone: str) -> Column:
-        return F.xxhash64(zone, F.lit(seed))
 
-    spending = F.abs("flow") * F.col("cost")
-    borders = both_ways(zoned.select("group_a", "group_b", spending, "weight").toDF("a", "b", "spent", "weight"))
-    hosts = materialize(
-        borders.where((lot("a") < 0) & (lot("b") >= 0))
-        .groupBy("a")
-        .agg(F.max(F.struct("spent", "weight", "b"))["b"].alias("host"))
-    )
-    by_zone = zoned.select(F.struct(*LINK).alias("link"), F.col("group_a").alias("a"), F.col("group_b").alias("b"))
-    owner = F.when(lot("group_a") <= lot("group_b"), F.col("group_a")).otherwise(F.col("group_b"))
-    sized = _with_block_size(materialize(with_groups(by_zone, hosts).select("link.*", owner.alias("block"))))
-    piece = F.pmod(F.xxhash64("a", "b", F.lit(seed)), F.ceil(F.col("block_size") / block_links))
-    return sized.withColumn("block", F.concat_ws(" ", piece, "block"))
-
-
-def _with_block_size(links: DataFrame) -> DataFrame:
-    sizes = links.groupBy("block").agg(F.count("*").alias("block_size"))
-    return lookup(links, sizes, ["block"], spread_by=["a", "b"])
-
-
-def _solve(blocks: DataFrame) -> DataFrame:
-    """Re-plan each ``block``. A row without ``b`` is no link but an extra amount for ``a`` to send."""
-
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["a", "b"])
-        codes, nodes = pd.factorize(pd.concat([rows["a"], rows["b"]]))
-        a, b = codes.reshape(2, -1)
-        is_link, flow, supply = b >= 0, rows["flow"].to_numpy(), np.zeros(len(nodes), np.int64)
-        np.add.at(supply, a, flow)
-        np.subtract.at(supply, b[is_link], flow[is_link])
-        links = rows.loc[is_link, LINK]
-        return links.assign(flow=simplex.cheapest_block_flow(a[is_link], b[is_link], links["cost"].to_numpy(), supply))
-
-    rows = blocks.select("block", *LINK).fillna(0, ["cost", "weight"])
-    # Solving takes far longer than the size of the rows suggests, so the partitions must not be coalesced.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), "block")
-    return spread.groupBy("block").applyInPandas(solve, "a string, b string, cost long, weight long, flow long")
+class _Nodes:
+    """The nodes of one task, whose arcs are sorted. Each method gives every arc its node's result."""
+
+    def __init__(self, arcs: Arcs):
+        _, self.starts, self.of_arc = np.unique(arcs["node"], return_index=True, return_inverse=True)
+        self.is_own = arcs["node"] == arcs["peer"]
+
+    def own(self, values: np.ndarray) -> np.ndarray:
+        return values[self.is_own][self.of_arc]
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, self.starts)[self.of_arc]
+
+    def least(self, values: np.ndarray) -> np.ndarray:
+        return np.minimum.reduceat(values, self.starts)[self.of_arc]
+
+
+def _round(play: Callable[[Arcs, _Nodes], Arcs], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (held := list(batches)):
+        return
+    table = pa.Table.from_batches(held).sort_by([("node", "ascending"), ("peer", "ascending")])
+    arcs = {name: table[name].to_numpy() for name in table.column_names}
+    nodes = _Nodes(arcs)
+    arcs |= play(arcs, nodes)
+    turned = {name: np.where(nodes.is_own, arcs[name], -arcs[name]) for name in ("flow", "mean_flow")}
+    yield pa.record_batch(arcs | turned | {"node": arcs["peer"], "peer": arcs["node"]})
+
+
+def _price(short_link: float, jitter: float, done: int, stretch: int, arcs: Arcs, nodes: _Nodes) -> Arcs:
+    """Both ends of a link work out the same new flow, and then each node its new price.
+
+    A link's step is the change expected of its flow over that expected of its prices. Costs get a little
+    ``jitter``, since equally cheap flows would be blended into one that isn't whole.
+    """
+    step, level, before, price = arcs["step"], arcs["level"], arcs["flow"], nodes.own(arcs["price"])
+    slope = price - arcs["price"]
+    if not done:
+        length, level = np.maximum(arcs["cost"], short_link / 2), (price + arcs["price"]) / 2
+        units = np.minimum(1, np.maximum(short_link, np.abs(slope) / 2) / length) + np.abs(before) / 2
+        step = ~nodes.is_own * units / np.max([length, np.abs(slope), np.abs(level - arcs["level"])], axis=0)
+    noise = ((arcs["node"] % 1009 + 1) * (arcs["peer"] % 1009 + 1)) ** 3 % 1013 / 1013 - 0.5
+    pushed = before + step * slope
+    flow = np.sign(pushed) * np.maximum(np.abs(pushed) - step * arcs["cost"] * (1 + jitter * noise), 0)
+    price = price + nodes.total(before - 2 * flow) / (2 * nodes.total(step))
+    found = {"step": step, "level": level}
+    for name, value in (("flow", flow), ("price", price)):
+        found[f"mean_{name}"] = mean = value + (arcs[f"mean_{name}"] - value) * done / (done + 4)
+        found[name] = mean if done + 1 == stretch else value
+    return found
+
+
+def _make_whole(arcs: Arcs, nodes: _Nodes) -> Arcs:
+    """Round the flows, leave each on one arc of its link, and load what is left over onto the own arcs."""
+    flow = np.rint(arcs["flow"])
+    return {"flow": flow * (arcs["node"] <= arcs["peer"]), "load": -nodes.total(flow) * nodes.is_own}
+
+
+def _stay(sign: int, arcs: Arcs, nodes: _Nodes) -> Arcs:
+    """Make the nodes whose load has this sign the destinations of all others."""
+    load = nodes.total(arcs["load"])
+    return {"distance": np.where(np.sign(load) == sign, 0, np.inf), "load": load * nodes.is_own} | _lower(arcs, nodes)
+
+
+def _advance(arcs: Arcs, nodes: _Nodes) -> Arcs:
+    """Learn of nearer destinations, and move each load one link towards the nearest that is known."""
+    through = arcs["distance"] + np.maximum(arcs["cost"], 0.5) * ~nodes.is_own
+    distance = nodes.least(through)
+    is_way = (through == distance) & (nodes.is_own == ((distance == 0) | np.isinf(distance)))
+    place = np.arange(len(is_way))
+    load = nodes.total(arcs["load"]) * (place == nodes.least(np.where(is_way, place, len(place))))
+    return {"distance": distance, "load": load, "flow": arcs["flow"] + load * ~nodes.is_own} | _lower(arcs, nodes)
+
+
+def _lower(arcs: Arcs, nodes: _Nodes) -> Arcs:
+    price = nodes.least(arcs["price"] + arcs["cost"])
+    return {"price": price, "lowered": nodes.own(arcs["price"]) - price}

@@ -10,34 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeworks.network.edges import at_both_ends, both_ways, with_groups
+from spokeworks.network.edges import at_both_ends, both_ways, follow, with_groups
 from spokeworks.operators.joins import lookup
 from spokeworks.scratch import materialize, materialize_counted, materialize_measured
+from spokeworks.session import side_by_side
 
-# Merging ends with the level that adds less than this share to the weight inside zones.
-MIN_PROGRESS = 0.02
 
-
-def modular_zones(links: DataFrame, resolution: float = 1.0) -> DataFrame:
+def modular_zones(links: DataFrame) -> DataFrame:
     """``node`` and ``group`` for distinct undirected links with a whole ``weight`` and no self-loops.
 
-    A higher ``resolution`` gives smaller zones: none grows once it has that fraction of all weight.
+    Merging goes on until no two zones would gain by it.
     """
-    inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0))
     edges, measured = materialize_measured(both_ways(links.select("a", "b", "weight")), total=F.sum("weight"))
-    total, enclosed = measured["total"] or 1, 0
     zones = edges.select(F.col("a").alias("node"), F.col("a").alias("group")).distinct()
     while True:
-        moves, moved = materialize_counted(_moves(edges, total / resolution))
+        moves, moved = materialize_counted(_moves(edges, measured["total"] or 1))
         if not moved:
             return zones
-        zones = zones.join(moves.toDF("group", "into"), "group", "left")
-        zones = zones.select("node", F.coalesce("into", "group").alias("group"))
         merged = with_groups(edges, moves).groupBy("group_a", "group_b").agg(F.sum("weight"))
-        edges, measured = materialize_measured(merged.toDF("a", "b", "weight"), inside=inside)
-        if measured["inside"] - enclosed < MIN_PROGRESS * enclosed:
-            return zones
-        enclosed = measured["inside"]
+        next_level = [follow([zones, moves]), merged.toDF(*edges.columns)]
+        zones, edges = side_by_side(links.sparkSession, materialize, next_level)
 
 
 def _moves(edges: DataFrame, scale: float) -> DataFrame:
@@ -54,7 +46,7 @@ def _moves(edges: DataFrame, scale: float) -> DataFrame:
         .select("a", "own", "best.gain", "best.b", "best.other", "best.weight")
         .where(F.array(own, F.xxhash64("a")) < F.array(other, F.xxhash64("b")))
     )
-    possible = wishes.join(wishes.select(F.col("a").alias("b")), "b", "left_anti")
+    possible = lookup(wishes, wishes.select(F.col("a").alias("b")), ["b"], spread_by=["a"], how="left_anti")
     # Zones that each gain by joining the same neighbour can lose together. Then only the best one joins.
     joining = F.sum(own).cast("double")
     among_joiners = (joining * joining - F.sum(own.cast("decimal(18,0)") * own).cast("double")) / 2

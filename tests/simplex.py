@@ -1,4 +1,4 @@
-"""The cheapest flow inside one small block of links, by the network simplex method."""
+"""The exact cheapest flow in a small graph, by the network simplex method, for holding plans against."""
 
 from __future__ import annotations
 

@@ -1,22 +1,23 @@
 """The graph analyses against plain single-machine versions."""
 
 import heapq
+import math
 import random
 import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
 
-from spokeworks.network import edges, queries
+from spokeworks.network import edges, queries, transport
 from spokeworks.network.components import connected_components, name_groups
-from spokeworks.network.simplex import cheapest_block_flow
 from spokeworks.network.zones import modular_zones
 from spokeworks.operators import joins
 from spokeworks.session import local_rows, settings
 from tests.awkward import awkward_tables
+from tests.simplex import cheapest_block_flow
 from tests.support import assert_rows, reported, ride, select, write_data
 
 MOVING = "origin <> '' AND dest <> '' AND origin <> dest"
@@ -117,6 +118,8 @@ def test_zones_are_connected_modular_and_repeatable(spark, sample):
     ends = Counter(zone[place] for link in links.elements() for place in link)
     expected_inside = sum((count / ends.total()) ** 2 for count in ends.values())
     assert sum(links[link] for link in inside) / links.total() - expected_inside >= 0.5
+    between = Counter(frozenset({zone[a], zone[b]}) for a, b in links.elements() if zone[a] != zone[b])
+    assert all(count <= ends[a] * ends[b] / ends.total() for (a, b), count in between.items())
     with settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.coalescePartitions.enabled": False}):
         assert_rows(queries.rebalancing_zones(spark, sample), rows)
 
@@ -132,7 +135,7 @@ def test_cliques_on_a_ring_become_zones(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("seed", range(60))
-def test_a_block_is_solved_to_optimality(seed):
+def test_the_solver_that_plans_are_compared_with_is_exact(seed):
     draw, nodes = random.Random(seed), 14
     links = [(a, b, draw.choice([1, 1, 2, 9])) for a, b in draw.sample(list(combinations(range(nodes), 2)), seed + 1)]
     a, b, cost = np.array(links).T
@@ -146,33 +149,53 @@ def test_a_block_is_solved_to_optimality(seed):
     assert not has_cheaper_cycle(links, flow, nodes)
 
 
-def checked_cost(data, plan, optimal):
-    """The cost of a plan that uses only real links and evens out every place."""
+def assert_near_the_optimum(data, plan, tolerance=0.25):
+    """A plan uses only real links, evens out every place, and costs little more than the cheapest."""
     times, surplus = defaultdict(list), Counter()
     for origin, dest, seconds in select(data, f"SELECT origin, dest, seconds FROM rides WHERE {MOVING}"):
         times[min(origin, dest), max(origin, dest)].append(seconds)
         surplus.update({dest: 1, origin: -1})
     cost = {link: 1 + sorted(seconds)[(len(seconds) - 1) // 2] for link, seconds in times.items()}
-    flow = dict.fromkeys(cost, 0)
+    number = {place: index for index, place in enumerate(surplus)}
+    links = np.array([(number[a], number[b], cost[a, b]) for a, b in cost]).T
+    least, spent = np.abs(cheapest_block_flow(*links, np.array(list(surplus.values())))) @ links[2], 0
     for a, b, bikes in plan.collect():
         assert bikes > 0
         surplus.update({a: -bikes, b: bikes})
-        flow[min(a, b), max(a, b)] += bikes if a < b else -bikes
+        spent += bikes * cost.pop((min(a, b), max(a, b)))
     assert not any(surplus.values())
-    if optimal:
-        number = {place: index for index, place in enumerate(surplus)}
-        assert not has_cheaper_cycle([(number[a], number[b], cost[a, b]) for a, b in cost], flow.values(), len(number))
-    return sum(cost[link] * abs(bikes) for link, bikes in flow.items())
+    assert least <= spent <= (1 + tolerance) * least
 
 
-def test_the_plan_for_awkward_trips_is_optimal(spark, awkward):
-    checked_cost(awkward, queries.rebalancing_plan(spark, awkward), optimal=True)
+def scattered_places(draw):
+    points = [(draw.random(), draw.random()) for _ in range(1_500)]
+    pairs = draw.sample(list(combinations(range(1_500), 2)), 60_000)
+    return [(a, b, 60 + int(3_000 * math.dist(points[a], points[b]))) for a, b in pairs]
 
 
-def test_an_area_too_large_for_a_block_is_planned_near_the_optimum(spark, sample):
-    least = checked_cost(sample, queries.rebalancing_plan(spark, sample), optimal=True)
-    by_zone = queries.rebalancing_plan(spark, sample, block_links=1000)
-    assert checked_cost(sample, by_zone, optimal=False) <= 1.25 * least
+def street_grid(draw):
+    corners = product(range(15), range(14))
+    return [(*ends, draw.randint(60, 400)) for x, y in corners for ends in [((x, y), (x, y + 1)), ((y, x), (y + 1, x))]]
+
+
+def ring_around_a_hub(draw):
+    spokes = [("hub", n, draw.randint(300, 900)) for n in range(400)]
+    return spokes + [(n, (n + 1) % 400, draw.randint(60, 400)) for n in range(400)]
+
+
+@pytest.mark.parametrize("graph", [scattered_places, street_grid, ring_around_a_hub])
+def test_plans_are_near_the_optimum_whatever_the_shape(spark, tmp_path, monkeypatch, graph):
+    monkeypatch.setattr(transport, "ARCS_PER_NODE", 150)
+    draw, day = random.Random(0), datetime(2024, 1, 1)
+    trips = [ride(f"{a} {b}", "u", *draw.sample([str(a), str(b)], 2), day, seconds) for a, b, seconds in graph(draw)]
+    data = write_data(tmp_path, trip_records=reported(trips))
+    assert_near_the_optimum(data, queries.rebalancing_plan(spark, data))
+
+
+@pytest.mark.parametrize("data, tolerance", [("awkward", 0.02), ("sample", 0.25)])
+def test_plans_keep_their_tolerance(spark, request, data, tolerance):
+    data = request.getfixturevalue(data)
+    assert_near_the_optimum(data, queries.rebalancing_plan(spark, data, tolerance), tolerance)
 
 
 @pytest.mark.parametrize(
