@@ -6,11 +6,14 @@ Three surprises add up to the score, each in nats, so that one more means e time
 * the time of day, against when this rider usually rides;
 * the places, against where this rider usually rides.
 
-A trip is left out of the habits it is compared with, and a rider with few trips is compared with everyone.
+A trip is left out of the durations and habits it is compared with, and a rider with few trips is compared with
+everyone.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,32 +22,44 @@ from spokeworks.models import duration
 from spokeworks.operators.joins import lookup
 from spokeworks.operators.quantiles import exact_percentiles
 from spokeworks.scratch import materialize, materialize_measured
+from spokeworks.session import side_by_side
 
 PERIOD_HOURS = 3
+FOLDS = 2
 # Everyone's habits weigh as much as this many of a rider's own trips.
 PRIOR_TRIPS = 5
 # However regular the rides are, a deviation of this many log units (5%) counts as typical.
 MIN_TYPICAL_DEVIATION = 5
 
 _PERIODS = [f"period_{index}" for index in range(24 // PERIOD_HOURS)]
-_ROUTINE = ["uid", "origin", "dest"]
+_ROUTINE = ["uid", "origin", "dest", "fold"]
+
+
+def usual_durations(rides: DataFrame) -> DataFrame:
+    """For each ``fold`` of the stored rides, a duration model that was fitted on the other folds."""
+
+    def fitted_without(fold: int) -> DataFrame:
+        return duration.fit(rides.where(has_route() & (_fold() != fold))).withColumn("fold", F.lit(fold))
+
+    return reduce(DataFrame.union, side_by_side(rides.sparkSession, fitted_without, range(FOLDS)))
 
 
 def score(model: DataFrame, rides: DataFrame, threshold: float) -> DataFrame:
     """Add the three surprises, their sum ``score``, ``unusual`` and the chief ``reason`` to stored rides.
 
-    ``model`` is a duration model. ``reason`` is null for a ride whose score is below ``threshold``.
+    ``model`` is their :func:`usual_durations`. ``reason`` is null for a ride whose score is below ``threshold``.
     """
     period = F.floor(F.hour("start_ts") / PERIOD_HOURS).cast("int")
     # Riders repeat their routes, so what is usual is looked up once per rider and route, not once per ride.
     per_period = [F.count_if(period == index).alias(name) for index, name in enumerate(_PERIODS)]
+    folded = rides.withColumn("fold", _fold())
     routines, everyone = materialize_measured(
-        rides.groupBy(*_ROUTINE).agg(F.min("seq").alias("seq"), F.count("*").alias("trips"), *per_period),
+        folded.groupBy(*_ROUTINE).agg(F.min("seq").alias("seq"), F.count("*").alias("trips"), *per_period),
         **{name: F.zeroifnull(F.sum(name)) for name in _PERIODS},
     )
     overall = [(everyone[name] + 1) / (sum(everyone.values()) + len(_PERIODS)) for name in _PERIODS]
     deviation = duration.log_time() - F.round(F.log1p("predicted_seconds") * duration.LOG_UNITS).cast("long")
-    expected = lookup(rides, _expectations(model, routines), _ROUTINE, spread_by=["seq"])
+    expected = lookup(folded, _expectations(model, routines), _ROUTINE, spread_by=["seq"])
     compared = materialize(expected.withColumn("deviation", deviation))
 
     others = F.col("rider_trips") - 1 + PRIOR_TRIPS
@@ -73,6 +88,10 @@ def score(model: DataFrame, rides: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _fold() -> Column:
+    return F.pmod(F.hash("seq"), F.lit(FOLDS))
+
+
 def _duration_surprise(timed: DataFrame, period: Column) -> Column:
     """Deviations are measured in typical ones, under a Student t law, since honest detours are common too.
 
@@ -98,7 +117,12 @@ def _expectations(model: DataFrame, routines: DataFrame) -> DataFrame:
         .agg(F.sum("trips").alias("rider_trips"), F.array(*map(F.sum, _PERIODS)).alias("by_period"))
         .join(visits.groupBy("uid").agg(F.max("visits").alias("most_visits")), "uid")
     )
-    known = duration.predict(model, routines.select("seq", *_ROUTINE))
+
+    def predicted(fold: int) -> DataFrame:
+        in_fold = F.col("fold") == fold
+        return duration.predict(model.where(in_fold), routines.where(in_fold).select("seq", *_ROUTINE))
+
+    known = reduce(DataFrame.union, side_by_side(model.sparkSession, predicted, range(FOLDS)))
     for end in ("origin", "dest"):
         known = lookup(known, visits.toDF("uid", end, f"{end}_visits"), ["uid", end], ["seq"], keys_from=routines)
     return lookup(known, habits, ["uid"], ["seq"], keys_from=routines).drop("seq")

@@ -1,7 +1,7 @@
 """Where a bike will be left: a vote among what happened before in similar situations.
 
 A trip falls into three contexts: this rider at this place, this rider at this time of day, and anyone at this
-place. Each backs its commonest destinations in proportion to their share of it. If none of them has been
+place. Each backs every destination in proportion to its share of it. If none of them has been
 seen, the prediction is the place with the most votes overall.
 """
 
@@ -12,59 +12,82 @@ from pyspark.sql import functions as F
 
 from spokeworks.operators.joins import lookup
 from spokeworks.operators.ranking import top_value
-from spokeworks.scratch import checkpoint
+from spokeworks.scratch import materialize
 
 # The features that define each context.
 CONTEXTS = {"rider_place": ("uid", "origin"), "rider_time": ("uid", "day_part"), "place": ("origin",)}
-BACKED_PER_CONTEXT = 3
 VOTES_PER_CONTEXT = 1_000_000
 # Shares are taken as if each context had this many more trips to other places, so rare ones count for less.
 PRIOR_TRIPS = 2
 # The hours at which the morning, the middle of the day and the evening begin.
 DAY_PARTS = (4, 11, 16)
 
+_SITUATION = ("uid", "origin", "day_part")
+
 
 def fit(trips: DataFrame) -> DataFrame:
-    """The model: per ``context`` its commonest destinations, with their ``choice`` (from 1) and ``votes``."""
-    counts = checkpoint(trips.select(F.inline(_contexts()), "dest").groupBy("context", "dest").count())
+    """The model: the ``count`` and ``votes`` of every destination in every ``context``."""
+    seen = _with_day_part(trips).select(F.inline(_contexts()), "dest")
+    counts = materialize(seen.groupBy("context", "dest").count())
     totals = counts.groupBy("context").agg(F.sum("count").alias("total"))
-    choice = F.row_number().over(Window.partitionBy("context").orderBy(F.desc("count"), "dest"))
     votes = F.ceil(F.col("count") / (F.col("total") + PRIOR_TRIPS) * VOTES_PER_CONTEXT)
-    backed = counts.withColumn("choice", choice).where(F.col("choice") <= BACKED_PER_CONTEXT)
-    return backed.join(totals, "context").select("context", "dest", "choice", votes.alias("votes"))
+    return lookup(counts, totals, ["context"], spread_by=["dest"]).withColumn("votes", votes).drop("total")
 
 
 def predict(model: DataFrame, trips: DataFrame) -> DataFrame:
     """``seq`` and ``predicted_dest`` for stored trips, and ``commonest_dest`` from their origin as a baseline."""
     overall = model.groupBy("dest").agg(F.sum("votes").alias("votes")).agg(top_value("dest", F.col("votes")))
-    fallback = F.lit(overall.first()[0])
-    asked = trips.select("seq", "origin", F.inline(_contexts()))
-    # The context that ignores the origin would back a rider's home even when they are just leaving it.
-    misleading = (F.col("kind") == "rider_time") & (F.col("dest") == F.col("origin"))
-    is_baseline = (F.col("kind") == "place") & (F.col("choice") == 1)
-    return (
-        lookup(asked, model, ["context"], spread_by=["seq"], how="left")
-        .select("seq", "dest", F.when(~misleading, F.col("votes")).alias("votes"), is_baseline.alias("is_baseline"))
-        .repartition("seq")
-        .groupBy("seq", "dest")
-        .agg(F.sum("votes").alias("votes"), F.bool_or("is_baseline").alias("is_baseline"))
-        .groupBy("seq")
-        .agg(
-            F.coalesce(top_value("dest", F.col("votes")), fallback).alias("predicted_dest"),
-            F.max(F.when(F.col("is_baseline"), F.col("dest"))).alias("commonest_dest"),
-        )
+    asked = _with_day_part(trips).select("seq", *_SITUATION)
+    situations = materialize(_with_leaders(model, materialize(asked.select(*_SITUATION).distinct())))
+    candidates = materialize(_candidates(model, situations)).select("*", F.inline(_contexts()))
+    winners = (
+        lookup(candidates.where(~_is_misleading()), model, ["context", "dest"], spread_by=_SITUATION)
+        .groupBy(*_SITUATION, "commonest_dest", "dest")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy(*_SITUATION, "commonest_dest")
+        .agg(top_value("dest", F.col("votes")).alias("winner"))
     )
+    predicted = F.coalesce("winner", F.lit(overall.first()[0])).alias("predicted_dest")
+    return lookup(asked, winners, _SITUATION, spread_by=["seq"], how="left").select("seq", predicted, "commonest_dest")
 
 
-def _contexts() -> Column:
-    """A trip's contexts, each as its ``kind`` and a hash of its features. A collision only blurs one vote."""
+def _with_leaders(model: DataFrame, situations: DataFrame) -> DataFrame:
+    """Add ``most``, the most votes that one context gives one destination, and the origin's ``commonest_dest``."""
+    choice = F.row_number().over(Window.partitionBy("context").orderBy(F.desc("count"), "dest"))
+    # The second choice leads where the first is misleading.
+    leaders = model.withColumn("choice", choice).where(F.col("choice") <= 2)
+    led = lookup(situations.select("*", F.inline(_contexts())), leaders, ["context"], spread_by=_SITUATION)
+    commonest = F.max(F.when((F.col("kind") == "place") & (F.col("choice") == 1), F.col("dest")))
+    by_situation = led.where(~_is_misleading()).groupBy(*_SITUATION)
+    return by_situation.agg(F.max("votes").alias("most"), commonest.alias("commonest_dest"))
+
+
+def _candidates(model: DataFrame, situations: DataFrame) -> DataFrame:
+    """Every destination that can win. To reach ``most`` in all, it needs an even share of that from some context.
+
+    Votes are matched by their order of magnitude, so a busy context's many hopeless destinations are never paired.
+    """
+    needed = F.col("most") / len(CONTEXTS)
+    magnitudes = F.explode(F.sequence(F.floor(F.log2(needed)), F.floor(F.log2("most"))))
+    sought = situations.select("*", F.inline(_contexts())).withColumn("magnitude", magnitudes)
+    offered = model.withColumn("magnitude", F.floor(F.log2("votes")))
+    matched = lookup(sought, offered, ["context", "magnitude"], spread_by=_SITUATION).where(F.col("votes") >= needed)
+    return matched.select(*_SITUATION, "commonest_dest", "dest").distinct()
+
+
+def _is_misleading() -> Column:
+    """The context that ignores the origin would back a rider's home even when they are just leaving it."""
+    return (F.col("kind") == "rider_time") & (F.col("dest") == F.col("origin"))
+
+
+def _with_day_part(trips: DataFrame) -> DataFrame:
     hour = F.hour("start_ts")
     morning, midday, evening = DAY_PARTS
     day_part = F.when(hour.between(morning, midday - 1), 1).when(hour.between(midday, evening - 1), 2).otherwise(3)
-    features = {"uid": F.col("uid"), "origin": F.col("origin"), "day_part": day_part}
+    return trips.withColumn("day_part", day_part)
 
-    def context(kind: str) -> Column:
-        hashed = F.xxhash64(F.lit(kind), *[features[name] for name in CONTEXTS[kind]])
-        return F.struct(F.lit(kind).alias("kind"), hashed.alias("context"))
 
-    return F.array(*map(context, CONTEXTS))
+def _contexts() -> Column:
+    """A situation's contexts, each as its ``kind`` and a hash of its features. A collision only blurs one vote."""
+    hashed = {kind: F.xxhash64(F.lit(kind), *features) for kind, features in CONTEXTS.items()}
+    return F.array(*[F.struct(F.lit(kind).alias("kind"), hashed[kind].alias("context")) for kind in CONTEXTS])

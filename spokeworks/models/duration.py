@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeworks.network.edges import at_both_ends
 from spokeworks.operators.joins import lookup
 from spokeworks.operators.quantiles import exact_percentiles
 from spokeworks.scratch import materialize
@@ -67,15 +68,10 @@ def predict(model: DataFrame, trips: DataFrame) -> DataFrame:
     prior = (F.coalesce("at_a", overall) + F.coalesce("at_b", overall)) / 2
     usual = (n * F.zeroifnull("value") + ROUTE_PRIOR_TRIPS * prior) / (n + ROUTE_PRIOR_TRIPS)
     routed = _with_route(trips)
-    routes = (
-        routed.select("a", "b")
-        .distinct()
-        .join(term("route", "a", "b", "value", "n"), ["a", "b"], "left")
-        .join(term("place", "a", "value").toDF("a", "at_a"), "a", "left")
-        .join(term("place", "a", "value").toDF("b", "at_b"), "b", "left")
-        .select("a", "b", usual.alias("usual"))
-    )
-    timed = lookup(routed, routes, ["a", "b"], spread_by=["seq"], how="left")
+    distinct = materialize(routed.select("a", "b").distinct())
+    routes = distinct.join(term("route", "a", "b", "value", "n"), ["a", "b"], "left")
+    routes = at_both_ends(routes, term("place", "a", "value"), "at", keys_from=distinct)
+    timed = lookup(routed, routes.select("a", "b", usual.alias("usual")), ["a", "b"], spread_by=["seq"], how="left")
     paces = term("rider", "a", "value").toDF("uid", "pace")
     paced = lookup(timed, paces, ["uid"], spread_by=["seq"], how="left", keys_from=trips)
     seconds = F.greatest(F.lit(0.0), F.expm1((F.col("usual") + F.zeroifnull("pace")) / LOG_UNITS))

@@ -128,5 +128,5 @@ def unusual_trip_scores(
 ) -> DataFrame:
     """Score every billable trip by how far it strays from what is usual for its rider, route and hour."""
     rides = materialize(completed(read_trips(spark, data_dir)).select(*_RIDE, "bid", "seconds", "charge").fillna(""))
-    model = publish(duration.fit(rides.where(has_route())), output_dir, "usual_durations")
+    model = publish(anomalies.usual_durations(rides), output_dir, "usual_durations")
     return anomalies.score(model, rides, threshold)

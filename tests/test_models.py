@@ -9,8 +9,8 @@ from statistics import median
 import numpy as np
 import pytest
 
-from spokeworks.models import queries
-from spokeworks.session import settings
+from spokeworks.models import destination, queries
+from spokeworks.session import local_rows, settings
 from spokeworks.sources.tables import Table
 from tests.support import assert_rows, reported, ride, sample_data, select, write_data
 
@@ -162,3 +162,20 @@ def test_planted_oddities_score_highest(spark, tmp_path):
     data = write_data(tmp_path, trip_records=reported([*planted.values(), *routine]))
     flagged = queries.unusual_trip_scores(spark, data, threshold=3).where("unusual")
     assert_rows(flagged.select("seq", "reason"), enumerate(planted, start=1))
+
+
+def test_a_long_ride_on_a_new_route_does_not_set_its_own_usual_time(spark, tmp_path):
+    draw, morning = random.Random(0), datetime(2024, 1, 1, 8)
+    routes = ["AB", "BA", "CD", "DC"] * 40
+    usual = [ride("b", "u", *route, morning + timedelta(n), draw.randint(540, 660)) for n, route in enumerate(routes)]
+    data = write_data(tmp_path, trip_records=reported([ride("odd", "u", "A", "C", morning, 7_200), *usual]))
+    assert_rows(queries.unusual_trip_scores(spark, data).where("unusual").select("seq", "reason"), [(1, "too_long")])
+
+
+def test_a_destination_that_ranks_fourth_everywhere_can_win(spark):
+    trip = local_rows(spark, [(1, "u", "A", APRIL)], "seq long, uid string, origin string, start_ts timestamp_ntz")
+    contexts = [row.context for row in destination.fit(trip.selectExpr("*", "'B' AS dest")).collect()]
+    rivals = [(context, f"{context} {n}", 9, 250_000) for context in contexts for n in range(3)]
+    votes = rivals + [(context, "fourth", 3, 83_334) for context in contexts]
+    model = local_rows(spark, votes, "context long, dest string, count long, votes long")
+    assert destination.predict(model, trip).first().predicted_dest == "fourth"
