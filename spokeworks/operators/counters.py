@@ -37,16 +37,18 @@ def limit_crossings(histories: Histories, amount: str, limit: int) -> DataFrame:
         raise ValueError("the limit must be positive")
     (key,) = histories.key
     columns = histories.rows.columns
-    in_order = [(column, "ascending") for column in (key, *histories.order)]
 
-    def replay(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(in_order)
-        totals, begins, ends = _layout(rows, key, amount)
-        state = [rows[name].to_numpy()[begins] for name in _STATE]
-        found = [np.empty((4, 0), np.int64), *_advance(totals, begins, ends, state, limit)]
-        at, *figures = np.concatenate(found, axis=1)
-        kept = rows.select(columns).take(at)
-        return pa.table([*kept.columns, *figures], [*columns, "crossing_no", "reached", "row_count"])
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_key, carried = None, None
+        for rows in batches:
+            totals, begins, ends = _layout(rows, key, amount)
+            state = np.stack([rows[name].to_numpy()[begins] for name in _STATE])
+            if rows[key][0].as_py() == open_key:
+                state[:, 0] = carried
+            at, *figures = np.concatenate(list(_advance(totals, begins, ends, state, limit)), axis=1)
+            open_key, carried = rows[key][-1].as_py(), state[:, -1]
+            kept = rows.select(columns).take(at)
+            yield pa.record_batch([*kept.columns, *figures], [*columns, "crossing_no", "reached", "row_count"])
 
     # At most two rows per slice, and there are no more slices than shuffle partitions.
     entries = F.broadcast(_entry_states(histories, amount, limit))
@@ -55,28 +57,29 @@ def limit_crossings(histories: Histories, amount: str, limit: int) -> DataFrame:
         histories.by_slice()
         .join(entries, [SLICE, key], "left")
         .fillna(0, list(_STATE))
-        .groupBy(SLICE)
-        .applyInArrow(replay, StructType([*histories.rows.schema.toNullable(), *added]))
+        .sortWithinPartitions(key, *histories.order)
+        .mapInArrow(replay, StructType([*histories.rows.schema.toNullable(), *added]))
     )
 
 
 def _entry_states(histories: Histories, amount: str, limit: int) -> DataFrame:
     """The state in which each slice's first and last key enter it. The keys between them start there."""
     (key,) = histories.key
-    in_order = [(column, "ascending") for column in (key, *histories.order)]
     labels = f"{SLICE} int, `{key}` {histories.sliced.schema[key].dataType.simpleString()}"
 
-    def outcomes(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(in_order)
-        totals, begins, ends = _layout(rows, key, amount)
-        outer = np.unique([0, len(begins) - 1])
-        counter = np.tile(np.arange(limit), len(outer))
-        state = [counter, np.zeros_like(counter), np.zeros_like(counter)]
-        for _ in _advance(totals, begins[outer].repeat(limit), ends[outer].repeat(limit), state, limit):
-            pass
-        named = rows.select([SLICE, key]).take(begins[outer])
-        per_entry = [pa.array(list(values.reshape(-1, limit))) for values in state]
-        return pa.table([*named.columns, *per_entry], [SLICE, key, *_STATE])
+    def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outer = {}
+        for rows in batches:
+            totals, begins, ends = _layout(rows, key, amount)
+            for begin, end in sorted({(begins[0], ends[0]), (begins[-1], ends[-1])}):
+                if (name := rows[key][begin].as_py()) not in outer:
+                    if len(outer) == 2:
+                        outer.popitem()
+                    outer[name] = rows.select([SLICE, key]).take([begin]), np.outer([1, 0, 0], np.arange(limit))
+                for _ in _advance(totals, np.full(limit, begin), np.full(limit, end), outer[name][1], limit):
+                    pass
+        for named, state in outer.values():
+            yield pa.record_batch([*named.columns, *[[values] for values in state]], [SLICE, key, *_STATE])
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, counter, restarts, since = None, 0, 0, 0
@@ -93,24 +96,24 @@ def _entry_states(histories: Histories, amount: str, limit: int) -> DataFrame:
     return (
         histories.by_slice()
         .select(SLICE, key, *histories.order, amount)
-        .groupBy(SLICE)
-        .applyInArrow(outcomes, ", ".join([labels, *[f"{name} array<bigint>" for name in _STATE]]))
+        .sortWithinPartitions(key, *histories.order)
+        .mapInArrow(outcomes, ", ".join([labels, *[f"{name} array<bigint>" for name in _STATE]]))
         .repartition(key)
         .sortWithinPartitions(key, SLICE)
         .mapInPandas(chain, ", ".join([labels, *[f"{name} bigint" for name in _STATE]]))
     )
 
 
-def _layout(rows: pa.Table, key: str, amount: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _layout(rows: pa.RecordBatch, key: str, amount: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For sorted rows: the total of the first n amounts for every n, and where each key begins and ends."""
-    codes = rows[key].dictionary_encode().combine_chunks().indices.to_numpy()
+    codes = rows[key].dictionary_encode().indices.to_numpy()
     begins = np.flatnonzero(np.diff(codes, prepend=-1))
     totals = np.concatenate([[0], np.cumsum(rows[amount].to_numpy(), dtype=np.int64)])
     return totals, begins, np.append(begins[1:], len(codes))
 
 
 def _advance(
-    totals: np.ndarray, begins: np.ndarray, ends: np.ndarray, state: list[np.ndarray], limit: int
+    totals: np.ndarray, begins: np.ndarray, ends: np.ndarray, state: np.ndarray, limit: int
 ) -> Iterator[np.ndarray]:
     """Run many counters at once, each over its own range of rows, jumping from crossing to crossing.
 

@@ -95,11 +95,15 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
 
 
 def missing_destinations(trips: DataFrame) -> DataFrame:
-    """Trips without a destination whose bike was next taken from a known place, and how long it stood."""
-    known = non_empty(F.col("dest")).alias("known")
-    rides = completed(trips).select("seq", "bid", "origin", "start_ts", "end_ts", known)
+    """Trips without a destination whose bike was next taken from a known place, and how long it stood.
+
+    Every trip with a valid start counts. Without a believable end, the time that the bike stood is null.
+    """
+    start, end = F.col("start_ts"), F.col("end_ts")
+    facts = F.when(end >= start, end).alias("end_ts"), non_empty(F.col("dest")).alias("known")
+    rides = trips.where(start.isNotNull()).select("seq", "bid", "origin", start, *facts)
     scanned = Histories.of(rides, ["bid"], ["start_ts", "seq"]).scan(following=next_row("origin", "start_ts"))
-    place, idle = F.col("following.origin"), seconds_between(F.col("end_ts"), F.col("following.start_ts"))
-    return scanned.rows.where(~F.col("known") & non_empty(place) & (idle >= 0)).select(
+    place, idle = F.col("following.origin"), seconds_between(end, F.col("following.start_ts"))
+    return scanned.rows.where(~F.col("known") & non_empty(place) & (F.zeroifnull(idle) >= 0)).select(
         "seq", "bid", place.alias("inferred_dest"), idle.alias("idle_seconds")
     )

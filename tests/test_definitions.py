@@ -1,10 +1,12 @@
 """Every exact query against its SQL statement."""
 
+from datetime import datetime
+
 import pytest
 
 from spokeworks.catalog import QUERIES
 from spokeworks.definitions import definition
-from tests.support import assert_meets_definition
+from tests.support import assert_meets_definition, assert_rows, reported, ride, write_data
 
 EXACT = [name for name, query in QUERIES.items() if definition(query)]
 MAIN = ["infer_home_location", "trip_fare", "bike_repair_report", "enrich_bike_share", "settle_balances"]
@@ -26,3 +28,9 @@ def test_sample_tables(spark, sample, name):
 @pytest.mark.parametrize("name", [*WITH_ROWS_FOR_NO_INPUT, *INCREMENTAL, "rider_journeys", "bike_service_points"])
 def test_empty_tables(spark, empty, name):
     assert_meets_definition(spark, QUERIES[name], empty)
+
+
+def test_a_next_trip_with_a_bad_end_still_tells_the_destination(spark, tmp_path):
+    first, second, third = (ride("b", "u", place, None, datetime(2024, 1, 1, n), 60) for n, place in enumerate("ABC"))
+    data = write_data(tmp_path, trip_records=reported([first, (*second[:5], "junk"), third]))
+    assert_rows(QUERIES["inferred_destinations"](spark, data), [(1, "b", "B", 3_540), (2, "b", "C", None)])

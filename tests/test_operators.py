@@ -14,7 +14,7 @@ from spokeworks.operators.ordered import Histories
 from spokeworks.operators.quantiles import exact_percentiles
 from spokeworks.operators.ranking import latest_values
 from spokeworks.operators.updates import merge, update, with_null_columns
-from spokeworks.session import local_rows
+from spokeworks.session import local_rows, settings
 from tests.support import assert_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -86,7 +86,9 @@ def test_restarting_counters_equal_a_loop(spark, limit):
                 expected.append((*row, crossings, counter, counted))
                 counter = counted = 0
     histories = Histories.of(local_rows(spark, draw.sample(rows, len(rows)), "k string, t int, v long"), ["k"], ["t"])
-    assert_rows(limit_crossings(histories, "v", limit), expected)
+    for batch_rows in (3, 10_000):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            assert_rows(limit_crossings(histories, "v", limit), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
