@@ -5,8 +5,10 @@ adjacency lists from all of its shards are united. Every vector is then searched
 medoid along the united edges, and what is found is verified in double precision. At the end an audit compares
 the links of a sample with brute force, and the search is repeated more widely if it missed too many.
 
-An oversized shard, such as a dense group of near copies, is dealt into parts, and every part is searched for the
-vectors of every other. Links are counted where they are found; only a spanning forest of them is shuffled.
+An oversized shard is dealt into parts, and every part is searched for the vectors of every other. That would be
+quadratic in a huge group of near copies. But the vectors within half the angle of a link from the centroid, the
+*core*, are all linked by the triangle inequality, so parts of a core need no search among themselves. Links are
+counted where they are found; only a spanning forest of them is shuffled.
 """
 
 from __future__ import annotations
@@ -68,7 +70,8 @@ def near_duplicates(
     """
     spark, vector = vectors.sparkSession, F.col("vector")
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"))
-    rows = rows.withColumn("digest", F.when(_is_usable(vector), F.array(F.xxhash64(vector), F.xxhash64(F.lit(1), vector))))
+    digest = F.array(F.xxhash64(vector), F.xxhash64(F.lit(1), vector))
+    rows = rows.withColumn("digest", F.when(_is_usable(vector), digest))
     results = [local_rows(spark, [], "digest array<long>, n_links long, component_id long, recall double")]
     with releasing_shuffles(spark):
         nodes = materialize(
@@ -84,7 +87,11 @@ def near_duplicates(
     component = F.coalesce("component_id", "vec_id")
     kept = F.coalesce(F.col("vec_id") == component, F.lit(False))
     return linked.select(
-        "vec_id", F.zeroifnull("n_links").alias("n_links"), component.alias("component_id"), kept.alias("kept"), "recall"
+        "vec_id",
+        F.zeroifnull("n_links").alias("n_links"),
+        component.alias("component_id"),
+        kept.alias("kept"),
+        "recall",
     )
 
 
@@ -137,41 +144,65 @@ class _Space:
         partial = self.nodes.select("node", "vector", "copies").mapInArrow(count, "node long, links long")
         return materialize(partial.groupBy("node").agg(F.sum("links").alias("true_links")))
 
-    def _members(self, index: Index) -> DataFrame:
-        """The nodes once per ``shard``, with all their ``shards``, their ``part`` and the shard's ``parts``."""
+    def _assigned(self, index: Index) -> DataFrame:
+        """The nodes with their ``shards``, and whether they lie in the ``core`` of their only one."""
         width, reach = self.width, math.sqrt(2 - 2 * self.threshold)
         wanted = min(index.max_centroids, self.count // index.shard_size * index.overlap + 1)
         sample = self._sample(max(1, min(20 * wanted, index.sample_values // width)), seed=0)
+        drawn = _unit_vectors(sample["vector"], width).astype(np.float32)
         # Several centroids inside one group of near copies would tear it apart.
-        centroids = spherical.centroids(_unit_vectors(sample["vector"], width).astype(np.float32), wanted, 1 - 2 * reach**2)
+        centroids = spherical.unit_rows(spherical.centroids(drawn, wanted, closest=1 - 2 * reach**2).astype(float))
+        half_link = math.sqrt((1 + self.threshold) / 2) + 1e-9
 
         def nearest(vectors: np.ndarray) -> pa.Array:
-            distances = np.sqrt(np.maximum(2 - 2 * vectors @ centroids.T, 0))
-            shards = np.argpartition(distances, min(index.overlap, len(centroids)) - 1, axis=1)[:, : index.overlap]
-            distances = np.take_along_axis(distances, shards, axis=1)
+            cosines = vectors @ centroids.T
+            shards = np.argpartition(-cosines, min(index.overlap, len(centroids)) - 1, axis=1)[:, : index.overlap]
+            distances = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(cosines, shards, axis=1), 0))
             # The centroid nearest to the middle of a link is never more than the link's length further away.
             useful = distances <= distances.min(1, keepdims=True) + reach + 1e-6
-            return pa.ListArray.from_arrays(offsets_of(useful.sum(1)), shards[useful])
+            lists = pa.ListArray.from_arrays(offsets_of(useful.sum(1)), shards[useful])
+            in_core = (cosines.max(1) >= half_link) & (useful.sum(1) == 1)
+            return pa.StructArray.from_arrays([lists, in_core], ["shards", "core"])
 
         def assign(vectors: pa.Array) -> pa.Array:
             units = _unit_vectors(vectors, width)
             return pa.concat_arrays([nearest(part) for part in spherical.in_steps(units, len(centroids))])
 
-        assigned = materialize(self.nodes.withColumn("shards", F.arrow_udf(assign, "array<long>")("vector")))
-        members = assigned.withColumn("shard", F.explode("shards"))
-        # One row per centroid at most.
-        parts = F.broadcast(members.groupBy("shard").agg(F.ceil(F.count("*") / (2 * index.shard_size)).alias("parts")))
-        rank = F.col("digest")[0].alias("rank")
-        described = members.join(parts, "shard").select("node", rank, "vector", "copies", "shards", "shard", "parts")
-        return described.withColumn("part", F.pmod("rank", "parts"))
+        placed = self.nodes.withColumn("place", F.arrow_udf(assign, "shards array<long>, core boolean")("vector"))
+        return materialize(placed.select("node", F.col("digest")[0].alias("rank"), "vector", "copies", "place.*"))
+
+    def _members(self, index: Index) -> DataFrame:
+        """The nodes once per ``shard``, with their ``part`` and how many of the shard's first parts it ``meets``.
+
+        A core that overflows a part gets parts of its own, after the others, and its nodes know their ``clique``.
+        """
+        members, room = self._assigned(index).withColumn("shard", F.explode("shards")), 2 * index.shard_size
+        core, core_size = F.col("core"), F.when(F.count_if("core") > room, F.count_if("core")).otherwise(0)
+        rows, root = F.sum(F.when(core, F.col("copies"))), F.min(F.when(core, F.col("node")))
+        layout = members.groupBy("shard").agg(
+            F.ceil((F.count("*") - core_size) / room).alias("outer"),
+            F.ceil(core_size / room).alias("inner"),
+            F.struct(rows.alias("rows"), root.alias("root")).alias("clique"),
+        )
+        outer, inner = F.col("outer"), F.col("inner")
+        inside = core & (inner > 0)
+        # The layout has one row per centroid at most.
+        return members.join(F.broadcast(layout), "shard").withColumns(
+            {
+                "part": F.when(inside, outer + F.pmod("rank", inner)).otherwise(F.pmod("rank", outer)),
+                "meets": F.when(inside, outer).otherwise(outer + inner),
+                "clique": F.when(inside, F.col("clique")),
+            }
+        )
 
     def _search(self, index: Index) -> DataFrame:
-        """``node``, its ``links`` in one pair of parts, and ``root``, a node that they connect it to."""
+        """``node``, its ``links`` in one pair of parts or its core, and ``root``, a node that they connect it to."""
         members, width, threshold = self._members(index), self.width, self.threshold
 
         def build(part: pa.Table) -> pa.Table:
             part = part.sort_by("rank")
-            adjacency = proximity.build(_unit_vectors(part["vector"], width).astype(np.float32), index.degree, index.beam)
+            rough = _unit_vectors(part["vector"], width).astype(np.float32)
+            adjacency = proximity.build(rough, index.degree, index.beam)
             linked = adjacency != proximity.NONE
             lists = pa.ListArray.from_arrays(offsets_of(linked.sum(1)), part["node"].to_numpy()[adjacency[linked]])
             return pa.table({"node": part["node"], "neighbours": lists})
@@ -186,10 +217,12 @@ class _Space:
             .groupBy("node")
             .agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
         )
-        other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        paired = members.join(united, "node").withColumn("other", other)
+        other = F.explode(F.sequence(F.lit(0), F.col("meets") - 1))
+        paired = members.where(F.col("meets") > 0).drop("clique").join(united, "node").withColumn("other", other)
         paired = paired.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        return paired.groupBy("shard", "low", "high").applyInArrow(search, "node long, links long, root long")
+        searched = paired.groupBy("shard", "low", "high").applyInArrow(search, "node long, links long, root long")
+        cores = members.where(F.col("clique").isNotNull())
+        return searched.union(cores.selectExpr("node", "clique.rows - copies", "clique.root"))
 
 
 def _links(rows: pa.Table, width: int, threshold: float, beam: int) -> pa.Table:

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spokeworks.llm import embeddings, proximity, queries
 from spokeworks.llm.spherical import unit_rows
@@ -36,11 +37,13 @@ def test_greedy_search_from_the_medoid_finds_nearly_every_node():
 def test_links_at_the_threshold_and_in_a_group_that_overflows_its_shard(spark):
     random = np.random.default_rng(1)
     base = unit_rows(random.standard_normal((900, 64)))
-    group = partners(base[[0] * 800], np.full(800, 0.99), random)
-    vectors = np.vstack([base, partners(base[1:], random.uniform(0.94, 0.97, 899), random), group, base[5:9] * 3, base[:3]])
+    group = partners(base[[0] * 800], np.repeat([0.997, 0.98], 400), random)
+    borderline = partners(base[1:], random.uniform(0.94, 0.97, 899), random)
+    vectors = np.vstack([base, borderline, group, base[5:9] * 3, base[:3]])
     ids = list(range(len(vectors)))
     table, index = corpus(spark, zip(ids, vectors.tolist()), SCHEMA), embeddings.Index(shard_size=150)
-    found, expected = np.array(sorted(embeddings.near_duplicates(table, index=index).collect())), brute_force(ids, vectors)
+    found = np.array(sorted(embeddings.near_duplicates(table, index=index).collect()))
+    expected = brute_force(ids, vectors)
     links, true_links = found[:, 1], np.array(expected)[:, 1]
     assert (links <= true_links).all()
     assert links.sum() >= 0.99 * true_links.sum()
@@ -62,7 +65,8 @@ def test_a_failed_audit_widens_the_search_and_at_last_warns(spark, monkeypatch):
 
 
 def test_odd_rows(spark):
-    linkable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, -0.0]), (None, [9.0, 1.0]), (3, [-1.0, 0.0]), (None, [0.0, 1.0])]
+    linkable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [-1.0, 0.0])]
+    linkable += [(None, [9.0, 1.0]), (None, [0.0, 1.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     others = [(30, [1.0, 0.0, 0.0]), (31, [1e300, 0.0, 1e298]), (32, [1e-300, 0.0, 0.0]), (33, [1.0] * 5_000)]
     table = with_clashing_columns(corpus(spark, [*linkable, *enumerate(unusable, 10), *others], SCHEMA))
@@ -78,3 +82,10 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_report_on_the_sample(spark, sample):
     ids, vectors = zip(*corpus_database(sample).sql("SELECT vec_id, embedding FROM embeddings").fetchall())
     assert_rows(queries.embedding_components(spark, sample).drop("recall"), brute_force(ids, np.array(vectors)))
+
+
+def test_a_huge_group_of_near_copies_needs_no_pairs(spark):
+    near_copy = F.array(*[1 + (F.xxhash64("id", F.lit(axis)) % 1_000) / 1e4 for axis in range(8)])
+    table = spark.range(6_000).select(F.col("id").alias("vec_id"), near_copy.alias("embedding"))
+    found = embeddings.near_duplicates(table, index=embeddings.Index(shard_size=20), audit_size=50)
+    assert_rows(found, [(n, 5_999, 0, n == 0, 1.0) for n in range(6_000)])
