@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeworks.llm import embeddings, language, mixing, packing, quality, simhash, substrings, suffixes, toxicity
+from spokeworks.llm import (
+    embeddings,
+    language,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    spotsigs,
+    substrings,
+    suffixes,
+    toxicity,
+)
 from spokeworks.llm.additive import AdditiveModel
 from spokeworks.llm.corpus import in_fold, read_table
 from spokeworks.scratch import materialize
@@ -49,6 +60,11 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def signature_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, whose spot signatures have a Jaccard similarity of 0.8."""
+    return spotsigs.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links and its group of near copies, at a cosine of 0.95."""
     return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))

@@ -97,7 +97,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         index, key = materialize(_index(sets, threshold)), ["partition", "signature"]
 
         def alike(pairs: DataFrame) -> DataFrame:
-            pairs = materialize(pairs.where(F.col("node") != F.col("b")).select(F.col("node").alias("a"), "b").distinct())
+            pairs = materialize(pairs.where("node <> b").selectExpr("node AS a", "b").distinct())
             compared = at_both_ends(pairs, sets.select("node", "set"), "set")
             return compared.where(likeness(F.col("set_a"), F.col("set_b"), threshold) >= threshold).select("a", "b")
 
@@ -133,4 +133,5 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
     own, depth = _partition(F.col("size"), threshold), F.col("rarer") / F.col("size") - 1e-9
     prefixes = counted.withColumn("rarer", rarer).where((F.col("count") > 1) & (depth <= 1 - threshold))
     early = depth <= (1 - threshold) / (1 + threshold)
-    return prefixes.select(F.explode(F.array(own, own + 1)).alias("partition"), "signature", "node", early.alias("early"))
+    partition = F.explode(F.array(own, own + 1))
+    return prefixes.select(partition.alias("partition"), "signature", "node", early.alias("early"))

@@ -38,7 +38,8 @@ def test_pairs_learn_what_single_features_cannot():
 
 
 def test_features_worked_out_by_hand():
-    blank, measured = (dict(zip(quality.FEATURES, row)) for row in quality.measure(texts_of([None, "Go on\nGo on 1234!"])))
+    features = quality.measure(texts_of([None, "Go on\nGo on 1234!"]))
+    blank, measured = (dict(zip(quality.FEATURES, row)) for row in features)
     assert not any(blank.values())
     expected = {"upper_case": 2 / 17, "digits": 4 / 17, "symbols": 1 / 17, "short_words": 4 / 5, "top_word": 1 / 5}
     expected |= {"repeated_words": 2 / 5, "repeated_word_pairs": 1 / 5, "repeated_five_words": 0}
@@ -88,7 +89,8 @@ def test_gradients_match_finite_differences():
 
     for layer, gradient in zip([network.filters, network.filter_bias, network.output, network.output_bias], dense):
         step = 1e-4 * gradient / np.linalg.norm(gradient)
-        assert loss_after(layer, step) - loss_after(layer, -step) == pytest.approx(2 * (gradient * step).sum(), rel=0.05)
+        rise = loss_after(layer, step) - loss_after(layer, -step)
+        assert rise == pytest.approx(2 * (gradient * step).sum(), rel=0.05)
 
 
 def test_toxicity_on_odd_rows(spark):
@@ -146,6 +148,7 @@ def test_nothing_is_learned_from_held_out_rows(spark, sample, tmp_path, report):
     changes = {"documents": {"lang": F.lit("xx")}, "labels": {name: 1 - F.col(name) for name in ("quality", "toxic")}}
     for table, columns in changes.items():
         changed = {name: F.when(is_held_out, value).otherwise(F.col(name)) for name, value in columns.items()}
-        read_table(spark, sample, table).withColumns(changed).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+        rows = read_table(spark, sample, table).withColumns(changed)
+        rows.repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
     after = report(spark, str(tmp_path)).toPandas().sort_values("doc_id")
     assert after["score"].tolist() == pytest.approx(before["score"].tolist(), abs=1e-6)

@@ -68,11 +68,13 @@ def brute_force_bytes(rows, length):
 @given(st.lists(st.text("ab", max_size=40), min_size=1, max_size=4), st.integers(1, 9), st.integers(1, 9))
 def test_segments_hold_every_window_once_and_equal_windows_share_a_minimiser(strings, length, anchor):
     units, found = texts_of(strings).as_bytes(), []
-    for start, end, minimiser, recurs in zip(*minimisers.Windows(Texts.as_bytes, length, min(anchor, length)).segments(units)):
+    windows = minimisers.Windows(Texts.as_bytes, length, min(anchor, length))
+    for start, end, minimiser, recurs in zip(*windows.segments(units)):
         held = [units.data[at : at + length].tobytes().decode() for at in range(start, end - length + 1)]
         assert recurs or len(set(held)) == len(held)
         found += [(window, minimiser) for window in held]
-    assert [window for window, _ in found] == [s[at : at + length] for s in strings for at in range(len(s) - length + 1)]
+    expected = [text[at : at + length] for text in strings for at in range(len(text) - length + 1)]
+    assert [window for window, _ in found] == expected
     assert len(set(found)) == len(dict(found))
 
 

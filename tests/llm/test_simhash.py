@@ -52,7 +52,8 @@ def test_balls_connect_exactly_what_all_pairs_would(spark, distance):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_odd_rows_and_near_copies(spark):
     long = prose(1, 120_000)
-    rows = [*enumerate(ODD_TEXTS), *[(50 - n, f"{prose(2, 700)} {n}") for n in range(20)], (60, long), (61, long.upper())]
+    rows = [*enumerate(ODD_TEXTS), (60, long), (61, long.upper())]
+    rows += [(50 - n, f"{prose(2, 700)} {n}") for n in range(20)]
     rows += [(62, "É a"), (63, "é a"), *[(64, prose(3, 9))] * 2, (64, "other"), (None, "ONE"), *[(None, "alone")] * 2]
     docs, expected = with_clashing_columns(corpus(spark, rows)), brute_force(rows)
     assert_rows([(i, value % 2**64, group) for i, value, group in simhash.near_duplicates(docs).collect()], expected)

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeworks.llm import spotsigs
+from spokeworks.llm.__main__ import main
+from spokeworks.llm.corpus import read_table
 from tests.llm.support import ODD_TEXTS, corpus, least_reachable, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -55,3 +57,9 @@ def test_the_matcher_loses_no_link(spark, threshold):
 
 def test_an_empty_corpus_stays_empty(spark):
     assert spotsigs.near_duplicates(corpus(spark, [])).collect() == []
+
+
+def test_the_command_line_groups_the_copies_in_the_sample(spark, sample, tmp_path):
+    main(["signature_components", sample, f"{tmp_path}/groups"])
+    grouped = spark.read.parquet(f"{tmp_path}/groups").join(read_table(spark, sample, "documents"), "doc_id")
+    assert grouped.groupBy("text").agg(F.countDistinct("component_id").alias("n")).where("n <> 1").isEmpty()
