@@ -136,7 +136,8 @@ def _checked_files(rows: DataFrame, files: DataFrame, table: Table, row_hash: Co
     if table.exists:
         imported = table.read().select("file_name", DIGEST, F.lit("already_imported").alias("known")).distinct()
         files, outcomes = files.join(imported, ["file_name", DIGEST], "left"), [*outcomes, F.col("known")]
-    return files.withColumns({"data_rows": F.when(readable, F.zeroifnull("data_rows")), "outcome": F.coalesce(*outcomes)})
+    data_rows = F.when(readable, F.zeroifnull("data_rows"))
+    return files.withColumns({"data_rows": data_rows, "outcome": F.coalesce(*outcomes)})
 
 
 def _key_clashes(rows: DataFrame, table: Table, place: Sequence[str]) -> DataFrame:
@@ -165,7 +166,8 @@ def _taken_by_earlier_files(claims: DataFrame, key: list[str]) -> DataFrame:
             return taken
         behind = contested.where(F.col("file_name") != F.col("_first"))
         waiting = behind.select(F.col("file_name").alias("_first")).distinct()
-        beaten = materialize(lookup(behind, waiting, ["_first"], ["file_name", *key], "left_anti").select(*taken.columns))
+        beaten = lookup(behind, waiting, ["_first"], spread_by=["file_name", *key], how="left_anti")
+        beaten = materialize(beaten.select(*taken.columns))
         taken, claims = taken.union(beaten), _of_other_files(contested, beaten, key).select(*taken.columns)
 
 

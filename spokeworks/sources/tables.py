@@ -288,8 +288,8 @@ class Table:
 
     def _refresh_view(self) -> None:
         if name := self._state["name"]:
-            path, folders, key = Location(self.spark, self.path).uri(), self._state["folders"], self._state["revised_by"]
-            self.spark.sql(view_statement(name, path, self.schema, folders, key))
+            folders, key = self._state["folders"], self._state["revised_by"]
+            self.spark.sql(view_statement(name, Location(self.spark, self.path).uri(), self.schema, folders, key))
 
 
 def _widened(schema: StructType, types: Mapping[str, str]) -> StructType:

@@ -85,5 +85,6 @@ def _decoded(workbooks: DataFrame, extract: Callable[[bytes], Iterable], *column
             yield pd.DataFrame(rows)
 
     schema = ", ".join(["file_name string, sheet_no int, row_no int", *columns, "reason string"])
-    decoded, is_file = materialize(workbooks.select("file_name", "content").mapInPandas(decode, schema)), F.col("row_no") < 0
+    decoded = materialize(workbooks.select("file_name", "content").mapInPandas(decode, schema))
+    is_file = F.col("row_no") < 0
     return decoded.where(~is_file).drop("reason"), decoded.where(is_file).select("file_name", "reason")

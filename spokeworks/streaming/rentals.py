@@ -147,7 +147,7 @@ def track_sessions(
             table.replace(merge_sessions(spans, gap), label)
             return
         reach = spans.groupBy("uid").agg(F.min("first_start").alias("earliest"), F.max("last_start").alias("latest"))
-        near = (F.col("last_start") + F.lit(gap) >= F.col("earliest")) & (F.col("first_start") - F.lit(gap) <= F.col("latest"))
+        near = (F.col("earliest") - F.col("last_start") <= gap) & (F.col("first_start") - F.col("latest") <= gap)
         stored = lookup(touched_by(table, spans, ["uid"]), reach, ["uid"], spread_by=["first_start"])
         before = materialize(stored.where(near).select(*spans.columns))
         after, key = materialize(merge_sessions(spans.union(before), gap)), ["uid", "first_start"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta
@@ -11,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeworks.definitions import definition, with_terms
@@ -44,6 +46,8 @@ def start_session(folder: Path) -> SparkSession:
 
 
 def sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -114,8 +118,15 @@ def assert_meets_definition(spark: SparkSession, query: Callable, data_dir: str)
     result, connection = query(spark, data_dir), database(data_dir)
     expected = connection.sql(definition(query))
     assert result.columns == expected.columns
+    assert [_family(kind) for _, kind in result.dtypes] == [_family(str(kind)) for kind in expected.types]
     assert_rows(result, expected.fetchall())
 
 
+def _family(sql_type: str) -> str:
+    """A type's name without its size, and the same for Spark and DuckDB."""
+    name = "array" if sql_type.endswith("]") else re.match("[a-z]+", sql_type.lower())[0]
+    return "int" if "int" in name else {"varchar": "string"}.get(name, name)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -69,7 +69,8 @@ def test_any_table_is_loaded_and_updated_under_its_rules(spark, tmp_path):
     table = load_table(spark, files, str(tmp_path), "pairs", ["ignored"], separator="|").add_columns({"n": "int"})
     source = local_rows(spark, [("1", 9), ("1", 5), ("3", 0), (None, 1)], "a string, n int")
     update_table(table, {"n": "matched.n + 1"}, "b = 'y'", source, on=["a"])
-    for assignments, reason in [({"b": "'x'"}, "key is repeated in 2"), ({"c": "NULL"}, "c is null"), ({}, "too long in 1")]:
+    refusals = {"key is repeated in 2": {"b": "'x'"}, "c is null in 3": {"c": "NULL"}, "c is too long in 1": {}}
+    for reason, assignments in refusals.items():
         with pytest.raises(ConstraintError, match=reason):
             update_table(Table(spark, table.path), assignments)
     assert_rows(spark.table("pairs"), [("1", "x", "one", None), ("1", "y", "two!", 6), ("2", "x", "", None)])

@@ -63,7 +63,8 @@ def test_a_file_is_known_by_its_name_and_rows(spark, tmp_path):
     odd_names = {"a%41.txt": "h\nD4;4", "aA.txt": "h\nD5", "_x.txt": "h\nD6;6", "none.txt": ""}
     result = deliver("tue", {"phones.txt": "h\nD3;3", "same.txt": "h\nD2;2", **odd_names})
     assert_rows(result.table.read().select("b"), zip("1234"))
-    expected = [("phones.txt", 1, "accepted", 1), ("same.txt", 1, "already_imported", 1), ("a%41.txt", 1, "accepted", 1)]
+    expected = [(name, 1, "accepted", 1) for name in ("phones.txt", "a%41.txt")]
+    expected += [("same.txt", 1, "already_imported", 1)]
     expected += [("aA.txt", 1, "field_count", 0), ("_x.txt", None, "unreadable", 0), ("none.txt", 0, "accepted", 0)]
     assert_rows(import_report(result), expected)
 
@@ -85,7 +86,8 @@ def test_a_key_goes_to_the_first_accepted_file(spark, tmp_path):
     table.append(spark.sql("SELECT 'old' AS id, '' AS value"))
     folder = write_files(tmp_path / "in", {name: f"header\n{text}" for name, (text, _) in deliveries.items()})
     result = import_files(spark, "text", folder, table.path, ["id", "value"])
-    assert_rows(result.files.read().select("file_name", "outcome"), [(n, outcome) for n, (_, outcome) in deliveries.items()])
+    outcomes = [(name, outcome) for name, (_, outcome) in deliveries.items()]
+    assert_rows(result.files.read().select("file_name", "outcome"), outcomes)
     assert_rows(result.rejected.read().where("file_name = 'h'"), [("h", 2, "3;x", "key_exists")])
     again = import_files(spark, "text", folder, table.path, ["id", "value"])
     assert_rows(again.table.read().select("id"), zip(["old", "", *"1234"]))

@@ -178,7 +178,8 @@ def test_ledger_and_accounts_agree_after_every_month(spark, tmp_path, output):
 def test_late_rentals_are_listed_and_newer_months_still_settled(spark, tmp_path, output):
     def settle(name, *rentals):
         rows = [(rent_id, 1, datetime(2024, month, 1), datetime(2024, month, 1)) for rent_id, month in rentals]
-        return queries.settle_by_month(spark, write_data(tmp_path / name, accounts=[(1, Decimal(9))], rentals=rows), output)
+        data = write_data(tmp_path / name, accounts=[(1, Decimal(9))], rentals=rows)
+        return queries.settle_by_month(spark, data, output)
 
     settle("first", (1, 1), (2, 3))
     ledger = settle("second", (2, 3), (3, 1), (4, 2), (5, 4))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from spokeworks.roster.queries import scan_workbook_cells
 from spokeworks.sources.tables import Table
 from spokeworks.sources.xls import decode_xls
-from tests.support import assert_rows, select, write_data
+from tests.support import assert_rows, sample_data, select, write_data
 from tests.xls_writer import compound_file, record, section, workbook
 
 SHEETS = st.lists(st.lists(st.lists(st.none() | st.text(max_size=90), max_size=5), max_size=8), max_size=3)
@@ -82,3 +82,13 @@ def test_every_whole_sample_workbook_is_read(spark, sample, tmp_path):
     assert scan_workbook_cells(spark, sample, str(tmp_path)).where("col_no > 7").isEmpty()
     broken = select(sample, "SELECT file_name FROM roster_workbooks WHERE octet_length(content) < 1024")
     assert_rows(Table(spark, f"{tmp_path}/unreadable_workbooks").read().select("file_name"), broken)
+
+
+def test_known_cells_of_a_sample_workbook():
+    first = "SELECT content FROM roster_workbooks WHERE file_name = 'roster_00000_00.xls'"
+    ((content,),) = select(sample_data("sf0.001"), first)
+    rows = [
+        ["Department", "Student no.", "Name", "Sex", "Campus", "Dormitory", "Price"],
+        ["岚汐学院", "7100000000", "Heszelyn Heszefen", "M", "Thilerix Campus", "Plozezor Hall 11", "980"],
+    ]
+    assert decode_xls(content)[:14] == [(0, r, c, text) for r, row in enumerate(rows) for c, text in enumerate(row)]
