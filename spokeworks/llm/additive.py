@@ -44,12 +44,12 @@ class AdditiveModel:
         return sum((term.table.flat[term.cells(values)] for term in self.terms), np.full(len(values), self.intercept))
 
 
-def fit(values: np.ndarray, labels: np.ndarray, rounds: int, pairs: int) -> AdditiveModel:
+def fit(values: np.ndarray, labels: np.ndarray, cycles: int, pairs: int) -> AdditiveModel:
     """Boost the single features, then the ``pairs`` pairs that best explain what is left."""
     intercept = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     log_odds = np.full(len(labels), intercept)
     singles = _blank_terms(values, 1, BINS)
-    _boost(singles, values, labels, log_odds, rounds)
+    _boost(singles, values, labels, log_odds, cycles)
     chance = sigmoid(log_odds)
 
     def gain(term: Term) -> float:
@@ -58,7 +58,7 @@ def fit(values: np.ndarray, labels: np.ndarray, rounds: int, pairs: int) -> Addi
         return (_tree(residuals, term.totals(cells, chance * (1 - chance)), TREE_DEPTH) * residuals).sum()
 
     interactions = sorted(_blank_terms(values, 2, PAIR_BINS), key=gain, reverse=True)[:pairs]
-    _boost(interactions, values, labels, log_odds, rounds // 2)
+    _boost(interactions, values, labels, log_odds, cycles // 2)
     return AdditiveModel(intercept, (*singles, *interactions))
 
 
@@ -82,9 +82,9 @@ def _edges(column: np.ndarray, bins: int) -> np.ndarray:
     return np.union1d(np.quantile(column, steps), column.min() + steps * np.ptp(column))
 
 
-def _boost(terms: list[Term], values: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, rounds: int) -> None:
+def _boost(terms: list[Term], values: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, cycles: int) -> None:
     cells_of = [term.cells(values) for term in terms]
-    for _ in range(rounds):
+    for _ in range(cycles):
         for term, cells in zip(terms, cells_of):
             chance = sigmoid(log_odds)
             residuals, weights = term.totals(cells, labels - chance), term.totals(cells, chance * (1 - chance))

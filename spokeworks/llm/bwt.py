@@ -52,7 +52,7 @@ class Shards:
     def interleave(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows in the order of their first ``depth`` symbols, and how many each shares with the one before.
 
-        Rows that agree so far form a block. Each round steps back by one symbol from the rows in their present
+        Rows that agree so far form a block. Each pass steps back by one symbol from the rows in their present
         order, which orders the longer suffixes one symbol deeper. A block can split only if the block that it
         steps back from has just split, so all other rows rest.
         """

@@ -37,7 +37,7 @@ FEATURES = (
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, rounds: int = 30, pairs: int = 6
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, cycles: int = 30, pairs: int = 6
 ) -> additive.AdditiveModel:
     """Learn from at most ``max_rows`` documents that have a ``label`` (1 for good) in ``labels``.
 
@@ -47,7 +47,7 @@ def fit(
     measured = per_text(lambda texts: [matrix_to_lists(measure(texts))], "features array<double>")
     sample = labelled_sample(docs, labels, max_rows).withColumns(measured).select("draw", "label", "features")
     rows = sample.orderBy("draw", "features").limit(max_rows).toArrow()
-    return additive.fit(lists_to_matrix(rows["features"], len(FEATURES)), rows["label"].to_numpy(), rounds, pairs)
+    return additive.fit(lists_to_matrix(rows["features"], len(FEATURES)), rows["label"].to_numpy(), cycles, pairs)
 
 
 def score(model: additive.AdditiveModel, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

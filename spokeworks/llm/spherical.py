@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-ROUNDS = 8
+ITERATIONS = 8
 CELLS_PER_STEP = 1 << 22
 
 
@@ -22,7 +22,7 @@ def in_steps(vectors: np.ndarray, others: int) -> list[np.ndarray]:
 def centroids(vectors: np.ndarray, count: int, closest: float = 0.999) -> np.ndarray:
     """Spherical k-means, started from the first rows. Centroids with a cosine above ``closest`` become one."""
     found = _apart(vectors[:count], closest)
-    for _ in range(ROUNDS):
+    for _ in range(ITERATIONS):
         nearest = np.concatenate([(part @ found.T).argmax(1) for part in in_steps(vectors, len(found))])
         members = np.split(np.argsort(nearest, kind="stable"), np.cumsum(np.bincount(nearest)))
         found = _apart(unit_rows(np.array([vectors[rows].sum(0) for rows in members if len(rows)])), closest)

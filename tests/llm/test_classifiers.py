@@ -31,7 +31,7 @@ def held_out(report, spark, sample, table):
 def test_pairs_learn_what_single_features_cannot():
     values = np.random.default_rng(0).uniform(-1, 1, (4_000, 4))
     labels = (values[:, 1] * values[:, 3] > 0).astype(float)
-    plain, paired = (additive.fit(values[:3_000], labels[:3_000], rounds=60, pairs=pairs) for pairs in (0, 1))
+    plain, paired = (additive.fit(values[:3_000], labels[:3_000], cycles=60, pairs=pairs) for pairs in (0, 1))
     assert paired.terms[-1].features == (1, 3)
     assert ((plain.log_odds(values[3_000:]) > 0) == labels[3_000:]).mean() < 0.6
     assert ((paired.log_odds(values[3_000:]) > 0) == labels[3_000:]).mean() > 0.95
@@ -66,8 +66,8 @@ def test_languages_on_odd_rows_and_a_foreign_text(spark):
     training = with_clashing_columns(corpus(spark, [*rows, *ODD_ROWS, (2_000, "жук и ёж", "rare")], SCHEMA))
     model = language.fit_rejection(language.fit(training, sample_per_language=50), training)
     assert model.languages == ("aa", "oo", "rare") and len(model.centroids) > 3
-    cases = {spoken(-1, "aa"): "aa", spoken(-2, "oo").upper(): "oo", "ёж": "rare", prose(0, 90, "αβγδ", "ε"): "und"}
-    cases |= {spoken(-3, "aa") + spoken(-4, "oo", 120_000): "oo", None: "und", "": "und", "12 ... 🙂": "und"}
+    cases = {spoken(901, "aa"): "aa", spoken(902, "oo").upper(): "oo", "ёж": "rare", prose(0, 90, "αβγδ", "ε"): "und"}
+    cases |= {spoken(903, "aa") + spoken(904, "oo", 120_000): "oo", None: "und", "": "und", "12 ... 🙂": "und"}
     named = language.identify(model, with_clashing_columns(corpus(spark, [*enumerate(cases), (None, "")]))).collect()
     assert_rows([(row.text, row.lang_pred) for row in named], [*cases.items(), ("", "und")])
     for row in named:

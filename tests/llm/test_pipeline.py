@@ -19,7 +19,7 @@ def write_corpus(spark, folder, rows, labels):
 
 
 def test_each_stage_does_its_part(spark, tmp_path):
-    clean, passage = {n: prose(n, 40 + 3 * n) for n in range(80)}, prose(-1, 70)
+    clean, passage = {n: prose(n, 40 + 3 * n) for n in range(80)}, prose(999, 70)
     junk = {100 + n: f"{prose(n, 3).upper()}!! " * 30 for n in range(30)}
     quoting = {200 + n: f"{prose(200 + n, 90)}{mark}{passage}{mark}" for n, mark in enumerate(".,")}
     others = {300: clean[5], 301: clean[6].replace(" ", "  ", 2), 302: prose(302, 100_000), None: prose(303, 80)}
