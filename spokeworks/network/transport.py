@@ -1,7 +1,7 @@
 """A cheap flow over an undirected graph, with a proof of how cheap, by passing messages along the links.
 
-Every link is a pair of *arcs*, rows that swap ends in each round and so carry a node's numbers to its neighbour.
-A node keeps its own numbers on an arc to itself. A round is one shuffle of the arcs, and there are two kinds:
+Every link is a pair of *arcs*, rows that swap ends in each sweep and so carry a node's numbers to its neighbour.
+A node keeps its own numbers on an arc to itself. A sweep is one shuffle of the arcs, and there are two kinds:
 
 - *Pricing* is the primal-dual iteration of Pock and Chambolle ("Diagonal preconditioning for first order
   primal-dual algorithms", 2011). A node's price rises while it has something left to send, and a link's flow grows
@@ -30,15 +30,15 @@ from pyspark.sql import functions as F
 from spokeworks.network.edges import at_both_ends, both_ways
 from spokeworks.scratch import materialize, materialize_measured
 
-# Ship the rounds with the tasks, so that executors need not have this package installed.
+# Ship the sweeps with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOLERANCE = 0.25
 ARCS_PER_TASK = 500_000
 ARCS_PER_NODE = 50_000
-ROUNDS_PER_JOB = 16
-ROUNDS_PER_LOOK = 4
-# Pricing restarts from its running means after so many rounds, with steps that suit the flows found so far.
+SWEEPS_PER_JOB = 16
+SWEEPS_PER_LOOK = 4
+# Pricing restarts from its running means after so many sweeps, with steps that suit the flows found so far.
 FIRST_STRETCHES = (8, 8, 16, 16)
 ATTEMPTS = 30
 
@@ -65,8 +65,8 @@ def cheapest_flow(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     pricing = partial(_price, measured["short"], min(tolerance, 1) / 10)
     for attempt in range(ATTEMPTS):
         stretches = [16 + 8 * attempt] * (attempt + 1) if attempt else FIRST_STRETCHES
-        rounds = [partial(pricing, done, stretch) for stretch in stretches for done in range(stretch)]
-        priced, _ = graph.run(priced, rounds)
+        sweeps = [partial(pricing, done, stretch) for stretch in stretches for done in range(stretch)]
+        priced, _ = graph.run(priced, sweeps)
         settled, totals = graph.settle(priced)
         bound = max(bound, totals["bound"])
         logging.getLogger(__name__).info("a flow costs %.0f, and none costs less than %.0f", totals["cost"], bound)
@@ -81,13 +81,13 @@ def cheapest_flow(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
 class _Graph:
     tasks: int
 
-    def run(self, arcs: DataFrame, rounds: Sequence[Callable]) -> tuple[DataFrame, dict]:
-        """Play some rounds, and count the nodes in the states that settling waits for."""
+    def run(self, arcs: DataFrame, sweeps: Sequence[Callable]) -> tuple[DataFrame, dict]:
+        """Make some sweeps, and count the nodes in the states that settling waits for."""
         own, load = F.col("node") == F.col("peer"), F.col("load")
-        for first in range(0, len(rounds), ROUNDS_PER_JOB):
+        for first in range(0, len(sweeps), SWEEPS_PER_JOB):
             schema = arcs.schema.toNullable()
-            for play in rounds[first : first + ROUNDS_PER_JOB]:
-                arcs = arcs.repartition(self.tasks, "node").mapInArrow(partial(_round, play), schema)
+            for play in sweeps[first : first + SWEEPS_PER_JOB]:
+                arcs = arcs.repartition(self.tasks, "node").mapInArrow(partial(_sweep, play), schema)
             arcs, measured = materialize_measured(
                 arcs,
                 over=F.count_if(load > 0),
@@ -103,11 +103,11 @@ class _Graph:
         arcs, state = self.run(priced, [_make_whole])
         while state["over"] or state["lowered"]:
             staying = partial(_stay, 1 if state["over"] < state["under"] else -1)
-            arcs, state = self.run(arcs, [staying, *[_advance] * ROUNDS_PER_LOOK])
+            arcs, state = self.run(arcs, [staying, *[_advance] * SWEEPS_PER_LOOK])
             for look in count(1):
                 if not state["astray"]:
                     break
-                arcs, state = self.run(arcs, [_advance] * min(look * ROUNDS_PER_LOOK, ROUNDS_PER_JOB))
+                arcs, state = self.run(arcs, [_advance] * min(look * SWEEPS_PER_LOOK, SWEEPS_PER_JOB))
         cost = _link_flows(arcs).agg(F.zeroifnull(F.sum(F.abs("flow") * F.col("cost")))).first()[0]
         return arcs, state | {"cost": cost}
 
@@ -163,7 +163,7 @@ class _Nodes:
         return np.minimum.reduceat(values, self.starts)[self.of_arc]
 
 
-def _round(play: Callable[[Arcs, _Nodes], Arcs], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sweep(play: Callable[[Arcs, _Nodes], Arcs], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not (held := list(batches)):
         return
     table = pa.Table.from_batches(held).sort_by([("node", "ascending"), ("peer", "ascending")])

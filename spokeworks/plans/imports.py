@@ -156,7 +156,7 @@ def _taken_by_earlier_files(claims: DataFrame, key: list[str]) -> DataFrame:
     """The claims of files to keys that an earlier accepted file has.
 
     A file that is the earliest undecided one for all of its keys is accepted, and its rivals are out, which may
-    free other keys. So a round decides many files at once, and only contested keys go on to the next.
+    free other keys. So one pass decides many files at once, and only contested keys go on to the next.
     """
     taken = claims.limit(0)
     while True:
