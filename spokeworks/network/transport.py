@@ -190,17 +190,18 @@ def _price(short_link: float, jitter: float, done: int, stretch: int, arcs: Arcs
     pushed = before + step * slope
     flow = np.sign(pushed) * np.maximum(np.abs(pushed) - step * arcs["cost"] * (1 + jitter * noise), 0)
     price = price + nodes.total(before - 2 * flow) / (2 * nodes.total(step))
-    found = {"step": step, "level": level}
-    for name, value in (("flow", flow), ("price", price)):
-        found[f"mean_{name}"] = mean = value + (arcs[f"mean_{name}"] - value) * done / (done + 4)
-        found[name] = mean if done + 1 == stretch else value
-    return found
+    mean_flow = flow + (arcs["mean_flow"] - flow) * done / (done + 4)
+    mean_price = price + (nodes.own(arcs["mean_price"]) - price) * done / (done + 4)
+    if done + 1 == stretch:
+        flow, price = mean_flow, mean_price
+    return dict(flow=flow, price=price, mean_flow=mean_flow, mean_price=mean_price, step=step, level=level)
 
 
 def _make_whole(arcs: Arcs, nodes: _Nodes) -> Arcs:
     """Round the flows, leave each on one arc of its link, and load what is left over onto the own arcs."""
     flow = np.rint(arcs["flow"])
-    return {"flow": flow * (arcs["node"] <= arcs["peer"]), "load": -nodes.total(flow) * nodes.is_own}
+    load = -nodes.total(flow) * nodes.is_own
+    return {"flow": flow * (arcs["node"] <= arcs["peer"]), "load": load} | _lower(arcs, nodes)
 
 
 def _stay(sign: int, arcs: Arcs, nodes: _Nodes) -> Arcs:

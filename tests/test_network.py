@@ -150,7 +150,7 @@ def test_the_solver_that_plans_are_compared_with_is_exact(seed):
 
 
 def assert_near_the_optimum(data, plan, tolerance=0.25):
-    """A plan uses only real links, evens out every place, and costs little more than the cheapest."""
+    """A plan uses only real links, evens out every place, and costs little more than the least, which is returned."""
     times, surplus = defaultdict(list), Counter()
     for origin, dest, seconds in select(data, f"SELECT origin, dest, seconds FROM rides WHERE {MOVING}"):
         times[min(origin, dest), max(origin, dest)].append(seconds)
@@ -165,6 +165,7 @@ def assert_near_the_optimum(data, plan, tolerance=0.25):
         spent += bikes * cost.pop((min(a, b), max(a, b)))
     assert not any(surplus.values())
     assert least <= spent <= (1 + tolerance) * least
+    return least
 
 
 def scattered_places(draw):
@@ -193,9 +194,12 @@ def test_plans_are_near_the_optimum_whatever_the_shape(spark, tmp_path, monkeypa
 
 
 @pytest.mark.parametrize("data, tolerance", [("awkward", 0.02), ("sample", 0.25)])
-def test_plans_keep_their_tolerance(spark, request, data, tolerance):
+def test_plans_keep_their_tolerance_and_prove_it(spark, request, caplog, data, tolerance):
     data = request.getfixturevalue(data)
-    assert_near_the_optimum(data, queries.rebalancing_plan(spark, data, tolerance), tolerance)
+    with caplog.at_level("INFO", transport.__name__):
+        least = assert_near_the_optimum(data, queries.rebalancing_plan(spark, data, tolerance), tolerance)
+    cost, bound = caplog.records[-1].args
+    assert cost / (1 + tolerance) <= bound <= least + 1e-6
 
 
 @pytest.mark.parametrize(
