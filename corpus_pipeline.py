@@ -1,6 +1,10 @@
 """From raw documents to packed training sequences: filter, de-duplicate twice, mix and pack.
 
 Each stage takes what the one before it kept. All but the last return the columns of the documents.
+
+Texts of any length are read whole, and a null text is treated like an empty one. Nulls in other columns, and
+further columns of any name, pass through; a null source is a source of its own. Of repeated rows, and of all texts
+without words, the second stage keeps one. An empty table gives an empty result at every stage.
 """
 
 from __future__ import annotations
