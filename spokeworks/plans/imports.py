@@ -62,7 +62,7 @@ def ingest_files(
         rows = materialize(with_fields(lines.selectExpr("file_name", "position AS line_no", "line"), separator))
         rejected = count != len(columns)
     rows = rows.withColumns(named | {"field_count": count, "rejected": rejected}).drop("fields")
-    return Ingested(rows, files)
+    return Ingested(rows, files.groupBy("file_name").agg(F.max("reason").alias("reason")))
 
 
 def import_files(
