@@ -14,7 +14,7 @@ import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
 from spokeworks.llm.additive import sigmoid
-from spokeworks.llm.texts import Texts, offsets_of, owners_of, ranges, span_hashes
+from spokeworks.llm.texts import Texts, changes, offsets_of, owners_of, ranges, span_hashes
 
 STEM_LETTERS = 4
 MAX_EMBEDDINGS = 1 << 17
@@ -48,13 +48,13 @@ class Network:
     output_bias: np.ndarray
 
     def log_odds(self, words: Texts) -> np.ndarray:
-        _, windows, starts = self._windows(self._rows(words), np.diff(words.offsets))
+        _, windows, starts = self._windows(words)
         strongest = np.maximum.reduceat(self.filters @ windows.T, starts, axis=1).T
         return np.maximum(strongest + self.filter_bias, 0).astype(float) @ self.output + self.output_bias
 
-    def gradients(self, rows: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+    def gradients(self, words: Texts, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
         """Of the summed log loss: for the four dense layers, and for some rows of the embeddings."""
-        padded, windows, starts = self._windows(rows, sizes)
+        padded, windows, starts = self._windows(words)
         responses = self.filters @ windows.T
         peaks = np.array([part.argmax(1) for part in np.split(responses, starts[1:], axis=1)]) + starts[:, None]
         pooled = np.maximum(responses[np.arange(len(responses)), peaks] + self.filter_bias, 0)
@@ -65,16 +65,16 @@ class Network:
         touched = padded[peaks[:, :, None] + np.arange(WIDEST)].reshape(-1, 2)
         return [of_filters, at_peaks.sum(0), errors @ pooled, errors.sum(keepdims=True)], touched, of_words
 
-    def _rows(self, words: Texts) -> np.ndarray:
-        return self.hashes.get_indexer(words.data.view(np.uint32)).astype(np.int32).reshape(-1, 2)
-
-    def _windows(self, rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows with blanks after each text, the embedded window at each position, and where the texts start."""
+    def _windows(self, words: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's two rows, with blanks after each text; the window at each position; and where texts start."""
+        rows = self.hashes.get_indexer(words.data.view(np.uint32)).astype(np.int32).reshape(-1, 2)
+        sizes = np.diff(words.offsets)
         offsets = offsets_of(sizes + WIDEST)
         padded = np.full((offsets[-1] + WIDEST, 2), -1, np.int32)
         padded.view(np.int64)[ranges(offsets[:-1], sizes)] = rows.view(np.int64)
         embedded = self.embeddings.take(padded[:, 0], axis=0) + self.embeddings.take(padded[:, 1], axis=0)
         windows = sliding_window_view(embedded.ravel(), WIDEST * DIMENSIONS)[::DIMENSIONS].copy()
+        # The windows of the last blanks would reach into the next text.
         windows[offsets[1:, None] - np.arange(1, WIDEST)] = 0
         return padded, windows, offsets[:-1]
 
@@ -83,14 +83,14 @@ def fit(words: Texts, labels: np.ndarray, epochs: int, seed: int = 0) -> Network
     """Train by backpropagation: Adam for the dense layers, plain gradient steps for the embeddings."""
     random = np.random.default_rng(seed)
     network = _initial(words, labels, random)
-    rows, sizes = network._rows(words), np.diff(words.offsets)
+    sizes = np.diff(words.offsets)
     layers = [network.filters, network.filter_bias, network.output, network.output_bias]
     means, squares = [np.zeros_like(layer) for layer in layers], [np.zeros_like(layer) for layer in layers]
     steps = max(MIN_STEPS, epochs * len(words) // BATCH_TEXTS) if len(words) else 0
     for step in range(1, steps + 1):
         batch, pace = random.integers(len(words), size=BATCH_TEXTS), min(1, 2 - 2 * step / steps)
-        batch_rows = rows[ranges(words.offsets[batch], sizes[batch])]
-        dense, touched, of_words = network.gradients(batch_rows, sizes[batch], labels[batch])
+        texts = Texts(words.data[ranges(words.offsets[batch], sizes[batch])], offsets_of(sizes[batch]))
+        dense, touched, of_words = network.gradients(texts, labels[batch])
         for layer, gradient, mean, square in zip(layers, dense, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
@@ -105,17 +105,32 @@ def _initial(words: Texts, labels: np.ndarray, random: np.random.Generator) -> N
 
     From a wholly random start, max pooling would send most gradients to chance words of the long texts.
     """
-    pairs = np.unique(np.repeat(owners_of(words.offsets), 2) | words.data.view(np.uint32).astype(np.int64) << 31)
-    hashes, first, seen = np.unique(pairs >> 31, return_index=True, return_counts=True)
-    positive = np.add.reduceat(labels[pairs & (2**31 - 1)], first)
-    kept = np.argsort(-seen, kind="stable")[: min(MAX_EMBEDDINGS, np.count_nonzero(seen > 1))]
-    seen, positive, prior = seen[kept], positive[kept], (labels.sum() + 1) / (len(labels) + 2)
-    embeddings = np.zeros((len(kept) + 1, DIMENSIONS), np.float32)
-    embeddings[:-1] = random.normal(0, 0.01, (len(kept), DIMENSIONS))
+    (hashes, seen, positive), prior = _commonest_hashes(words, labels), (labels.sum() + 1) / (len(labels) + 2)
+    embeddings = np.zeros((len(hashes) + 1, DIMENSIONS), np.float32)
+    embeddings[:-1] = random.normal(0, 0.01, (len(hashes), DIMENSIONS))
     embeddings[:-1, 0] = 4 * np.maximum((positive - prior * seen) / (seen + 4) / (1 - prior), 0) ** 2
     filters = (random.normal(0, 0.3, _filter_mask().shape) * _filter_mask()).astype(np.float32)
     blank = np.zeros(len(filters), np.float32)
-    return Network(pd.Index(hashes[kept].astype(np.uint32)), embeddings, filters, blank, blank.copy(), np.zeros(1) - 2)
+    return Network(hashes, embeddings, filters, blank, blank.copy(), np.zeros(1) - 2)
+
+
+def _commonest_hashes(words: Texts, labels: np.ndarray) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    """The hashes that several texts share, and how many texts and how many positive ones have each."""
+
+    def once_per_text(block: Texts) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.sort(owners_of(2 * block.offsets) << 32 | block.data.view(np.uint32))
+        pairs = pairs[changes(pairs)]
+        return pairs >> 32, pairs.astype(np.uint32)
+
+    listed = np.concatenate([np.empty(0, np.uint32), *(once_per_text(block)[1] for _, block in words.blocks())])
+    listed.sort()
+    hashes, repeats = np.unique(listed[~changes(listed)], return_counts=True)
+    kept = np.argsort(-repeats, kind="stable")[:MAX_EMBEDDINGS]
+    hashes, positive = pd.Index(hashes[kept]), np.zeros(len(kept) + 1)
+    for rows, block in words.blocks():
+        texts, found = once_per_text(block)
+        np.add.at(positive, hashes.get_indexer(found), labels[rows][texts])
+    return hashes, repeats[kept] + 1, positive[:-1]
 
 
 def _filter_mask() -> np.ndarray:

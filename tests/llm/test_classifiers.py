@@ -79,7 +79,7 @@ def test_gradients_match_finite_differences():
     words, labels = convnet.hashed_words(texts_of(spoken(n % 5, "aa", 9 + n) for n in range(8))), np.arange(8) % 2.0
     network = convnet.fit(words, labels, epochs=1)
     network.output[:] = np.random.default_rng(0).normal(0, 0.1, len(network.output))
-    dense, *_ = network.gradients(network._rows(words), np.diff(words.offsets), labels)
+    dense, *_ = network.gradients(words, labels)
 
     def loss_after(layer, change):
         layer += change
