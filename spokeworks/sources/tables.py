@@ -4,6 +4,9 @@ Spark writes the rows of every change to a new folder under ``data/``. A small J
 then names the folders that make up the table. Readers go by the newest such file, so they see the table
 before a change or after it, never in between, and a job that dies leaves only a folder that nothing names.
 Nothing is overwritten or deleted. A table has one writer at a time.
+
+A job that changes few keys of a large table writes only their rows, as a *revision*. For each key, readers then
+take the rows of the last folder that has it.
 """
 
 from __future__ import annotations
