@@ -98,7 +98,7 @@ def with_repeated_spans(
             calm, strings = _split_off_crowds(distinct, windows, crowded_bytes)
             bucket = F.pmod(F.xxhash64("minimiser"), F.lit((measured["size"] or 0) // BUCKET_BYTES + 1))
             found.append(segments.join(distinct, PLACE, "left_anti").select(*PLACE, "end"))
-            found.append(search(calm.select(bucket.alias("bucket"), *PLACE, "text", "copies")))
+            found.append(materialize(search(calm.select(bucket.alias("bucket"), *PLACE, "text", "copies"))))
             windows = windows.narrowed()
         spans = reduce(DataFrame.union, found).groupBy("doc", "version")
         spans = materialize(spans.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
