@@ -23,7 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeworks.llm.corpus import boxed, releasing_shuffles
@@ -91,17 +91,18 @@ def with_repeated_spans(
             segments = materialize(_shared_segments(strings, windows))
             distinct, measured = materialize_measured(
                 segments.groupBy("minimiser", "text")
-                .agg(F.min(F.struct(*PLACE)).alias("first"), F.sum("copies").alias("copies"))
+                .agg(F.min(F.struct(*PLACE, "end")).alias("first"), F.sum("copies").alias("copies"))
                 .select("minimiser", "first.*", "text", "copies"),
                 size=F.sum(F.length("text")),
             )
             calm, strings = _split_off_crowds(distinct, windows, crowded_bytes)
             bucket = F.pmod(F.xxhash64("minimiser"), F.lit((measured["size"] or 0) // BUCKET_BYTES + 1))
-            found.append(segments.join(distinct, PLACE, "left_anti").select(*PLACE, "end"))
-            found.append(materialize(search(calm.select(bucket.alias("bucket"), *PLACE, "text", "copies"))))
+            searched = materialize(search(calm.select(bucket.alias("bucket"), *PLACE, "text", "copies")))
+            found += [_listed(searched, 0), _listed(segments, windows.anchor), _listed(distinct, windows.anchor, True)]
             windows = windows.narrowed()
-        spans = reduce(DataFrame.union, found).groupBy("doc", "version")
-        spans = materialize(spans.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+        listed, firsts = (F.collect_list(F.when(F.col("is_first") == flag, F.col("span"))) for flag in (False, True))
+        by_document = reduce(DataFrame.union, found).groupBy("doc", "version")
+        spans = materialize(by_document.agg(F.transform(F.array_except(listed, firsts), _parsed).alias("spans")))
     return rows.join(spans, ["doc", "version"], "left")
 
 
@@ -137,6 +138,20 @@ def removal(units: Units, removed: np.ndarray) -> tuple:
     )
 
 
+def _listed(spans: DataFrame, anchor: int, is_first: bool = False) -> DataFrame:
+    """Each range as a ``span`` of text, since Spark subtracts arrays of structs in quadratic time.
+
+    The ``anchor`` that a range was cut by keeps equal ranges of different cuts apart.
+    """
+    span = F.concat_ws(" ", "start", "end", F.lit(anchor))
+    return spans.select("doc", "version", span.alias("span"), F.lit(is_first).alias("is_first"))
+
+
+def _parsed(span: Column) -> Column:
+    numbers = F.split(span, " ").cast("array<long>")
+    return F.struct(numbers[0].alias("start"), numbers[1].alias("end"))
+
+
 def _shared_segments(strings: DataFrame, windows: Windows) -> DataFrame:
     """``minimiser``, place, ``end``, ``text`` and ``copies`` of the segments whose minimiser recurs anywhere."""
 
@@ -185,7 +200,7 @@ def _split_off_crowds(segments: DataFrame, windows: Windows, limit: int) -> tupl
     if not count:
         return segments, None
     calm, rest = (lookup(segments, crowded, ["minimiser"], PLACE, how) for how in ("left_anti", "left_semi"))
-    return calm, rest.drop("minimiser")
+    return calm, rest.drop("minimiser", "end")
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
