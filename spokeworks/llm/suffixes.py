@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,11 +95,13 @@ def _transform_shard(segments: pa.Table) -> pa.Table:
     symbols, order = bwt.transform(Texts.of(segments["text"]))
     strings = segments.select([*PLACE, "copies"]).take(order).to_struct_array().combine_chunks()
     listed = pa.ListArray.from_arrays([0, len(strings)], strings)
-    return pa.table({"bucket": segments["bucket"][:1], "transform": [symbols.tobytes()], "strings": listed})
+    packed = zstandard.compress(symbols.tobytes(), level=1)
+    return pa.table({"bucket": segments["bucket"][:1], "transform": [packed], "strings": listed})
 
 
 def _repeated_intervals(bucket: pa.Table, length: int) -> pa.Table:
-    shards = bwt.Shards.of([np.frombuffer(raw, np.uint16) for raw in bucket["transform"].to_pylist()])
+    transforms = map(zstandard.decompress, bucket["transform"].to_pylist())
+    shards = bwt.Shards.of([np.frombuffer(symbols, np.uint16) for symbols in transforms])
     strings = pa.Table.from_struct_array(bucket["strings"].combine_chunks().flatten())
     order, common = shards.interleave(length)
     string, left = shards.locate()
