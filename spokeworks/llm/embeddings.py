@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from spokeworks.llm import proximity, spherical
 from spokeworks.llm.corpus import lowest_draws, releasing_shuffles, smallest_reachable, uniform
-from spokeworks.llm.texts import lists_to_matrix, offsets_of
+from spokeworks.llm.shards import Sharding, unit_vectors
+from spokeworks.llm.texts import offsets_of
 from spokeworks.network.components import least_members
 from spokeworks.operators.joins import lookup
 from spokeworks.scratch import materialize
@@ -38,7 +39,7 @@ WIDENINGS = 2
 
 @dataclass(frozen=True)
 class Index:
-    """The shape of the graph. Centroids are fitted on at most ``sample_values`` numbers' worth of vectors."""
+    """The shape of the graph. ``max_centroids`` and ``sample_values`` bound each fit in the tree of centroids."""
 
     shard_size: int = 1_000
     overlap: int = 3
@@ -123,20 +124,17 @@ class _Space:
         described = self.nodes.join(counts, "node", "left").join(components, "node")
         return described.select("digest", n_links.alias("n_links"), "component_id", F.lit(recall).alias("recall"))
 
-    def _sample(self, size: int, seed: int) -> pa.Table:
-        drawn = lowest_draws(self.nodes, uniform("digest", F.lit(seed)), size, self.count)
-        return drawn.select("node", "vector").toArrow()
-
     def _brute_force(self, size: int) -> DataFrame:
         """``node`` and ``true_links`` for the vectors of a sample that have any, from one pass over all vectors."""
-        sample, width, threshold = self._sample(size, seed=1), self.width, self.threshold
-        audited, queries = sample["node"].to_numpy(), _unit_vectors(sample["vector"], width)
+        drawn = lowest_draws(self.nodes, uniform("digest", F.lit(1)), size, self.count)
+        sample, width, threshold = drawn.select("node", "vector").toArrow(), self.width, self.threshold
+        audited, queries = sample["node"].to_numpy(), unit_vectors(sample["vector"], width)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             links = np.zeros(len(audited), np.int64)
             for batch in batches:
                 for rows in map(batch.take, spherical.in_steps(np.arange(len(batch)), len(audited))):
-                    query, other = np.nonzero(queries @ _unit_vectors(rows["vector"], width).T >= threshold)
+                    query, other = np.nonzero(queries @ unit_vectors(rows["vector"], width).T >= threshold)
                     differ = audited[query] != rows["node"].to_numpy()[other]
                     np.add.at(links, query[differ], rows["copies"].to_numpy()[other[differ]])
             yield pa.record_batch({"node": audited[links > 0], "links": links[links > 0]})
@@ -146,30 +144,9 @@ class _Space:
 
     def _assigned(self, index: Index) -> DataFrame:
         """The nodes with their ``shards``, and whether they lie in the ``core`` of their only one."""
-        width, reach = self.width, math.sqrt(2 - 2 * self.threshold)
-        wanted = min(index.max_centroids, self.count // index.shard_size * index.overlap + 1)
-        sample = self._sample(max(1, min(20 * wanted, index.sample_values // width)), seed=0)
-        drawn = _unit_vectors(sample["vector"], width).astype(np.float32)
-        # Several centroids inside one group of near copies would tear it apart.
-        centroids = spherical.unit_rows(spherical.centroids(drawn, wanted, closest=1 - 2 * reach**2).astype(float))
-        half_link = math.sqrt((1 + self.threshold) / 2) + 1e-9
-
-        def nearest(vectors: np.ndarray) -> pa.Array:
-            cosines = vectors @ centroids.T
-            shards = np.argpartition(-cosines, min(index.overlap, len(centroids)) - 1, axis=1)[:, : index.overlap]
-            distances = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(cosines, shards, axis=1), 0))
-            # The centroid nearest to the middle of a link is never more than the link's length further away.
-            useful = distances <= distances.min(1, keepdims=True) + reach + 1e-6
-            lists = pa.ListArray.from_arrays(offsets_of(useful.sum(1)), shards[useful])
-            in_core = (cosines.max(1) >= half_link) & (useful.sum(1) == 1)
-            return pa.StructArray.from_arrays([lists, in_core], ["shards", "core"])
-
-        def assign(vectors: pa.Array) -> pa.Array:
-            units = _unit_vectors(vectors, width)
-            return pa.concat_arrays([nearest(part) for part in spherical.in_steps(units, len(centroids))])
-
-        placed = self.nodes.withColumn("place", F.arrow_udf(assign, "shards array<long>, core boolean")("vector"))
-        return materialize(placed.select("node", F.col("digest")[0].alias("rank"), "vector", "copies", "place.*"))
+        sharding = Sharding(self.width, self.threshold, index.overlap, index.max_centroids, index.sample_values)
+        nodes = self.nodes.select("node", F.col("digest")[0].alias("rank"), "vector", "copies")
+        return sharding.assign(nodes, self.count, wanted=self.count // index.shard_size * index.overlap + 1)
 
     def _members(self, index: Index) -> DataFrame:
         """The nodes once per ``shard``, with their ``part`` and how many of the shard's first parts it ``meets``.
@@ -186,8 +163,7 @@ class _Space:
         )
         outer, inner = F.col("outer"), F.col("inner")
         inside = core & (inner > 0)
-        # The layout has one row per centroid at most.
-        return members.join(F.broadcast(layout), "shard").withColumns(
+        return lookup(members, materialize(layout), ["shard"], spread_by=["node"]).withColumns(
             {
                 "part": F.when(inside, outer + F.pmod("rank", inner)).otherwise(F.pmod("rank", outer)),
                 "meets": F.when(inside, outer).otherwise(outer + inner),
@@ -201,7 +177,7 @@ class _Space:
 
         def build(part: pa.Table) -> pa.Table:
             part = part.sort_by("rank")
-            rough = _unit_vectors(part["vector"], width).astype(np.float32)
+            rough = unit_vectors(part["vector"], width).astype(np.float32)
             adjacency = proximity.build(rough, index.degree, index.beam)
             linked = adjacency != proximity.NONE
             lists = pa.ListArray.from_arrays(offsets_of(linked.sum(1)), part["node"].to_numpy()[adjacency[linked]])
@@ -227,7 +203,7 @@ class _Space:
 
 def _links(rows: pa.Table, width: int, threshold: float, beam: int) -> pa.Table:
     """Search one part for its own vectors, or two parts for each other's, and verify what is found."""
-    vectors, nodes, part = _unit_vectors(rows["vector"], width), rows["node"].to_numpy(), rows["part"].to_numpy()
+    vectors, nodes, part = unit_vectors(rows["vector"], width), rows["node"].to_numpy(), rows["part"].to_numpy()
     shard, low, high = (rows[name][0].as_py() for name in ("shard", "low", "high"))
     rough, found = vectors.astype(np.float32), np.zeros((len(rows), len(rows)), bool)
     # The search may pass through nodes a little out of range, which robust pruning can leave as the only way.
@@ -267,8 +243,3 @@ def _recall(true_links: DataFrame, counts: DataFrame) -> float:
     links = F.zeroifnull("links")
     shares = F.least(F.sum(links) / F.sum("true_links"), F.avg(links / F.col("true_links")), F.lit(1.0))
     return true_links.join(counts, "node", "left").agg(F.round(shares, 6)).first()[0]
-
-
-def _unit_vectors(lists: pa.Array, width: int) -> np.ndarray:
-    vectors = lists_to_matrix(lists, width).astype(float)
-    return spherical.unit_rows(vectors / np.abs(vectors).max(1, keepdims=True))

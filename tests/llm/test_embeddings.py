@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeworks.llm import embeddings, proximity, queries
+from spokeworks.llm.shards import Sharding
 from spokeworks.llm.spherical import unit_rows
 from tests.llm.support import corpus, corpus_database, least_reachable, with_clashing_columns
 from tests.support import assert_rows
@@ -52,6 +53,32 @@ def test_links_at_the_threshold_and_in_a_group_that_overflows_its_shard(spark):
     assert found[0, 4] >= 0.95
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_tree_of_centroids_keeps_shards_small_when_one_fit_cannot(spark):
+    vector = F.array(*[F.xxhash64("id", F.lit(axis)) % 1_000 / 1e3 for axis in range(16)])
+    nodes = spark.range(5_000).select(F.col("id").alias("node"), F.xxhash64("id").alias("rank"), vector.alias("vector"))
+    sharding = Sharding(width=16, threshold=0.95, overlap=2, max_centroids=5, sample_values=10_000)
+    placed = sharding.assign(nodes, count=5_000, wanted=100).toPandas()
+    assert sorted(placed["node"]) == list(range(5_000))
+    assert placed["shards"].map(lambda shards: 1 <= len(set(shards)) == len(shards) <= 2).all()
+    assert placed["shards"].explode().value_counts().max() < 400
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_tree_of_centroids_finds_the_links_and_counts_each_once(spark):
+    random = np.random.default_rng(3)
+    base = unit_rows(random.standard_normal((800, 64)))
+    group = partners(base[[0] * 700], np.full(700, 0.998), random)
+    vectors = np.vstack([base, partners(base[1:], random.uniform(0.94, 0.99, 799), random), group])
+    ids = list(range(len(vectors)))
+    table, index = corpus(spark, zip(ids, vectors.tolist()), SCHEMA), embeddings.Index(shard_size=150, max_centroids=10)
+    links = np.array(sorted(embeddings.near_duplicates(table, index=index).collect()))[:, 1]
+    true_links = np.array(brute_force(ids, vectors))[:, 1]
+    assert (links <= true_links).all()
+    assert (links[-700:] == 700).all()
+    assert links[1:800].sum() >= 0.9 * true_links[1:800].sum()
+
+
 def test_a_failed_audit_widens_the_search_and_at_last_warns(spark, monkeypatch):
     random = np.random.default_rng(2)
     base = unit_rows(random.standard_normal((300, 64)))
