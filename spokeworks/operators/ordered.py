@@ -92,9 +92,14 @@ def next_row(*columns: str) -> Scan:
 
 @dataclass(frozen=True)
 class Histories:
-    """Rows cut into slices along ``key`` and ``order``."""
+    """Rows cut into slices along ``key`` and ``order``.
+
+    ``ends`` lists each slice's first and last key, the only ones that it can share with others. That is at most
+    two rows per shuffle partition, so they and their summaries may be broadcast.
+    """
 
     sliced: DataFrame
+    ends: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
     slices: int
@@ -105,7 +110,9 @@ class Histories:
         """``key`` holds no nulls and ``order`` has no ties within a key."""
         # Range bounds come from a sample, so the slices are checkpointed to be the same for every reader.
         sliced = checkpoint(rows.repartitionByRange(*key, *order).withColumn(SLICE, F.spark_partition_id()))
-        return cls(sliced, tuple(key), tuple(order), max(1, sliced.rdd.getNumPartitions()))
+        outermost = F.array_distinct(F.array(F.min(F.struct(*key)), F.max(F.struct(*key))))
+        ends = sliced.groupBy(SLICE).agg(outermost.alias("_keys")).select(SLICE, F.inline("_keys"))
+        return cls(sliced, ends, tuple(key), tuple(order), max(1, sliced.rdd.getNumPartitions()))
 
     @property
     def rows(self) -> DataFrame:
@@ -118,7 +125,6 @@ class Histories:
     def scan(self, **scans: Scan) -> Histories:
         """Add one column per scan. A further call may build on the columns of this one."""
         local = self.by_slice().withColumns({name: scan.within(self._inside) for name, scan in scans.items()})
-        # A slice shares only its first and its last key with others: at most two rows per shuffle partition.
         joined = local.join(F.broadcast(self._carried(scans)), [SLICE, *self.key], "left")
         merged = [scan.merge(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()]
         return replace(self, sliced=joined.select(*self.sliced.columns, *merged), gathered=True)
@@ -137,9 +143,11 @@ class Histories:
             .withColumns({"_run": F.sum(opens).over(_so_far(self._inside)), "_last": is_last})
             .groupBy(SLICE, *self.key, "_run")
             .agg(F.bool_or("_last").alias("_last"), *reduced)
+            .join(F.broadcast(self.ends.withColumn("_outer", F.lit(True))), [SLICE, *self.key], "left")
         )
         # A slice's run number 0 is the rest of a run that began in an earlier slice.
-        at_an_end, in_order = F.col("_last") | (run == 0), Window.partitionBy(*self.key).orderBy(SLICE, run)
+        at_an_end = F.col("_outer").isNotNull() & (F.col("_last") | (run == 0))
+        in_order = Window.partitionBy(*self.key).orderBy(SLICE, run)
         joined_up = (
             pieces.where(at_an_end)
             .withColumn("_whole", F.count_if(run > 0).over(in_order))
@@ -153,14 +161,12 @@ class Histories:
         return Window.partitionBy(SLICE, *self.key).orderBy(*self.order)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each slice of a key that spans several gets from the others."""
-        order, of_key = F.struct(*self.order), Window.partitionBy(*self.key)
-        in_order = of_key.orderBy(SLICE)
+        """What the keys at each slice's ends get from the other slices."""
+        order, in_order = F.struct(*self.order), Window.partitionBy(*self.key).orderBy(SLICE)
         across = [scan.across(F.col(name), in_order).alias(f"_carried_{name}") for name, scan in scans.items()]
         return (
-            self.sliced.groupBy(SLICE, *self.key)
+            self.sliced.join(F.broadcast(self.ends), [SLICE, *self.key], "left_semi")
+            .groupBy(SLICE, *self.key)
             .agg(*[scan.summary(order).alias(name) for name, scan in scans.items()])
-            .select(SLICE, *self.key, F.count("*").over(of_key).alias("_spans"), *across)
-            .where(F.col("_spans") > 1)
-            .drop("_spans")
+            .select(SLICE, *self.key, *across)
         )

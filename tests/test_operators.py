@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from spokeworks.operators import joins, ordered
 from spokeworks.operators.counters import limit_crossings
+from spokeworks.operators.intake import touched_by
 from spokeworks.operators.keys import first_per_key
 from spokeworks.operators.ordered import Histories
 from spokeworks.operators.quantiles import exact_percentiles
 from spokeworks.operators.ranking import latest_values
 from spokeworks.operators.updates import merge, update, with_null_columns
 from spokeworks.session import local_rows, settings
-from tests.support import assert_rows, physical_plan
+from spokeworks.sources.tables import Table
+from tests.support import assert_rows, physical_plan, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -40,6 +42,15 @@ def test_repeats_are_dropped_before_the_shuffle(events):
         assert [line.split()[-1] for line in limits] == ["Final", "Partial"]
 
 
+def test_a_one_row_batch_shuffles_only_its_own_part_of_a_large_state(spark, tmp_path):
+    state = Table(spark, str(tmp_path / "state"))
+    for revision in (1, 2):
+        state.revise(spark.range(20_000).withColumn("revision", F.lit(revision)), ["id"])
+    concerned = touched_by(state, spark.range(7, 8), ["id"])
+    assert shuffled_rows(concerned) < 10
+    assert_rows(concerned, [(7, 2)])
+
+
 def test_scans_equal_plain_windows(events):
     v, window = F.col("v"), Window.partitionBy("k").orderBy("t")
     histories = Histories.of(events, ["k"], ["t"])
@@ -62,6 +73,14 @@ def test_scans_equal_plain_windows(events):
     assert largest_share(histories.by_slice()) < 0.2
 
 
+def test_only_the_keys_at_the_ends_of_slices_are_summarised(spark):
+    short_histories = spark.range(6_000).select((F.col("id") % 3_000).alias("k"), F.col("id").alias("t"))
+    histories = Histories.of(short_histories, ["k"], ["t"])
+    moved = shuffled_rows(histories.scan(total=ordered.running_sum(F.col("t"))).rows)
+    # Per slice: one row for its ends, and two summaries that are each grouped and then put in order.
+    assert 6_000 < moved <= 6_000 + 5 * histories.slices
+
+
 def test_runs_are_joined_up_across_any_number_of_slices(events):
     expected = []
     for (key, _), run in groupby(sorted(events.collect()), key=lambda row: (row.k, row.v)):
