@@ -5,6 +5,10 @@ adjacency lists from all of its shards are united. Every vector is then searched
 medoid along the united edges, and what is found is verified in double precision. At the end an audit compares
 the links of a sample with brute force, and the search is repeated more widely if it missed too many.
 
+The more shards and levels there are, the more often the ends of a link share no shard, and where links are rare the
+audit sees too few to tell. Then, and after a failed audit, *probes* set the overlap: made-up partners of real vectors,
+as far from them as a link allows. Vectors join ever more shards until enough probes share one with their partner.
+
 An oversized shard is dealt into parts, and every part is searched for the vectors of every other. That would be
 quadratic in a huge group of near copies. But the vectors within half the angle of a link from the centroid, the
 *core*, are all linked by the triangle inequality, so parts of a core need no search among themselves. Links are
@@ -28,18 +32,26 @@ from pyspark.sql import functions as F
 from spokeworks.llm import proximity, spherical
 from spokeworks.llm.corpus import lowest_draws, releasing_shuffles, smallest_reachable, uniform
 from spokeworks.llm.shards import Sharding, unit_vectors
-from spokeworks.llm.texts import offsets_of
+from spokeworks.llm.texts import matrix_to_lists, offsets_of
 from spokeworks.network.components import least_members
 from spokeworks.operators.joins import lookup
-from spokeworks.scratch import materialize
+from spokeworks.scratch import materialize, materialize_counted
 from spokeworks.session import local_rows
 
 WIDENINGS = 2
+AUDITED_SHARE = 0.01
+AUDIT_BLOCK_VALUES = 2_000_000
+# A search that misses a tenth of the links gets past so many linked vectors unnoticed less than once in twenty times.
+MIN_AUDITED = 30
+PROBES = 2_000
 
 
 @dataclass(frozen=True)
 class Index:
-    """The shape of the graph. ``max_centroids`` and ``sample_values`` bound each fit in the tree of centroids."""
+    """The shape of the graph. ``max_centroids`` and ``sample_values`` bound each fit in the tree of centroids.
+
+    ``overlap`` and ``beam`` are where the search starts; they grow if it would miss too many links.
+    """
 
     shard_size: int = 1_000
     overlap: int = 3
@@ -62,8 +74,10 @@ def near_duplicates(
     """Link the rows of (``vec_id``, ``embedding``) whose cosine is at least ``threshold``; none below is linked.
 
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id reachable),
-    ``kept`` (whether that is its own) and ``recall``: the share of their true links that ``audit_size`` vectors
-    got. A warning says if widening the search didn't bring that to ``min_recall``.
+    ``kept`` (whether that is its own) and ``recall``: the share of their true links that the audited vectors got.
+    Those are about a hundredth of the distinct vectors, or ``audit_size`` if that is more. A warning says if widening
+    the search didn't bring the share to ``min_recall``. ``recall`` is null, for unmeasured, if the audit left some
+    vectors out and met fewer than ``MIN_AUDITED`` that have a link.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors link
     only with others of their length. Repeated rows link with each other. Null ids name no component and are never
@@ -111,8 +125,13 @@ class _Space:
 
     def linked(self, index: Index, min_recall: float, audit_size: int) -> DataFrame:
         true_links = self._brute_force(audit_size)
-        for _ in range(WIDENINGS + 1):
-            found = materialize(self._search(index))
+        measured = audit_size >= self.count or true_links.count() >= MIN_AUDITED
+        for failures in range(WIDENINGS + 1):
+            if failures or not measured:
+                index, assigned = self._probed(index, min_recall)
+            else:
+                assigned = self._assigned(index)
+            found = materialize(self._search(assigned, index))
             counts = found.groupBy("node").agg(F.sum("links").alias("links"))
             if (recall := _recall(true_links, counts)) >= min_recall:
                 break
@@ -122,12 +141,21 @@ class _Space:
         components = smallest_reachable(self.nodes, found.select(F.col("node").alias("a"), F.col("root").alias("b")))
         n_links = F.col("copies") - 1 + F.zeroifnull("links")
         described = self.nodes.join(counts, "node", "left").join(components, "node")
-        return described.select("digest", n_links.alias("n_links"), "component_id", F.lit(recall).alias("recall"))
-
-    def _brute_force(self, size: int) -> DataFrame:
-        """``node`` and ``true_links`` for the vectors of a sample that have any, from one pass over all vectors."""
-        drawn = lowest_draws(self.nodes, uniform("digest", F.lit(1)), size, self.count)
-        sample, width, threshold = drawn.select("node", "vector").toArrow(), self.width, self.threshold
+        reported = F.lit(recall if measured else None).cast("double")
+        return described.select("digest", n_links.alias("n_links"), "component_id", reported.alias("recall"))
+
+    def _brute_force(self, least: int) -> DataFrame:
+        """``node`` and ``true_links`` for the vectors of a sample that have any. The sample grows with the table."""
+        size = min(self.count, max(least, math.ceil(AUDITED_SHARE * self.count)))
+        place, step = F.floor(uniform("digest", F.lit(1)) * self.count), max(1, AUDIT_BLOCK_VALUES // self.width)
+        blocks = [place.between(first, min(first + step, size) - 1) for first in range(0, size, step)]
+        return reduce(DataFrame.union, [self._true_links(self.nodes.where(block)) for block in blocks])
+
+    def _true_links(self, block: DataFrame) -> DataFrame:
+        """Compare one block of the sample, which travels with the tasks, with all vectors."""
+        sample, width, threshold = block.select("node", "vector").toArrow(), self.width, self.threshold
+        if not len(sample):
+            return local_rows(block.sparkSession, [], "node long, true_links long")
         audited, queries = sample["node"].to_numpy(), unit_vectors(sample["vector"], width)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,18 +170,50 @@ class _Space:
         partial = self.nodes.select("node", "vector", "copies").mapInArrow(count, "node long, links long")
         return materialize(partial.groupBy("node").agg(F.sum("links").alias("true_links")))
 
-    def _assigned(self, index: Index) -> DataFrame:
-        """The nodes with their ``shards``, and whether they lie in the ``core`` of their only one."""
+    def _probes(self) -> DataFrame:
+        """For a sample of the nodes, a ``vector`` at the threshold's cosine, whose ``node`` is -1 less their own."""
+        width, threshold = self.width, self.threshold
+
+        def turn(vectors: pa.Array, ranks: pa.Array) -> pa.Array:
+            along, seeds = unit_vectors(vectors, width), ranks.to_numpy().view(np.uint64)
+            noise = np.array([np.random.default_rng(seed).standard_normal(width) for seed in seeds])
+            across = spherical.unit_rows(noise - (noise * along).sum(1, keepdims=True) * along)
+            return matrix_to_lists((threshold * along + math.sqrt(1 - threshold**2) * across).astype(np.float32))
+
+        drawn, rank = lowest_draws(self.nodes, uniform("digest", F.lit(2)), PROBES, self.count), F.col("digest")[0]
+        turned = F.arrow_udf(turn, "array<float>")("vector", rank)
+        return drawn.select((-1 - F.col("node")).alias("node"), rank.alias("rank"), turned.alias("vector"))
+
+    def _probed(self, index: Index, min_recall: float) -> tuple[Index, DataFrame]:
+        """The index with enough overlap that ``min_recall`` of the probes meet their partner, and its assignment."""
+        (probes, count), node = materialize_counted(self._probes()), F.col("node")
+        while True:
+            assigned = self._assigned(index, probes)
+            real = assigned.where(node >= 0)
+            partners = assigned.where(node < 0).select((-1 - node).alias("node"), F.col("shards").alias("probed"))
+            meets, is_full = F.arrays_overlap("shards", "probed"), F.size("shards") == index.overlap
+            met, full = real.join(partners, "node").agg(F.count_if(meets), F.count_if(is_full)).first()
+            if met >= min_recall * count:
+                return index, real
+            if not full:
+                warnings.warn(f"the shards allow a recall of only {met / count:.3f} at the threshold", stacklevel=4)
+                return index, real
+            index = replace(index, overlap=math.ceil(1.5 * index.overlap))
+
+    def _assigned(self, index: Index, probes: DataFrame | None = None) -> DataFrame:
+        """The nodes and probes with their ``shards``, and whether they lie in the ``core`` of their only one."""
         sharding = Sharding(self.width, self.threshold, index.overlap, index.max_centroids, index.sample_values)
         nodes = self.nodes.select("node", F.col("digest")[0].alias("rank"), "vector", "copies")
+        if probes is not None:
+            nodes = nodes.unionByName(probes, allowMissingColumns=True)
         return sharding.assign(nodes, self.count, wanted=self.count // index.shard_size * index.overlap + 1)
 
-    def _members(self, index: Index) -> DataFrame:
+    def _members(self, assigned: DataFrame, index: Index) -> DataFrame:
         """The nodes once per ``shard``, with their ``part`` and how many of the shard's first parts it ``meets``.
 
         A core that overflows a part gets parts of its own, after the others, and its nodes know their ``clique``.
         """
-        members, room = self._assigned(index).withColumn("shard", F.explode("shards")), 2 * index.shard_size
+        members, room = assigned.withColumn("shard", F.explode("shards")), 2 * index.shard_size
         core, core_size = F.col("core"), F.when(F.count_if("core") > room, F.count_if("core")).otherwise(0)
         rows, root = F.sum(F.when(core, F.col("copies"))), F.min(F.when(core, F.col("node")))
         layout = members.groupBy("shard").agg(
@@ -171,9 +231,9 @@ class _Space:
             }
         )
 
-    def _search(self, index: Index) -> DataFrame:
+    def _search(self, assigned: DataFrame, index: Index) -> DataFrame:
         """``node``, its ``links`` in one pair of parts or its core, and ``root``, a node that they connect it to."""
-        members, width, threshold = self._members(index), self.width, self.threshold
+        members, width, threshold = self._members(assigned, index), self.width, self.threshold
 
         def build(part: pa.Table) -> pa.Table:
             part = part.sort_by("rank")

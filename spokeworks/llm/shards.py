@@ -45,12 +45,13 @@ class Sharding:
         """Deal ``count`` rows with ``node``, ``vector`` and a pseudo-random ``rank`` out to about ``wanted`` shards.
 
         Adds ``shards``, the nearest first, and ``core``: whether the vector has only one shard and lies within half
-        the angle of a link from its centroid.
+        the angle of a link from its centroid. Further rows with a negative ``node`` are placed, but shape no centroid.
         """
         depth = max(1, math.ceil(math.log(wanted, max(2, self._fan_out))))
         top, *lower = [math.ceil(wanted ** (level / depth)) for level in range(1, depth + 1)]
         top, overlap = min(top, self._fan_out), self.overlap
-        sample = lowest_draws(nodes, uniform("rank"), min(SAMPLE_PER_CENTROID * top, self._sample_rows), count)
+        shaping = nodes.where(F.col("node") >= 0)
+        sample = lowest_draws(shaping, uniform("rank"), min(SAMPLE_PER_CENTROID * top, self._sample_rows), count)
         centroids = self._fit(sample.select("vector").toArrow()["vector"], top)
 
         def place(vectors: pa.Array) -> pa.Array:
@@ -107,7 +108,7 @@ class Sharding:
             return pa.table({"node": block["node"], "near": _nearest(block["vector"], centroids, shards, self.overlap)})
 
         members = placed.select("node", "rank", "vector", F.posexplode("shards").alias("choice", "parent"))
-        at_home = F.col("choice") == 0
+        at_home = (F.col("choice") == 0) & (F.col("node") >= 0)
         parents = members.groupBy("parent").agg(
             F.count_if(at_home).alias("size"),
             F.min(F.when(at_home, F.col("rank"))).alias("first"),

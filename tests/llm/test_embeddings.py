@@ -91,6 +91,30 @@ def test_a_failed_audit_widens_the_search_and_at_last_warns(spark, monkeypatch):
         embeddings.near_duplicates(table, index=narrow)
 
 
+@pytest.mark.parametrize("max_centroids", [1_000, 30])
+def test_rare_links_that_the_audit_cannot_see_are_found_and_no_recall_is_claimed(spark, max_centroids):
+    random = np.random.default_rng(4)
+    base = unit_rows(random.standard_normal((2_000, 64)))
+    vectors = np.vstack([base, partners(base[:60], np.full(60, 0.951), random)])
+    table = corpus(spark, enumerate(vectors.tolist()), SCHEMA)
+    narrow = embeddings.Index(shard_size=50, overlap=1, max_centroids=max_centroids)
+    found = embeddings.near_duplicates(table, index=narrow, audit_size=1).toPandas().sort_values("vec_id")
+    assert found["n_links"][-60:].sum() >= 0.9 * 60
+    assert list(found["vec_id"]) == list(range(2_060))
+    assert not found["n_links"][60:-60].any() and found["kept"][:-60].all()
+    assert found["recall"].isna().all()
+
+
+def test_the_audit_grows_with_the_table_and_goes_block_by_block(spark, monkeypatch):
+    vector = F.array(*[F.xxhash64(F.col("id") % 5_000, F.lit(axis)) % 1_000 / 1e3 for axis in range(64)])
+    nodes = spark.range(10_000).select(F.col("id").alias("node"), vector.alias("vector"), F.lit(3).alias("copies"))
+    space = embeddings._Space(nodes.withColumn("digest", F.array("node")), 64, 10_000, 0.95)
+    audited = space._brute_force(10).collect()
+    assert 70 < len(audited) < 130 and {row.true_links for row in audited} == {3}
+    monkeypatch.setattr(embeddings, "AUDIT_BLOCK_VALUES", 40 * 64)
+    assert_rows(space._brute_force(10), audited)
+
+
 def test_odd_rows(spark):
     linkable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [-1.0, 0.0])]
     linkable += [(None, [9.0, 1.0]), (None, [0.0, 1.0])]
