@@ -12,7 +12,8 @@ as far from them as a link allows. Vectors join ever more shards until enough pr
 An oversized shard is dealt into parts, and every part is searched for the vectors of every other. That would be
 quadratic in a huge group of near copies. But the vectors within half the angle of a link from the centroid, the
 *core*, are all linked by the triangle inequality, so parts of a core need no search among themselves. Links are
-counted where they are found; only a spanning forest of them is shuffled.
+counted where they are found, and a spanning forest of them is shuffled. Only a link whose ends share several shards
+travels itself, so that it counts once whichever of them find it.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ AUDIT_BLOCK_VALUES = 2_000_000
 MIN_AUDITED = 30
 PROBES = 2_000
 
+_FOUND = "node long, links long, root long, shared array<struct<other: long, links: long>>"
+
 
 @dataclass(frozen=True)
 class Index:
@@ -132,7 +135,7 @@ class _Space:
             else:
                 assigned = self._assigned(index)
             found = materialize(self._search(assigned, index))
-            counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+            counts = _link_counts(found)
             if (recall := _recall(true_links, counts)) >= min_recall:
                 break
             index = index.widened()
@@ -232,7 +235,10 @@ class _Space:
         )
 
     def _search(self, assigned: DataFrame, index: Index) -> DataFrame:
-        """``node``, its ``links`` in one pair of parts or its core, and ``root``, a node that they connect it to."""
+        """``node``, its ``links`` in one pair of parts or its core, and ``root``, a node that they connect it to.
+
+        Links that another shard may find too are not counted in ``links``, but listed in ``shared``.
+        """
         members, width, threshold = self._members(assigned, index), self.width, self.threshold
 
         def build(part: pa.Table) -> pa.Table:
@@ -256,9 +262,9 @@ class _Space:
         other = F.explode(F.sequence(F.lit(0), F.col("meets") - 1))
         paired = members.where(F.col("meets") > 0).drop("clique").join(united, "node").withColumn("other", other)
         paired = paired.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        searched = paired.groupBy("shard", "low", "high").applyInArrow(search, "node long, links long, root long")
+        searched = paired.groupBy("shard", "low", "high").applyInArrow(search, _FOUND)
         cores = members.where(F.col("clique").isNotNull())
-        return searched.union(cores.selectExpr("node", "clique.rows - copies", "clique.root"))
+        return searched.union(cores.selectExpr("node", "clique.rows - copies", "clique.root", "NULL"))
 
 
 def _links(rows: pa.Table, width: int, threshold: float, beam: int) -> pa.Table:
@@ -279,15 +285,18 @@ def _links(rows: pa.Table, width: int, threshold: float, beam: int) -> pa.Table:
     found = np.triu(found | found.T, 1)
     shards = rows["shards"].combine_chunks()
     shards = proximity.as_rows(pc.list_parent_indices(shards).to_numpy(), shards.flatten().to_numpy(), len(rows))
+    elsewhere = np.zeros_like(found)
     for row in np.flatnonzero(found.any(1)):
-        others, earlier = np.flatnonzero(found[row]), shards[row][(shards[row] >= 0) & (shards[row] < shard)]
-        # A pair that shares several shards counts in the first of them.
-        counts_here = ~(shards[others, :, None] == earlier).any((1, 2))
-        found[row, others] = counts_here & (vectors[others] @ vectors[row] >= threshold)
-    a, b = np.nonzero(found)
-    copies = rows["copies"].to_numpy()
+        others, further = np.flatnonzero(found[row]), shards[row][(shards[row] >= 0) & (shards[row] != shard)]
+        found[row, others] = verified = vectors[others] @ vectors[row] >= threshold
+        elsewhere[row, others] = verified & (shards[others, :, None] == further).any((1, 2))
+    copies, roots = rows["copies"].to_numpy(), nodes[least_members(*np.nonzero(found), len(rows))]
+    (a, b), is_linked = np.nonzero(found & ~elsewhere), found.any(0) | found.any(1)
     links = (np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))).astype(np.int64)
-    return pa.table({"node": nodes, "links": links, "root": nodes[least_members(a, b, len(rows))]}).filter(links > 0)
+    a, b = np.nonzero(elsewhere | elsewhere.T)
+    listed = pa.StructArray.from_arrays([nodes[b], copies[b]], ["other", "links"])
+    shared = pa.ListArray.from_arrays(offsets_of(np.bincount(a, minlength=len(rows))), listed)
+    return pa.table([nodes, links, roots, shared], ["node", "links", "root", "shared"]).filter(is_linked)
 
 
 def _adjacency(rows: pa.Table) -> np.ndarray:
@@ -298,6 +307,12 @@ def _adjacency(rows: pa.Table) -> np.ndarray:
     return proximity.as_rows(pc.list_parent_indices(lists).to_numpy()[order], targets[order], len(rows))
 
 
+def _link_counts(found: DataFrame) -> DataFrame:
+    """``node`` and all of its ``links``. One that several shards found counts once."""
+    shared = found.select("node", F.inline("shared")).distinct().select("node", "links")
+    return found.select("node", "links").union(shared).groupBy("node").agg(F.sum("links").alias("links"))
+
+
 def _recall(true_links: DataFrame, counts: DataFrame) -> float:
     """The share of all true links found, or the mean share per vector if a large group would hide that it's less."""
     links = F.zeroifnull("links")

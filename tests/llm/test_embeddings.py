@@ -115,6 +115,18 @@ def test_the_audit_grows_with_the_table_and_goes_block_by_block(spark, monkeypat
     assert_rows(space._brute_force(10), audited)
 
 
+def test_a_link_missed_in_its_first_shard_counts_once_if_later_ones_find_it(spark, monkeypatch):
+    random, members = np.random.default_rng(5), embeddings._Space._members
+    base = unit_rows(random.standard_normal((20, 64)))
+    vectors = np.vstack([base, partners(base, np.full(20, 0.97), random), base[:2]])
+    everywhere = {"shards": F.lit([0, 1, 2]), "core": F.lit(False)}
+    monkeypatch.setattr(Sharding, "assign", lambda _, nodes, count, wanted: nodes.withColumns(everywhere))
+    monkeypatch.setattr(embeddings._Space, "_members", lambda *arguments: members(*arguments).where("shard > 0"))
+    found = embeddings.near_duplicates(corpus(spark, enumerate(vectors.tolist()), SCHEMA))
+    assert found.where("n_links > 0").count() == 42
+    assert_rows(found.drop("recall"), brute_force(list(range(42)), vectors))
+
+
 def test_odd_rows(spark):
     linkable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [-1.0, 0.0])]
     linkable += [(None, [9.0, 1.0]), (None, [0.0, 1.0])]
