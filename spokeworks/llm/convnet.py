@@ -17,7 +17,6 @@ from spokeworks.llm.additive import sigmoid
 from spokeworks.llm.texts import Texts, changes, offsets_of, owners_of, ranges, span_hashes
 
 STEM_LETTERS = 4
-MAX_EMBEDDINGS = 1 << 17
 DIMENSIONS = 8
 FILTER_WIDTHS = np.repeat([1, 2, 3], 8)
 WIDEST = int(FILTER_WIDTHS.max())
@@ -105,7 +104,7 @@ def _initial(words: Texts, labels: np.ndarray, random: np.random.Generator) -> N
 
     From a wholly random start, max pooling would send most gradients to chance words of the long texts.
     """
-    (hashes, seen, positive), prior = _commonest_hashes(words, labels), (labels.sum() + 1) / (len(labels) + 2)
+    (hashes, seen, positive), prior = _counted_hashes(words, labels), (labels.sum() + 1) / (len(labels) + 2)
     embeddings = np.zeros((len(hashes) + 1, DIMENSIONS), np.float32)
     embeddings[:-1] = random.normal(0, 0.01, (len(hashes), DIMENSIONS))
     embeddings[:-1, 0] = 4 * np.maximum((positive - prior * seen) / (seen + 4) / (1 - prior), 0) ** 2
@@ -114,8 +113,8 @@ def _initial(words: Texts, labels: np.ndarray, random: np.random.Generator) -> N
     return Network(hashes, embeddings, filters, blank, blank.copy(), np.zeros(1) - 2)
 
 
-def _commonest_hashes(words: Texts, labels: np.ndarray) -> tuple[pd.Index, np.ndarray, np.ndarray]:
-    """The hashes that several texts share, and how many texts and how many positive ones have each."""
+def _counted_hashes(words: Texts, labels: np.ndarray) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    """Every hash in the texts, and how many texts and how many positive ones have each."""
 
     def once_per_text(block: Texts) -> tuple[np.ndarray, np.ndarray]:
         pairs = np.sort(owners_of(2 * block.offsets) << 32 | block.data.view(np.uint32))
@@ -123,14 +122,12 @@ def _commonest_hashes(words: Texts, labels: np.ndarray) -> tuple[pd.Index, np.nd
         return pairs >> 32, pairs.astype(np.uint32)
 
     listed = np.concatenate([np.empty(0, np.uint32), *(once_per_text(block)[1] for _, block in words.blocks())])
-    listed.sort()
-    hashes, repeats = np.unique(listed[~changes(listed)], return_counts=True)
-    kept = np.argsort(-repeats, kind="stable")[:MAX_EMBEDDINGS]
-    hashes, positive = pd.Index(hashes[kept]), np.zeros(len(kept) + 1)
+    hashes, seen = np.unique(listed, return_counts=True)
+    hashes, positive = pd.Index(hashes), np.zeros(len(hashes) + 1)
     for rows, block in words.blocks():
         texts, found = once_per_text(block)
         np.add.at(positive, hashes.get_indexer(found), labels[rows][texts])
-    return hashes, repeats[kept] + 1, positive[:-1]
+    return hashes, seen, positive[:-1]
 
 
 def _filter_mask() -> np.ndarray:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from spokeworks.llm import additive, convnet, language, quality, queries, toxicity
 from spokeworks.llm.corpus import read_table
+from spokeworks.llm.texts import Texts, offsets_of
 from tests.llm.support import ODD_TEXTS, corpus, prose, texts_of, with_clashing_columns
 from tests.support import assert_rows
 
@@ -93,6 +94,18 @@ def test_gradients_match_finite_differences():
         assert rise == pytest.approx(2 * (gradient * step).sum(), rel=0.05)
 
 
+def test_a_rare_insult_is_learned_among_very_many_commoner_words():
+    # Made-up word hashes: 140,000 in four harmless texts each, an insult's two in three texts, and two seen once.
+    words = np.arange(140_004, dtype=np.uint32).view(np.uint64)
+    common, insult, lone = np.split(words, [70_000, 70_001])
+    texts = [*np.split(common, 70) * 4, lone, insult, insult, insult]
+    labels = np.array([text is insult for text in texts], float)
+    network = convnet.fit(Texts(np.concatenate(texts), offsets_of([len(text) for text in texts])), labels, epochs=1)
+    harmless, toxic = network.log_odds(Texts(np.append(common[0], insult), offsets_of([1, 1])))
+    assert harmless < 0 < toxic
+    assert len(network.hashes) == 140_004
+
+
 def test_toxicity_on_odd_rows(spark):
     def written(n, lang, words=60):
         return f"{spoken(n, lang, words)} {'' if n % 5 else INSULTS[lang].title()}! {spoken(-n, lang, n % 9)}"
