@@ -34,6 +34,8 @@ from spokeworks.scratch import materialize, materialize_counted, materialize_mea
 BUCKET_BYTES = 1 << 19
 CROWDED_BYTES = 1 << 18
 NARROWING = 12
+# The hashes of so many windows stay in the processor's cache.
+WINDOWS_PER_STEP = 1 << 15
 
 PLACE = ["doc", "version", "start"]
 SPANS = "doc long, version long, start long, end long"
@@ -58,10 +60,10 @@ class Windows:
 
     def segments(self, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Each segment's first unit, end, minimiser, and whether it holds that minimiser more than once."""
-        hashes = units.hashes(self.anchor).view(np.int64)
-        least = _sliding_minimum(hashes, self.length - self.anchor + 1)
+        steps = [self._minimisers(units, first) for first in range(0, len(units) + 1, WINDOWS_PER_STEP)]
+        begins, least, handovers = map(np.concatenate, zip(*steps))
         last_starts = np.maximum(units.offsets[1:] - self.length + 1, units.offsets[:-1])
-        cuts = np.union1d(np.flatnonzero(changes(least)), np.append(units.offsets, last_starts))
+        cuts = np.union1d(begins[changes(least)], np.append(units.offsets, last_starts))
         inside = cuts[:-1] < last_starts[np.searchsorted(units.offsets, cuts[:-1], "right") - 1]
         starts, stops = cuts[:-1][inside], cuts[1:][inside]
         # In periodic text a run never ends, so long runs are cut into even parts.
@@ -69,9 +71,15 @@ class Windows:
         parts = -((starts - stops) // longest)
         starts = np.repeat(starts, parts) + longest * ranges(np.zeros_like(parts), parts)
         stops = np.minimum(np.repeat(stops, parts), starts + longest)
-        handovers = np.flatnonzero(hashes[: len(least)] == least)
         recurs = np.searchsorted(handovers, stops - 1) > np.searchsorted(handovers, starts)
-        return starts, stops + self.length - 1, least[starts], recurs
+        return starts, stops + self.length - 1, least[np.searchsorted(begins, starts, "right") - 1], recurs
+
+    def _minimisers(self, units: Units, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For one step's windows: where a run begins, its minimiser, and the windows that start with theirs."""
+        hashes = units.part(first, first + WINDOWS_PER_STEP + self.length - 1).hashes(self.anchor).view(np.int64)
+        least = _sliding_minimum(hashes, self.length - self.anchor + 1)
+        begins = np.flatnonzero(changes(least))
+        return first + begins, least[begins], first + np.flatnonzero(hashes[: len(least)] == least)
 
 
 def with_repeated_spans(
@@ -204,8 +212,9 @@ def _split_off_crowds(segments: DataFrame, windows: Windows, limit: int) -> tupl
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    reach = 1
+    reach, spare, other = 1, np.empty_like(values), np.empty_like(values)
     while reach < width:
         step = min(reach, width - reach)
-        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+        values = np.minimum(values[:-step], values[step:], out=spare[: len(values[step:])])
+        reach, spare, other = reach + step, other, spare
     return values

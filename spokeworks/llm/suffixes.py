@@ -4,6 +4,10 @@ One merge over the whole corpus would take a shuffle per byte of match length. S
 by content, such that all occurrences of a string share a bucket (see ``minimisers``). Each bucket's shards are
 suffix-sorted separately. Only their transforms travel on, to be merged by interleave refinement, and the
 intervals of the merged order whose common prefix is long enough are the repeats.
+
+The larger a corpus, the more of its segments share a minimiser but no whole string. Sorting suffixes is the costly
+step, so a bucket is first trimmed to the text in which there may be something to find. Hashes only rule strings
+out; they never decide that two are equal.
 """
 
 from __future__ import annotations
@@ -27,10 +31,11 @@ from spokeworks.llm.minimisers import (
     spans_of_windows,
     with_repeated_spans,
 )
-from spokeworks.llm.texts import Texts, offsets_of
+from spokeworks.llm.texts import Texts, changes, offsets_of, ranges
 
 SHARDS_PER_BUCKET = 4
 
+_SEGMENTS = "bucket long, doc long, version long, start long, text binary, copies long"
 _SHARD = "bucket long, transform binary, strings array<struct<doc: long, version: long, start: long, copies: long>>"
 
 
@@ -79,18 +84,39 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
 
 def _with_repeats(docs: DataFrame, length: int, crowded_bytes: int) -> DataFrame:
+    def trim(bucket: pa.Table) -> pa.Table:
+        return _trimmed(bucket, length)
+
     def merge(shards: pa.Table) -> pa.Table:
         return _repeated_intervals(shards, length)
 
     def search(segments: DataFrame) -> DataFrame:
-        dealt = segments.withColumn("shard", F.pmod(F.xxhash64(*PLACE), F.lit(SHARDS_PER_BUCKET)))
+        end = F.col("start") + F.length("text")
+        copied = segments.where(F.col("copies") > 1).select(*PLACE, end.alias("end"))
+        trimmed = segments.groupBy("bucket").applyInArrow(trim, _SEGMENTS)
+        dealt = trimmed.withColumn("shard", F.pmod(F.xxhash64(*PLACE), F.lit(SHARDS_PER_BUCKET)))
         transforms = dealt.groupBy("bucket", "shard").applyInArrow(_transform_shard, _SHARD)
-        return transforms.groupBy("bucket").applyInArrow(merge, SPANS)
+        return transforms.groupBy("bucket").applyInArrow(merge, SPANS).union(copied)
 
     windows = Windows(Texts.as_bytes, length, max(1, length // 4))
     return with_repeated_spans(docs, windows, search, crowded_bytes)
 
 
+def _trimmed(bucket: pa.Table, length: int) -> pa.Table:
+    """Each segment from its first to its last window that may equal another, unless all those are known repeats."""
+    units = Texts.of(bucket["text"]).as_bytes()
+    counts = np.diff(units.offsets) - length + 1
+    starts, owners = ranges(units.offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+    _, alike, seen = np.unique(units.hashes(length)[starts], return_inverse=True, return_counts=True)
+    in_doubt = ((seen > 1) & (np.bincount(alike, bucket["copies"].to_numpy()[owners] == 1) > 0))[alike]
+    starts, owners = starts[in_doubt], owners[in_doubt]
+    opens = changes(owners)
+    owners, starts, ends = owners[opens], starts[opens], starts[np.roll(opens, -1)] + length
+    kept = {name: bucket[name].take(owners) for name in bucket.column_names}
+    moved = kept["start"].to_numpy() + starts - units.offsets[owners]
+    return pa.table(kept | {"start": moved, "text": units.cut(starts, ends)})
+
+
 def _transform_shard(segments: pa.Table) -> pa.Table:
     symbols, order = bwt.transform(Texts.of(segments["text"]))
     strings = segments.select([*PLACE, "copies"]).take(order).to_struct_array().combine_chunks()

@@ -67,7 +67,7 @@ class Texts:
         return Texts(table.take(points), offsets_of([len(text) for text in strings]))
 
     def as_bytes(self) -> Units:
-        return Units(self.data, np.arange(len(self.data) + 1), self.offsets)
+        return _Bytes(self.data, np.arange(len(self.data) + 1), self.offsets)
 
     def as_words(self) -> Units:
         """The runs between ASCII white space, each followed by exactly one space."""
@@ -95,11 +95,32 @@ class Units:
         """A hash of every run of ``length`` units, by its first. Runs that cross into the next text are included."""
         return span_hashes(self.data, self.bounds[:-length], self.bounds[length:])
 
+    def part(self, start: int, end: int) -> Units:
+        """A range of the units, as one text."""
+        bounds = self.bounds[start : end + 1]
+        return type(self)(self.data[bounds[0] : bounds[-1]], bounds - bounds[0], offsets_of([len(bounds) - 1]))
+
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The bytes of some ranges of units."""
         return pa.array(slices(self.data, self.bounds[starts], self.bounds[ends]), pa.binary())
 
 
+class _Bytes(Units):
+    def hashes(self, length: int = 1) -> np.ndarray:
+        """Runs of bytes are all equally long, so each is hashed from two shorter ones, down to eight bytes."""
+        reach, padded = min(length, 8), np.append(self.data, np.zeros(8, np.uint8))
+        hashes = np.ndarray(len(self) + 1, "<u8", padded, strides=(1,))[:-reach] << np.uint64(64 - 8 * reach)
+        spare = np.empty_like(hashes)
+        while True:
+            hashes *= np.uint64(_SCRAMBLER)
+            if not (step := min(reach, length - reach)):
+                return hashes
+            hashes ^= np.right_shift(hashes, np.uint64(32), out=spare[: len(hashes)])
+            longer = np.multiply(hashes[step:], np.uint64(_BASE), out=spare[: len(hashes[step:])])
+            longer += hashes[:-step]
+            hashes, spare, reach = longer, hashes, reach + step
+
+
 def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
     raw = data.tobytes()
     return [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())]

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokeworks.llm import bwt, minimisers, queries
+from spokeworks.llm import bwt, minimisers, queries, suffixes
 from spokeworks.llm.substrings import remove_repeated_passages
 from spokeworks.llm.suffixes import remove_repeated_bytes, without_repeats
 from spokeworks.llm.texts import Texts
@@ -128,3 +128,28 @@ def test_the_reports_on_the_sample(spark, sample):
     by_bytes = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in brute_force_bytes(rows, 200)]
     assert_rows(queries.repeated_passages(spark, sample), by_words)
     assert_rows(queries.repeated_bytes(spark, sample), by_bytes)
+
+
+def test_text_that_shares_only_short_phrases_is_not_suffix_sorted(spark, monkeypatch):
+    # Made-up texts: all have one phrase that is shorter than a repeat, and two have a whole passage in common.
+    phrase, passage = prose(1, 80)[:150], prose(2, 80)[:260]
+    rows = [(n, f"{prose(10 + n, 60)} {phrase} {prose(500 + n, 60)} {passage * (n < 2)}") for n in range(200)]
+    sorted_bytes, transform = spark.sparkContext.accumulator(0), suffixes._transform_shard
+
+    def counted(segments):
+        sorted_bytes.add(sum(map(len, segments["text"].to_pylist())))
+        return transform(segments)
+
+    monkeypatch.setattr(suffixes, "_transform_shard", counted)
+    cleaned = remove_repeated_bytes(corpus(spark, rows))
+    assert_rows(cleaned.select("doc_id", "n_bytes", "n_removed", "spans", "kept"), brute_force_bytes(rows, 200))
+    assert 2 * 200 <= sorted_bytes.value < 5_000
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(b"\0a\xff"), max_size=12).map(bytes), st.integers(1, 70), st.integers(0, 99))
+def test_runs_of_bytes_have_the_same_hash_just_if_they_are_equal(period, length, flaw):
+    raw = (period * 20)[:flaw] + b"\x80" + period * 20
+    held = [raw[start : start + length] for start in range(len(raw) - length + 1)]
+    hashes = texts_of([raw]).as_bytes().hashes(length).tolist()
+    assert len(set(zip(held, hashes, strict=True))) == len(set(held)) == len(set(hashes))
