@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from spokeworks.domain import has_route
 from spokeworks.models import duration
-from spokeworks.operators.joins import lookup
 from spokeworks.operators.quantiles import exact_percentiles
 from spokeworks.scratch import materialize, materialize_measured
 from spokeworks.session import side_by_side
@@ -30,9 +29,11 @@ FOLDS = 2
 PRIOR_TRIPS = 5
 # However regular the rides are, a deviation of this many log units (5%) counts as typical.
 MIN_TYPICAL_DEVIATION = 5
+# A busier account's rides are dealt out to several shards of about this size.
+RIDES_PER_SHARD = 1_000
 
 _PERIODS = [f"period_{index}" for index in range(24 // PERIOD_HOURS)]
-_ROUTINE = ["uid", "origin", "dest", "fold"]
+_SHARD = ["uid", "shard"]
 
 
 def usual_durations(rides: DataFrame) -> DataFrame:
@@ -50,28 +51,27 @@ def score(model: DataFrame, rides: DataFrame, threshold: float) -> DataFrame:
     ``model`` is their :func:`usual_durations`. ``reason`` is null for a ride whose score is below ``threshold``.
     """
     period = F.floor(F.hour("start_ts") / PERIOD_HOURS).cast("int")
-    # Riders repeat their routes, so what is usual is looked up once per rider and route, not once per ride.
     per_period = [F.count_if(period == index).alias(name) for index, name in enumerate(_PERIODS)]
-    folded = rides.withColumn("fold", _fold())
-    routines, everyone = materialize_measured(
-        folded.groupBy(*_ROUTINE).agg(F.min("seq").alias("seq"), F.count("*").alias("trips"), *per_period),
+    riders, everyone = materialize_measured(
+        rides.groupBy("uid").agg(F.count("*").alias("rider_trips"), *per_period),
         **{name: F.zeroifnull(F.sum(name)) for name in _PERIODS},
     )
     overall = [(everyone[name] + 1) / (sum(everyone.values()) + len(_PERIODS)) for name in _PERIODS]
-    deviation = duration.log_time() - F.round(F.log1p("predicted_seconds") * duration.LOG_UNITS).cast("long")
-    expected = lookup(folded, _expectations(model, routines), _ROUTINE, spread_by=["seq"])
-    compared = materialize(expected.withColumn("deviation", deviation))
-
     others = F.col("rider_trips") - 1 + PRIOR_TRIPS
-    in_period = F.get("by_period", period) - 1 + PRIOR_TRIPS * F.get(F.lit(overall), period)
+    in_period = F.get(F.array(*_PERIODS), period) - 1 + PRIOR_TRIPS * F.get(F.lit(overall), period)
     at_places = F.greatest("origin_visits", "dest_visits") - 1 + PRIOR_TRIPS / 2
-    surprises = {
-        "duration_surprise": _duration_surprise(compared, period),
+    measures = {
+        "deviation": duration.log_time() - F.round(F.log1p("predicted_seconds") * duration.LOG_UNITS).cast("long"),
         "hour_surprise": -F.log(in_period / others),
         # An account that is used all over the network has no usual places, so none of them surprises.
         "place_surprise": F.greatest(F.lit(0.0), F.log(F.col("most_visits") / at_places)),
     }
-    scored = compared.withColumns(surprises).withColumn("score", sum(map(F.col, surprises)))
+    expected = _with_expectations(model, rides, riders).withColumns(measures)
+    compared = materialize(expected.select(*rides.columns, "predicted_seconds", *measures))
+
+    surprises = ["duration_surprise", "hour_surprise", "place_surprise"]
+    scored = compared.withColumn("duration_surprise", _duration_surprise(compared, period))
+    scored = scored.withColumn("score", sum(map(F.col, surprises)))
     chief, unusual = F.greatest(*surprises), F.col("score") >= threshold
     reason = (
         F.when(chief == F.col("duration_surprise"), F.when(F.col("deviation") > 0, "too_long").otherwise("too_short"))
@@ -107,22 +107,43 @@ def _duration_surprise(timed: DataFrame, period: Column) -> Column:
     return 2.5 * F.log1p((F.col("deviation") * 0.74 / typical) ** 2 / 4)
 
 
-def _expectations(model: DataFrame, routines: DataFrame) -> DataFrame:
-    """Per rider and route: the usual time, the rider's habits, and their visits to either place."""
-    places = F.explode(F.array_distinct(F.array("origin", "dest"))).alias("place")
-    touches = routines.select("uid", places, "trips")
-    visits = materialize(touches.groupBy("uid", "place").agg(F.sum("trips").alias("visits")))
+def _with_expectations(model: DataFrame, rides: DataFrame, riders: DataFrame) -> DataFrame:
+    """Add ``predicted_seconds``, the rider's habits, and their visits to either place and to their favourite one.
+
+    All of this is gathered per shard of a rider's rides. The joins then share their key, and whole rides move once.
+    """
+    riders = riders.withColumn("shards", F.ceil(F.col("rider_trips") / RIDES_PER_SHARD))
+    busy = materialize(riders.where(F.col("shards") > 1).select("uid", "shards"))
+    shard = F.pmod(F.xxhash64("seq"), F.coalesce("shards", F.lit(1)))
+    dealt = rides.join(busy, "uid", "left").withColumn("shard", shard).drop("shards")
+
+    places = F.explode(F.array_distinct(F.array(F.xxhash64("origin"), F.xxhash64("dest")))).alias("place")
+    by_place = dealt.select(*_SHARD, places).groupBy("uid", "place")
+    visits = materialize(by_place.agg(F.count("*").alias("visits"), F.collect_set("shard").alias("shards")))
     habits = (
-        routines.groupBy("uid")
-        .agg(F.sum("trips").alias("rider_trips"), F.array(*map(F.sum, _PERIODS)).alias("by_period"))
-        .join(visits.groupBy("uid").agg(F.max("visits").alias("most_visits")), "uid")
+        riders.join(visits.groupBy("uid").agg(F.max("visits").alias("most_visits")), "uid")
+        .join(duration.rider_paces(model, "fold").groupBy("uid").agg(_as_map("fold", "pace")), "uid", "left")
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    )
+
+    route = F.xxhash64(F.least("origin", "dest"), F.greatest("origin", "dest"), _fold())
+
+    def timed(fold: int) -> DataFrame:
+        in_fold = dealt.where(_fold() == fold).withColumn("route", route)
+        return duration.with_usual_time(model.where(F.col("fold") == fold), in_fold)
+
+    routes = reduce(DataFrame.union, side_by_side(model.sparkSession, timed, range(FOLDS)))
+    visited = visits.withColumn("shard", F.explode("shards"))
+    profiles = (
+        routes.groupBy(*_SHARD)
+        .agg(_as_map("route", "usual"))
+        .join(visited.groupBy(*_SHARD).agg(_as_map("place", "visits")), _SHARD)
+        .join(habits, _SHARD)
     )
+    at_ends = {f"{end}_visits": F.col("visits")[F.xxhash64(end)] for end in ("origin", "dest")}
+    seconds = duration.paced_seconds(F.col("usual")[route], F.col("pace")[_fold()])
+    return dealt.join(profiles, _SHARD).withColumns(at_ends | {"predicted_seconds": seconds})
 
-    def predicted(fold: int) -> DataFrame:
-        in_fold = F.col("fold") == fold
-        return duration.predict(model.where(in_fold), routines.where(in_fold).select("seq", *_ROUTINE))
 
-    known = reduce(DataFrame.union, side_by_side(model.sparkSession, predicted, range(FOLDS)))
-    for end in ("origin", "dest"):
-        known = lookup(known, visits.toDF("uid", end, f"{end}_visits"), ["uid", end], ["seq"], keys_from=routines)
-    return lookup(known, habits, ["uid"], ["seq"], keys_from=routines).drop("seq")
+def _as_map(key: str, value: str) -> Column:
+    return F.map_from_entries(F.collect_set(F.struct(key, value))).alias(value)

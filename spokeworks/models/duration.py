@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from spokeworks.network.edges import at_both_ends
 from spokeworks.operators.joins import lookup
-from spokeworks.operators.quantiles import exact_percentiles
 from spokeworks.scratch import materialize
 
 LOG_UNITS = 100
@@ -22,6 +21,9 @@ RIDER_PRIOR_TRIPS = 4
 # A trip says no more about its rider's pace than if it had taken about 1.5 times, or 2/3 of, the usual time.
 PACE_LIMIT = 40
 
+# Trips are joined to routes by a 96-bit digest, which is far shorter than the names of two places.
+_ROUTE = ("route_high", "route_low")
+
 
 def log_time() -> Column:
     return F.round(F.log1p("seconds") * LOG_UNITS).cast("long")
@@ -39,12 +41,14 @@ def fit(rides: DataFrame) -> DataFrame:
         context("all", none, none), context("place", F.col("origin"), none), context("route", F.col("a"), F.col("b"))
     )
     observed = rides.select(F.inline(contexts), "log_time")
-    medians = materialize(exact_percentiles(observed, ["term", "a", "b"], "log_time", {"value": 50}))
+    # This median is exact. A task sends one histogram per context, and the logarithm keeps that short.
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY log_time)").cast("long")
+    medians = materialize(observed.groupBy("term", "a", "b").agg(F.count("*").alias("n"), median.alias("value")))
     # On a rare route the median is the rider's own trip, which tells nothing about their pace.
     known_routes = medians.where((F.col("term") == "route") & (F.col("n") >= 3))
     deviation = F.greatest(F.lit(-PACE_LIMIT), F.least(F.lit(PACE_LIMIT), F.col("log_time") - F.col("value")))
     paces = (
-        lookup(rides, known_routes, ["a", "b"], spread_by=["seq"])
+        lookup(_with_digest(rides), _with_digest(known_routes).select(*_ROUTE, "value"), _ROUTE, spread_by=["seq"])
         .groupBy("uid")
         .agg(F.count("*").alias("n"), (F.sum(deviation) / (F.count("*") + RIDER_PRIOR_TRIPS)).alias("value"))
         .select(F.lit("rider").alias("term"), F.col("uid").alias("a"), none.alias("b"), "n", "value")
@@ -60,22 +64,39 @@ def overall_log_time(model: DataFrame) -> float:
 
 def predict(model: DataFrame, trips: DataFrame) -> DataFrame:
     """Add ``predicted_seconds`` to stored trips, from their ``uid``, ``origin`` and ``dest`` alone."""
+    paced = lookup(with_usual_time(model, trips), rider_paces(model), ["uid"], ["seq"], "left", keys_from=trips)
+    return paced.select(*trips.columns, paced_seconds(F.col("usual"), F.col("pace")).alias("predicted_seconds"))
 
-    def term(name: str, *columns: str) -> DataFrame:
-        return model.where(F.col("term") == name).select(*columns)
 
+def with_usual_time(model: DataFrame, trips: DataFrame) -> DataFrame:
+    """Add ``usual`` to stored trips: the logarithmic time of their route, whoever rides it."""
     overall, n = F.lit(overall_log_time(model)), F.zeroifnull("n")
     prior = (F.coalesce("at_a", overall) + F.coalesce("at_b", overall)) / 2
     usual = (n * F.zeroifnull("value") + ROUTE_PRIOR_TRIPS * prior) / (n + ROUTE_PRIOR_TRIPS)
     routed = _with_route(trips)
-    distinct = materialize(routed.select("a", "b").distinct())
-    routes = distinct.join(term("route", "a", "b", "value", "n"), ["a", "b"], "left")
-    routes = at_both_ends(routes, term("place", "a", "value"), "at", keys_from=distinct)
-    timed = lookup(routed, routes.select("a", "b", usual.alias("usual")), ["a", "b"], spread_by=["seq"], how="left")
-    paces = term("rider", "a", "value").toDF("uid", "pace")
-    paced = lookup(timed, paces, ["uid"], spread_by=["seq"], how="left", keys_from=trips)
-    seconds = F.greatest(F.lit(0.0), F.expm1((F.col("usual") + F.zeroifnull("pace")) / LOG_UNITS))
-    return paced.select(*trips.columns, seconds.alias("predicted_seconds"))
+    distinct = routed.select("a", "b").dropna().distinct()
+    known = materialize(distinct.join(_term(model, "route", "a", "b", "value", "n"), ["a", "b"], "left"))
+    routes = _with_digest(at_both_ends(known, _term(model, "place", "a", "value"), "at"))
+    timed = lookup(_with_digest(routed), routes.select(*_ROUTE, usual.alias("usual")), _ROUTE, ["seq"], "left")
+    return timed.select(*trips.columns, "usual")
+
+
+def rider_paces(model: DataFrame, *others: str) -> DataFrame:
+    """``uid`` and ``pace`` of the riders that the model knows, with any ``others`` of its columns."""
+    return _term(model, "rider", "a", "value", *others).toDF("uid", "pace", *others)
+
+
+def paced_seconds(usual: Column, pace: Column) -> Column:
+    """How long a route with this usual time takes a rider with this pace, which is null for a new rider."""
+    return F.greatest(F.lit(0.0), F.expm1((usual + F.zeroifnull(pace)) / LOG_UNITS))
+
+
+def _term(model: DataFrame, name: str, *columns: str) -> DataFrame:
+    return model.where(F.col("term") == name).select(*columns)
+
+
+def _with_digest(routes: DataFrame) -> DataFrame:
+    return routes.withColumns(dict(zip(_ROUTE, (F.xxhash64("a", "b"), F.hash("a", "b")))))
 
 
 def _with_route(trips: DataFrame) -> DataFrame:

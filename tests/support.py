@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections import Counter
@@ -146,3 +147,28 @@ def shuffled_rows(rows: DataFrame) -> int:
 
     rows.collect()
     return written(rows._jdf.queryExecution().executedPlan())
+
+
+def shuffled_bytes(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
+    """Run a job of several queries, and add up what their shuffles write from an event log in a new ``folder``."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with open(folder / "events", encoding="utf-8") as lines:
+        tasks = [json.loads(line) for line in lines if line.startswith('{"Event":"SparkListenerTaskEnd"')]
+    metrics = [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
+    return sum(metric["Shuffle Write Metrics"]["Shuffle Bytes Written"] for metric in metrics)

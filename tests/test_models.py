@@ -12,7 +12,7 @@ import pytest
 from spokeworks.models import destination, queries
 from spokeworks.session import local_rows, settings
 from spokeworks.sources.tables import Table
-from tests.support import assert_rows, reported, ride, sample_data, select, write_data
+from tests.support import assert_rows, reported, ride, sample_data, select, shuffled_bytes, write_data
 
 APRIL = datetime(2024, 4, 1)
 ROUTED, PAST = "origin <> '' AND dest <> ''", "start_ts < TIMESTAMP '2024-04-01'"
@@ -179,3 +179,21 @@ def test_a_destination_that_ranks_fourth_everywhere_can_win(spark):
     votes = rivals + [(context, "fourth", 3, 83_334) for context in contexts]
     model = local_rows(spark, votes, "context long, dest string, count long, votes long")
     assert destination.predict(model, trip).first().predicted_dest == "fourth"
+
+
+def town_trips(count):
+    """Made-up trips of riders who each keep to a few places, and of one account that goes everywhere."""
+    draw = random.Random(0)
+    for number in range(count):
+        rider = draw.randrange(count // 25)
+        uid, places = (f"rider {rider}", range(rider, rider + 5)) if number % 10 else ("walk-up", range(200))
+        origin, dest = (f"Market Square {draw.choice(places) % 200}" for _ in range(2))
+        start = APRIL + timedelta(minutes=draw.randrange(-120_000, 40_000))
+        yield ride(f"bike {number}", uid, origin, dest, start, draw.randint(300, 900))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_scoring_moves_little_more_than_the_trips(spark, tmp_path):
+    data = write_data(tmp_path, trip_records=reported(town_trips(20_000)))
+    moved = shuffled_bytes(spark, tmp_path / "log", lambda: checked(spark, queries.unusual_trip_scores, data))
+    assert 0 < moved / 20_000 < 500
