@@ -11,14 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeworks.operators.joins import lookup
+from spokeworks.operators.keys import sieve_for
 from spokeworks.operators.ranking import top_value
-from spokeworks.scratch import materialize
+from spokeworks.scratch import materialize, materialize_counted
 
 # The features that define each context.
 CONTEXTS = {"rider_place": ("uid", "origin"), "rider_time": ("uid", "day_part"), "place": ("origin",)}
 VOTES_PER_CONTEXT = 1_000_000
 # Shares are taken as if each context had this many more trips to other places, so rare ones count for less.
 PRIOR_TRIPS = 2
+# A context's favourites have more votes than this, so there are at most 64 of them.
+FAVOURITE_VOTES = VOTES_PER_CONTEXT // 64
 # The hours at which the morning, the middle of the day and the evening begin.
 DAY_PARTS = (4, 11, 16)
 
@@ -28,27 +31,84 @@ _SITUATION = ("uid", "origin", "day_part")
 def fit(trips: DataFrame) -> DataFrame:
     """The model: the ``count`` and ``votes`` of every destination in every ``context``."""
     seen = _with_day_part(trips).select(F.inline(_contexts()), "dest")
-    counts = materialize(seen.groupBy("context", "dest").count())
-    totals = counts.groupBy("context").agg(F.sum("count").alias("total"))
-    votes = F.ceil(F.col("count") / (F.col("total") + PRIOR_TRIPS) * VOTES_PER_CONTEXT)
-    return lookup(counts, totals, ["context"], spread_by=["dest"]).withColumn("votes", votes).drop("total")
+    total = F.sum("count").over(Window.partitionBy("context"))
+    votes = F.ceil(F.col("count") / (total + PRIOR_TRIPS) * VOTES_PER_CONTEXT)
+    return seen.groupBy("context", "dest").count().withColumn("votes", votes)
 
 
 def predict(model: DataFrame, trips: DataFrame) -> DataFrame:
-    """``seq`` and ``predicted_dest`` for stored trips, and ``commonest_dest`` from their origin as a baseline."""
+    """``seq`` and ``predicted_dest`` for stored trips, and ``commonest_dest`` from their origin as a baseline.
+
+    The contexts' favourites are counted first. Wherever the other votes could change the winner, all are counted.
+    """
     overall = model.groupBy("dest").agg(F.sum("votes").alias("votes")).agg(top_value("dest", F.col("votes")))
     asked = _with_day_part(trips).select("seq", *_SITUATION)
-    situations = materialize(_with_leaders(model, materialize(asked.select(*_SITUATION).distinct())))
+    situations = materialize(asked.select(*_SITUATION).distinct())
+    counted, close_calls = materialize_counted(_count_favourites(model, situations), where=F.col("is_close"))
+    winners = counted.where(~F.col("is_close")).drop("is_close")
+    if close_calls:
+        winners = winners.unionByName(_count_all(model, counted.where("is_close").select(*_SITUATION)))
+    predicted = F.coalesce("winner", F.lit(overall.first()[0])).alias("predicted_dest")
+    return lookup(asked, winners, _SITUATION, spread_by=["seq"], how="left").select("seq", predicted, "commonest_dest")
+
+
+def _count_favourites(model: DataFrame, situations: DataFrame) -> DataFrame:
+    """Add ``commonest_dest``, the ``winner`` among the favourites, and whether the vote ``is_close``.
+
+    A context travels as one ballot: its favourites, and as ``rest`` the most votes of any other destination.
+    """
+    is_favourite = (F.col("votes") > FAVOURITE_VOTES) & F.col("dest").isNotNull()
+    ballots = model.groupBy("context").agg(
+        F.map_from_entries(F.collect_list(F.when(is_favourite, F.struct("dest", "votes")))).alias("favourites"),
+        F.max(F.when(~is_favourite, F.col("votes"))).alias("rest"),
+        top_value("dest", F.col("count")).alias("commonest"),
+    )
+    sought = situations.select(F.inline(_contexts())).distinct()
+    ballots, polled = materialize(ballots.join(sought, "context")), situations
+    for index, kind in enumerate(CONTEXTS):
+        keyed = [rows.withColumn("context", _contexts()[index]["context"]) for rows in (polled, situations)]
+        baseline = [F.col("commonest").alias("commonest_dest")] if kind == "place" else []
+        ballot = F.struct("favourites", "rest").alias(kind)
+        of_kind = ballots.where(F.col("kind") == kind).select("context", ballot, *baseline)
+        polled = lookup(keyed[0], of_kind, ["context"], _SITUATION, "left", keys_from=keyed[1])
+
+    def tally(dest: Column) -> Column:
+        """What a destination gets at least, negated so that the best comes first, and what it gets at most."""
+        known = {kind: F.col(kind)["favourites"][dest] for kind in CONTEXTS}
+        known = {kind: F.when(_is_misleading(F.lit(kind), dest), 0).otherwise(known[kind]) for kind in CONTEXTS}
+        least = sum(map(F.zeroifnull, known.values()))
+        most = sum(F.coalesce(known[kind], F.col(kind)["rest"], F.lit(0)) for kind in CONTEXTS)
+        return F.struct((-least).alias("rank"), dest.alias("dest"), most.alias("most"))
+
+    named = [F.coalesce(F.map_keys(F.col(kind)["favourites"]), F.array()) for kind in CONTEXTS]
+    tallied = polled.withColumn("tallies", F.transform(F.array_distinct(F.concat(*named)), tally))
+    tallied = tallied.withColumn("best", F.array_min("tallies"))
+    lead, unnamed = -F.zeroifnull("best.rank"), sum(F.zeroifnull(F.col(kind)["rest"]) for kind in CONTEXTS)
+
+    def may_catch_up(rival: Column) -> Column:
+        return (rival["most"] >= lead) & (rival["most"] > -rival["rank"]) & (rival["dest"] != F.col("best.dest"))
+
+    return tallied.select(
+        *_SITUATION,
+        "commonest_dest",
+        F.when(lead > 0, F.col("best.dest")).alias("winner"),
+        (F.exists("tallies", may_catch_up) | (unnamed >= F.greatest(lead, F.lit(1)))).alias("is_close"),
+    )
+
+
+def _count_all(model: DataFrame, situations: DataFrame) -> DataFrame:
+    """``commonest_dest`` and the ``winner`` by all votes, for the situations in which there are any."""
+    model = materialize(sieve_for(situations.select(F.inline(_contexts())).distinct(), ["context"])(model))
+    situations = materialize(_with_leaders(model, situations))
     candidates = materialize(_candidates(model, situations)).select("*", F.inline(_contexts()))
-    winners = (
-        lookup(candidates.where(~_is_misleading()), model, ["context", "dest"], spread_by=_SITUATION)
+    backed = candidates.where(~_is_misleading(F.col("kind"), F.col("dest")))
+    return (
+        lookup(backed, model, ["context", "dest"], spread_by=_SITUATION)
         .groupBy(*_SITUATION, "commonest_dest", "dest")
         .agg(F.sum("votes").alias("votes"))
         .groupBy(*_SITUATION, "commonest_dest")
         .agg(top_value("dest", F.col("votes")).alias("winner"))
     )
-    predicted = F.coalesce("winner", F.lit(overall.first()[0])).alias("predicted_dest")
-    return lookup(asked, winners, _SITUATION, spread_by=["seq"], how="left").select("seq", predicted, "commonest_dest")
 
 
 def _with_leaders(model: DataFrame, situations: DataFrame) -> DataFrame:
@@ -58,7 +118,7 @@ def _with_leaders(model: DataFrame, situations: DataFrame) -> DataFrame:
     leaders = model.withColumn("choice", choice).where(F.col("choice") <= 2)
     led = lookup(situations.select("*", F.inline(_contexts())), leaders, ["context"], spread_by=_SITUATION)
     commonest = F.max(F.when((F.col("kind") == "place") & (F.col("choice") == 1), F.col("dest")))
-    by_situation = led.where(~_is_misleading()).groupBy(*_SITUATION)
+    by_situation = led.where(~_is_misleading(F.col("kind"), F.col("dest"))).groupBy(*_SITUATION)
     return by_situation.agg(F.max("votes").alias("most"), commonest.alias("commonest_dest"))
 
 
@@ -75,9 +135,9 @@ def _candidates(model: DataFrame, situations: DataFrame) -> DataFrame:
     return matched.select(*_SITUATION, "commonest_dest", "dest").distinct()
 
 
-def _is_misleading() -> Column:
+def _is_misleading(kind: Column, dest: Column) -> Column:
     """The context that ignores the origin would back a rider's home even when they are just leaving it."""
-    return (F.col("kind") == "rider_time") & (F.col("dest") == F.col("origin"))
+    return (kind == "rider_time") & (dest == F.col("origin"))
 
 
 def _with_day_part(trips: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from statistics import median
 
@@ -197,3 +197,22 @@ def test_scoring_moves_little_more_than_the_trips(spark, tmp_path):
     data = write_data(tmp_path, trip_records=reported(town_trips(20_000)))
     moved = shuffled_bytes(spark, tmp_path / "log", lambda: checked(spark, queries.unusual_trip_scores, data))
     assert 0 < moved / 20_000 < 500
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_destinations_win_by_all_votes_though_few_votes_move(spark, tmp_path):
+    data, predicted = write_data(tmp_path, trip_records=reported(town_trips(20_000))), []
+    moved = shuffled_bytes(spark, tmp_path / "log", lambda: predicted.append(queries.destination_model(spark, data)))
+    part = "((hour(start_ts) >= 4)::int + (hour(start_ts) >= 11)::int + (hour(start_ts) >= 16)::int) % 3"
+    trips, seen, winners = f"SELECT seq, uid, origin, {part}, dest FROM trips", defaultdict(Counter), []
+    for _, uid, origin, day_part, dest in select(data, f"{trips} WHERE {PAST}"):
+        for context in (uid, origin), (uid, day_part), origin:
+            seen[context][dest] += 1
+    for seq, uid, origin, day_part, _ in select(data, f"{trips} WHERE NOT {PAST}"):
+        votes = Counter()
+        for counts, barred in (seen[uid, origin], None), (seen[uid, day_part], origin), (seen[origin], None):
+            total = counts.total() + destination.PRIOR_TRIPS
+            votes.update({dest: math.ceil(n / total * 1_000_000) for dest, n in counts.items() if dest != barred})
+        winners.append((seq, max(sorted(votes), key=votes.get)))
+    assert_rows(predicted[0].select("seq", "predicted_dest"), winners)
+    assert 0 < moved / 20_000 < 350
