@@ -1,7 +1,8 @@
 """A cheap flow over an undirected graph, with a proof of how cheap, by passing messages along the links.
 
-Every link is a pair of *arcs*, rows that swap ends in each sweep and so carry a node's numbers to its neighbour.
-A node keeps its own numbers on an arc to itself. A sweep is one shuffle of the arcs, and there are two kinds:
+Every link is a pair of *arcs*, one at either end, and a node keeps its own numbers on an arc to itself. The arcs of
+neighbouring nodes form a *block*, which stays on its executor. A sweep shuffles only what one block must tell
+another: the numbers of the nodes on their border, once per node. There are two kinds of sweep:
 
 - *Pricing* is the primal-dual iteration of Pock and Chambolle ("Diagonal preconditioning for first order
   primal-dual algorithms", 2011). A node's price rises while it has something left to send, and a link's flow grows
@@ -15,20 +16,24 @@ Such prices bound the cost of any flow from below. Pricing goes on until a settl
 from __future__ import annotations
 
 import logging
+import pickle
 import sys
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing
+from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeworks.network.edges import at_both_ends, both_ways
-from spokeworks.scratch import materialize, materialize_measured
+from spokeworks.operators.joins import lookup
+from spokeworks.scratch import materialize, materialize_measured, share_checkpoints
 
 # Ship the sweeps with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,15 +41,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TOLERANCE = 0.25
 ARCS_PER_TASK = 500_000
 ARCS_PER_NODE = 50_000
-SWEEPS_PER_JOB = 16
+# A neighbourhood reaches so many links far, but not through a node with more arcs than this.
+NEIGHBOURHOOD_LINKS = 3
+NEIGHBOURHOOD_ARCS = 500
+SWEEPS_PER_JOB = 5
+SWEEPS_PER_CHECKPOINT = 32
 SWEEPS_PER_LOOK = 4
+MAX_SWEEPS_PER_LOOK = 16
 # Pricing restarts from its running means after so many sweeps, with steps that suit the flows found so far.
 FIRST_STRETCHES = (8, 8, 16, 16)
 ATTEMPTS = 30
 
-_NUMBERS = ("price", "mean_flow", "mean_price", "step", "level", "distance", "load", "lowered")
+# What outlasts a sweep: numbers of links, those that a node tells its neighbours, and those it keeps to itself.
+_OF_LINKS = ("flow", "mean_flow", "step", "level")
+_TOLD = ("price", "distance")
+_UNTOLD = ("mean_price",)
 
 Arcs = dict[str, np.ndarray]
+# A block's layout, the numbers on its arcs, its nodes' own ones, its mail by receiver and its tally.
+Block = dict[str, dict]
 
 
 def cheapest_flow(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -60,56 +75,88 @@ def cheapest_flow(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         links=F.count("*"),
         short=F.percentile_approx(F.nullif("cost", F.lit(0)), 0.1),
     )
-    graph = _Graph(tasks=3 * measured["links"] // ARCS_PER_TASK + 2)
-    priced, bound = _arcs(numbered), 0.0
+    tasks, bound = 3 * measured["links"] // ARCS_PER_TASK + 2, 0.0
     pricing = partial(_price, measured["short"], min(tolerance, 1) / 10)
-    for attempt in range(ATTEMPTS):
-        stretches = [16 + 8 * attempt] * (attempt + 1) if attempt else FIRST_STRETCHES
-        sweeps = [partial(pricing, done, stretch) for stretch in stretches for done in range(stretch)]
-        priced, _ = graph.run(priced, sweeps)
-        settled, totals = graph.settle(priced)
-        bound = max(bound, totals["bound"])
-        logging.getLogger(__name__).info("a flow costs %.0f, and none costs less than %.0f", totals["cost"], bound)
-        if totals["cost"] <= (1 + tolerance) * bound:
-            flows = _link_flows(settled).toDF("low", "high", "planned", "cost")
-            joined = numbered.where(F.col("a").isNotNull()).join(flows, ["low", "high"])
-            return joined.select("a", "b", (F.col("planned") * F.col("direction")).cast("long").alias("flow"))
+    share_checkpoints(links.sparkSession)
+    with closing(_Graph(tasks)) as graph:
+        priced = graph.start(_arcs(numbered, tasks))
+        for attempt in range(ATTEMPTS):
+            stretches = [16 + 8 * attempt] * (attempt + 1) if attempt else FIRST_STRETCHES
+            sweeps = [partial(pricing, done, stretch) for stretch in stretches for done in range(stretch)]
+            priced = graph.run(priced, sweeps)
+            settled = graph.settle(priced)
+            flows, cost = _link_flows(links.sparkSession, settled.blocks)
+            bound = max(bound, settled.tally["bound"])
+            logging.getLogger(__name__).info("a flow costs %.0f, and none costs less than %.0f", cost, bound)
+            if cost <= (1 + tolerance) * bound:
+                joined = numbered.where(F.col("a").isNotNull()).join(flows, ["low", "high"], "left")
+                flow = F.zeroifnull("planned") * F.col("direction")
+                return joined.select("a", "b", flow.cast("long").alias("flow"))
     raise RuntimeError(f"no flow could be proven to be within {tolerance} of the cheapest")
 
 
 @dataclass(frozen=True)
+class _State:
+    """The numbered blocks, how many sweeps their last checkpoint lies back, and the sum of their tallies."""
+
+    blocks: RDD
+    unsaved: int = 0
+    tally: Counter = field(default_factory=Counter)
+
+
+@dataclass
 class _Graph:
+    """Blocks are an RDD, because a DataFrame forgets its partitioning in a Python step and is shuffled again."""
+
     tasks: int
+    cached: list[RDD] = field(default_factory=list)
+
+    def start(self, arcs: DataFrame) -> _State:
+        packed = arcs.groupBy("block").applyInArrow(_packed, "block int, content binary")
+        return _State(self._cache(packed.rdd.map(tuple).partitionBy(self.tasks).mapValues(pickle.loads)))
 
-    def run(self, arcs: DataFrame, sweeps: Sequence[Callable]) -> tuple[DataFrame, dict]:
-        """Make some sweeps, and count the nodes in the states that settling waits for."""
-        own, load = F.col("node") == F.col("peer"), F.col("load")
+    def run(self, state: _State, sweeps: Sequence[Callable], *kept: _State) -> _State:
+        """Make some sweeps. Only the result and the ``kept`` states stay cached."""
         for first in range(0, len(sweeps), SWEEPS_PER_JOB):
-            schema = arcs.schema.toNullable()
+            blocks, unsaved = state.blocks, state.unsaved
             for play in sweeps[first : first + SWEEPS_PER_JOB]:
-                arcs = arcs.repartition(self.tasks, "node").mapInArrow(partial(_sweep, play), schema)
-            arcs, measured = materialize_measured(
-                arcs,
-                over=F.count_if(load > 0),
-                under=F.count_if(load < 0),
-                astray=F.count_if((load != 0) & (F.col("distance") > 0)),
-                lowered=F.count_if(F.col("lowered") > 0),
-                bound=F.zeroifnull(F.sum(F.when(own, -F.col("flow") * F.col("price")))),
-            )
-        return arcs, measured
-
-    def settle(self, priced: DataFrame) -> tuple[DataFrame, dict]:
+                with_mail = blocks.union(blocks.flatMap(_posted).partitionBy(self.tasks))
+                blocks = self._cache(with_mail.mapPartitions(partial(_deliver, play), preservesPartitioning=True))
+                unsaved += 1
+            if unsaved >= SWEEPS_PER_CHECKPOINT:
+                blocks.checkpoint()
+                unsaved = 0
+            state = _State(blocks, unsaved)
+            for tally in blocks.values().map(lambda block: block["tally"]).collect():
+                state.tally.update(tally)
+            self._keep_only(state, *kept)
+        return state
+
+    def settle(self, priced: _State) -> _State:
         """Balance every node. The side with fewer nodes stays put, so each pass halves the unbalanced ones."""
-        arcs, state = self.run(priced, [_make_whole])
-        while state["over"] or state["lowered"]:
-            staying = partial(_stay, 1 if state["over"] < state["under"] else -1)
-            arcs, state = self.run(arcs, [staying, *[_advance] * SWEEPS_PER_LOOK])
+        state = self.run(priced, [_make_whole], priced)
+        while state.tally["over"] or state.tally["lowered"]:
+            staying = partial(_stay, 1 if state.tally["over"] < state.tally["under"] else -1)
+            state = self.run(state, [staying, *[_advance] * SWEEPS_PER_LOOK], priced)
             for look in count(1):
-                if not state["astray"]:
+                if not state.tally["astray"]:
                     break
-                arcs, state = self.run(arcs, [_advance] * min(look * SWEEPS_PER_LOOK, SWEEPS_PER_JOB))
-        cost = _link_flows(arcs).agg(F.zeroifnull(F.sum(F.abs("flow") * F.col("cost")))).first()[0]
-        return arcs, state | {"cost": cost}
+                state = self.run(state, [_advance] * min(look * SWEEPS_PER_LOOK, MAX_SWEEPS_PER_LOOK), priced)
+        return state
+
+    def close(self) -> None:
+        self._keep_only()
+
+    def _keep_only(self, *states: _State) -> None:
+        needed = [state.blocks for state in states]
+        for blocks in self.cached:
+            if blocks not in needed:
+                blocks.unpersist()
+        self.cached = needed
+
+    def _cache(self, blocks: RDD) -> RDD:
+        self.cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        return blocks
 
 
 def _numbered(links: DataFrame) -> DataFrame:
@@ -129,28 +176,84 @@ def _numbered(links: DataFrame) -> DataFrame:
     return outer.union(inner).toDF("a", "b", "low", "high", "cost", "flow", "direction")
 
 
-def _arcs(links: DataFrame) -> DataFrame:
-    """Empty arcs. On a node's own arc, the flow is the negative of what the node has to send."""
-    ends = links.selectExpr("low AS node", "high AS peer", "cost", "flow").union(
-        links.selectExpr("high", "low", "cost", "-flow")
-    )
-    own = ends.groupBy("node").agg(F.sum("flow").alias("flow")).selectExpr("node", "node", "0", "-flow")
-    arcs = ends.selectExpr("node", "peer", "double(cost) AS cost", "0D AS flow").union(own)
-    return arcs.withColumns(dict.fromkeys(_NUMBERS, F.lit(0.0)))
-
+def _placed(links: DataFrame, blocks: int) -> DataFrame:
+    """``a`` and ``block`` for every node. Blocks have about equally many arcs, and few nodes on their borders.
 
-def _link_flows(arcs: DataFrame) -> DataFrame:
-    """``low``, ``high``, ``flow`` and ``cost`` of settled arcs, each of which holds a part of its link's flow."""
-    upwards = F.signum(F.col("peer") - F.col("node")) * F.col("flow")
-    by_link = arcs.groupBy(F.least("node", "peer"), F.greatest("node", "peer"))
-    return by_link.agg(F.sum(upwards).alias("flow"), F.max("cost").alias("cost"))
+    Nodes are ordered by the least hash in their neighbourhood, which those close to each other mostly share.
+    """
+    ends = both_ways(links.selectExpr("low AS a", "high AS b"))
+    least = F.min(F.least(F.xxhash64("a"), F.xxhash64("b")))
+    nodes = materialize(ends.groupBy("a").agg(F.count("*").alias("arcs"), least.alias("least")))
+    for _ in range(NEIGHBOURHOOD_LINKS - 1):
+        offers = nodes.where(F.col("arcs") <= NEIGHBOURHOOD_ARCS).selectExpr("a AS b", "0L AS arcs", "least")
+        heard = nodes.unionByName(lookup(ends, offers, ["b"], spread_by=["a"]).drop("b"))
+        nodes = materialize(heard.groupBy("a").agg(F.max("arcs").alias("arcs"), F.min("least").alias("least")))
+    weighted = nodes.withColumn("arcs", F.explode(F.sequence(F.lit(0), "arcs"))).select("least", "a")
+    cut = weighted.repartitionByRange(blocks, "least", "a")
+    return materialize(cut.select("a", F.spark_partition_id().alias("block")).distinct())
+
+
+def _arcs(links: DataFrame, blocks: int) -> DataFrame:
+    """Every link as seen from either end, with the blocks of both."""
+    placed = at_both_ends(links.selectExpr("low AS a", "high AS b", "cost", "flow"), _placed(links, blocks), "block")
+    upwards, downwards = "a, b, block_a, block_b, flow", "b, a, block_b, block_a, -flow"
+    kind = "struct<node: long, peer: long, block: int, peer_block: int, flow: double>"
+    both = F.array(*[F.expr(f"struct({fields})").cast(kind) for fields in (upwards, downwards)])
+    return placed.select(F.inline(both), F.col("cost").cast("double").alias("cost"))
+
+
+def _packed(ends: pa.Table) -> pa.Table:
+    """A block of empty arcs as one row. On a node's own arc, the flow is the negative of what it has to send."""
+    given = {name: ends[name].to_numpy() for name in ends.column_names}
+    nodes, owners, number = *np.unique(given["node"], return_inverse=True), given["block"][0]
+    own = {"node": nodes, "peer": nodes, "peer_block": np.full(len(nodes), number), "cost": np.zeros(len(nodes))}
+    own["flow"], given["flow"] = -np.bincount(owners, given["flow"]), np.zeros(len(ends))
+    arcs = {name: np.append(given[name], values) for name, values in own.items()}
+    order = np.lexsort((arcs["peer"], arcs["node"]))
+    arcs = {name: values[order] for name, values in arcs.items()}
+    _, of_arc, degrees = np.unique(arcs["node"], return_inverse=True, return_counts=True)
+    peers, first, of_peer = np.unique(arcs["peer"], return_index=True, return_inverse=True)
+    receivers, border = np.divmod(np.unique(arcs["peer_block"].astype(np.int64) * len(nodes) + of_arc), len(nodes))
+    receivers, cuts = np.unique(receivers, return_index=True)
+    layout = {
+        "number": int(number),
+        "nodes": nodes,
+        "degrees": degrees,
+        "peers": peers,
+        "homes": arcs["peer_block"][first],
+        "of_peer": of_peer.astype(np.int32),
+        "cost": arcs["cost"],
+        # Letters name no nodes. Both sides list a border in the order of its nodes, and letters are read by sender.
+        "borders": dict(zip(receivers.tolist(), np.split(border, cuts[1:]))),
+        "in_mail": np.argsort(np.argsort(arcs["peer_block"][first], kind="stable")),
+    }
+    block = {"layout": layout, "numbers": {"flow": arcs["flow"]}, "own": {}, "mail": {}}
+    return pa.table({"block": ends["block"][:1], "content": [pickle.dumps(block)]})
+
+
+def _link_flows(spark: SparkSession, blocks: RDD) -> tuple[DataFrame, float]:
+    """``low``, ``high`` and ``planned`` for the links in use, and their cost. A settled arc holds a part of a flow."""
+
+    def parts(block: Block) -> Iterable[tuple]:
+        arcs = _unpacked(block)
+        node, peer = arcs["node"], arcs["peer"]
+        upwards = np.sign(peer - node) * arcs["flow"]
+        columns = np.minimum(node, peer), np.maximum(node, peer), upwards, arcs["cost"]
+        return zip(*[column[upwards != 0].tolist() for column in columns])
+
+    used = spark.createDataFrame(blocks.values().flatMap(parts), "low long, high long, flow double, cost double")
+    flows, measured = materialize_measured(
+        used.groupBy("low", "high").agg(F.sum("flow").alias("planned"), F.max("cost").alias("cost")),
+        cost=F.zeroifnull(F.sum(F.abs("planned") * F.col("cost"))),
+    )
+    return flows.drop("cost"), measured["cost"]
 
 
 class _Nodes:
-    """The nodes of one task, whose arcs are sorted. Each method gives every arc its node's result."""
+    """The nodes of one block, whose arcs are sorted. Each method gives every arc its node's result."""
 
-    def __init__(self, arcs: Arcs):
-        _, self.starts, self.of_arc = np.unique(arcs["node"], return_index=True, return_inverse=True)
+    def __init__(self, arcs: Arcs, degrees: np.ndarray):
+        self.starts, self.of_arc = np.cumsum(degrees) - degrees, np.repeat(np.arange(len(degrees)), degrees)
         self.is_own = arcs["node"] == arcs["peer"]
 
     def own(self, values: np.ndarray) -> np.ndarray:
@@ -163,15 +266,67 @@ class _Nodes:
         return np.minimum.reduceat(values, self.starts)[self.of_arc]
 
 
-def _sweep(play: Callable[[Arcs, _Nodes], Arcs], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (held := list(batches)):
-        return
-    table = pa.Table.from_batches(held).sort_by([("node", "ascending"), ("peer", "ascending")])
-    arcs = {name: table[name].to_numpy() for name in table.column_names}
-    nodes = _Nodes(arcs)
-    arcs |= play(arcs, nodes)
-    turned = {name: np.where(nodes.is_own, arcs[name], -arcs[name]) for name in ("flow", "mean_flow")}
-    yield pa.record_batch(arcs | turned | {"node": arcs["peer"], "peer": arcs["node"]})
+def _posted(numbered: tuple[int, Block]) -> list[tuple[int, dict]]:
+    sender, block = numbered
+    return [(receiver, letter) for receiver, letter in block["mail"].items() if receiver != sender]
+
+
+def _deliver(play: Callable[[Arcs, _Nodes], Arcs], items: Iterable[tuple[int, dict]]) -> Iterator[tuple[int, Block]]:
+    blocks, letters = {}, defaultdict(list)
+    for number, item in items:
+        if "sender" in item:
+            letters[number].append(item)
+        else:
+            blocks[number] = item
+    if letters.keys() - blocks.keys():
+        raise RuntimeError("blocks and their mail are not partitioned alike")
+    for number, block in blocks.items():
+        if number in block["mail"]:
+            letters[number].append(block["mail"][number])
+        yield number, _sweep(play, block, sorted(letters[number], key=lambda letter: letter["sender"]))
+
+
+def _unpacked(block: Block, letters: Sequence[dict] = ()) -> Arcs:
+    """A block's arcs with what the letters tell of their peers. Numbers that nothing has set yet are zero."""
+    layout, degrees = block["layout"], block["layout"]["degrees"]
+    arcs = defaultdict(partial(np.zeros, len(layout["cost"])), block["numbers"], cost=layout["cost"])
+    arcs.update({name: np.repeat(values, degrees) for name, values in block["own"].items()})
+    arcs.update(node=np.repeat(layout["nodes"], degrees), peer=layout["peers"][layout["of_peer"]])
+    if letters:
+        for name in letters[0].keys() & _TOLD:
+            arcs[name] = np.concatenate([letter[name] for letter in letters])[layout["in_mail"]][layout["of_peer"]]
+        targets, loads = (np.concatenate([letter[name] for letter in letters]) for name in ("targets", "loads"))
+        np.add.at(arcs["load"], np.searchsorted(arcs["node"], targets), loads)
+    return arcs
+
+
+def _sweep(play: Callable[[Arcs, _Nodes], Arcs], block: Block, letters: Sequence[dict]) -> Block:
+    layout, arcs = block["layout"], _unpacked(block, letters)
+    nodes = _Nodes(arcs, layout["degrees"])
+    played = play(arcs, nodes)
+    arcs.update(played)
+    told = {name: played[name][nodes.starts] for name in played.keys() & _TOLD}
+    laden = np.flatnonzero(arcs["load"])
+    targets, loads, bound_for = arcs["peer"][laden], arcs["load"][laden], layout["homes"][layout["of_peer"][laden]]
+
+    def letter(receiver: int, border: np.ndarray) -> dict:
+        goes = bound_for == receiver
+        sent = {"sender": layout["number"], "targets": targets[goes], "loads": loads[goes]}
+        return sent | {name: values[border] for name, values in told.items()}
+
+    return {
+        "layout": layout,
+        "numbers": {name: arcs[name] for name in _OF_LINKS if name == "flow" or name in played},
+        "own": {name: played[name][nodes.starts] for name in played.keys() & _UNTOLD},
+        "mail": {receiver: letter(receiver, border) for receiver, border in layout["borders"].items()},
+        "tally": {
+            "over": int((loads > 0).sum()),
+            "under": int((loads < 0).sum()),
+            "astray": int((arcs["distance"][laden] > 0).sum()),
+            "lowered": int((arcs["lowered"] > 0).sum()),
+            "bound": -float((arcs["flow"][nodes.is_own] * told["price"]).sum()),
+        },
+    }
 
 
 def _price(short_link: float, jitter: float, done: int, stretch: int, arcs: Arcs, nodes: _Nodes) -> Arcs:

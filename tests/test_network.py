@@ -18,7 +18,7 @@ from spokeworks.operators import joins
 from spokeworks.session import local_rows, settings
 from tests.awkward import awkward_tables
 from tests.simplex import cheapest_block_flow
-from tests.support import assert_rows, reported, ride, select, write_data
+from tests.support import assert_rows, reported, ride, select, shuffled_bytes, write_data
 
 MOVING = "origin <> '' AND dest <> '' AND origin <> dest"
 
@@ -193,6 +193,21 @@ def test_plans_are_near_the_optimum_whatever_the_shape(spark, tmp_path, monkeypa
     assert_near_the_optimum(data, queries.rebalancing_plan(spark, data))
 
 
+def test_sweeps_leave_the_links_where_they_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(transport, "ARCS_PER_TASK", 15_000)
+    draw, day = random.Random(0), datetime(2024, 1, 1)
+    links = [(a, a + gap, 60 * gap + draw.randint(0, 200)) for a in range(250) for gap in range(1, 41)]
+    trips = [ride(f"{a} {b}", "u", *draw.sample([str(a), str(b)], 2), day, seconds) for a, b, seconds in links]
+    data = write_data(tmp_path, trip_records=reported(trips))
+
+    def plan():
+        assert_near_the_optimum(data, queries.rebalancing_plan(spark, data))
+
+    cached = set(spark._jsc.getPersistentRDDs())
+    assert 0 < shuffled_bytes(spark, tmp_path / "log", plan) / len(links) < 600
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
+
+
 @pytest.mark.parametrize("data, tolerance", [("awkward", 0.02), ("sample", 0.25)])
 def test_plans_keep_their_tolerance_and_prove_it(spark, request, caplog, data, tolerance):
     data = request.getfixturevalue(data)
