@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spokeworks.llm.texts import Texts, offsets_of, owners_of, ranges
-from spokeworks.llm.tokens import Encoder
+from spokeworks.llm.tokens import encoder_per_worker
 from spokeworks.operators.ordered import Histories, running_sum
 from spokeworks.scratch import materialize
 
 HASH_BUCKETS = 1024
 DIMENSIONS = 6
 BITS_PER_DIMENSION = 10
+GROUP_BYTES = 1 << 23
 
 PIECES = (
     "doc_id long, copy long, curve_key long, doc_tokens long, start long, length long, sequence_id long, "
@@ -102,16 +103,16 @@ def _curve_keys(ids: np.ndarray, offsets: np.ndarray, projection: np.ndarray) ->
 
 def _encoded(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
     projection = np.random.default_rng(0).standard_normal((HASH_BUCKETS, DIMENSIONS))
+    encoder = encoder_per_worker(docs.sparkSession, definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
-        for batch in batches:
-            for rows, texts in Texts.of(batch["text"]).blocks():
-                ids, offsets = encoder.encode(texts)
+        for group in _block_groups(batches):
+            keys, blocks = zip(*group)
+            for key, (ids, offsets) in zip(keys, encoder().encode_blocks(blocks)):
                 counts = np.diff(offsets) + 1
                 closed = Texts(np.insert(ids, offsets[1:], end_id).astype(id_type), offsets_of(counts))
                 yield pa.record_batch(
-                    [*batch[rows].columns[:2], _curve_keys(ids, offsets, projection), counts, closed.to_arrow()],
+                    [*key, _curve_keys(ids, offsets, projection), counts, closed.to_arrow()],
                     ["doc_id", "version", "curve_key", "doc_tokens", "ids"],
                 )
 
@@ -120,6 +121,19 @@ def _encoded(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype) -
     return encoded.withColumn("row", F.monotonically_increasing_id())
 
 
+def _block_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[list[pa.Array], Texts]]]:
+    """Blocks of texts with their key columns, about ``GROUP_BYTES`` at a time however small or large the batches."""
+    group, size = [], 0
+    for batch in batches:
+        for rows, texts in Texts.of(batch["text"]).blocks():
+            group.append((batch[rows].columns[:2], texts))
+            if (size := size + batch[rows].nbytes) >= GROUP_BYTES:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
+
 def _positions(encoded: DataFrame) -> DataFrame:
     """``row``, ``copy`` and ``position``, the number of tokens before it. Only keys and counts are sorted."""
     keys = encoded.drop("ids").withColumns({"document": F.coalesce("doc_id", "version"), "corpus": F.lit(0)})

@@ -2,60 +2,105 @@
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from spokeworks.llm.texts import SPACE, Texts, offsets_of, slices
+from spokeworks.llm.texts import SPACE, Texts, offsets_of
 
 CACHED_BYTES = 1 << 23
 WORDS_PER_CALL = 256
 
 # A tokenizer that encodes this the same way word by word ignores case and white space, and splits at punctuation.
 _PROBE = "The  cat's hat,\tin 1984...\n\nÉtude. Naïve,really.Yes"
+_NOTHING = pa.array([], pa.binary())
 
 
 class Encoder:
-    """Encodes each distinct word once if the tokenizer works word by word, and whole texts if it doesn't."""
+    """Encodes each distinct word once if the tokenizer works word by word, and whole texts if it doesn't.
+
+    Words stay in Arrow arrays, because handling them one by one in Python costs about as much as tokenising them.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = self._known_ids = _NOTHING
         probe = Texts.of(pa.array([_PROBE]))
-        self._by_words = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
+        self._by_words = np.array_equal(next(self._encode_words([probe]))[0], self._encode_whole(probe)[0])
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without added special tokens, and where each text's begin."""
-        return self._encode_words(texts) if self._by_words else self._encode_whole(texts)
+        return next(self.encode_blocks([texts]))
+
+    def encode_blocks(self, blocks: Sequence[Texts]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What ``encode`` gives for each of several blocks. A word that they share is looked up once."""
+        return self._encode_words(blocks) if self._by_words and blocks else map(self._encode_whole, blocks)
 
     def _encode_whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.strings()]
         return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([len(each) for each in ids])
 
-    def _encode_words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        words, word_offsets = _plain_words(texts)
-        coded = words.to_arrow().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self._known_bytes > CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unknown = [word for word in distinct if word not in self._known]
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            self._learn(unknown[first : first + WORDS_PER_CALL])
-        encoded = Texts.of(pa.array([self._known[word] for word in distinct], pa.binary()).take(coded.indices))
-        return encoded.data.view(np.uint32), encoded.offsets[word_offsets] // 4
-
-    def _learn(self, words: list[bytes]) -> None:
-        strings = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode("".join(strings), add_special_tokens=False)
-        word_starts = offsets_of([len(word) for word in strings])
-        bounds = 4 * np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        self._known.update(zip(words, slices(np.array(encoding.ids, np.uint32), bounds[:-1], bounds[1:])))
-        self._known_bytes += word_starts[-1]
+    def _encode_words(self, blocks: Sequence[Texts]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        split = [(words.to_arrow().dictionary_encode(), offsets) for words, offsets in map(_plain_words, blocks)]
+        shared = pa.concat_arrays([coded.dictionary for coded, _ in split]).dictionary_encode()
+        ids, first = self._look_up(shared.dictionary), 0
+        for coded, word_offsets in split:
+            encoded = Texts.of(ids.take(shared.indices.slice(first, len(coded.dictionary))).take(coded.indices))
+            first += len(coded.dictionary)
+            yield encoded.data.view(np.uint32), encoded.offsets[word_offsets] // 4
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words. Those that aren't known yet are tokenised and remembered."""
+        if (ends := Texts.of(self._known).offsets)[-1] > CACHED_BYTES:
+            # Common words turn up early, so the older half is the one worth keeping.
+            kept = np.searchsorted(ends[1:], CACHED_BYTES // 2)
+            self._known, self._known_ids = self._known[:kept], self._known_ids[:kept]
+        found = pc.index_in(self._known, words)
+        rows = np.full(len(words), -1)
+        rows[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        unknown = np.flatnonzero(rows < 0)
+        rows[unknown] = len(self._known) + np.arange(len(unknown))
+        new = words.take(unknown)
+        self._known_ids = pa.concat_arrays([self._known_ids, self._tokenise(new)])
+        self._known = pa.concat_arrays([self._known, new])
+        return self._known_ids.take(rows)
+
+    def _tokenise(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes. Words go to the tokenizer joined up, and each ends with its only space."""
+        text = Texts.of(words).data.tobytes().decode(errors="replace")
+        bounds = np.append(0, np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == SPACE) + 1)
+        ids, offsets = array("I"), np.zeros(len(bounds), np.int64)
+        for first in range(0, len(words), WORDS_PER_CALL):
+            part = bounds[first : first + WORDS_PER_CALL + 1]
+            encoding = self._tokenizer.encode(text[part[0] : part[-1]], add_special_tokens=False)
+            starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            offsets[first : first + len(part)] = len(ids) + np.searchsorted(starts, part - part[0])
+            ids.fromlist(encoding.ids)
+        return Texts(np.array(ids, np.uint32), offsets).to_arrow()
+
+
+def encoder_per_worker(spark: SparkSession, definition: str) -> Callable[[], Encoder]:
+    """A function for tasks to call. It gives the encoder of their Python worker, with the words it has met so far.
+
+    A worker unpacks a broadcast once, and drops it when it turns to other work. The ids don't depend on that.
+    """
+    held = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        if "encoder" not in held.value:
+            held.value["encoder"] = Encoder(held.value["definition"])
+        return held.value["encoder"]
+
+    return encoder
 
 
 def _plain_words(texts: Texts) -> tuple[Texts, np.ndarray]:

@@ -1,4 +1,6 @@
+import cProfile
 import os
+import pstats
 import zlib
 from collections import defaultdict
 from itertools import groupby, product
@@ -10,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from spokeworks.llm import packing, queries
+from spokeworks.llm import packing, queries, tokens
 from spokeworks.llm.tokens import Encoder
+from spokeworks.session import settings as session_settings
 from tests.llm.support import ODD_TEXTS, corpus, corpus_database, prose, texts_of, with_clashing_columns
 from tests.support import assert_rows
 
@@ -48,6 +51,52 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, by_words):
     check()
 
 
+def test_the_encoder_makes_fewer_python_calls_than_there_are_distinct_words():
+    text, encoder = prose(3, 40_000), Encoder(vocabulary())
+    with cProfile.Profile() as profile:
+        ids, _ = encoder.encode(texts_of([text]))
+    assert ids.tolist() == Tokenizer.from_str(vocabulary()).encode(text, add_special_tokens=False).ids
+    assert pstats.Stats(profile).total_calls < len(set(text.split()))
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_stay_with_their_documents_across_batches_groups_and_a_full_cache(spark, monkeypatch, name):
+    monkeypatch.setattr(packing, "GROUP_BYTES", 6_000)
+    monkeypatch.setattr(tokens, "CACHED_BYTES", 8_000)
+    texts = [None] * 3 + [text for n in range(40) for text in (prose(n % 17, 50 + 9 * n), ODD_TEXTS[n % 8])]
+    docs = corpus(spark, enumerate(texts)).coalesce(1).sortWithinPartitions("doc_id")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        pieces = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], name), length=10**6).collect()
+    tokenizer = Tokenizer.from_str(vocabulary(name))
+    expected = [(n, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for n, text in enumerate(texts)]
+    assert_rows([(piece.doc_id, np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces], expected)
+
+
+def test_a_full_cache_stays_bounded_and_keeps_its_first_words(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_BYTES", 4_000)
+    encoder = Encoder(vocabulary())
+    encoder.encode(texts_of(["zyzzyva"]))
+    for text in (prose(n, 300) for n in range(20)):
+        encoder.encode(texts_of([text]))
+        known = encoder._known.to_pylist()
+        assert b"zyzzyva " in known
+        assert sum(map(len, known)) <= 4_000 + len(text)
+
+
+def test_tasks_of_one_worker_share_the_words_they_have_met(spark):
+    encoder, texts = tokens.encoder_per_worker(spark, vocabulary()), [texts_of([f"task{n}"]) for n in range(24)]
+
+    def encode(n):
+        encoder().encode(texts[n])
+        return os.getpid(), sum(word.startswith(b"task") for word in encoder()._known.to_pylist())
+
+    met = sorted(spark.sparkContext.parallelize(range(24), 24).map(encode).collect())
+    assert max(count for _, count in met) > 1
+    for _, tasks in groupby(met, lambda task: task[0]):
+        counts = [count for _, count in tasks]
+        assert counts == list(range(1, len(counts) + 1))
+
+
 @pytest.mark.parametrize("dimensions, bits", [(2, 4), (3, 3), (6, 2)])
 def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
     cells = np.array(list(product(range(2**bits), repeat=dimensions)))
